@@ -5,6 +5,7 @@ Spark's CSV reader binds one schema to all files and cannot number lines, so the
 ``parse_header`` makes of the first line's fields, worked out once per file.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ HeaderParser = Callable[[Column], Column]
 # Files up to this size are read in one piece, which needs no shuffle. Larger ones are split between tasks.
 WHOLE_FILE_BYTES = 16 * 2**20
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
+_SPECIAL_TO_SPARK = re.compile(r"^[._]|\.(?=(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -42,14 +44,13 @@ class CsvFolder:
 
     def lines(self, parse_header: HeaderParser, suffix: str = "") -> DataFrame:
         """The lines of the files whose names end in ``suffix``."""
-        pattern = f"*{suffix}"
         small = (
-            self.spark.read.text(self.path, wholetext=True, pathGlobFilter=pattern)
+            self.spark.read.text(self.path, wholetext=True)
             .where(f"_metadata.file_size <= {self.whole_file_bytes}")
             .select(_decoded_name("_metadata.file_name"), F.col("value").alias("csv_text"))
         )
-        large = read_blocks(self.spark.read.option("pathGlobFilter", pattern), self.path, self.whole_file_bytes)
-        return CsvArchive(small).lines(parse_header).unionByName(block_lines(large, parse_header))
+        large = read_blocks(self.spark.read, self.path, suffix, larger_than=self.whole_file_bytes)
+        return CsvArchive(small).lines(parse_header, suffix).unionByName(block_lines(large, parse_header))
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class CsvArchive:
 
     def lines(self, parse_header: HeaderParser, suffix: str = "") -> DataFrame:
         """The lines of the files whose names end in ``suffix``."""
-        files = self.files.where(F.col("file_name").endswith(suffix)) if suffix else self.files
+        files = self.files.where(F.col("file_name").endswith(suffix))
         texts = files.where("csv_text <> ''").selectExpr("file_name", r"replace(csv_text, '\r\n', '\n') AS text")
         return (
             texts.withColumn("header", _header(F.substring_index("text", "\n", 1), parse_header))
@@ -100,12 +101,13 @@ def cached_source(spark: SparkSession, cache: str, load: Callable[[], CsvArchive
     return CsvFolder(spark, VersionedFolder(spark, cache).build_once(lambda path: load().unpack(path)))
 
 
-def read_blocks(reader: DataFrameReader | DataStreamReader, folder: str, larger_than: int = 0) -> DataFrame:
+def read_blocks(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str, larger_than: int = 0) -> DataFrame:
     """``(file_name, block, line)`` in file order, where a block is the byte range that one task reads."""
     return (
         reader.text(folder, lineSep="\n")
         .where(f"_metadata.file_size > {larger_than}")
         .select(_decoded_name("_metadata.file_name"), F.expr("_metadata.file_block_start AS block"), "value")
+        .where(F.col("file_name").endswith(suffix))
         .selectExpr("file_name", "block", r"if(endswith(value, '\r'), left(value, len(value) - 1), value) AS line")
     )
 
@@ -136,9 +138,8 @@ def _header(first_line: Column, parse_header: HeaderParser) -> Column:
 
 
 def _encoded_name(name: str) -> str:
-    """A name that is valid on any file system and that Spark does not hide."""
-    encoded = quote(name, safe="=^")
-    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded
+    """A name that is valid on any file system, and that Spark neither hides nor takes for a compressed file."""
+    return _SPECIAL_TO_SPARK.sub(lambda match: f"%{ord(match[0]):02X}", quote(name, safe="=^"))
 
 
 def _decoded_name(uri_name: str) -> Column:

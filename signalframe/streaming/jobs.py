@@ -68,8 +68,8 @@ def run_live_files(
     def merge(batch: DataFrame) -> None:
         closes.upsert(winning_closes(parse_quote_lines(block_lines(batch, locate_columns))))
 
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, pathGlobFilter=f"*{SUFFIX}")
-    run_stream(read_blocks(reader, folder), f"{output}/progress", merge, every)
+    lines = read_blocks(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, SUFFIX)
+    run_stream(lines, f"{output}/progress", merge, every)
     return closes.read().drop("line_no")
 
 

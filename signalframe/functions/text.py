@@ -1,12 +1,13 @@
 """Strict conversion of CSV fields, and reversible encodings for names that end up in files."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also accept padding, partial dates, "NaN" and "inf", so fields must have these shapes first.
 _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_LARGEST_DOUBLE = 1.7976931348623157e308
 
 # Characters that a one-name-per-line file cannot hold, with their percent codes. The escape character is first.
 _LINE_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"), ("\ufeff", "%EF%BB%BF"))
@@ -20,7 +21,7 @@ def parse_date(field: Column) -> Column:
 def parse_number(field: Column) -> Column:
     """A finite decimal number, else null."""
     value = F.when(field.rlike(_NUMBER), field).try_cast("double")
-    return F.when(F.abs(value) <= _LARGEST_DOUBLE, value)
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_whole_number(field: Column) -> Column:

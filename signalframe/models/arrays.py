@@ -1,4 +1,4 @@
-"""The Arrow-to-NumPy step shared by the solvers."""
+"""Conversions between Arrow and NumPy that the solvers share."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,17 @@ def to_matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.nd
     return np.column_stack([table[name].to_numpy() for name in columns]).astype(np.float64, copy=False)
 
 
+def lists_to_matrices(columns: Sequence[pa.ListArray]) -> list[np.ndarray]:
+    """One float matrix per row, whose columns are that row's equally long lists."""
+    values = np.column_stack([column.flatten().to_numpy() for column in columns]).astype(np.float64)
+    return np.split(values, columns[0].value_lengths().to_numpy().cumsum())[:-1]
+
+
+def nested_to_matrices(nested: pa.ListArray) -> list[np.ndarray | None]:
+    """The matrices of an ``array<array<double>>`` column."""
+    return [row.values.flatten().to_numpy().reshape(len(row), -1) if row.is_valid else None for row in nested]
+
+
 def log_softmax(scores: np.ndarray) -> np.ndarray:
     """Row-wise log probabilities of class scores."""
     shifted = scores - scores.max(axis=1, keepdims=True)

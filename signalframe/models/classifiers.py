@@ -1,6 +1,8 @@
 """One classifier per series and model: fitting, positions and performance on pattern tables.
 
-A model's predicted direction is its position, so 0, no position, can occur.
+A series' patterns are gathered into one row, so a fit is a function of that row. Many series reach a solver in each
+Arrow batch, and the partitioning by series is kept. A model's predicted direction is its position, so 0, no position,
+can occur.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -10,15 +12,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from signalframe.functions.trading import gross_performance
-from signalframe.models.arrays import to_matrix
+from signalframe.models.arrays import lists_to_matrices, nested_to_matrices
 from signalframe.models.logistic import Logistic
 from signalframe.models.naive_bayes import GaussianNB
 from signalframe.models.svm import KernelSvm
-from signalframe.operators.patterns import COUNTS, IS_FITTED, pattern_table, with_fit_status
+from signalframe.operators.patterns import COUNTS, IS_FITTED, gather_patterns, pattern_table, unfold_patterns
 from signalframe.operators.series import SYMBOL
 
 
@@ -37,6 +38,8 @@ Models = Mapping[str, Solver | GaussianNB]
 MODELS: Models = {"log_reg": Logistic(), "gauss_nb": GaussianNB(), "svm": KernelSvm()}
 CHANCES = ("p_down", "p_flat", "p_up")
 
+_POSITIONS, _MATRIX = pa.list_(pa.int32()), pa.list_(pa.list_(pa.float64()))
+
 
 def classify(
     patterns: DataFrame, bins: Sequence[str], keys: Sequence[str] = SYMBOL, models: Models = MODELS
@@ -45,30 +48,18 @@ def classify(
 
     The fit status is added too. Positions mean nothing unless it is 'fitted'.
     """
-    scored, solvers = with_fit_status(patterns, keys), _solvers(models)
-    for name in models.keys() - solvers.keys():
-        scored = models[name].fit_predict(scored, bins, keys, f"pos_{name}")
-    if not solvers:
-        return scored
-
-    def positions(table: pa.Table) -> list[np.ndarray]:
-        training, everything = training_set(table, bins), to_matrix(table, bins)
-        return [solver.predict(solver.fit(*training), everything) for solver in solvers.values()]
-
-    return _extend_fitted_series(scored, keys, _position_fields(solvers), positions)
+    positions = {f"pos_{name}": _fit(solver, bins, solver.predict, _POSITIONS) for name, solver in _solvers(models)}
+    return _positions_per_pattern(_gather(patterns, bins, keys, models).withColumns(positions), bins, models)
 
 
 def with_logistic_chances(
     patterns: DataFrame, bins: Sequence[str], keys: Sequence[str] = SYMBOL, model: Logistic = MODELS["log_reg"]
 ) -> DataFrame:
     """Fit a logistic regression per series and add each pattern's three chances and ``position``."""
-
-    def chances(table: pa.Table) -> list[np.ndarray]:
-        values = model.probabilities(model.fit(*training_set(table, bins)), to_matrix(table, bins))
-        return [*values.T, values.argmax(axis=1) - 1]
-
-    fields = pa.schema([*((name, pa.float64()) for name in CHANCES), ("position", pa.int32())])
-    return _extend_fitted_series(with_fit_status(patterns, keys), keys, fields, chances)
+    series = gather_patterns(patterns, keys).withColumn("chances", _fit(model, bins, model.probabilities, _MATRIX))
+    chances = [f"chances[{index}] AS {name}" for index, name in enumerate(CHANCES)]
+    position = "int(array_position(chances, array_max(chances))) - 2 AS position"
+    return unfold_patterns(series, ["chances"]).selectExpr("*", *chances, position).drop("chances")
 
 
 def performance_columns(models: Iterable[str], period: str = "test", prefix: str = "") -> list[Column]:
@@ -88,97 +79,99 @@ def backtest_classifiers(
 def fit_models(
     patterns: DataFrame, bins: Sequence[str], keys: Sequence[str] = SYMBOL, models: Models = MODELS
 ) -> DataFrame:
-    """``model_name`` and ``parameters`` per model, for each series whose patterns have the status 'fitted'."""
-    usable, solvers = patterns.where(IS_FITTED).select(*keys, *bins, *COUNTS), _solvers(models)
-
-    def fit(table: pa.Table) -> pa.Table:
-        training = training_set(table, bins)
-        parameters = [solver.fit(*training).tolist() for solver in solvers.values()]
-        return _append(table.select(list(keys)).take(np.zeros(len(solvers), int)), fields, [list(solvers), parameters])
-
-    fields = pa.schema([("model_name", pa.string()), ("parameters", pa.list_(pa.list_(pa.float64())))])
-    fitted = usable.groupBy(*keys).applyInArrow(fit, _extended(usable.select(*keys), fields))
-    for name in models.keys() - solvers.keys():
-        fitted = fitted.unionByName(models[name].fit(usable, bins, keys).withColumn("model_name", F.lit(name)))
-    return fitted
+    """A row per series and ``model_name``, with the fit status and, if that is 'fitted', the ``parameters``."""
+    solved = {name: _fit(solver, bins, lambda parameters, _: parameters, _MATRIX) for name, solver in _solvers(models)}
+    by_model = ", ".join(f"'{name}', if({IS_FITTED}, {name}, NULL)" for name in models)
+    series = _gather(patterns, bins, keys, models).withColumns(solved)
+    return series.selectExpr("*", f"explode(map({by_model})) AS (model_name, parameters)").drop("patterns", *models)
 
 
 def derive_positions(
     patterns: DataFrame, fitted: DataFrame, bins: Sequence[str], keys: Sequence[str] = SYMBOL, models: Models = MODELS
 ) -> DataFrame:
-    """Add ``pos_<model>`` to each pattern from the output of :func:`fit_models`; null for a series without one."""
-    solvers = _solvers(models)
-    fields = _position_fields(solvers)
-    for name in models.keys() - solvers.keys():
-        parameters = fitted.where(F.col("model_name") == name).select(*keys, "parameters")
-        patterns = models[name].predict(patterns.join(parameters, list(keys), "left"), bins, f"pos_{name}")
-
-    def predict(table: pa.Table, stored: pa.Table) -> pa.Table:
-        positions = dict.fromkeys(solvers, pa.nulls(len(table)))
-        for name, matrix in zip(stored["model_name"].to_pylist(), stored["parameters"]):
-            parameters = matrix.values.flatten().to_numpy().reshape(len(matrix), -1)
-            positions[name] = solvers[name].predict(parameters, to_matrix(table, bins))
-        return _append(table, fields, positions.values())
-
-    stored = fitted.where(F.col("model_name").isin(list(solvers)) & F.col("parameters").isNotNull())
-    # Aliases give the keys fresh identities, in case both sides descend from the same frame.
-    stored = stored.selectExpr(*[f"{key} AS {key}" for key in keys], "model_name", "parameters")
-    return patterns.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(predict, _extended(patterns, fields))
+    """Add ``pos_<model>`` to the patterns of each series that has parameters in the output of :func:`fit_models`."""
+    by_model = F.expr("map_from_entries(collect_list(struct(model_name, parameters))) AS by_model")
+    parameters = fitted.where(IS_FITTED).groupBy(*keys).agg(by_model)
+    listed = patterns.groupBy(*keys).agg(F.collect_list(F.struct(*patterns.drop(*keys).columns)).alias("patterns"))
+    series = listed.join(parameters.selectExpr(*keys, *[f"by_model['{n}'] AS {n}" for n in models]), list(keys))
+    positions = {f"pos_{name}": _predict(solver, bins, name) for name, solver in _solvers(models)}
+    return _positions_per_pattern(series.withColumns(positions), bins, models)
 
 
 def fit_pooled_logistic(days: DataFrame, bins: Sequence[str], C: float = 1.0) -> DataFrame:
     """One multinomial model for all series: a row per direction with its days, coefficients and the mean loss."""
-    model, coefficients = Logistic(C, multinomial=True), ["intercept", *(f"coef_{k + 1}" for k in range(len(bins)))]
-    fields = pa.schema(
-        [("direction", pa.int32()), ("n_rows", pa.int64()), *((n, pa.float64()) for n in [*coefficients, "log_loss"])]
-    )
+    model = Logistic(C, multinomial=True)
 
-    def fit(table: pa.Table) -> pa.Table:
-        patterns, counts = training_set(table, bins)
-        totals = counts.sum(axis=0)
-        if np.count_nonzero(totals) < 2:
-            return fields.empty_table()
-        parameters, seen = model.fit(patterns, counts), counts > 0
+    def describe(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        parameters, totals, seen = model.fit(*training_set(patterns, counts)), counts.sum(axis=0), counts > 0
         loss = -counts[seen] @ np.log(model.probabilities(parameters, patterns)[seen]) / totals.sum()
-        columns = [parameters[:, 0], totals[totals > 0], *parameters[:, 1:].T, np.full(len(parameters), loss)]
-        return pa.table(columns, names=fields.names).cast(fields)
-
-    return pattern_table(days, bins, keys=()).groupBy().applyInArrow(fit, from_arrow_schema(fields))
+        return np.column_stack([parameters, totals[totals > 0], np.full(len(parameters), loss)])
+
+    weights = ["intercept", *(f"coef_{k + 1}" for k in range(len(bins)))]
+    market = gather_patterns(pattern_table(days, bins, keys=()), keys=())
+    return market.select(F.explode(_per_series(describe, bins, _MATRIX, "n_directions > 1")).alias("fit")).selectExpr(
+        "int(fit[0]) AS direction",
+        "bigint(element_at(fit, -2)) AS n_rows",
+        *[f"fit[{index}] AS {name}" for index, name in enumerate(weights, start=1)],
+        "element_at(fit, -1) AS log_loss",
+    )
 
 
-def training_set(table: pa.Table, bins: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def training_set(patterns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The patterns that have training days, and their counts, in a fixed order so that fits are repeatable."""
-    patterns, counts = to_matrix(table, bins), to_matrix(table, COUNTS)
     order = np.lexsort(patterns.T)
     order = order[counts[order].any(axis=1)]
     return patterns[order], counts[order]
 
 
-def _solvers(models: Models) -> dict[str, Solver]:
-    return {name: model for name, model in models.items() if not isinstance(model, GaussianNB)}
+def _solvers(models: Models) -> list[tuple[str, Solver]]:
+    return [(name, model) for name, model in models.items() if not isinstance(model, GaussianNB)]
 
 
-def _position_fields(names: Iterable[str]) -> pa.Schema:
-    return pa.schema([(f"pos_{name}", pa.int32()) for name in names])
+def _bayes_models(models: Models) -> list[tuple[str, GaussianNB]]:
+    return [(name, model) for name, model in models.items() if isinstance(model, GaussianNB)]
 
 
-def _extend_fitted_series(
-    patterns: DataFrame, keys: Sequence[str], fields: pa.Schema, compute: Callable[[pa.Table], list[np.ndarray]]
-) -> DataFrame:
-    """Add the columns that ``compute`` makes from a series' patterns, or nulls if the series cannot be fitted."""
+def _gather(patterns: DataFrame, bins: Sequence[str], keys: Sequence[str], models: Models) -> DataFrame:
+    """One row per series, with its patterns and, under the model's name, the parameters of naive Bayes."""
+    series = gather_patterns(patterns, keys, [model.moments(bins).alias(name) for name, model in _bayes_models(models)])
+    for name, model in _bayes_models(models):
+        series = model.fit(series, name)
+    return series
+
+
+def _positions_per_pattern(series: DataFrame, bins: Sequence[str], models: Models) -> DataFrame:
+    patterns = unfold_patterns(series, [f"pos_{name}" for name, _ in _solvers(models)])
+    for name, model in _bayes_models(models):
+        patterns = model.predict(patterns, bins, name, f"pos_{name}")
+    return patterns.drop(*models)
+
+
+def _fit(solver: Solver, bins: Sequence[str], use: Callable[..., np.ndarray], kind: pa.DataType) -> Column:
+    """Fit ``solver`` to each gathered series, and return what ``use`` makes of the parameters and all its patterns."""
+    return _per_series(lambda patterns, counts: use(solver.fit(*training_set(patterns, counts)), patterns), bins, kind)
+
 
-    def extend(table: pa.Table) -> pa.Table:
-        fitted = table["status"][0].as_py() == "fitted"
-        return _append(table, fields, compute(table) if fitted else [pa.nulls(len(table))] * len(fields))
+def _per_series(
+    compute: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    bins: Sequence[str],
+    kind: pa.DataType,
+    condition: str = IS_FITTED,
+) -> Column:
+    """``compute`` of the patterns and counts of each gathered series that meets ``condition``; null for the others."""
 
-    return patterns.groupBy(*keys).applyInArrow(extend, _extended(patterns, fields))
+    @F.arrow_udf(from_arrow_type(kind))
+    def fit_series(usable: pa.Array, *lists: pa.Array) -> pa.Array:
+        tables = zip(usable.to_pylist(), lists_to_matrices(lists))
+        return pa.array([compute(*np.hsplit(table, [len(bins)])).tolist() if ok else None for ok, table in tables], kind)
 
+    return fit_series(F.expr(condition), *[f"patterns.{name}" for name in [*bins, *COUNTS]])
 
-def _extended(frame: DataFrame, fields: pa.Schema) -> StructType:
-    return StructType(frame.schema.fields + from_arrow_schema(fields).fields)
 
+def _predict(solver: Solver, bins: Sequence[str], parameters: str) -> Column:
+    @F.arrow_udf(from_arrow_type(_POSITIONS))
+    def predict_series(stored: pa.Array, *lists: pa.Array) -> pa.Array:
+        series = zip(nested_to_matrices(stored), lists_to_matrices(lists))
+        return pa.array([None if fit is None else solver.predict(fit, rows).tolist() for fit, rows in series], _POSITIONS)
 
-def _append(table: pa.Table, fields: pa.Schema, columns: Iterable) -> pa.Table:
-    for field, values in zip(fields, columns):
-        table = table.append_column(field, pa.array(values, field.type))
-    return table
+    return predict_series(parameters, *[f"patterns.{name}" for name in bins])

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.operators.patterns import COUNTS, DIRECTION_COUNTS
-from signalframe.operators.series import SYMBOL, whole_series
 
 # Scores this close to the best, relatively, tie.
 TIE = 1e-12
@@ -18,64 +17,46 @@ class GaussianNB:
     """Observed priors, and per direction and bin column a mean and a population variance.
 
     Every variance gains ``smoothing`` times the largest variance of any column, so that a direction seen once still
-    has a density. Parameters have a row for each of down, flat and up: the prior, the means, then the variances.
+    has a density. Parameters have a row for each of down, flat and up: the score of a pattern that lies exactly on the
+    means, then the means, then the variances. They are null for a direction that never occurred.
     """
 
     smoothing: float = 1e-9
 
-    def fit(self, patterns: DataFrame, bins: Sequence[str], keys: Sequence[str] = SYMBOL) -> DataFrame:
-        """One row of ``parameters`` per series."""
-        sums = [F.expr(f"sum({term}) AS {name}") for name, term in _moment_terms(bins).items()]
-        return patterns.groupBy(*keys).agg(*sums).select(*keys, self._parameters(bins).alias("parameters"))
-
-    def predict(self, rows: DataFrame, bins: Sequence[str], output: str = "position") -> DataFrame:
-        """Replace the ``parameters`` that each row carries by its likeliest direction; the lowest wins a tie."""
+    def moments(self, bins: Sequence[str]) -> Column:
+        """Aggregate over patterns: the days, sums and sums of squares of each direction, and last of all together.
+
+        These are integers, so the variance of a constant column comes out as exactly zero.
+        """
+        groups = []
+        for days in [*COUNTS, f"({' + '.join(COUNTS)})"]:
+            sums = ", ".join(f"sum({days} * {name})" for name in bins)
+            squares = ", ".join(f"sum({days} * {name} * {name})" for name in bins)
+            groups.append(f"named_struct('n', sum({days}), 'sums', array({sums}), 'squares', array({squares}))")
+        return F.expr(f"array({', '.join(groups)})")
+
+    def fit(self, series: DataFrame, column: str) -> DataFrame:
+        """Turn the :meth:`moments` in each series' ``column`` into its parameters."""
+        statistics = f"""transform({column}, m -> named_struct(
+            'n', m.n,
+            'means', transform(m.sums, total -> try_divide(total, m.n)),
+            'variances', zip_with(m.sums, m.squares, (total, sq) -> try_divide(m.n * sq - total * total, m.n * m.n))))"""
+        overall = f"{column}[{len(COUNTS)}]"
+        variances = f"transform(m.variances, v -> v + {self.smoothing:e} * array_max({overall}.variances))"
+        peak = f"aggregate({variances}, ln(try_divide(m.n, {overall}.n)), (score, v) -> score - ln(2 * pi() * v) / 2)"
+        rows = f"transform(slice({column}, 1, {len(COUNTS)}), m -> concat(array({peak}), m.means, {variances}))"
+        return series.withColumn(column, F.expr(statistics)).withColumn(column, F.expr(rows))
+
+    def predict(self, rows: DataFrame, bins: Sequence[str], column: str, output: str = "position") -> DataFrame:
+        """Add each row's likeliest direction under the parameters in its ``column``; the lowest wins a tie."""
         scores = {}
-        for row, direction in enumerate(DIRECTION_COUNTS):
-            terms = []
-            for column, name in enumerate(bins, start=1):
-                mean, variance = f"parameters[{row}][{column}]", f"parameters[{row}][{column + len(bins)}]"
-                terms.append(f"ln(2 * pi() * {variance}) + try_divide(({name} - {mean}) * ({name} - {mean}), {variance})")
-            scores[direction] = f"ln(parameters[{row}][0]) - ({' + '.join(terms)}) / 2"
-        names = {direction: f"score_{row}" for row, direction in enumerate(scores)}
-        best = f"greatest({', '.join(names.values())})"
-        cases = " ".join(f"WHEN {name} >= {best} - {TIE} * abs({best}) THEN {d}" for d, name in names.items())
-        return (
-            rows.withColumns({names[direction]: F.expr(score) for direction, score in scores.items()})
-            .withColumn(output, F.expr(f"CASE {cases} END"))
-            .drop("parameters", *names.values())
-        )
-
-    def fit_predict(
-        self, patterns: DataFrame, bins: Sequence[str], keys: Sequence[str] = SYMBOL, output: str = "position"
-    ) -> DataFrame:
-        """Fit through windows and predict the same pattern table, which takes no join."""
-        window = whole_series(keys)
-        sums = {name: F.expr(f"sum({term})").over(window) for name, term in _moment_terms(bins).items()}
-        fitted = patterns.withColumns(sums).withColumn("parameters", self._parameters(bins)).drop(*sums)
-        return self.predict(fitted, bins, output)
-
-    def _parameters(self, bins: Sequence[str]) -> Column:
-        def variance(counts: Sequence[str], name: str) -> str:
-            n, total, squares = (" + ".join(f"{count}_{s}" for count in counts) for s in ("days", name, f"{name}_sq"))
-            return f"try_divide(({n}) * ({squares}) - ({total}) * ({total}), ({n}) * ({n}))"
-
-        floor = f"{self.smoothing:e} * array_max(array({', '.join(variance(COUNTS, name) for name in bins)}))"
-        rows = []
-        for count in COUNTS:
-            prior = f"try_divide({count}_days, {' + '.join(f'{other}_days' for other in COUNTS)})"
-            means = [f"try_divide({count}_{name}, {count}_days)" for name in bins]
-            variances = [f"{variance([count], name)} + {floor}" for name in bins]
-            rows.append(f"array({', '.join([prior, *means, *variances])})")
-        return F.expr(f"array({', '.join(rows)})")
-
-
-def _moment_terms(bins: Sequence[str]) -> dict[str, str]:
-    """What is summed per direction. The sums are integers, so a constant column's variance is exactly zero."""
-    terms = {}
-    for count in COUNTS:
-        terms[f"{count}_days"] = count
-        for name in bins:
-            terms[f"{count}_{name}"] = f"{count} * {name}"
-            terms[f"{count}_{name}_sq"] = f"{count} * {name} * {name}"
-    return terms
+        for row in range(len(DIRECTION_COUNTS)):
+            peak, *values = [f"get(get({column}, {row}), {index})" for index in range(1 + 2 * len(bins))]
+            misfits = [
+                f"try_divide(pow({name} - {mean}, 2), {variance})"
+                for name, mean, variance in zip(bins, values, values[len(bins) :])
+            ]
+            scores[f"score_{row}"] = F.expr(f"{peak} - ({' + '.join(misfits)}) / 2")
+        best = f"greatest({', '.join(scores)})"
+        cases = [f"WHEN {name} >= {best} - {TIE} * abs({best}) THEN {d}" for name, d in zip(scores, DIRECTION_COUNTS)]
+        return rows.withColumns(scores).withColumn(output, F.expr(f"CASE {' '.join(cases)} END")).drop(*scores)

@@ -60,22 +60,24 @@ def training_hits(position: str) -> Column:
     return F.expr(f"array({', '.join(COUNTS)})[{position} + 1]")
 
 
-def with_fit_status(patterns: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
-    """Add each series' ``n_train``, ``n_directions``, ``n_patterns`` and ``status``.
+def gather_patterns(patterns: DataFrame, keys: Sequence[str] = SYMBOL, also: Sequence[Column] = ()) -> DataFrame:
+    """One row per series: the list of its ``patterns``, ``n_train``, ``n_directions``, ``n_patterns`` and ``status``.
 
     The status is 'fitted' if the training days vary in both direction and pattern, and otherwise says what is lacking.
     """
-    window, days = whole_series(keys), F.expr(" + ".join(COUNTS))
-    totals = {f"all_{name}": F.sum(name).over(window) for name in COUNTS}
-    sizes = {
-        "n_train": F.expr(" + ".join(totals)),
-        "n_directions": F.expr(" + ".join(f"int({total} > 0)" for total in totals)),
-    }
+    days, fields = " + ".join(COUNTS), ", ".join(name for name in patterns.columns if name not in keys)
+    totals = [
+        f"collect_list(struct({fields})) AS patterns",
+        f"sum({days}) AS n_train",
+        f"{' + '.join(f'int(sum({name}) > 0)' for name in COUNTS)} AS n_directions",
+        f"int(count_if({days} > 0)) AS n_patterns",
+    ]
     status = """CASE WHEN n_train = 0 THEN 'too_short' WHEN n_directions = 1 THEN 'one_class'
-                     WHEN n_patterns = 1 THEN 'one_pattern' ELSE 'fitted' END"""
-    return (
-        patterns.withColumns({**totals, "n_patterns": F.count_if(days > 0).over(window).cast("int")})
-        .withColumns(sizes)
-        .withColumn("status", F.expr(status))
-        .drop(*totals)
-    )
+                     WHEN n_patterns = 1 THEN 'one_pattern' ELSE 'fitted' END AS status"""
+    return patterns.groupBy(*keys).agg(*map(F.expr, totals), *also).selectExpr("*", status)
+
+
+def unfold_patterns(series: DataFrame, lists: Sequence[str] = ()) -> DataFrame:
+    """Back to one row per pattern. ``lists`` names further columns that hold one value for each pattern."""
+    kept = [f"{name}[index] AS {name}" if name in lists else name for name in series.columns if name != "patterns"]
+    return series.selectExpr("*", "posexplode(patterns) AS (index, pattern)").selectExpr(*kept, "pattern.*")

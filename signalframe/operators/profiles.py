@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.numbers import RETURN_DIGITS, is_price, rounded, rounded_sql
 from signalframe.functions.trading import annualized_volatility
-from signalframe.operators.series import SYMBOL, by_date, whole_series
+from signalframe.operators.series import SYMBOL, by_date, series_length, whole_series
 
 HISTOGRAM_BINS = 35
 
@@ -49,7 +49,7 @@ def price_profile(cells: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
 
 def head_and_tail(rows: DataFrame, n: int = 5, keys: Sequence[str] = SYMBOL) -> DataFrame:
     """The first and last ``n`` rows of each series, with their ``side`` and ``place`` counted from that end."""
-    numbers = {"row_no": F.row_number().over(by_date(keys)), "size": F.count("*").over(whole_series(keys))}
+    numbers = {"row_no": F.row_number().over(by_date(keys)), "size": series_length(by_date(keys))}
     return (
         rows.withColumns(numbers)
         .selectExpr("*", "stack(2, 'head', row_no, 'tail', int(size - row_no + 1)) AS (side, place)")
@@ -79,7 +79,7 @@ def histogram(returns: DataFrame, bins: int = HISTOGRAM_BINS, keys: Sequence[str
     A bin holds its lower edge, and the last one also its upper edge. Equal returns get a range one unit wide.
     """
 
-    def edge(k: int | str) -> str:
+    def edge(k: str) -> str:
         return rounded_sql(f"low + (high - low) * ({k}) / {bins:d}", RETURN_DIGITS)
 
     window = whole_series(keys)
@@ -90,8 +90,9 @@ def histogram(returns: DataFrame, bins: int = HISTOGRAM_BINS, keys: Sequence[str
         F.expr("if(low = high, low - 0.5, low) AS low"),
         F.expr("if(low = high, high + 0.5, high) AS high"),
     )
-    # Comparing with the rounded edges themselves keeps the counts consistent with the edges that are reported.
-    bin_no = F.expr(" + ".join(["1", *(f"int(value >= {edge(k)})" for k in range(1, bins))]))
+    # A rounded return has reached every edge below the top of its rounding interval.
+    reached = f"(value + 0.5e-{RETURN_DIGITS} - low) / (high - low) * {bins}"
+    bin_no = F.expr(f"int(ceil(greatest(least({reached}, {bins}), 1)))")
     counts = widened.groupBy(*keys, bin_no.alias("bin_no")).agg(
         F.count("*").alias("n"), F.max("low").alias("low"), F.max("high").alias("high")
     )

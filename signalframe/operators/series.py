@@ -32,6 +32,11 @@ def so_far(keys: Sequence[str] = SYMBOL) -> WindowSpec:
     return by_date(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def series_length(order: WindowSpec) -> Column:
+    """The number of rows in a series. Stated over an ordered window, it shares a pass with that window's ranks."""
+    return F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
 def spread(rows: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
     """Partition by series for work that is heavy per byte, such as grids and model fits.
 

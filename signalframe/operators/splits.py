@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from signalframe.operators.series import SYMBOL, by_date, whole_series
+from signalframe.operators.series import SYMBOL, by_date, series_length, whole_series
 
 SPLIT_SEED = 100
 
@@ -17,7 +17,7 @@ def in_sample(rows: DataFrame) -> DataFrame:
 
 def sequential_split(rows: DataFrame, train: float = 0.5, keys: Sequence[str] = SYMBOL) -> DataFrame:
     """The earliest ``floor(n * train)`` of each series' n rows train, and the later ones test."""
-    return _test_on_the_rest(rows.withColumn("is_train", _leading(train, by_date(keys), keys)))
+    return _test_on_the_rest(rows.withColumn("is_train", _leading(train, by_date(keys))))
 
 
 def three_way_split(
@@ -25,7 +25,7 @@ def three_way_split(
 ) -> DataFrame:
     """A sequential split with a period marked ``is_validation`` between the training and test rows."""
     order = by_date(keys)
-    ends = {"is_train": _leading(train, order, keys), "is_test": ~_leading(train + validation, order, keys)}
+    ends = {"is_train": _leading(train, order), "is_test": ~_leading(train + validation, order)}
     return rows.withColumns(ends).selectExpr("*", "NOT (is_train OR is_test) AS is_validation")
 
 
@@ -37,7 +37,7 @@ def shuffled_split(
     Rows are ordered by a hash of seed, symbol and date, so retries, partitioning and other symbols never move one.
     """
     lot = F.expr(f"md5(concat_ws('|', '{seed:d}', symbol, string(date)))")
-    drawn = _leading(train, whole_series(keys).orderBy("lot", "date"), keys)
+    drawn = _leading(train, whole_series(keys).orderBy("lot", "date"))
     return _test_on_the_rest(rows.withColumn("lot", lot).withColumn("is_train", drawn).drop("lot"))
 
 
@@ -48,7 +48,7 @@ def chronological(rows: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
 
 def cross_validation_folds(rows: DataFrame, folds: int = 5, keys: Sequence[str] = SYMBOL) -> DataFrame:
     """Repeat each row once per ``fold``, as a test row in the one consecutive period that it belongs to."""
-    index, size = F.row_number().over(by_date(keys)) - 1, F.count("*").over(whole_series(keys))
+    index, size = F.row_number().over(by_date(keys)) - 1, series_length(by_date(keys))
     repeated = rows.withColumn("own_fold", F.floor(index * folds / size) + 1).selectExpr(
         "*", f"explode(sequence(1, {folds:d})) AS fold"
     )
@@ -59,5 +59,5 @@ def _test_on_the_rest(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "NOT is_train AS is_test")
 
 
-def _leading(share: float, order: WindowSpec, keys: Sequence[str]) -> Column:
-    return F.row_number().over(order) <= F.floor(F.count("*").over(whole_series(keys)) * share)
+def _leading(share: float, order: WindowSpec) -> Column:
+    return F.row_number().over(order) <= F.floor(series_length(order) * share)

@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.models.classifiers import MODELS, derive_positions, fit_models
+from signalframe.models.classifiers import MODELS, Models, derive_positions, fit_models
 from signalframe.operators.backtest import stack_positions
 from signalframe.operators.features import BINS, EDGES, LAGS, digitize_by_edges, lagged_returns, moment_features
-from signalframe.operators.patterns import IS_FITTED, pattern_table, training_hits, with_fit_status
+from signalframe.operators.patterns import IS_FITTED, pattern_table, training_hits
 from signalframe.operators.series import by_date, quote_series, spread
 from signalframe.session import materialize, scratch_folder
 from signalframe.sources.folders import publish_table
@@ -30,8 +30,14 @@ def model_table(spark: SparkSession, store: str) -> KeyedTable:
 
 
 def history_patterns(prices: DataFrame) -> DataFrame:
-    """The pattern table of each symbol's whole history, with its bin edges and fit status."""
-    return with_fit_status(pattern_table(moment_features(spread(prices)), BINS, keys=["symbol", *EDGES]))
+    """The pattern table of each symbol's whole history, with its bin edges."""
+    return pattern_table(moment_features(spread(prices)), BINS, keys=["symbol", *EDGES])
+
+
+def fit_histories(prices: DataFrame, models: Models = MODELS) -> DataFrame:
+    """A row of the store for each model and each symbol that has feature rows."""
+    fitted = fit_models(history_patterns(prices), BINS, ["symbol", *EDGES], models)
+    return fitted.withColumnRenamed("n_train", "n_rows")
 
 
 def fit_missing_models(prices: DataFrame, table: KeyedTable, symbols_per_write: int = SYMBOLS_PER_WRITE) -> None:
@@ -48,7 +54,7 @@ def fit_missing_models(prices: DataFrame, table: KeyedTable, symbols_per_write:
 def stored_fit_report(prices: DataFrame, table: KeyedTable) -> DataFrame:
     """Each stored fit with ``n_hits``: the training days whose direction the reloaded model predicts."""
     stored = table.read()
-    scored = derive_positions(history_patterns(prices).where(IS_FITTED), spread(stored), BINS)
+    scored = derive_positions(history_patterns(prices).drop(*EDGES), stored, BINS)
     positions = stack_positions(scored, {name: F.col(f"pos_{name}") for name in MODELS}, label="model_name")
     hits = positions.groupBy(*table.keys).agg(F.sum(training_hits("position")).alias("n_hits"))
     return stored.select(*table.keys, *FIT_FACTS).join(hits, list(table.keys), "left")
@@ -95,13 +101,7 @@ def next_day_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_rows(prices: DataFrame) -> DataFrame:
-    patterns = materialize(history_patterns(prices))
-    facts = patterns.withColumnRenamed("n_train", "n_rows").select("symbol", *FIT_FACTS, *EDGES).distinct()
-    return (
-        prices.select("symbol")
-        .distinct()
-        .join(facts, "symbol", "left")
-        .fillna({"status": "too_short", "n_rows": 0, "n_directions": 0, "n_patterns": 0})
-        .withColumn("model_name", F.explode(F.lit(list(MODELS))))
-        .join(fit_models(spread(patterns), BINS).hint("merge"), ["symbol", "model_name"], "left")
-    )
+    """Rows for all symbols of ``prices``, also those too short to have features."""
+    wanted = prices.select("symbol").distinct().withColumn("model_name", F.explode(F.lit(list(MODELS))))
+    rows = wanted.join(fit_histories(prices).hint("merge"), ["symbol", "model_name"], "left")
+    return rows.fillna({"status": "too_short", "n_rows": 0, "n_directions": 0, "n_patterns": 0})

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,24 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def listing_options(spark: SparkSession) -> dict[str, str]:
+    """Options under which many small paths are listed by one wave of tasks, not by a task each."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+
+
+@contextmanager
+def default_options(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in the options that the session has not set itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh path in the shared folder that ``spark.checkpoint.dir`` names."""
     return f"{_checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

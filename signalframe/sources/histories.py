@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.text import escape_line, unescape_line
 from signalframe.operators.series import spread
-from signalframe.session import checkpoint
+from signalframe.session import checkpoint, default_options, listing_options
 from signalframe.sources.folders import list_names
 from signalframe.sources.quote_files import HEADERS
 from signalframe.sources.reports import EXACT_CSV
@@ -29,7 +29,8 @@ def write_by_symbol(bars: DataFrame, path: str) -> None:
 def read_histories(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The bars that :func:`write_by_symbol` wrote. A file that does not fit the schema fails the read."""
     reader = spark.read.schema(HISTORY_SCHEMA).options(**EXACT_CSV)
-    rows = reader.csv(list(paths), mode="FAILFAST", enforceSchema=False, multiLine=True, recursiveFileLookup=True)
+    with default_options(spark, listing_options(spark)):
+        rows = reader.csv(list(paths), mode="FAILFAST", enforceSchema=False, multiLine=True, recursiveFileLookup=True)
     columns = [f"`{header}` AS {column}" for header, column in HEADERS.items()]
     return rows.selectExpr("coalesce(Name, '') AS symbol", *columns)
 

@@ -18,6 +18,7 @@ SHEET_SERIES = ("symbol", "file_name")
 PANEL_WIDTH = 16_000
 # A comma and the field after it, quoted or plain.
 _HEADER_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_CELLS = "inline(arrays_zip(header, fields)) AS (symbol, text)"
 
 
 def read_sheets(files: CsvFiles) -> DataFrame:
@@ -28,7 +29,9 @@ def read_sheets(files: CsvFiles) -> DataFrame:
     """
     lines = files.lines(_instrument_columns).where("line_no > 1 AND size(fields) = size(header)")
     dated = lines.withColumn("date", parse_date(F.expr("fields[0]"))).where("date IS NOT NULL")
-    return _cells(one_per_key(dated, ["date", "file_name"], ["header", "fields"], ["line_no"]), "file_name")
+    last_lines = one_per_key(dated, ["date", "file_name"], ["header", "fields"], ["line_no"])
+    cells = last_lines.selectExpr("file_name", "date", _CELLS).where("symbol IS NOT NULL")
+    return cells.select("file_name", "symbol", "date", parse_number(F.col("text")).alias("price"))
 
 
 def write_matrix(prices: DataFrame, path: str, panel_width: int = PANEL_WIDTH) -> None:
@@ -66,8 +69,14 @@ def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     headers = lines.where(is_header).select(
         "panel", F.transform(names, lambda name: unescape_line(unquote_field(name))).alias("header")
     )
-    rows = lines.where(~is_header).join(headers, "panel").withColumn("day", F.substring_index("value", ",", 1))
-    return _cells(rows.selectExpr("header", "date(day) AS date", "split(substr(value, len(day) + 2), ',') AS fields"))
+    return (
+        lines.where(~is_header)
+        .join(headers, "panel")
+        .withColumn("day", F.substring_index("value", ",", 1))
+        .selectExpr("header", "date(day) AS date", "split(substr(value, len(day) + 2), ',') AS fields")
+        .selectExpr("date", _CELLS)
+        .selectExpr("symbol", "date", "double(nullif(text, '')) AS price")
+    )
 
 
 def _instrument_columns(names: Column) -> Column:
@@ -80,14 +89,6 @@ def _instrument_columns(names: Column) -> Column:
     return F.transform(names, if_first)
 
 
-def _cells(lines: DataFrame, *carried: str) -> DataFrame:
-    return (
-        lines.selectExpr(*carried, "date", "inline(arrays_zip(header, fields)) AS (symbol, text)")
-        .where("symbol IS NOT NULL")
-        .select(*carried, "symbol", "date", parse_number(F.col("text")).alias("price"))
-    )
-
-
 def _joined_lines(cells: DataFrame) -> DataFrame:
     """One ``line`` per panel and date, with a comma for each column passed. The header is the line without a date."""
     commas = "repeat(',', cell.column_no - if(i = 0, 0, cells[i - 1].column_no))"

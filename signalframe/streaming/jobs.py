@@ -15,7 +15,7 @@ from signalframe.functions.trading import log_return
 from signalframe.models.naive_bayes import GaussianNB
 from signalframe.operators.backtest import STRATEGY, strategy_return
 from signalframe.operators.crossover import FAST, PRICE_PARTS, SLOW, with_averages_and_position
-from signalframe.operators.features import BINS, EDGES, LAGS, digitize_by_edges
+from signalframe.operators.features import BINS, LAGS, digitize_by_edges
 from signalframe.operators.patterns import IS_FITTED
 from signalframe.operators.series import (
     BAR_KEY,
@@ -30,7 +30,7 @@ from signalframe.operators.series import (
 from signalframe.operators.submissions import market_days, stated_positions
 from signalframe.operators.universe import only_listed
 from signalframe.plans.files import unpacked
-from signalframe.plans.model_store import history_patterns
+from signalframe.plans.model_store import fit_histories
 from signalframe.session import scratch_folder
 from signalframe.sources.csv_files import block_lines, read_blocks
 from signalframe.sources.folders import table_built_once
@@ -128,7 +128,7 @@ def run_live_scoring(
 
     def fit() -> DataFrame:
         known = published(quotes, before=go_live).where(F.col("quote_date") < go_live)
-        return model.fit(history_patterns(quote_series(known)).where(IS_FITTED), BINS, ["symbol", *EDGES])
+        return fit_histories(quote_series(known), {"gauss_nb": model}).where(IS_FITTED)
 
     models, names = table_built_once(spark, f"{output}/models", fit), ["log_return", *LAGS]
     returns = {name: log_return(F.col(f"price_{k}"), F.col(f"price_{k + 1}")) for k, name in enumerate(names)}
@@ -137,7 +137,7 @@ def run_live_scoring(
     scores = KeyedTable(spark, f"{output}/scores", schema, BAR_KEY)
 
     def score(batch: DataFrame) -> None:
-        scored = model.predict(digitize_by_edges(batch.join(models, "symbol")), BINS)
+        scored = model.predict(digitize_by_edges(batch.join(models, "symbol")), BINS, "parameters")
         rows = with_quote_names(scored.withColumn("strategy_return", strategy_return()))
         scores.upsert(rows, delete_where="log_return IS NULL")
 

@@ -1,14 +1,13 @@
 """Opening streams of the input tables, and running streams with saved progress."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from signalframe.session import scratch_folder
+from signalframe.session import default_options, listing_options, scratch_folder
 from signalframe.sources.tables import SCHEMAS, read_table, table_path
 
 FILES_PER_BATCH = 1_000
@@ -71,22 +70,10 @@ def run_stream(stream: DataFrame, progress: str, handle: Callable[[DataFrame], N
         .foreachBatch(lambda batch, _: handle(batch))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _session_defaults(stream.sparkSession, STATE_DEFAULTS):
+    # The query copies the session's options when it starts.
+    with default_options(stream.sparkSession, {**STATE_DEFAULTS, **listing_options(stream.sparkSession)}):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset options for a moment. A streaming query copies the session's options when it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,8 +1,7 @@
 """One classifier per series and model: fitting, positions and performance on pattern tables.
 
-A series' patterns are gathered into one row, so a fit is a function of that row. Many series reach a solver in each
-Arrow batch, and the partitioning by series is kept. A model's predicted direction is its position, so 0, no position,
-can occur.
+A series' patterns are gathered into one row, so a fit is a function of that row and many series reach a solver in
+each Arrow batch. A model's predicted direction is its position, so 0, no position, can occur.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence

@@ -105,7 +105,7 @@ def aligned_series(eod_prices: DataFrame) -> DataFrame:
     members = cells.groupBy("sheet").agg(F.count_distinct("symbol").alias("n_symbols"))
     priced = symbol_series(cells).groupBy("sheet", "symbol", "date").agg(F.max("price").alias("price"))
     quoted = priced.groupBy("sheet", "date").agg(F.count("price").alias("n_symbols"))
-    complete = quoted.join(members, ["sheet", "n_symbols"], "left_semi")
+    complete = quoted.join(members, ["sheet", "n_symbols"], "left_semi").hint("merge")
     return priced.join(complete, ["sheet", "date"], "left_semi").select("sheet", "symbol", "date", "price")
 
 
@@ -129,6 +129,18 @@ def published(quotes: DataFrame, since: dt.date | None = None, before: dt.date |
     return quotes
 
 
+def in_months_of(rows: DataFrame, column: str = "date") -> Column:
+    """A filter on a date ``column`` for the months that ``rows`` touch, as ranges that Parquet scans can skip by.
+
+    This lets a small batch read only its part of a long history. The calendar bounds the months that are collected.
+    """
+    months = rows.selectExpr(f"year({column}) * 12 + month({column}) - 1 AS month").dropna().distinct()
+    touched = {row.month for row in months.collect()}
+    starts, ends = sorted(m for m in touched if m - 1 not in touched), sorted(m for m in touched if m + 1 not in touched)
+    ranges = [f"{column} >= {_first_day(a)} AND {column} < {_first_day(b + 1)}" for a, b in zip(starts, ends)]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def with_quote_names(rows: DataFrame) -> DataFrame:
     """Give a result the column names of the quote feed."""
     return rows.withColumnsRenamed({"date": "quote_date", "price": "close_price"})
@@ -137,3 +149,7 @@ def with_quote_names(rows: DataFrame) -> DataFrame:
 def with_instrument_names(rows: DataFrame) -> DataFrame:
     """Give a result the column names of the end-of-day sheets."""
     return rows.withColumnsRenamed({"symbol": "instrument", "date": "price_date"})
+
+
+def _first_day(month: int) -> str:
+    return f"make_date({month // 12}, {month % 12 + 1}, 1)"

@@ -27,8 +27,12 @@ def market_days(prices: DataFrame) -> DataFrame:
 
 
 def score_positions(positions: DataFrame, prices: DataFrame) -> DataFrame:
-    """The distinct positions on days that have a return, with it. The date in the join key spreads hot symbols."""
-    return positions.distinct().join(market_days(prices), ["symbol", "date"])
+    """The distinct positions on days that have a return, with that return.
+
+    The date in the join key spreads a hot symbol. Both sides grow with the data, and compress so well that their file
+    sizes would invite a broadcast of millions of rows, so a merge join is asked for.
+    """
+    return positions.distinct().join(market_days(prices).hint("merge"), ["symbol", "date"])
 
 
 def score_forecasts(forecasts: DataFrame, prices: DataFrame) -> DataFrame:

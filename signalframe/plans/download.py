@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators.backtest import combine_results
-from signalframe.operators.series import published, trailing_years
+from signalframe.operators.series import published, select_close, trailing_years
 from signalframe.operators.universe import ingest_universe, listed_symbols, missing_symbols, only_listed
-from signalframe.session import scratch_folder
+from signalframe.session import materialize, scratch_folder
 from signalframe.sources.folders import VersionedFolder
 from signalframe.sources.histories import read_histories, read_symbol_list, write_by_symbol, write_symbol_list
 from signalframe.sources.tables import read_table
+from signalframe.sources.wide_csv import write_matrix
 
 RUN_DATE = dt.date(2024, 2, 29)
 YEARS = 10
@@ -35,6 +36,13 @@ def run_retry(quotes: DataFrame, output: str, run_date: dt.date, years: int = YE
             _fetch(failed, quotes, path, run_date, years)
 
 
+def run_download_matrix(spark: SparkSession, download: str, output: str) -> None:
+    """Replace ``output`` with the date-by-symbol CSV matrix of the closes in a finished ``download``."""
+    closes = materialize(select_close(downloaded_bars(spark, download)))
+    with VersionedFolder(spark, output).replacing() as path:
+        write_matrix(closes, f"{path}/matrix")
+
+
 def downloaded_bars(spark: SparkSession, output: str) -> DataFrame:
     """All bars of a download, with those of its retries."""
     return read_histories(spark, [f"{path}/histories" for path in VersionedFolder(spark, output).live()])

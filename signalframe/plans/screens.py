@@ -15,17 +15,17 @@ from signalframe.models.classifiers import MODELS, Models, backtest_classifiers,
 from signalframe.operators.features import BINS, digitize_by_edges, lagged_returns, moment_features, with_moment_edges
 from signalframe.operators.patterns import IS_FITTED, pattern_table
 from signalframe.operators.ranking import BUY_AND_HOLD, leaderboard, with_best_column
-from signalframe.operators.series import SYMBOL, quote_series, select_close, spread, symbol_series, trailing_years
+from signalframe.operators.series import SYMBOL, quote_series, spread, symbol_series, trailing_years
 from signalframe.operators.splits import cross_validation_folds, shuffled_split, three_way_split
-from signalframe.operators.universe import listed_symbols, only_listed
-from signalframe.plans.download import RUN_DATE, YEARS, downloaded_bars, run_download
+from signalframe.operators.universe import only_listed
+from signalframe.plans.download import RUN_DATE, YEARS, run_download, run_download_matrix
 from signalframe.plans.files import unpacked
 from signalframe.session import checkpoint, materialize, scratch_folder
 from signalframe.sources.csv_files import CsvFiles
 from signalframe.sources.folders import VersionedFolder, store
 from signalframe.sources.reports import leaderboard_summary, report, write_leaderboard, write_table_csv
 from signalframe.sources.tables import read_closes, read_table
-from signalframe.sources.wide_csv import SHEET_SERIES, read_matrix, read_sheets, write_matrix
+from signalframe.sources.wide_csv import SHEET_SERIES, matrix_symbols, read_matrix, read_sheets
 
 
 def candidates(models: Iterable[str], prefix: str = "") -> dict[str, str]:
@@ -49,7 +49,8 @@ def publish_screen(
     """
     spark, scores = prices.sparkSession, checkpoint(screen(prices, keys, models))
     board = leaderboard(with_best_column(scores.where(IS_FITTED).drop("status"), candidates(models)), keys)
-    statuses = offered.select(*keys).distinct().join(scores, list(keys), "left").fillna("too_short", ["status"])
+    wanted = offered.select(*keys).dropna().distinct()
+    statuses = wanted.join(scores, list(keys), "left").fillna("too_short", ["status"])
     with VersionedFolder(spark, output).replacing() as path:
         write_leaderboard(board, f"{path}/leaderboard")
         write_table_csv(statuses.where(f"NOT ({IS_FITTED})"), f"{path}/skipped", columns=[*keys, "status"])
@@ -59,15 +60,21 @@ def publish_screen(
 
 def run_universe_screen(quotes: DataFrame, output: str) -> DataFrame:
     """Screen every symbol of a quote feed and replace ``output`` with the leaderboard and its reports."""
-    return publish_screen(quote_series(quotes), listed_symbols(quotes), output)
+    return publish_screen(quote_series(quotes), quotes, output)
 
 
-def run_matrix_screen(files: CsvFiles, output: str) -> DataFrame:
+def run_sheet_screen(files: CsvFiles, output: str) -> DataFrame:
     """Screen every column of wide price files and replace ``output`` with the leaderboard and its reports."""
     cells = materialize(read_sheets(files))
     return publish_screen(symbol_series(cells), cells, output, SHEET_SERIES)
 
 
+def run_matrix_screen(spark: SparkSession, matrix: str, output: str) -> DataFrame:
+    """Screen every symbol of a built close ``matrix`` and replace ``output`` with the leaderboard and its reports."""
+    path = f"{VersionedFolder(spark, matrix).current()}/matrix"
+    return publish_screen(symbol_series(read_matrix(spark, path)), matrix_symbols(spark, path), output)
+
+
 def run_leaderboard(
     universe: DataFrame, quotes: DataFrame, work: str, run_date: dt.date, years: int = YEARS
 ) -> DataFrame:
@@ -79,10 +86,10 @@ def run_leaderboard(
     download, matrix, results = (VersionedFolder(spark, f"{run}/{name}") for name in ("download", "matrix", "screen"))
     if not download.live():
         run_download(universe, quotes, download.path, run_date, years)
-    matrix.build_once(lambda path: write_matrix(materialize(select_close(downloaded_bars(spark, download.path))), path))
+    if not matrix.live():
+        run_download_matrix(spark, download.path, matrix.path)
     if not results.live():
-        cells = read_matrix(spark, matrix.current())
-        return publish_screen(symbol_series(cells), cells, results.path)
+        return run_matrix_screen(spark, matrix.path, results.path)
     return spark.read.parquet(f"{results.current()}/scores")
 
 
@@ -93,7 +100,7 @@ def universe_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the price sheets, ranked by the best of three classifiers and buy-and-hold."""
-    board = run_matrix_screen(unpacked(spark, data_dir, "price_sheets"), scratch_folder(spark, "screen"))
+    board = run_sheet_screen(unpacked(spark, data_dir, "price_sheets"), scratch_folder(spark, "screen"))
     return board.select("file_name", *board.drop("file_name").columns)
 
 
@@ -108,7 +115,7 @@ def naive_bayes_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     universe, quotes = read_table(spark, data_dir, "universe"), read_table(spark, data_dir, "quotes")
     prices = only_listed(quote_series(trailing_years(quotes, RUN_DATE, YEARS)), universe)
     models = {"gauss_nb": MODELS["gauss_nb"]}
-    return publish_screen(prices, listed_symbols(universe), scratch_folder(spark, "screen"), models=models)
+    return publish_screen(prices, universe, scratch_folder(spark, "screen"), models=models)
 
 
 def leak_free_screen(spark: SparkSession, data_dir: str) -> DataFrame:

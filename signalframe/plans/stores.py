@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators.features import LAGS, lagged_returns
-from signalframe.operators.series import BAR_KEY, BAR_VERSION, latest_bars, published, quote_series, with_quote_names
+from signalframe.operators.series import (
+    BAR_KEY,
+    BAR_VERSION,
+    in_months_of,
+    latest_bars,
+    published,
+    quote_series,
+    with_quote_names,
+)
 from signalframe.operators.universe import listed_symbols, only_listed
 from signalframe.session import materialize, scratch_folder
 from signalframe.sources.keyed_table import KeyedTable
@@ -41,8 +49,10 @@ def run_price_merge(quotes: DataFrame, store: str, batch_no: int) -> None:
     """Merge a batch of quotes into the stored closes. Only new bars and strictly later versions are written."""
     table, offers = close_table(quotes.sparkSession, store), latest_bars(quotes, [*BAR_VERSION, "close_price"])
     version = f"struct({', '.join(BAR_VERSION)})"
-    stored = table.read(matching=offers.select(*BAR_KEY)).selectExpr(
-        *BAR_KEY, f"{version} AS stored_version", "inserted_by", "n_updates"
+    stored = (
+        table.read(matching=offers.select(*BAR_KEY))
+        .where(in_months_of(quotes, "quote_date"))
+        .selectExpr(*BAR_KEY, f"{version} AS stored_version", "inserted_by", "n_updates")
     )
     accepted = offers.join(stored, list(BAR_KEY), "left").where(f"stored_version IS NULL OR {version} > stored_version")
     history = {"inserted_by": f"coalesce(inserted_by, {batch_no:d})", "n_updates": "coalesce(n_updates + 1, 0)"}

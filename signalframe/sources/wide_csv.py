@@ -9,13 +9,15 @@ from signalframe.functions.numbers import is_finite
 from signalframe.functions.text import escape_line, parse_date, parse_number, quote_field, unescape_line, unquote_field
 from signalframe.operators.backtest import combine_results
 from signalframe.operators.ranking import with_place
-from signalframe.operators.series import one_per_key
+from signalframe.operators.series import one_per_key, spread
 from signalframe.sources.csv_files import CsvFiles
 
 # A column of a sheet is a series of its own, whatever other files hold under that name.
 SHEET_SERIES = ("symbol", "file_name")
 # The most symbols in one matrix file, about what a spreadsheet can open. This bounds every line and task.
 PANEL_WIDTH = 16_000
+# The lines of a panel are unfolded in this many slices, each with a copy of the header.
+PANEL_SLICES = 32
 # A comma and the field after it, quoted or plain.
 _HEADER_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _CELLS = "inline(arrays_zip(header, fields)) AS (symbol, text)"
@@ -64,21 +66,35 @@ def write_matrix(prices: DataFrame, path: str, panel_width: int = PANEL_WIDTH) -
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     """``(symbol, date, price)`` for every cell that :func:`write_matrix` wrote, with null prices in the gaps."""
-    lines, is_header = spark.read.schema("value string, panel string").text(path), F.col("value").startswith("Date")
-    names = F.regexp_extract_all("value", F.lit(_HEADER_FIELD))
-    headers = lines.where(is_header).select(
-        "panel", F.transform(names, lambda name: unescape_line(unquote_field(name))).alias("header")
+    headers = _matrix_headers(spark, path).selectExpr("*", f"explode(sequence(0, {PANEL_SLICES - 1})) AS slice")
+    rows = _matrix_lines(spark, path, headers=False).selectExpr(
+        "*", "substring_index(value, ',', 1) AS day", f"pmod(hash(day), {PANEL_SLICES}) AS slice"
     )
     return (
-        lines.where(~is_header)
-        .join(headers, "panel")
-        .withColumn("day", F.substring_index("value", ",", 1))
+        spread(rows, ["panel", "slice"])
+        .join(headers.hint("merge"), ["panel", "slice"])
         .selectExpr("header", "date(day) AS date", "split(substr(value, len(day) + 2), ',') AS fields")
         .selectExpr("date", _CELLS)
         .selectExpr("symbol", "date", "double(nullif(text, '')) AS price")
     )
 
 
+def matrix_symbols(spark: SparkSession, path: str) -> DataFrame:
+    """The ``symbol`` of every column that :func:`write_matrix` wrote."""
+    return _matrix_headers(spark, path).selectExpr("explode(header) AS symbol")
+
+
+def _matrix_lines(spark: SparkSession, path: str, headers: bool) -> DataFrame:
+    lines = spark.read.schema("value string, panel string").text(path)
+    return lines.where(F.col("value").startswith("Date") == headers)
+
+
+def _matrix_headers(spark: SparkSession, path: str) -> DataFrame:
+    fields = F.regexp_extract_all("value", F.lit(_HEADER_FIELD))
+    names = F.transform(fields, lambda field: unescape_line(unquote_field(field)))
+    return _matrix_lines(spark, path, headers=True).select("panel", names.alias("header"))
+
+
 def _instrument_columns(names: Column) -> Column:
     """A header's names, with nulls for the date column, for empty names and for repeats."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from signalframe.functions.numbers import is_price
 from signalframe.functions.trading import log_return
 from signalframe.models.naive_bayes import GaussianNB
-from signalframe.operators.backtest import STRATEGY, strategy_return
+from signalframe.operators.backtest import MEASURES, STRATEGY, strategy_return
 from signalframe.operators.crossover import FAST, PRICE_PARTS, SLOW, with_averages_and_position
 from signalframe.operators.features import BINS, LAGS, digitize_by_edges
 from signalframe.operators.patterns import IS_FITTED
@@ -22,6 +22,7 @@ from signalframe.operators.series import (
     BAR_VALUES,
     BAR_VERSION,
     HAS_BAR_KEY,
+    in_months_of,
     latest_bars,
     published,
     quote_series,
@@ -31,7 +32,7 @@ from signalframe.operators.submissions import market_days, stated_positions
 from signalframe.operators.universe import only_listed
 from signalframe.plans.files import unpacked
 from signalframe.plans.model_store import fit_histories
-from signalframe.session import scratch_folder
+from signalframe.session import materialize, scratch_folder
 from signalframe.sources.csv_files import block_lines, read_blocks
 from signalframe.sources.folders import table_built_once
 from signalframe.sources.keyed_table import KeyedTable
@@ -50,7 +51,7 @@ def run_live_bars(quote_stream: DataFrame, universe: DataFrame, output: str, eve
     bars = KeyedTable(spark, f"{output}/bars", SCHEMAS["quotes"], BAR_KEY, order=BAR_VERSION)
     quarantine = KeyedTable(spark, f"{output}/quarantine", SCHEMAS["quotes"], ["quote_id"])
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
         bars.upsert(only_listed(latest_bars(batch, [*BAR_VERSION, *BAR_VALUES]), universe))
         quarantine.upsert(batch.where(f"NOT ({HAS_BAR_KEY})").distinct())
 
@@ -65,7 +66,7 @@ def run_live_files(
     schema = "symbol string, quote_date date, close_price double, file_name string, line_no bigint"
     closes = KeyedTable(spark, f"{output}/closes", schema, BAR_KEY, order=CLOSE_PRECEDENCE, pick=F.min_by)
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
         closes.upsert(winning_closes(parse_quote_lines(block_lines(batch, locate_columns))))
 
     lines = read_blocks(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, SUFFIX)
@@ -95,7 +96,7 @@ def run_live_profile(quote_stream: DataFrame, output: str, every: str | None = N
         *[F.expr(f"count_if(quote_id IS NOT NULL AND {flag}) AS {flag}") for flag in flags],
     )
     days = KeyedTable(quote_stream.sparkSession, f"{output}/days", _schema_of(counts), ["publish_date"])
-    run_stream(counts, f"{output}/progress", days.upsert, every)
+    run_stream(counts, f"{output}/progress", lambda batch, _: days.upsert(batch), every)
     return days.read()
 
 
@@ -113,7 +114,11 @@ def run_live_crossover(
         "symbol", "n_prices", "date AS last_date", "get(prices, 0) AS close_price", "sma_fast", "sma_slow", "position"
     )
     signals = KeyedTable(quote_stream.sparkSession, f"{output}/signals", _schema_of(changed), ["symbol"])
-    run_stream(changed, f"{output}/progress", lambda batch: signals.upsert(batch, delete_where="n_prices = 0"), every)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        signals.upsert(batch, delete_where="n_prices = 0")
+
+    run_stream(changed, f"{output}/progress", merge, every)
     return signals.read()
 
 
@@ -136,7 +141,7 @@ def run_live_scoring(
     schema = "symbol string, quote_date date, position int, strategy_return double"
     scores = KeyedTable(spark, f"{output}/scores", schema, BAR_KEY)
 
-    def score(batch: DataFrame) -> None:
+    def score(batch: DataFrame, _: int) -> None:
         scored = model.predict(digitize_by_edges(batch.join(models, "symbol")), BINS, "parameters")
         rows = with_quote_names(scored.withColumn("strategy_return", strategy_return()))
         scores.upsert(rows, delete_where="log_return IS NULL")
@@ -148,22 +153,33 @@ def run_live_scoring(
 def run_live_scoreboard(
     signal_stream: DataFrame, quotes: DataFrame, output: str, every: str | None = None
 ) -> DataFrame:
-    """Keep hits and mean daily growth per strategy and month, scoring signals against the returns of ``quotes``."""
-    spark, signal_key = signal_stream.sparkSession, [*STRATEGY, "date"]
-    returns = table_built_once(spark, f"{output}/returns", lambda: market_days(quote_series(quotes)))
-    positions = thin_out(stated_positions(signal_stream), signal_key).dropDuplicates(signal_key)
-    months = (
-        positions.join(returns, ["symbol", "date"])
-        .groupBy(F.col("strat").alias("strategy"), F.trunc("date", "month").alias("month_start"))
-        .agg(
-            F.count("*").alias("n_signals"),
-            F.expr("count_if(position = direction)").alias("n_hits"),
-            F.exp(F.avg(strategy_return())).alias("daily_growth"),
-        )
+    """Keep hits and mean daily growth per strategy and month, scoring signals against the returns of ``quotes``.
+
+    Each batch scores only signals not seen before, reads only their months' returns, and adds to the stored totals.
+    A total remembers the last batch added to it, so a batch that is handled twice counts once.
+    """
+    spark, signal_key, month_key = signal_stream.sparkSession, [*STRATEGY, "date"], ["strategy", "month_start"]
+    returns = table_built_once(
+        spark, f"{output}/returns", lambda: market_days(quote_series(quotes)).sortWithinPartitions("date")
     )
-    scoreboard = KeyedTable(spark, f"{output}/scoreboard", _schema_of(months), ["strategy", "month_start"])
-    run_stream(months, f"{output}/progress", scoreboard.upsert, every)
-    return scoreboard.read()
+    schema = "strategy string, month_start date, n_signals bigint, n_hits bigint, earned double, batch_no bigint"
+    scoreboard = KeyedTable(spark, f"{output}/scoreboard", schema, month_key)
+    totals = {"n_signals": F.count("*"), "n_hits": MEASURES["n_hits"](), "earned": F.sum(strategy_return())}
+
+    def add(batch: DataFrame, batch_no: int) -> None:
+        positions = materialize(batch)
+        gains = (
+            positions.join(returns.where(in_months_of(positions)).hint("merge"), ["symbol", "date"])
+            .groupBy(F.col("strat").alias("strategy"), F.trunc("date", "month").alias("month_start"))
+            .agg(*[total.alias(f"new_{name}") for name, total in totals.items()])
+        )
+        pending = gains.join(scoreboard.read(), month_key, "left").where(f"coalesce(batch_no, -1) < {batch_no}")
+        sums = [f"coalesce({name}, 0) + new_{name} AS {name}" for name in totals]
+        scoreboard.upsert(pending.selectExpr(*month_key, *sums, f"{batch_no}L AS batch_no"))
+
+    unseen = thin_out(stated_positions(signal_stream), signal_key).dropDuplicates(signal_key)
+    run_stream(unseen, f"{output}/progress", add, every)
+    return scoreboard.read().selectExpr(*month_key, "n_signals", "n_hits", "exp(earned / n_signals) AS daily_growth")
 
 
 def stream_price_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
 # No row may be dropped for lateness, so state never expires. Unless the session says otherwise, it is kept off the
-# heap and saved incrementally.
+# heap, saved incrementally, and not counted on every write.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -31,13 +32,14 @@ def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: in
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches, for a backfill.
 
-    A table of enough files is streamed where it lies. Otherwise its rows are first copied into smaller files.
+    A table of enough files is streamed where it lies. Otherwise its rows are first copied, in order, to smaller files.
     """
     table = read_table(spark, data_dir, name)
     folder, n_files = table_path(data_dir, name), len(table.inputFiles())
     if n_files < batches:
         folder, n_files = scratch_folder(spark, name), batches * spark.sparkContext.defaultParallelism
-        table.repartition(n_files, *table.columns).write.parquet(folder)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(folder)
+        n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return watch_table(spark, folder, name, math.ceil(n_files / batches))
 
 
@@ -58,8 +60,10 @@ def thin_out(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     return stream.mapInArrow(thin, stream.schema)
 
 
-def run_stream(stream: DataFrame, progress: str, handle: Callable[[DataFrame], None], every: str | None = None) -> None:
-    """Pass each batch of ``stream`` to ``handle``, resuming from the progress saved in the folder ``progress``.
+def run_stream(
+    stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], None], every: str | None = None
+) -> None:
+    """Pass each batch of ``stream`` and its number to ``handle``, resuming from what the ``progress`` folder holds.
 
     The stream ends once it has caught up, or runs on with a batch ``every`` interval, such as '1 minute'. A batch
     that was interrupted is handled again after a restart, so ``handle`` must be idempotent.
@@ -67,13 +71,12 @@ def run_stream(stream: DataFrame, progress: str, handle: Callable[[DataFrame], N
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", progress)
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(handle)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    # The query copies the session's options when it starts.
     with default_options(stream.sparkSession, {**STATE_DEFAULTS, **listing_options(stream.sparkSession)}):
         query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

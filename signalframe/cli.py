@@ -2,11 +2,11 @@
 
 import argparse
 import datetime as dt
-import importlib
 import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +32,7 @@ OPTION_HELP = {
 
 def standard_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function of ``(spark, data_dir)`` that the plans and streaming jobs define, by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)]
+    modules = [import_module(info.name) for info in pkgutil.iter_modules(plans.__path__, "signalframe.plans.")]
     return {
         name: function
         for module in [*modules, jobs]

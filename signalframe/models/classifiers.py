@@ -162,7 +162,8 @@ def _per_series(
     @F.arrow_udf(from_arrow_type(kind))
     def fit_series(usable: pa.Array, *lists: pa.Array) -> pa.Array:
         tables = zip(usable.to_pylist(), lists_to_matrices(lists))
-        return pa.array([compute(*np.hsplit(table, [len(bins)])).tolist() if ok else None for ok, table in tables], kind)
+        results = [compute(*np.hsplit(table, [len(bins)])).tolist() if wanted else None for wanted, table in tables]
+        return pa.array(results, kind)
 
     return fit_series(F.expr(condition), *[f"patterns.{name}" for name in [*bins, *COUNTS]])
 
@@ -171,6 +172,7 @@ def _predict(solver: Solver, bins: Sequence[str], parameters: str) -> Column:
     @F.arrow_udf(from_arrow_type(_POSITIONS))
     def predict_series(stored: pa.Array, *lists: pa.Array) -> pa.Array:
         series = zip(nested_to_matrices(stored), lists_to_matrices(lists))
-        return pa.array([None if fit is None else solver.predict(fit, rows).tolist() for fit, rows in series], _POSITIONS)
+        positions = [None if fit is None else solver.predict(fit, patterns).tolist() for fit, patterns in series]
+        return pa.array(positions, _POSITIONS)
 
     return predict_series(parameters, *[f"patterns.{name}" for name in bins])

@@ -40,7 +40,7 @@ class GaussianNB:
         statistics = f"""transform({column}, m -> named_struct(
             'n', m.n,
             'means', transform(m.sums, total -> try_divide(total, m.n)),
-            'variances', zip_with(m.sums, m.squares, (total, sq) -> try_divide(m.n * sq - total * total, m.n * m.n))))"""
+            'variances', zip_with(m.sums, m.squares, (s, sq) -> try_divide(m.n * sq - s * s, m.n * m.n))))"""
         overall = f"{column}[{len(COUNTS)}]"
         variances = f"transform(m.variances, v -> v + {self.smoothing:e} * array_max({overall}.variances))"
         peak = f"aggregate({variances}, ln(try_divide(m.n, {overall}.n)), (score, v) -> score - ln(2 * pi() * v) / 2)"

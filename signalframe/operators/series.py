@@ -136,7 +136,8 @@ def in_months_of(rows: DataFrame, column: str = "date") -> Column:
     """
     months = rows.selectExpr(f"year({column}) * 12 + month({column}) - 1 AS month").dropna().distinct()
     touched = {row.month for row in months.collect()}
-    starts, ends = sorted(m for m in touched if m - 1 not in touched), sorted(m for m in touched if m + 1 not in touched)
+    starts = sorted(month for month in touched if month - 1 not in touched)
+    ends = sorted(month for month in touched if month + 1 not in touched)
     ranges = [f"{column} >= {_first_day(a)} AND {column} < {_first_day(b + 1)}" for a, b in zip(starts, ends)]
     return F.expr(" OR ".join(ranges) or "false")
 

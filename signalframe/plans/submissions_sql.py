@@ -52,7 +52,8 @@ candidates AS (
 ),
 winners AS (
     FROM candidates
-    QUALIFY row_number() OVER (PARTITION BY stock ORDER BY round(performance, 9) DESC, strat = 'returns', strat DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY stock ORDER BY round(performance, 9) DESC, strat = 'returns', strat DESC) = 1
 )
 SELECT *, row_number() OVER (ORDER BY round(performance, 9) DESC, stock) AS place FROM winners
 """

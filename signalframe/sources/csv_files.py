@@ -101,7 +101,9 @@ def cached_source(spark: SparkSession, cache: str, load: Callable[[], CsvArchive
     return CsvFolder(spark, VersionedFolder(spark, cache).build_once(lambda path: load().unpack(path)))
 
 
-def read_blocks(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str, larger_than: int = 0) -> DataFrame:
+def read_blocks(
+    reader: DataFrameReader | DataStreamReader, folder: str, suffix: str, larger_than: int = 0
+) -> DataFrame:
     """``(file_name, block, line)`` in file order, where a block is the byte range that one task reads."""
     return (
         reader.text(folder, lineSep="\n")

@@ -165,7 +165,8 @@ def quote_file_rows() -> list[tuple]:
 def sheet_rows() -> list[tuple]:
     columns = zip(calendar(300), walk(300, 8), walk(300, 9), [""] * 47 + walk(253, 10))
     long = [f"{day},{a},{'#N/A' if day.day == 5 else b},{c},2.5,,-1" for day, a, b, c in columns]
-    dirty = "Date,A,,A,Date,b\n2024-01-02,1,2,3,4,5\n2024-01-03,1,2\n\nDate,A,,A,Date,b\n2024-01-02,,7,8,inf,0\n2024-01-"
+    header = "Date,A,,A,Date,b"
+    dirty = "\n".join([header, "2024-01-02,1,2,3,4,5", "2024-01-03,1,2", "", header, "2024-01-02,,7,8,inf,0", "2024-"])
     return [
         ("long.csv", "\r\n".join([f"{BYTE_ORDER_MARK},A.O,.IDX,LATE,PEG=,NONE,NEGATIVE", *reversed(long), ""])),
         ("twin.csv", "\n".join(["Date,A.O", *(f"{day},{price}" for day, price in zip(calendar(300), walk(300, 8)))])),

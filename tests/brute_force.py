@@ -82,7 +82,7 @@ def svm_decisions(x: np.ndarray, y: np.ndarray, queries: np.ndarray) -> dict[tup
 def svm_choices(x: np.ndarray, y: np.ndarray, queries: np.ndarray) -> np.ndarray:
     decisions, choices = svm_decisions(x, y, queries), np.zeros((len(queries), 3), dtype=bool)
     for nudges in product([-DECISION_LEEWAY, DECISION_LEEWAY], repeat=len(decisions)):
-        winners = [np.where(values + nudge > 0, high, low) for ((low, high), values), nudge in zip(decisions.items(), nudges)]
+        winners = [np.where(decisions[pair] + nudge <= 0, *pair) for pair, nudge in zip(decisions, nudges)]
         votes = (np.array(winners)[:, :, None] == DIRECTIONS).sum(axis=0)
         choices[np.arange(len(queries)), votes.argmax(axis=1)] = True
     return choices

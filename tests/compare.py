@@ -22,7 +22,7 @@ def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 2e-9) -> None:
     """Names, types, nulls and values agree. Rows are matched by the columns that are not floating-point."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert len(actual) == len(expected)
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda field: field.type == pa.float64())]
     actual, expected = actual.sort_by(order), expected.sort_by(order)

@@ -48,6 +48,6 @@ def test_repeats_and_row_order_never_move_a_large_estimate(spark, tmp_path):
     estimates = []
     for name, rows in {"plain": bars, "repeated": bars.union(bars.sample(0.5, seed=1)).repartition(5)}.items():
         rows.write.parquet(table_path(tmp_path / name, "quotes"))
-        estimates.append(tuples(feed.approx_feed_coverage(spark, tmp_path / name), "period_name", "n_symbols", "n_bars"))
+        estimates.append(tuples(feed.approx_feed_coverage(spark, tmp_path / name).drop("n_rows")))
     assert estimates[0] == estimates[1]
     assert estimates[0][-1] == ("all", pytest.approx(60_000, rel=0.05), pytest.approx(120_000, rel=0.05))

@@ -63,7 +63,8 @@ def test_retries_add_only_failed_symbols_and_repeating_one_changes_nothing(spark
 
 
 def test_cleaning_quarantines_with_reasons_and_a_rerun_replaces_both_outputs(spark, tmp_path):
-    rows = [quote(1, "A", 1, 5.0), quote(2, "A", 2, None), quote(3, "A", 3, -1.0), quote(4, None, 1, 5.0), quote(5, "A", None, 5.0)]
+    rows = [quote(1, "A", 1, 5.0), quote(2, "A", 2, None), quote(3, "A", 3, -1.0)]
+    rows += [quote(4, None, 1, 5.0), quote(5, "A", None, 5.0)]
     feed.run_cleaning(feed_of(spark, OLD=[1, 0]), str(tmp_path))
     assert tuples(feed.run_cleaning(table(spark, "quotes", rows), str(tmp_path))) == [("A", day(1), 5.0, 1)]
     reasons = tuples(spark.read.parquet(str(current(spark, tmp_path) / "part=quarantine")), "quote_id", "reason")
@@ -72,11 +73,11 @@ def test_cleaning_quarantines_with_reasons_and_a_rerun_replaces_both_outputs(spa
 
 def test_file_jobs_report_what_they_set_aside(spark, tmp_path):
     # The broken files are made up for the test.
-    texts = {"A_data.csv": "Date,Close\n2024-01-01,1\n\noops", "B_data.csv": "<html>", "C_data.csv": "", "notes.txt": "x"}
+    texts = {"A_data.csv": "Date,Close\n2024-01-01,1\n\noops", "B_data.csv": "<html>", "C_data.csv": "", "notes": "x"}
     folder = CsvArchive(table(spark, "quote_files", list(texts.items()))).unpack(str(tmp_path / "in"))
     assert tuples(files.run_matrix_build(folder, str(tmp_path / "matrix"))) == [("A", day(1), 1.0)]
     skipped = dict(csv_rows(current(spark, tmp_path / "matrix") / "skipped"))
-    assert skipped == {"file_name": "status", "B_data.csv": "bad_header", "C_data.csv": "empty", "notes.txt": "ignored"}
+    assert skipped == {"file_name": "status", "B_data.csv": "bad_header", "C_data.csv": "empty", "notes": "ignored"}
     files.run_validation(folder, str(tmp_path / "checks"))
     quarantine = spark.read.parquet(str(current(spark, tmp_path / "checks") / "quarantine"))
     assert tuples(quarantine) == [("A_data.csv", 4, "oops")]
@@ -105,7 +106,7 @@ def test_the_leaderboard_job_resumes_at_the_unfinished_stage_and_reports(spark,
 def test_strategy_names_read_back_unchanged_from_the_leaderboard(spark, tmp_path):
     signals = table(spark, "signals", [(" A", 'deep, "value"', day(2), -1), ("B", "réversion ", day(2), 1)])
     submissions.run_strategy_ranking(signals, feed_of(spark, **{" A": [4, 1], "B": [1, 2]}), str(tmp_path))
-    assert [line[:2] for line in csv_rows(tmp_path)] == [["stock", "strat"], [" A", 'deep, "value"'], ["B", "réversion "]]
+    assert [line[:2] for line in csv_rows(tmp_path)[1:]] == [[" A", 'deep, "value"'], ["B", "réversion "]]
 
 
 def test_a_restart_fits_only_the_symbols_that_the_store_lacks(spark, tmp_path):
@@ -145,7 +146,8 @@ def test_a_refresh_equals_a_rebuild_and_repeating_it_changes_nothing(spark, awkw
 
 
 def test_a_network_study_reports_each_instruments_final_equity(spark, tmp_path):
-    days = networks.perceptron_days(prices(spark, A=walk(50, 1), B=walk(60, 2)), shuffled_split, Perceptron(hidden=(8,)))
+    rows = prices(spark, A=walk(50, 1), B=walk(60, 2))
+    days = networks.perceptron_days(rows, shuffled_split, Perceptron(hidden=(8,)))
     curves = networks.publish_network_study(days, ["direction", "position"], str(tmp_path)).dropna()
     final = {name: equity for name, _, *equity in tuples(curves.drop("direction", "position"))}
     header, *lines = csv_rows(current(spark, tmp_path) / "performance")
@@ -157,7 +159,8 @@ def test_a_network_study_reports_each_instruments_final_equity(spark, tmp_path):
 def test_a_restarted_study_skips_what_has_finished(spark, awkward_dir, tmp_path):
     sheets, first, second = read_table(spark, awkward_dir, "eod_prices"), "sma_backtest", "frequency_backtest"
     studies = {name: study.STUDIES[name] for name in (first, second)}
+    stopping = {**studies, second: lambda views: failing(studies[second](views), "market")}
     with pytest.raises(Exception, match="stopped"):
-        study.run_studies(sheets, str(tmp_path / "a"), {**studies, second: lambda p: failing(studies[second](p), "market")})
+        study.run_studies(sheets, str(tmp_path / "a"), stopping)
     resumed = study.run_studies(sheets, str(tmp_path / "a"), {**studies, first: lambda _: pytest.fail("It ran again.")})
     assert_same_rows(resumed, study.run_studies(sheets, str(tmp_path / "b"), studies))

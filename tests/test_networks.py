@@ -80,7 +80,8 @@ def test_perceptron_per_instrument(spark, data_dir, duck):
     assert set(found.index) == set(series)
     for name, days in series.items():
         row = found.loc[name]
-        assert (row.n_days, row.base_hits, row.max_hits) == (len(days), best_hits(days, BINS[:1]), best_hits(days, BINS))
+        assert row.n_days == len(days)
+        assert (row.base_hits, row.max_hits) == (best_hits(days, BINS[:1]), best_hits(days, BINS))
         assert row.base_hits <= row.n_hits <= row.max_hits
         assert row.market == pytest.approx(np.exp(days.log_return.sum()))
     assert found.n_hits.sum() >= 0.9 * found.max_hits.sum()

@@ -28,7 +28,8 @@ def test_worked_crossover(spark):
     assert crossover.crossover_summary(days).first()[1:] == pytest.approx((5, 3, 1, 0.25, 5.839936, 3.144841))
     assert summarize(days.where("position IS NOT NULL"), ["n_trades"]).first().n_trades == 4
     trades = tuples(crossover.trade_list(days), "entry_date", "exit_date", "n_days", "growth")
-    assert trades == [(day(3), day(5), 2, 0.75), (day(5), day(7), 2, 0.5), (day(7), day(8), 1, 2 / 3), (day(8), None, 0, 1)]
+    closed = [(day(3), day(5), 2, 0.75), (day(5), day(7), 2, 0.5), (day(7), day(8), 1, 2 / 3)]
+    assert trades == [*closed, (day(8), None, 0, 1)]
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -61,7 +62,7 @@ def test_windows_in_the_wrong_order_are_refused(spark):
 
 def test_later_prices_and_other_symbols_never_change_a_row(spark):
     def derive(rows):
-        return crossover.crossover_days(rows, 3, 7).join(features.sign_features(rows).select("symbol", "date", *features.LAGS), ["symbol", "date"])
+        return features.sign_features(crossover.crossover_days(rows, 3, 7))
 
     longer = derive(prices(spark, A=walk(30, 1) + walk(9, 2), B=walk(40, 3)).repartition(5))
     assert_same_rows(longer.where(f"symbol = 'A' AND date <= '{day(30)}'"), derive(prices(spark, A=walk(30, 1))), 0)
@@ -138,7 +139,8 @@ def test_splits_are_exact_disjoint_and_complete(spark, split):
 
 def test_the_seed_chooses_the_random_half(spark):
     rows = prices(spark, A=[1] * 40)
-    halves = [column(splits.shuffled_split(part, seed=seed), "is_train") for part, seed in [(rows, 1), (rows.repartition(3), 1), (rows, 2)]]
+    draws = [(rows, 1), (rows.repartition(3), 1), (rows, 2)]
+    halves = [column(splits.shuffled_split(part, seed=seed), "is_train") for part, seed in draws]
     assert halves[0] == halves[1] != halves[2]
 
 
@@ -152,11 +154,14 @@ def test_places_run_on_across_many_ranges_and_ties(spark):
 
 
 def test_buy_and_hold_wins_only_when_it_is_clearly_best(spark):
-    rows = spark.createDataFrame([("A", 1.2, 1.1, 1.0), ("B", 1.2 + 1e-13, 1.2, 1.0)], "symbol string, m double, x double, y double")
+    scores = [("A", 1.2, 1.1, 1.0), ("B", 1.2 + 1e-13, 1.2, 1.0)]
+    rows = spark.createDataFrame(scores, "symbol string, m double, x double, y double")
     best = ranking.with_best_column(rows, {"returns": "m", "first": "x", "second": "y"})
     assert tuples(best, "symbol", "strat", "performance") == [("A", "returns", 1.2), ("B", "first", 1.2)]
 
 
 def test_a_strategy_that_wins_only_below_the_top_counts_zero(spark):
-    winners = spark.range(51).selectExpr("string(id) symbol", "if(id = 0, 'rare', 'usual') strat", "id * 1d performance")
+    winners = spark.range(51).selectExpr(
+        "string(id) AS symbol", "if(id = 0, 'rare', 'usual') AS strat", "double(id) AS performance"
+    )
     assert tuples(ranking.wins_per_strategy(ranking.leaderboard(winners))) == [("rare", 1, 0), ("usual", 50, 50)]

@@ -92,7 +92,9 @@ def test_backpropagation_matches_finite_differences():
 
 
 def test_pooled_perceptron_never_sees_test_labels(spark):
-    days = spark.range(400).selectExpr("int(id % 2) bin_1", "id < 100 is_train", "if(id < 100, 2 * bin_1 - 1, 0) direction")
+    days = spark.range(400).selectExpr(
+        "int(id % 2) AS bin_1", "id < 100 AS is_train", "if(is_train, 2 * bin_1 - 1, 0) AS direction"
+    )
     scored = with_pooled_position(days, ["bin_1"], Perceptron(), train="is_train")
     assert scored.where("position = 2 * bin_1 - 1").count() == 400
 

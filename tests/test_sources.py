@@ -19,7 +19,10 @@ from tests.compare import assert_same_rows, tuples
 
 
 def test_files_split_between_tasks_read_like_whole_ones(spark, awkward_dir, tmp_path):
-    readers = {"quote_files": (64, lambda files: read_quote_lines(files).where(IS_BAR)), "price_sheets": (900, read_sheets)}
+    readers = {
+        "quote_files": (64, lambda files: read_quote_lines(files).where(IS_BAR)),
+        "price_sheets": (900, read_sheets),
+    }
     for name, (block_bytes, read) in readers.items():
         archive = CsvArchive(read_table(spark, awkward_dir, name))
         folder = CsvFolder(spark, archive.unpack(str(tmp_path / name)).path, whole_file_bytes=40)
@@ -83,7 +86,7 @@ def test_a_stopped_replacement_leaves_the_old_content_and_nothing_is_deleted(spa
     assert spark.read.parquet(folder.current()).count() == 3
     publish_table(spark.range(5), folder.path)
     assert spark.read.parquet(*folder.live()).count() == 5
-    assert [(Path(path).name, Path(path).exists()) for path in folder.superseded()] == [("v000001", True), ("v000002", True)]
+    assert [Path(path).name for path in folder.superseded() if Path(path).exists()] == ["v000001", "v000002"]
 
 
 def test_keyed_table_follows_a_dictionary_through_upserts_deletes_and_merges(spark, tmp_path):

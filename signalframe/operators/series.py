@@ -105,8 +105,9 @@ def aligned_series(eod_prices: DataFrame) -> DataFrame:
     members = cells.groupBy("sheet").agg(F.count_distinct("symbol").alias("n_symbols"))
     priced = symbol_series(cells).groupBy("sheet", "symbol", "date").agg(F.max("price").alias("price"))
     quoted = priced.groupBy("sheet", "date").agg(F.count("price").alias("n_symbols"))
-    complete = quoted.join(members, ["sheet", "n_symbols"], "left_semi").hint("merge")
-    return priced.join(complete, ["sheet", "date"], "left_semi").select("sheet", "symbol", "date", "price")
+    complete = quoted.join(members, ["sheet", "n_symbols"], "left_semi")
+    # An inner join, because Spark may move a semi join ahead of the step that removes repeats. Both sides grow.
+    return priced.join(complete.hint("merge"), ["sheet", "date"]).select("sheet", "symbol", "date", "price")
 
 
 def close_matrix(prices: DataFrame, symbols: Sequence[str]) -> DataFrame:

@@ -16,8 +16,9 @@ from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.tables import read_table
 
 FIT_FACTS = ("status", "n_rows", "n_directions", "n_patterns")
-# Models are stored in instalments of about this many symbols, which is the most work that a stop can lose.
+# A large run stores its models in instalments, so that a stop loses only one. Each scans the prices, so they are few.
 SYMBOLS_PER_WRITE = 1_000_000
+MAX_WRITES = 16
 
 
 def model_table(spark: SparkSession, store: str) -> KeyedTable:
@@ -46,7 +47,8 @@ def fit_missing_models(prices: DataFrame, table: KeyedTable, symbols_per_write:
     ``prices`` is read several times, so it should be a stored table.
     """
     pending = prices.join(table.read().select("symbol").distinct(), "symbol", "left_anti")
-    n_writes = math.ceil(pending.select("symbol").distinct().count() / symbols_per_write)
+    n_symbols = pending.select("symbol").distinct().count()
+    n_writes = min(math.ceil(n_symbols / symbols_per_write), MAX_WRITES)
     for write_no in range(n_writes):
         table.upsert(_model_rows(pending.where(F.pmod(F.xxhash64("symbol"), n_writes) == write_no)))
 

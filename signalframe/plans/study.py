@@ -1,8 +1,10 @@
 """All instrument studies side by side."""
 
 from collections.abc import Callable, Mapping
-from functools import cached_property, partial
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from signalframe.sources.folders import publish_table, table_built_once
 from signalframe.sources.tables import read_aligned, read_instruments, read_table
 
 RESULT = ("symbol", "strat", "n_days", "market", "strategy")
+# Studies run side by side, so that the cluster is not idle while one of them trains a network.
+CONCURRENT_STUDIES = 4
 
 
 class StudyPrices:
@@ -37,14 +41,22 @@ class StudyPrices:
 
     def __init__(self, eod_prices: DataFrame):
         self._eod_prices = eod_prices
+        self._stored: dict[Callable, DataFrame] = {}
+        self._lock = Lock()
 
-    @cached_property
+    @property
     def own_dates(self) -> DataFrame:
-        return materialize(instrument_series(self._eod_prices))
+        return self._view(instrument_series)
 
-    @cached_property
+    @property
     def aligned(self) -> DataFrame:
-        return materialize(aligned_series(self._eod_prices).drop("sheet"))
+        return self._view(aligned_series)
+
+    def _view(self, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        with self._lock:
+            if derive not in self._stored:
+                self._stored[derive] = materialize(derive(self._eod_prices).select("symbol", "date", "price"))
+        return self._stored[derive]
 
 
 def _named(rows: DataFrame, strat: str) -> DataFrame:
@@ -93,10 +105,15 @@ STUDIES: Studies = {
 
 def run_studies(eod_prices: DataFrame, work: str, studies: Studies = STUDIES) -> DataFrame:
     """Run every study and write one combined table. Each result is kept in ``work``, so a restart skips it."""
-    spark, prices, results = eod_prices.sparkSession, StudyPrices(eod_prices), []
-    for name, study in studies.items():
-        result = table_built_once(spark, f"{work}/studies/{name}", partial(study, prices))
-        results.append(result.select(*RESULT, F.lit(name).alias("study")))
+    spark, prices = eod_prices.sparkSession, StudyPrices(eod_prices)
+
+    def run(name: str) -> DataFrame:
+        result = table_built_once(spark, f"{work}/studies/{name}", lambda: studies[name](prices).select(*RESULT))
+        return result.withColumn("study", F.lit(name))
+
+    with ThreadPoolExecutor(CONCURRENT_STUDIES) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(run), name) for name in studies]
+    results = [finished.result() for finished in runs]
     combined = combine_results(*results).selectExpr(
         "symbol AS instrument", "study", "strat AS strategy", "n_days", "market", "strategy AS performance"
     )

@@ -85,7 +85,7 @@ def matrix_symbols(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _matrix_lines(spark: SparkSession, path: str, headers: bool) -> DataFrame:
-    lines = spark.read.schema("value string, panel string").text(path)
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr("value", "_metadata.file_path AS panel")
     return lines.where(F.col("value").startswith("Date") == headers)
 
 

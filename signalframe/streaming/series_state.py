@@ -17,7 +17,7 @@ from signalframe.functions.numbers import is_price
 from signalframe.operators.series import HAS_BAR_KEY
 from signalframe.streaming.runner import thin_out
 
-# One day's version in force. The price is NaN where that version has no usable close.
+# One day's version in force, published in microseconds since 1970. The price is NaN if it has no usable close.
 BAR = np.dtype([("day", "<i4"), ("published", "<i8"), ("quote_id", "<i8"), ("price", "<f8")])
 
 
@@ -72,7 +72,7 @@ def _track(quotes: DataFrame, describe: Callable[[np.ndarray, np.ndarray], dict]
     versions = quotes.where(HAS_BAR_KEY).select(
         "symbol",
         F.unix_date("quote_date").alias("day"),
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', published_at)").alias("published"),
+        F.expr("bigint(CAST(published_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18,6)) * 1000000) AS published"),
         "quote_id",
         F.when(is_price("close_price"), F.col("close_price")).alias("price"),
     )

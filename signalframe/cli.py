@@ -103,7 +103,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("signalframe").setLevel(logging.INFO)
-    job, spark = JOBS[options["job"]], get_session(f"signalframe {options['job']}")
+    job = JOBS[options["job"]]
+    spark = get_session(f"signalframe {options['job']}")
     result = job(**{name: _argument(spark, name, options.get(name)) for name in inspect.signature(job).parameters})
     if result is not None:
         result.show(truncate=False)

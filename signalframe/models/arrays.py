@@ -1,6 +1,6 @@
 """Conversions between Arrow and NumPy that the solvers share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,11 @@ def nested_to_matrices(nested: pa.ListArray) -> list[np.ndarray | None]:
     return [row.values.flatten().to_numpy().reshape(len(row), -1) if row.is_valid else None for row in nested]
 
 
+def to_lists(arrays: Iterable[np.ndarray | None], kind: pa.DataType) -> pa.Array:
+    """A list column with one vector or matrix per row. Rows are converted one by one, to keep memory low."""
+    return pa.concat_arrays([pa.array([None if array is None else array.tolist()], kind) for array in arrays])
+
+
 def log_softmax(scores: np.ndarray) -> np.ndarray:
     """Row-wise log probabilities of class scores."""
     shifted = scores - scores.max(axis=1, keepdims=True)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from signalframe.functions.trading import gross_performance
-from signalframe.models.arrays import lists_to_matrices, nested_to_matrices
+from signalframe.models.arrays import lists_to_matrices, nested_to_matrices, to_lists
 from signalframe.models.logistic import Logistic
 from signalframe.models.naive_bayes import GaussianNB
 from signalframe.models.svm import KernelSvm
 from signalframe.operators.patterns import COUNTS, IS_FITTED, gather_patterns, pattern_table, unfold_patterns
-from signalframe.operators.series import SYMBOL
+from signalframe.operators.windows import SYMBOL
 
 
 class Solver(Protocol):
@@ -37,7 +37,8 @@ Models = Mapping[str, Solver | GaussianNB]
 MODELS: Models = {"log_reg": Logistic(), "gauss_nb": GaussianNB(), "svm": KernelSvm()}
 CHANCES = ("p_down", "p_flat", "p_up")
 
-_POSITIONS, _MATRIX = pa.list_(pa.int32()), pa.list_(pa.list_(pa.float64()))
+_POSITIONS = pa.list_(pa.int32())
+_MATRIX = pa.list_(pa.list_(pa.float64()))
 
 
 def classify(
@@ -102,7 +103,9 @@ def fit_pooled_logistic(days: DataFrame, bins: Sequence[str], C: float = 1.0) ->
     model = Logistic(C, multinomial=True)
 
     def describe(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        parameters, totals, seen = model.fit(*training_set(patterns, counts)), counts.sum(axis=0), counts > 0
+        parameters = model.fit(*training_set(patterns, counts))
+        totals = counts.sum(axis=0)
+        seen = counts > 0
         loss = -counts[seen] @ np.log(model.probabilities(parameters, patterns)[seen]) / totals.sum()
         return np.column_stack([parameters, totals[totals > 0], np.full(len(parameters), loss)])
 
@@ -133,10 +136,9 @@ def _bayes_models(models: Models) -> list[tuple[str, GaussianNB]]:
 
 def _gather(patterns: DataFrame, bins: Sequence[str], keys: Sequence[str], models: Models) -> DataFrame:
     """One row per series, with its patterns and, under the model's name, the parameters of naive Bayes."""
-    series = gather_patterns(patterns, keys, [model.moments(bins).alias(name) for name, model in _bayes_models(models)])
-    for name, model in _bayes_models(models):
-        series = model.fit(series, name)
-    return series
+    bayes = _bayes_models(models)
+    series = gather_patterns(patterns, keys, [model.moments(bins).alias(name) for name, model in bayes])
+    return series.withColumns({name: model.parameters(F.col(name)) for name, model in bayes})
 
 
 def _positions_per_pattern(series: DataFrame, bins: Sequence[str], models: Models) -> DataFrame:
@@ -162,8 +164,7 @@ def _per_series(
     @F.arrow_udf(from_arrow_type(kind))
     def fit_series(usable: pa.Array, *lists: pa.Array) -> pa.Array:
         tables = zip(usable.to_pylist(), lists_to_matrices(lists))
-        results = [compute(*np.hsplit(table, [len(bins)])).tolist() if wanted else None for wanted, table in tables]
-        return pa.array(results, kind)
+        return to_lists((compute(*np.hsplit(table, [len(bins)])) if wanted else None for wanted, table in tables), kind)
 
     return fit_series(F.expr(condition), *[f"patterns.{name}" for name in [*bins, *COUNTS]])
 
@@ -172,7 +173,6 @@ def _predict(solver: Solver, bins: Sequence[str], parameters: str) -> Column:
     @F.arrow_udf(from_arrow_type(_POSITIONS))
     def predict_series(stored: pa.Array, *lists: pa.Array) -> pa.Array:
         series = zip(nested_to_matrices(stored), lists_to_matrices(lists))
-        positions = [None if fit is None else solver.predict(fit, patterns).tolist() for fit, patterns in series]
-        return pa.array(positions, _POSITIONS)
+        return to_lists((None if fit is None else solver.predict(fit, rows) for fit, rows in series), _POSITIONS)
 
     return predict_series(parameters, *[f"patterns.{name}" for name in bins])

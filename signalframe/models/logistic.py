@@ -41,7 +41,8 @@ class Logistic:
 
 
 def _minimize(design: np.ndarray, counts: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    classes, width = counts.shape[1], design.shape[1]
+    classes = counts.shape[1]
+    width = design.shape[1]
     days = counts.sum(axis=1, keepdims=True)
     same_class = np.kron(np.eye(classes), np.ones((width, width)))
     # Shifting all classes alike changes no probability. Stiffening that direction keeps the Hessian regular.

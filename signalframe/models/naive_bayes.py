@@ -1,5 +1,6 @@
 """Gaussian naive Bayes on a pattern table, entirely as Spark expressions."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,39 +25,52 @@ class GaussianNB:
     smoothing: float = 1e-9
 
     def moments(self, bins: Sequence[str]) -> Column:
-        """Aggregate over patterns: the days, sums and sums of squares of each direction, and last of all together.
-
-        These are integers, so the variance of a constant column comes out as exactly zero.
-        """
-        groups = []
-        for days in [*COUNTS, f"({' + '.join(COUNTS)})"]:
-            sums = ", ".join(f"sum({days} * {name})" for name in bins)
-            squares = ", ".join(f"sum({days} * {name} * {name})" for name in bins)
-            groups.append(f"named_struct('n', sum({days}), 'sums', array({sums}), 'squares', array({squares}))")
-        return F.expr(f"array({', '.join(groups)})")
-
-    def fit(self, series: DataFrame, column: str) -> DataFrame:
-        """Turn the :meth:`moments` in each series' ``column`` into its parameters."""
-        statistics = f"""transform({column}, m -> named_struct(
-            'n', m.n,
-            'means', transform(m.sums, total -> try_divide(total, m.n)),
-            'variances', zip_with(m.sums, m.squares, (s, sq) -> try_divide(m.n * sq - s * s, m.n * m.n))))"""
-        overall = f"{column}[{len(COUNTS)}]"
-        variances = f"transform(m.variances, v -> v + {self.smoothing:e} * array_max({overall}.variances))"
-        peak = f"aggregate({variances}, ln(try_divide(m.n, {overall}.n)), (score, v) -> score - ln(2 * pi() * v) / 2)"
-        rows = f"transform(slice({column}, 1, {len(COUNTS)}), m -> concat(array({peak}), m.means, {variances}))"
-        return series.withColumn(column, F.expr(statistics)).withColumn(column, F.expr(rows))
-
-    def predict(self, rows: DataFrame, bins: Sequence[str], column: str, output: str = "position") -> DataFrame:
-        """Add each row's likeliest direction under the parameters in its ``column``; the lowest wins a tie."""
-        scores = {}
-        for row in range(len(DIRECTION_COUNTS)):
-            peak, *values = [f"get(get({column}, {row}), {index})" for index in range(1 + 2 * len(bins))]
-            misfits = [
-                f"try_divide(pow({name} - {mean}, 2), {variance})"
-                for name, mean, variance in zip(bins, values, values[len(bins) :])
-            ]
-            scores[f"score_{row}"] = F.expr(f"{peak} - ({' + '.join(misfits)}) / 2")
+        """Aggregate over a series' patterns: days, means and variances ``by_direction`` and ``overall``."""
+        by_direction = ", ".join(_moments_sql(days, bins) for days in COUNTS)
+        overall = _moments_sql(f"({' + '.join(COUNTS)})", bins)
+        return F.expr(f"named_struct('by_direction', array({by_direction}), 'overall', {overall})")
+
+    def parameters(self, moments: Column) -> Column:
+        """The fitted model, from a column of :meth:`moments`."""
+        overall = moments["overall"]
+        floor = self.smoothing * F.array_max(overall["variances"])
+
+        def row(own: Column) -> Column:
+            variances = F.transform(own["variances"], lambda variance: variance + floor)
+            log_prior = F.log(F.try_divide(own["days"], overall["days"]))
+            peak = F.aggregate(variances, log_prior, lambda score, variance: score - F.log(math.tau * variance) / 2)
+            return F.concat(F.array(peak), own["means"], variances)
+
+        return F.transform(moments["by_direction"], row)
+
+    def predict(self, rows: DataFrame, bins: Sequence[str], parameters: str, output: str = "position") -> DataFrame:
+        """Add each row's likeliest direction under the model in its ``parameters`` column; the lowest wins a tie."""
+        scores = {f"score_{row}": F.expr(_score_sql(f"get({parameters}, {row})", bins)) for row in range(len(COUNTS))}
         best = f"greatest({', '.join(scores)})"
-        cases = [f"WHEN {name} >= {best} - {TIE} * abs({best}) THEN {d}" for name, d in zip(scores, DIRECTION_COUNTS)]
-        return rows.withColumns(scores).withColumn(output, F.expr(f"CASE {' '.join(cases)} END")).drop(*scores)
+        cases = " ".join(
+            f"WHEN {score} >= {best} - {TIE} * abs({best}) THEN {direction}"
+            for score, direction in zip(scores, DIRECTION_COUNTS)
+        )
+        return rows.withColumns(scores).withColumn(output, F.expr(f"CASE {cases} END")).drop(*scores)
+
+
+def _moments_sql(days: str, bins: Sequence[str]) -> str:
+    """Moments of the bins, weighted by ``days``. The sums are integers, so a constant bin has no variance at all."""
+    n = f"sum({days})"
+    means = []
+    variances = []
+    for name in bins:
+        total = f"sum({days} * {name})"
+        squares = f"sum({days} * {name} * {name})"
+        means.append(f"try_divide({total}, {n})")
+        variances.append(f"try_divide({n} * {squares} - {total} * {total}, {n} * {n})")
+    return f"named_struct('days', {n}, 'means', array({', '.join(means)}), 'variances', array({', '.join(variances)}))"
+
+
+def _score_sql(row: str, bins: Sequence[str]) -> str:
+    """The log of prior times density, under one direction's ``row`` of parameters."""
+    misfits = [
+        f"try_divide(pow({name} - get({row}, {index}), 2), get({row}, {index + len(bins)}))"
+        for index, name in enumerate(bins, start=1)
+    ]
+    return f"get({row}, 0) - ({' + '.join(misfits)}) / 2"

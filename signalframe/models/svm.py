@@ -27,7 +27,9 @@ class KernelSvm:
         machines = []
         for low, high in combinations(np.flatnonzero(counts.sum(axis=0)), 2):
             used = counts[:, low] + counts[:, high] > 0
-            points, negatives, positives = patterns[used], counts[used, low], counts[used, high]
+            points = patterns[used]
+            negatives = counts[used, low]
+            positives = counts[used, high]
             kernel = _kernel(points, points, gamma)
             coefficients = _solve_dual(kernel, self.C * negatives, self.C * positives, self.tolerance)
             offset = _best_offset(kernel @ coefficients, negatives, positives)
@@ -67,10 +69,14 @@ def _solve_dual(kernel: np.ndarray, negatives: np.ndarray, positives: np.ndarray
     Raising a coefficient earns 1 per unit up to ``positives - negatives`` and costs 1 per unit beyond it. Each step
     moves weight from the pattern where it earns least to the one where it earns most, until the gap has closed.
     """
-    floors, kinks, ceilings = (-negatives).tolist(), (positives - negatives).tolist(), positives.tolist()
+    floors = (-negatives).tolist()
+    kinks = (positives - negatives).tolist()
+    ceilings = positives.tolist()
     size = len(kernel)
-    coefficients, outputs = [0.0] * size, np.zeros(size)
-    slope_above, slope_below = np.empty(size), np.empty(size)
+    coefficients = [0.0] * size
+    outputs = np.zeros(size)
+    slope_above = np.empty(size)
+    slope_below = np.empty(size)
     reach = 1 / np.sqrt(np.maximum(2 - 2 * kernel, 1e-12))
 
     def place(index: int, value: float) -> None:
@@ -89,7 +95,8 @@ def _solve_dual(kernel: np.ndarray, negatives: np.ndarray, positives: np.ndarray
             return np.array(coefficients)
         top = kinks[i] if coefficients[i] < kinks[i] else ceilings[i]
         bottom = kinks[j] if coefficients[j] > kinks[j] else floors[j]
-        room_above, room_below = top - coefficients[i], coefficients[j] - bottom
+        room_above = top - coefficients[i]
+        room_below = coefficients[j] - bottom
         step = min(gaps.item(j) * reach.item(i, j) ** 2, room_above, room_below)
         place(i, top if step == room_above else coefficients[i] + step)
         place(j, bottom if step == room_below else coefficients[j] - step)

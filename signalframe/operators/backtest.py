@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions.trading import annualized_volatility, gross_performance
-from signalframe.operators.series import SYMBOL, by_date, so_far
+from signalframe.operators.windows import SYMBOL, by_date, so_far
 
 # A symbol may have any number of strategies, so their windows and aggregates run per symbol and strategy.
 STRATEGY = ("symbol", "strat")
@@ -62,7 +62,8 @@ def with_equity_curves(days: DataFrame, keys: Sequence[str] = SYMBOL, scored: st
 
     Both ``market_equity`` and ``strategy_equity`` are null on the other rows.
     """
-    counts, window = F.expr(scored), so_far(keys)
+    counts = F.expr(scored)
+    window = so_far(keys)
 
     def growth(returns: str) -> Column:
         return F.when(counts, F.exp(F.sum(F.when(counts, F.col(returns))).over(window)))

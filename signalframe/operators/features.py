@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.numbers import MIN_DEVIATION, RETURN_DIGITS, rounded, rounded_sql
 from signalframe.functions.trading import direction, log_return
-from signalframe.operators.series import SYMBOL, by_date, whole_series
+from signalframe.operators.windows import SYMBOL, by_date, whole_series
 
 MODEL_LAGS = 5
 EDGES = ("low_edge", "mid_edge", "high_edge")
@@ -19,7 +19,9 @@ def numbered(prefix: str, count: int = MODEL_LAGS) -> list[str]:
     return [f"{prefix}_{k}" for k in range(1, count + 1)]
 
 
-LAGS, BINS, SCORES = numbered("lag"), numbered("bin"), numbered("z")
+LAGS = numbered("lag")
+BINS = numbered("bin")
+SCORES = numbered("z")
 
 
 def with_returns(prices: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
@@ -40,7 +42,8 @@ def daily_returns(prices: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
 
 def lagged(rows: DataFrame, column: str, lags: int = MODEL_LAGS, keys: Sequence[str] = SYMBOL) -> DataFrame:
     """Add ``column`` from 1 to ``lags`` rows earlier as ``lag_k``, and keep the rows that have them all."""
-    names, window = numbered("lag", lags), by_date(keys)
+    names = numbered("lag", lags)
+    window = by_date(keys)
     shifted = rows.withColumns({name: F.lag(column, k).over(window) for k, name in enumerate(names, start=1)})
     return drop_incomplete(shifted, [column, *names])
 
@@ -67,7 +70,8 @@ def with_moment_edges(rows: DataFrame, keys: Sequence[str] = SYMBOL, fit_on: str
 
     Only rows meeting ``fit_on`` set the edges. A series with fewer than two of those has no deviation and is dropped.
     """
-    sample, window = F.expr(f"if({fit_on}, log_return, NULL)"), whole_series(keys)
+    sample = F.expr(f"if({fit_on}, log_return, NULL)")
+    window = whole_series(keys)
     moments = rows.withColumns({"mean": F.avg(sample).over(window), "deviation": F.stddev_samp(sample).over(window)})
     formulas = ("mean - deviation", "mean", "mean + deviation")
     edges = {name: rounded(formula, RETURN_DIGITS) for name, formula in zip(EDGES, formulas)}
@@ -91,7 +95,9 @@ def moment_features(prices: DataFrame, lags: int = MODEL_LAGS, keys: Sequence[st
 
 def zscore(rows: DataFrame, lags: int = MODEL_LAGS, keys: Sequence[str] = SYMBOL, fit_on: str = "true") -> DataFrame:
     """Add ``z_k``: ``lag_k`` standardized by its own moments over the rows meeting ``fit_on``; null if constant."""
-    window, moments, scores = whole_series(keys), {}, {}
+    window = whole_series(keys)
+    moments = {}
+    scores = {}
     for lag, score in zip(numbered("lag", lags), numbered("z", lags)):
         sample = F.expr(f"if({fit_on}, {lag}, NULL)")
         moments[f"{lag}_mean"] = F.avg(sample).over(window)

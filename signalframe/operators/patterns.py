@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.operators.series import SYMBOL, whole_series
+from signalframe.operators.windows import SYMBOL, whole_series
 
 DIRECTION_COUNTS = {-1: "n_down", 0: "n_flat", 1: "n_up"}
 COUNTS = tuple(DIRECTION_COUNTS.values())
@@ -65,11 +65,12 @@ def gather_patterns(patterns: DataFrame, keys: Sequence[str] = SYMBOL, also: Seq
 
     The status is 'fitted' if the training days vary in both direction and pattern, and otherwise says what is lacking.
     """
-    days, fields = " + ".join(COUNTS), ", ".join(name for name in patterns.columns if name not in keys)
+    days = " + ".join(COUNTS)
+    fields = ", ".join(name for name in patterns.columns if name not in keys)
     totals = [
         f"collect_list(struct({fields})) AS patterns",
         f"sum({days}) AS n_train",
-        f"{' + '.join(f'int(sum({name}) > 0)' for name in COUNTS)} AS n_directions",
+        "int(sum(n_down) > 0) + int(sum(n_flat) > 0) + int(sum(n_up) > 0) AS n_directions",
         f"int(count_if({days} > 0)) AS n_patterns",
     ]
     status = """CASE WHEN n_train = 0 THEN 'too_short' WHEN n_directions = 1 THEN 'one_class'

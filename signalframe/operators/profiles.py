@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.numbers import RETURN_DIGITS, is_price, rounded, rounded_sql
 from signalframe.functions.trading import annualized_volatility
-from signalframe.operators.series import SYMBOL, by_date, series_length, whole_series
+from signalframe.operators.windows import SYMBOL, by_date, series_length, whole_series
 
 HISTOGRAM_BINS = 35
 
@@ -60,7 +60,8 @@ def head_and_tail(rows: DataFrame, n: int = 5, keys: Sequence[str] = SYMBOL) ->
 
 def moments(returns: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
     """Mean, sample deviation, outer bin edges and annualized volatility of each series' returns."""
-    mean, deviation = F.avg("log_return"), F.stddev_samp("log_return")
+    mean = F.avg("log_return")
+    deviation = F.stddev_samp("log_return")
     figures = {
         "mean_return": mean,
         "std_return": deviation,

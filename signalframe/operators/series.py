@@ -1,15 +1,13 @@
-"""From raw deliveries to series with one price per day, and the windows that run over them."""
+"""From raw deliveries to series with one price per day."""
 
-import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions.numbers import is_price
-from signalframe.session import task_count
+from signalframe.operators.windows import one_per_key
 
-SYMBOL = ("symbol",)
 # The date leads because feeds arrive nearly in date order, which makes the map-side sort cheap.
 BAR_KEY = ("quote_date", "symbol")
 BAR_VERSION = ("published_at", "quote_id")
@@ -17,55 +15,6 @@ BAR_VALUES = ("high_price", "low_price", "open_price", "close_price", "volume",
 HAS_BAR_KEY = "symbol IS NOT NULL AND quote_date IS NOT NULL"
 
 
-def whole_series(keys: Sequence[str] = SYMBOL) -> WindowSpec:
-    """All rows of a series."""
-    return Window.partitionBy(*keys)
-
-
-def by_date(keys: Sequence[str] = SYMBOL) -> WindowSpec:
-    """A series in date order. Offsets count rows, never calendar days."""
-    return whole_series(keys).orderBy("date")
-
-
-def so_far(keys: Sequence[str] = SYMBOL) -> WindowSpec:
-    """A series from its first row through the current one."""
-    return by_date(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def series_length(order: WindowSpec) -> Column:
-    """The number of rows in a series. Stated over an ordered window, it shares a pass with that window's ranks."""
-    return F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-
-
-def spread(rows: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
-    """Partition by series for work that is heavy per byte, such as grids and model fits.
-
-    This takes the place of the shuffle that the first window would add, and stops adaptive execution from packing
-    the compact input into a handful of tasks.
-    """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
-
-
-def at_least(rows: DataFrame, n: int, keys: Sequence[str] = SYMBOL) -> DataFrame:
-    """The series that have ``n`` or more rows."""
-    return rows.withColumn("size", F.count("*").over(whole_series(keys))).where(f"size >= {n:d}").drop("size")
-
-
-def one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    values: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column] = F.max_by,
-) -> DataFrame:
-    """Each key's ``values`` from the row that is last by the ``order`` expressions (first with ``F.min_by``).
-
-    This is an aggregate, so a key with any number of competing rows shrinks to one row per task before the shuffle.
-    """
-    winner = pick(F.struct(*values), F.expr(f"struct({', '.join(order)})"))
-    return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
-
-
 def latest_bars(quotes: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
     """The version in force of each symbol's bar for each day, whether or not its prices are usable."""
     return one_per_key(quotes.where(HAS_BAR_KEY), BAR_KEY, values, BAR_VERSION).select("symbol", "quote_date", *values)
@@ -116,33 +65,6 @@ def close_matrix(prices: DataFrame, symbols: Sequence[str]) -> DataFrame:
     return chosen.groupBy("date").pivot("symbol", list(symbols)).agg(F.max("price"))
 
 
-def trailing_years(quotes: DataFrame, run_date: dt.date, years: int) -> DataFrame:
-    """Quotes from the same calendar day ``years`` earlier through ``run_date``; 29 February maps to the 28th."""
-    return quotes.where(F.col("quote_date").between(F.add_months(F.lit(run_date), -12 * years), F.lit(run_date)))
-
-
-def published(quotes: DataFrame, since: dt.date | None = None, before: dt.date | None = None) -> DataFrame:
-    """Quotes issued from ``since`` up to but excluding ``before``. Bounds are UTC days or times, and optional."""
-    if since is not None:
-        quotes = quotes.where(f"published_at >= TIMESTAMP_NTZ '{since.isoformat()}'")
-    if before is not None:
-        quotes = quotes.where(f"published_at < TIMESTAMP_NTZ '{before.isoformat()}'")
-    return quotes
-
-
-def in_months_of(rows: DataFrame, column: str = "date") -> Column:
-    """A filter on a date ``column`` for the months that ``rows`` touch, as ranges that Parquet scans can skip by.
-
-    This lets a small batch read only its part of a long history. The calendar bounds the months that are collected.
-    """
-    months = rows.selectExpr(f"year({column}) * 12 + month({column}) - 1 AS month").dropna().distinct()
-    touched = {row.month for row in months.collect()}
-    starts = sorted(month for month in touched if month - 1 not in touched)
-    ends = sorted(month for month in touched if month + 1 not in touched)
-    ranges = [f"{column} >= {_first_day(a)} AND {column} < {_first_day(b + 1)}" for a, b in zip(starts, ends)]
-    return F.expr(" OR ".join(ranges) or "false")
-
-
 def with_quote_names(rows: DataFrame) -> DataFrame:
     """Give a result the column names of the quote feed."""
     return rows.withColumnsRenamed({"date": "quote_date", "price": "close_price"})
@@ -151,7 +73,3 @@ def with_quote_names(rows: DataFrame) -> DataFrame:
 def with_instrument_names(rows: DataFrame) -> DataFrame:
     """Give a result the column names of the end-of-day sheets."""
     return rows.withColumnsRenamed({"symbol": "instrument", "date": "price_date"})
-
-
-def _first_day(month: int) -> str:
-    return f"make_date({month // 12}, {month % 12 + 1}, 1)"

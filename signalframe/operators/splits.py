@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from signalframe.operators.series import SYMBOL, by_date, series_length, whole_series
+from signalframe.operators.windows import SYMBOL, by_date, series_length, whole_series
 
 SPLIT_SEED = 100
 
@@ -48,7 +48,8 @@ def chronological(rows: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
 
 def cross_validation_folds(rows: DataFrame, folds: int = 5, keys: Sequence[str] = SYMBOL) -> DataFrame:
     """Repeat each row once per ``fold``, as a test row in the one consecutive period that it belongs to."""
-    index, size = F.row_number().over(by_date(keys)) - 1, series_length(by_date(keys))
+    index = F.row_number().over(by_date(keys)) - 1
+    size = series_length(by_date(keys))
     repeated = rows.withColumn("own_fold", F.floor(index * folds / size) + 1).selectExpr(
         "*", f"explode(sequence(1, {folds:d})) AS fold"
     )

@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from signalframe.operators.series import latest_bars, trailing_years
+from signalframe.operators.periods import trailing_years
+from signalframe.operators.series import latest_bars
 
 
 def listed_symbols(universe: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators.backtest import combine_results
-from signalframe.operators.series import published, select_close, trailing_years
+from signalframe.operators.periods import published, trailing_years
+from signalframe.operators.series import select_close
 from signalframe.operators.universe import ingest_universe, listed_symbols, missing_symbols, only_listed
 from signalframe.session import materialize, scratch_folder
 from signalframe.sources.folders import VersionedFolder
@@ -90,7 +91,8 @@ def failed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_failed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed symbol's status after a download on the evening of the run date and a retry on the whole feed."""
-    quotes, output = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "download")
+    quotes = read_table(spark, data_dir, "quotes")
+    output = scratch_folder(spark, "download")
     known_that_day = published(quotes, before=RUN_DATE + dt.timedelta(days=1))
     run_download(read_table(spark, data_dir, "universe"), known_that_day, output, RUN_DATE)
     run_retry(quotes, output, RUN_DATE)

@@ -16,8 +16,9 @@ from signalframe.operators.features import (
     zscore,
 )
 from signalframe.operators.profiles import histogram, moments
-from signalframe.operators.series import by_date, with_instrument_names, with_quote_names
+from signalframe.operators.series import with_instrument_names, with_quote_names
 from signalframe.operators.splits import chronological, sequential_split, shuffled_split
+from signalframe.operators.windows import by_date
 from signalframe.sources.tables import read_aligned, read_closes, read_instruments
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators.series import select_close, with_instrument_names, with_quote_names
-from signalframe.session import materialize, scratch_folder
+from signalframe.session import materialize, scratch_folder, store
 from signalframe.sources.csv_files import CsvArchive, CsvFiles, CsvFolder
-from signalframe.sources.folders import VersionedFolder, publish_table, store
+from signalframe.sources.folders import VersionedFolder, publish_table
 from signalframe.sources.quote_files import HEADERS, IS_BAR, read_quote_lines, winning_closes, with_file_status
 from signalframe.sources.reports import write_table_csv
 from signalframe.sources.tables import read_table
@@ -68,7 +68,7 @@ def scan_symbol_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which quote files are usable, and how many of their lines are malformed, repeated or without a price."""
-    return run_validation(CsvArchive(read_table(spark, data_dir, "quote_files")), scratch_folder(spark, "validation"))
+    return run_validation(unpacked(spark, data_dir, "quote_files"), scratch_folder(spark, "validation"))
 
 
 def build_close_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

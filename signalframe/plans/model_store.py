@@ -9,7 +9,8 @@ from signalframe.models.classifiers import MODELS, Models, derive_positions, fit
 from signalframe.operators.backtest import stack_positions
 from signalframe.operators.features import BINS, EDGES, LAGS, digitize_by_edges, lagged_returns, moment_features
 from signalframe.operators.patterns import IS_FITTED, pattern_table, training_hits
-from signalframe.operators.series import by_date, quote_series, spread
+from signalframe.operators.series import quote_series
+from signalframe.operators.windows import by_date, spread
 from signalframe.session import materialize, scratch_folder
 from signalframe.sources.folders import publish_table
 from signalframe.sources.keyed_table import KeyedTable
@@ -79,14 +80,16 @@ def coming_day_positions(prices: DataFrame, table: KeyedTable) -> DataFrame:
 
 def run_model_fit(quotes: DataFrame, store: str) -> DataFrame:
     """Fit the three classifiers for every symbol that ``store`` lacks, and report on all stored fits."""
-    prices, table = materialize(quote_series(quotes)), model_table(quotes.sparkSession, store)
+    prices = materialize(quote_series(quotes))
+    table = model_table(quotes.sparkSession, store)
     fit_missing_models(prices, table)
     return stored_fit_report(prices, table)
 
 
 def run_next_day(quotes: DataFrame, store: str, output: str) -> DataFrame:
     """Replace ``output`` with the coming day's positions. Symbols that ``store`` lacks are fitted first."""
-    prices, table = materialize(quote_series(quotes)), model_table(quotes.sparkSession, store)
+    prices = materialize(quote_series(quotes))
+    table = model_table(quotes.sparkSession, store)
     fit_missing_models(prices, table)
     return publish_table(coming_day_positions(prices, table), output)
 

@@ -12,10 +12,11 @@ from signalframe.models.up_network import UpNetwork
 from signalframe.operators.backtest import strategy_return, summarize, with_equity_curves
 from signalframe.operators.features import BINS, SCORES, drop_incomplete, lagged_returns, moment_features, zscore
 from signalframe.operators.patterns import COUNTS, IS_FITTED, modal_direction, pattern_table, training_hits
-from signalframe.operators.series import spread, whole_series, with_instrument_names
+from signalframe.operators.series import with_instrument_names
 from signalframe.operators.splits import in_sample, shuffled_split
-from signalframe.session import materialize, scratch_folder
-from signalframe.sources.folders import VersionedFolder, store
+from signalframe.operators.windows import spread, whole_series
+from signalframe.session import materialize, scratch_folder, store
+from signalframe.sources.folders import VersionedFolder
 from signalframe.sources.reports import report, write_table_csv
 from signalframe.sources.tables import read_aligned
 
@@ -44,7 +45,8 @@ def publish_network_study(days: DataFrame, columns: Sequence[str], output: str)
 
     Returns ``columns`` and both equity curves for every day.
     """
-    spark, curves = days.sparkSession, ["symbol", "date", *columns, "market_equity", "strategy_equity"]
+    spark = days.sparkSession
+    curves = ["symbol", "date", *columns, "market_equity", "strategy_equity"]
     traded = with_equity_curves(days.withColumn("strategy_return", strategy_return()), scored="is_test")
     with VersionedFolder(spark, output).replacing() as path:
         stored = store(traded.select(*curves, "is_test", "log_return"), f"{path}/curves")
@@ -84,7 +86,8 @@ def mlp_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
 
     As yardsticks, ``base_hits`` is the most that any rule on the first bin can hit, and ``max_hits`` any on all five.
     """
-    days, first_bin = in_sample(moment_features(spread(read_aligned(spark, data_dir)))), ["symbol", "bin_1"]
+    days = in_sample(moment_features(spread(read_aligned(spark, data_dir), waves=8)))
+    first_bin = ["symbol", "bin_1"]
     base_rule = modal_direction(*[F.sum(name).over(whole_series(first_bin)) for name in COUNTS])
     patterns = pattern_table(days, BINS, periods=["test"]).withColumn("pos_base", base_rule)
     scored = classify(patterns, BINS, models={"strategy": TWO_LAYERS}).where(IS_FITTED)
@@ -101,7 +104,8 @@ def mlp_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
 def up_net_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses, accuracy and test performance of an up-day network per instrument, beside a constant forecast's loss."""
     features = _standardized_days(spread(read_aligned(spark, data_dir)), shuffled_split)
-    days, is_test = _with_position(UP_NETWORK.fit_each_series(features)), F.col("is_test")
+    days = _with_position(UP_NETWORK.fit_each_series(features))
+    is_test = F.col("is_test")
     up_share = "(avg(is_up) FILTER (WHERE is_train))"
     scores = days.groupBy("symbol").agg(
         F.count_if("is_train").alias("n_train"),

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from signalframe.models.classifiers import MODELS, Models, backtest_classifiers, classify, performance_columns
 from signalframe.operators.features import BINS, digitize_by_edges, lagged_returns, moment_features, with_moment_edges
 from signalframe.operators.patterns import IS_FITTED, pattern_table
+from signalframe.operators.periods import trailing_years
 from signalframe.operators.ranking import BUY_AND_HOLD, leaderboard, with_best_column
-from signalframe.operators.series import SYMBOL, quote_series, spread, symbol_series, trailing_years
+from signalframe.operators.series import quote_series, symbol_series
 from signalframe.operators.splits import cross_validation_folds, shuffled_split, three_way_split
 from signalframe.operators.universe import only_listed
+from signalframe.operators.windows import SYMBOL, spread
 from signalframe.plans.download import RUN_DATE, YEARS, run_download, run_download_matrix
 from signalframe.plans.files import unpacked
-from signalframe.session import checkpoint, materialize, scratch_folder
+from signalframe.session import checkpoint, materialize, scratch_folder, store
 from signalframe.sources.csv_files import CsvFiles
-from signalframe.sources.folders import VersionedFolder, store
+from signalframe.sources.folders import VersionedFolder
 from signalframe.sources.reports import leaderboard_summary, report, write_leaderboard, write_table_csv
 from signalframe.sources.tables import read_closes, read_table
 from signalframe.sources.wide_csv import SHEET_SERIES, matrix_symbols, read_matrix, read_sheets
@@ -47,7 +49,8 @@ def publish_screen(
     The output holds ``scores``, the ``leaderboard`` CSV, a ``summary.txt``, and as ``skipped`` every series in
     ``offered`` that could not be fitted, with the reason.
     """
-    spark, scores = prices.sparkSession, checkpoint(screen(prices, keys, models))
+    spark = prices.sparkSession
+    scores = checkpoint(screen(prices, keys, models))
     board = leaderboard(with_best_column(scores.where(IS_FITTED).drop("status"), candidates(models)), keys)
     wanted = offered.select(*keys).dropna().distinct()
     statuses = wanted.join(scores, list(keys), "left").fillna("too_short", ["status"])
@@ -82,7 +85,8 @@ def run_leaderboard(
 
     The stages lie in a subfolder of ``work`` named for the window, so another run date never meets stale ones.
     """
-    spark, run = quotes.sparkSession, f"{work}/{run_date}-{years}y"
+    spark = quotes.sparkSession
+    run = f"{work}/{run_date}-{years}y"
     download, matrix, results = (VersionedFolder(spark, f"{run}/{name}") for name in ("download", "matrix", "screen"))
     if not download.live():
         run_download(universe, quotes, download.path, run_date, years)
@@ -106,13 +110,15 @@ def matrix_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def download_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed symbols' leaderboard over ten years, by way of the written histories and close matrix."""
-    universe, quotes = read_table(spark, data_dir, "universe"), read_table(spark, data_dir, "quotes")
+    universe = read_table(spark, data_dir, "universe")
+    quotes = read_table(spark, data_dir, "quotes")
     return run_leaderboard(universe, quotes, scratch_folder(spark, "leaderboard"), RUN_DATE)
 
 
 def naive_bayes_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick screen of the listed symbols over ten years, with naive Bayes alone, so no solver runs."""
-    universe, quotes = read_table(spark, data_dir, "universe"), read_table(spark, data_dir, "quotes")
+    universe = read_table(spark, data_dir, "universe")
+    quotes = read_table(spark, data_dir, "quotes")
     prices = only_listed(quote_series(trailing_years(quotes, RUN_DATE, YEARS)), universe)
     models = {"gauss_nb": MODELS["gauss_nb"]}
     return publish_screen(prices, universe, scratch_folder(spark, "screen"), models=models)
@@ -132,6 +138,6 @@ def leak_free_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five consecutive folds per symbol, each traded by classifiers fitted on the other four, with its winner."""
-    days = cross_validation_folds(moment_features(spread(read_closes(spark, data_dir))))
+    days = cross_validation_folds(moment_features(spread(read_closes(spark, data_dir), waves=3)))
     scores = backtest_classifiers(days, BINS, ["symbol", "fold"]).where(f"{IS_FITTED} AND n_test > 0")
     return with_best_column(scores, candidates(MODELS)).drop("status", "n_train", "performance")

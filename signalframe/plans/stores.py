@@ -6,15 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators.features import LAGS, lagged_returns
-from signalframe.operators.series import (
-    BAR_KEY,
-    BAR_VERSION,
-    in_months_of,
-    latest_bars,
-    published,
-    quote_series,
-    with_quote_names,
-)
+from signalframe.operators.periods import in_months_of, published
+from signalframe.operators.series import BAR_KEY, BAR_VERSION, latest_bars, quote_series, with_quote_names
 from signalframe.operators.universe import listed_symbols, only_listed
 from signalframe.session import materialize, scratch_folder
 from signalframe.sources.keyed_table import KeyedTable
@@ -47,7 +40,8 @@ def feature_table(spark: SparkSession, store: str) -> KeyedTable:
 
 def run_price_merge(quotes: DataFrame, store: str, batch_no: int) -> None:
     """Merge a batch of quotes into the stored closes. Only new bars and strictly later versions are written."""
-    table, offers = close_table(quotes.sparkSession, store), latest_bars(quotes, [*BAR_VERSION, "close_price"])
+    table = close_table(quotes.sparkSession, store)
+    offers = latest_bars(quotes, [*BAR_VERSION, "close_price"])
     version = f"struct({', '.join(BAR_VERSION)})"
     stored = (
         table.read(matching=offers.select(*BAR_KEY))
@@ -69,7 +63,8 @@ def run_feature_refresh(quotes: DataFrame, store: str, since: dt.date) -> DataFr
 
     Only symbols with a quote published from ``since`` on are recomputed, and only rows that differ are written.
     """
-    table, touched = feature_table(quotes.sparkSession, store), listed_symbols(published(quotes, since=since))
+    table = feature_table(quotes.sparkSession, store)
+    touched = listed_symbols(published(quotes, since=since))
     old = table.read(matching=touched).select(*BAR_KEY, F.struct(*FEATURES).alias("old"))
     moved = " OR ".join(f"abs({name} - old.{name}) > {FEATURE_TOLERANCE}" for name in FEATURES)
     change = f"CASE WHEN old IS NULL THEN 'insert' WHEN log_return IS NULL THEN 'delete' WHEN {moved} THEN 'update' END"
@@ -86,7 +81,8 @@ def run_feature_refresh(quotes: DataFrame, store: str, since: dt.date) -> DataFr
 
 def upsert_price_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored closes after a backfill whose batches arrive out of order, one of them twice."""
-    quotes, store = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "close-store")
+    quotes = read_table(spark, data_dir, "quotes")
+    store = scratch_folder(spark, "close-store")
     for batch_no in BACKFILL_DELIVERIES:
         run_price_merge(published(quotes, *BACKFILL_BOUNDS[batch_no : batch_no + 2]), store, batch_no)
     return close_table(spark, store).read().drop("published_at")
@@ -94,7 +90,8 @@ def upsert_price_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that bring features built at the start of 2024 up to date."""
-    quotes, store = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "feature-store")
+    quotes = read_table(spark, data_dir, "quotes")
+    store = scratch_folder(spark, "feature-store")
     run_feature_build(published(quotes, before=LAST_REFRESH), store)
     return run_feature_refresh(quotes, store, since=LAST_REFRESH)
 

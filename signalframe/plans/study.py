@@ -105,7 +105,8 @@ STUDIES: Studies = {
 
 def run_studies(eod_prices: DataFrame, work: str, studies: Studies = STUDIES) -> DataFrame:
     """Run every study and write one combined table. Each result is kept in ``work``, so a restart skips it."""
-    spark, prices = eod_prices.sparkSession, StudyPrices(eod_prices)
+    spark = eod_prices.sparkSession
+    prices = StudyPrices(eod_prices)
 
     def run(name: str) -> DataFrame:
         result = table_built_once(spark, f"{work}/studies/{name}", lambda: studies[name](prices).select(*RESULT))

@@ -61,13 +61,15 @@ def hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols, ranked by their best handed-in strategy or buy-and-hold."""
-    signals, quotes = read_table(spark, data_dir, "signals"), read_table(spark, data_dir, "quotes")
+    signals = read_table(spark, data_dir, "signals")
+    quotes = read_table(spark, data_dir, "quotes")
     return run_strategy_ranking(signals, quotes, scratch_folder(spark, "leaderboard"))
 
 
 def top_strategy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each strategy that wins for some symbol: its wins, and those among the fifty best symbols."""
-    signals, quotes = read_table(spark, data_dir, "signals"), read_table(spark, data_dir, "quotes")
+    signals = read_table(spark, data_dir, "signals")
+    quotes = read_table(spark, data_dir, "quotes")
     return wins_per_strategy(rank_strategies(signals, quotes))
 
 

@@ -16,13 +16,15 @@ def get_session(app_name: str = "signalframe") -> SparkSession:
         .config("spark.ui.enabled", "false")
         # Recording a Python call site per column operation takes longer than planning the query.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The studies share most of their generated code, but need more of it than the default cache holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose cost is computation, not bytes: never fewer than the cluster has cores."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, waves: int = 1) -> int:
+    """Tasks for a stage whose cost is computation, not bytes: enough to fill every core ``waves`` times."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), waves * spark.sparkContext.defaultParallelism)
 
 
 def listing_options(spark: SparkSession) -> dict[str, str]:
@@ -59,7 +61,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a large ``frame`` once into a scratch Parquet table, which readers can prune and size exactly."""
-    path = scratch_folder(frame.sparkSession, "table")
+    return store(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+def store(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` as Parquet to a new ``path`` and return it as stored."""
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -23,7 +23,7 @@ from signalframe.sources.folders import VersionedFolder, make_folder
 HeaderParser = Callable[[Column], Column]
 
 # Files up to this size are read in one piece, which needs no shuffle. Larger ones are split between tasks.
-WHOLE_FILE_BYTES = 16 * 2**20
+WHOLE_FILE_BYTES = 4 * 2**20
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 _SPECIAL_TO_SPARK = re.compile(r"^[._]|\.(?=(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)", re.IGNORECASE)
 
@@ -116,7 +116,8 @@ def read_blocks(
 
 def block_lines(blocks: DataFrame, parse_header: HeaderParser) -> DataFrame:
     """Lines from :func:`read_blocks`. They are numbered per block, so no group holds more than a block of any file."""
-    block, rows = ["file_name", "block"], blocks.withColumn("arrival", F.monotonically_increasing_id())
+    block = ["file_name", "block"]
+    rows = blocks.withColumn("arrival", F.monotonically_increasing_id())
     through_block = Window.partitionBy("file_name").orderBy("block")
     starts = (
         rows.groupBy(block)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalframe.session import store
+
 _VERSION = re.compile(r"v(\d+)")
 _MARKER = re.compile(r"_v(\d+)\.(full|added)")
 
@@ -37,7 +39,8 @@ class VersionedFolder:
 
     def superseded(self) -> list[str]:
         """Replaced and abandoned versions older than the current one, which a retention policy may remove."""
-        live, paths = self.live(), [self._version_path(number) for number in self._numbers()]
+        live = self.live()
+        paths = [self._version_path(number) for number in self._numbers()]
         return [path for path in paths[: paths.index(live[-1])] if path not in live] if live else []
 
     def replacing(self) -> AbstractContextManager[str]:
@@ -81,12 +84,6 @@ def table_built_once(spark: SparkSession, folder: str, compute: Callable[[], Dat
     return spark.read.parquet(*finished) if finished else publish_table(compute(), folder)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a new ``path`` and return them as stored."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a small folder; none if it does not exist."""
     system, path = _locate(spark, folder)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.functions.text import escape_line, unescape_line
-from signalframe.operators.series import spread
+from signalframe.operators.windows import spread
 from signalframe.session import checkpoint, default_options, listing_options
 from signalframe.sources.folders import list_names
 from signalframe.sources.quote_files import HEADERS

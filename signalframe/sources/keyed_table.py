@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalframe.operators.series import one_per_key
+from signalframe.operators.windows import one_per_key
 from signalframe.sources.folders import VersionedFolder
 from signalframe.sources.tables import empty_table
 
@@ -35,7 +35,8 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The rows in force. ``matching``, a frame of some key columns, narrows the table before rows are settled."""
-        parts, columns = self._folder.live(), self.columns
+        parts = self._folder.live()
+        columns = self.columns
         if not parts:
             return empty_table(self.spark, self.schema)
         rows = self.spark.read.schema(f"{self.schema}, write_no int, is_deleted boolean").parquet(*parts)

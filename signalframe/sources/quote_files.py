@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions.text import parse_date, parse_number, parse_whole_number
-from signalframe.operators.series import BAR_KEY, one_per_key
+from signalframe.operators.series import BAR_KEY
+from signalframe.operators.windows import one_per_key
 from signalframe.sources.csv_files import CsvFiles
 
 SUFFIX = "_data.csv"

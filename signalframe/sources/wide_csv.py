@@ -9,7 +9,7 @@ from signalframe.functions.numbers import is_finite
 from signalframe.functions.text import escape_line, parse_date, parse_number, quote_field, unescape_line, unquote_field
 from signalframe.operators.backtest import combine_results
 from signalframe.operators.ranking import with_place
-from signalframe.operators.series import one_per_key, spread
+from signalframe.operators.windows import one_per_key, spread
 from signalframe.sources.csv_files import CsvFiles
 
 # A column of a sheet is a series of its own, whatever other files hold under that name.

@@ -17,14 +17,13 @@ from signalframe.operators.backtest import MEASURES, STRATEGY, strategy_return
 from signalframe.operators.crossover import FAST, PRICE_PARTS, SLOW, with_averages_and_position
 from signalframe.operators.features import BINS, LAGS, digitize_by_edges
 from signalframe.operators.patterns import IS_FITTED
+from signalframe.operators.periods import in_months_of, published
 from signalframe.operators.series import (
     BAR_KEY,
     BAR_VALUES,
     BAR_VERSION,
     HAS_BAR_KEY,
-    in_months_of,
     latest_bars,
-    published,
     quote_series,
     with_quote_names,
 )
@@ -129,13 +128,15 @@ def run_live_scoring(
 
     The models and bin edges are fitted once, on what ``quotes`` held before that day, and then stay frozen.
     """
-    spark, model = quote_stream.sparkSession, GaussianNB()
+    spark = quote_stream.sparkSession
+    model = GaussianNB()
 
     def fit() -> DataFrame:
         known = published(quotes, before=go_live).where(F.col("quote_date") < go_live)
         return fit_histories(quote_series(known), {"gauss_nb": model}).where(IS_FITTED)
 
-    models, names = table_built_once(spark, f"{output}/models", fit), ["log_return", *LAGS]
+    models = table_built_once(spark, f"{output}/models", fit)
+    names = ["log_return", *LAGS]
     returns = {name: log_return(F.col(f"price_{k}"), F.col(f"price_{k + 1}")) for k, name in enumerate(names)}
     days = revised_windows(quote_stream, len(returns) + 1).where(F.col("date") >= go_live).withColumns(returns)
     schema = "symbol string, quote_date date, position int, strategy_return double"
@@ -158,7 +159,9 @@ def run_live_scoreboard(
     Each batch scores only signals not seen before, reads only their months' returns, and adds to the stored totals.
     A total remembers the last batch added to it, so a batch that is handled twice counts once.
     """
-    spark, signal_key, month_key = signal_stream.sparkSession, [*STRATEGY, "date"], ["strategy", "month_start"]
+    spark = signal_stream.sparkSession
+    signal_key = [*STRATEGY, "date"]
+    month_key = ["strategy", "month_start"]
     returns = table_built_once(
         spark, f"{output}/returns", lambda: market_days(quote_series(quotes)).sortWithinPartitions("date")
     )
@@ -207,13 +210,15 @@ def stream_sma_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions and returns from 2023 on, from models fitted before, after the whole feed has streamed through."""
-    feed, quotes = replay_table(spark, data_dir, "quotes"), read_table(spark, data_dir, "quotes")
+    feed = replay_table(spark, data_dir, "quotes")
+    quotes = read_table(spark, data_dir, "quotes")
     return run_live_scoring(feed, quotes, scratch_folder(spark, "live-scoring"), GO_LIVE)
 
 
 def stream_strategy_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly scoreboard of the handed-in strategies after all signals have streamed through."""
-    signals, quotes = replay_table(spark, data_dir, "signals"), read_table(spark, data_dir, "quotes")
+    signals = replay_table(spark, data_dir, "signals")
+    quotes = read_table(spark, data_dir, "quotes")
     return run_live_scoreboard(signals, quotes, scratch_folder(spark, "live-scoreboard"))
 
 

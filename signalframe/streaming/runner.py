@@ -35,9 +35,11 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
     A table of enough files is streamed where it lies. Otherwise its rows are first copied, in order, to smaller files.
     """
     table = read_table(spark, data_dir, name)
-    folder, n_files = table_path(data_dir, name), len(table.inputFiles())
+    folder = table_path(data_dir, name)
+    n_files = len(table.inputFiles())
     if n_files < batches:
-        folder, n_files = scratch_folder(spark, name), batches * spark.sparkContext.defaultParallelism
+        folder = scratch_folder(spark, name)
+        n_files = batches * spark.sparkContext.defaultParallelism
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(folder)
         n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return watch_table(spark, folder, name, math.ceil(n_files / batches))

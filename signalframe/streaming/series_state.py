@@ -49,7 +49,8 @@ def revised_windows(quotes: DataFrame, width: int) -> DataFrame:
 
     def revisions(before: np.ndarray, after: np.ndarray) -> dict:
         days = np.union1d(before["day"], after["day"])
-        old, new = windows(before, days), windows(after, days)
+        old = windows(before, days)
+        new = windows(after, days)
         changed = (np.nan_to_num(old) != np.nan_to_num(new)).any(axis=1)
         return {"day": days[changed], **dict(zip(names, new[changed].T))}
 

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from signalframe.models.perceptron import Perceptron
-from signalframe.operators.series import published, quote_series
+from signalframe.operators.periods import published
+from signalframe.operators.series import quote_series
 from signalframe.operators.splits import shuffled_split
 from signalframe.plans import download, feed, files, model_store, networks, screens, stores, study, submissions
 from signalframe.sources.csv_files import CsvArchive

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from signalframe.functions.trading import frequency_position, threshold_position
-from signalframe.operators import crossover, features, ranking, series, splits
+from signalframe.operators import crossover, features, periods, ranking, series, splits
 from signalframe.operators.backtest import combine_results, summarize, with_equity_curves
 from signalframe.operators.patterns import gather_patterns, pattern_table, with_modal_flags
 from signalframe.operators.profiles import histogram
@@ -90,15 +90,15 @@ def test_close_matrix_is_an_outer_join(spark):
 
 def test_trailing_years_from_a_leap_day(spark):
     dates = spark.range(-400, 400).selectExpr("date'2024-01-01' + int(id) AS quote_date")
-    kept = series.trailing_years(dates, dt.date(2024, 2, 29), 1).agg(F.min("quote_date"), F.max("quote_date"))
+    kept = periods.trailing_years(dates, dt.date(2024, 2, 29), 1).agg(F.min("quote_date"), F.max("quote_date"))
     assert tuple(kept.first()) == (dt.date(2023, 2, 28), dt.date(2024, 2, 29))
 
 
 def test_month_filter_keeps_exactly_the_touched_months(spark):
     dates = spark.range(-60, 200).selectExpr("date'2024-01-01' + int(id) AS date")
     batch = dates.where("date IN ('2023-12-31', '2024-01-05', '2024-04-30')")
-    assert dates.where(series.in_months_of(batch)).count() == 31 + 31 + 30
-    assert dates.where(series.in_months_of(batch.limit(0))).count() == 0
+    assert dates.where(periods.in_months_of(batch)).count() == 31 + 31 + 30
+    assert dates.where(periods.in_months_of(batch.limit(0))).count() == 0
 
 
 @pytest.mark.parametrize("edges, bins", [((0,), [0, 0, 1, 1]), ((-1, 0, 1), [0, 1, 2, 3])])

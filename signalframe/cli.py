@@ -26,6 +26,7 @@ OPTION_HELP = {
     **{name: f"folder in which Parquet files of {table} land" for name, table in STREAMED_TABLES.items()},
     "files": "folder of CSV files",
     "source": "Parquet path of a table of (file_name, csv_text) rows",
+    "studies": f"comma-separated choice of {', '.join(study.STUDIES)}; by default all",
     "every": "keep running with a batch per interval, such as '1 minute'; without it, stop once caught up",
 }
 
@@ -122,4 +123,6 @@ def _argument(spark: SparkSession, name: str, value: object) -> object:
         return CsvFolder(spark, value)
     if name == "source":
         return lambda: CsvArchive(spark.read.parquet(value))
+    if name == "studies" and isinstance(value, str):
+        return {chosen: study.STUDIES[chosen] for chosen in value.split(",")}
     return value

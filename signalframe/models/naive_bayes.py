@@ -25,7 +25,7 @@ class GaussianNB:
     smoothing: float = 1e-9
 
     def moments(self, bins: Sequence[str]) -> Column:
-        """Aggregate over a series' patterns: days, means and variances ``by_direction`` and ``overall``."""
+        """Aggregate over a series' patterns: days, sums and sums of squares, ``by_direction`` and ``overall``."""
         by_direction = ", ".join(_moments_sql(days, bins) for days in COUNTS)
         overall = _moments_sql(f"({' + '.join(COUNTS)})", bins)
         return F.expr(f"named_struct('by_direction', array({by_direction}), 'overall', {overall})")
@@ -33,13 +33,14 @@ class GaussianNB:
     def parameters(self, moments: Column) -> Column:
         """The fitted model, from a column of :meth:`moments`."""
         overall = moments["overall"]
-        floor = self.smoothing * F.array_max(overall["variances"])
+        floor = self.smoothing * F.array_max(_variances(overall))
 
         def row(own: Column) -> Column:
-            variances = F.transform(own["variances"], lambda variance: variance + floor)
+            means = F.transform(own["sums"], lambda total: F.try_divide(total, own["days"]))
+            variances = F.transform(_variances(own), lambda variance: variance + floor)
             log_prior = F.log(F.try_divide(own["days"], overall["days"]))
             peak = F.aggregate(variances, log_prior, lambda score, variance: score - F.log(math.tau * variance) / 2)
-            return F.concat(F.array(peak), own["means"], variances)
+            return F.concat(F.array(peak), means, variances)
 
         return F.transform(moments["by_direction"], row)
 
@@ -55,16 +56,19 @@ class GaussianNB:
 
 
 def _moments_sql(days: str, bins: Sequence[str]) -> str:
-    """Moments of the bins, weighted by ``days``. The sums are integers, so a constant bin has no variance at all."""
-    n = f"sum({days})"
-    means = []
-    variances = []
-    for name in bins:
-        total = f"sum({days} * {name})"
-        squares = f"sum({days} * {name} * {name})"
-        means.append(f"try_divide({total}, {n})")
-        variances.append(f"try_divide({n} * {squares} - {total} * {total}, {n} * {n})")
-    return f"named_struct('days', {n}, 'means', array({', '.join(means)}), 'variances', array({', '.join(variances)}))"
+    sums = ", ".join(f"sum({days} * {name})" for name in bins)
+    squares = ", ".join(f"sum({days} * {name} * {name})" for name in bins)
+    return f"named_struct('days', sum({days}), 'sums', array({sums}), 'squares', array({squares}))"
+
+
+def _variances(moments: Column) -> Column:
+    """The sums are integers, so the variance of a constant bin comes out as exactly zero."""
+    days = moments["days"]
+
+    def variance(total: Column, squares: Column) -> Column:
+        return F.try_divide(days * squares - total * total, days * days)
+
+    return F.zip_with(moments["sums"], moments["squares"], variance)
 
 
 def _score_sql(row: str, bins: Sequence[str]) -> str:

@@ -9,6 +9,9 @@ from itertools import combinations
 
 import numpy as np
 
+# A decision value this small is zero but for rounding, and votes for the lower direction.
+TIE = 1e-9
+
 
 @dataclass(frozen=True)
 class KernelSvm:
@@ -52,8 +55,8 @@ class KernelSvm:
     def predict(self, parameters: np.ndarray, patterns: np.ndarray) -> np.ndarray:
         votes = np.zeros((len(patterns), 3), dtype=int)
         for (low, high), values in self.decisions(parameters, patterns).items():
-            votes[:, high + 1] += values > 0
-            votes[:, low + 1] += values <= 0
+            votes[:, high + 1] += values > TIE
+            votes[:, low + 1] += values <= TIE
         return votes.argmax(axis=1) - 1
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from signalframe.functions.trading import EVEN_ODDS, threshold_position, up_label
 from signalframe.operators.features import daily_returns
 from signalframe.operators.ranking import BUY_AND_HOLD
+from signalframe.operators.windows import spread
 
 
 def stated_positions(signals: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def with_buy_and_hold(positions: DataFrame) -> DataFrame:
 
 def market_days(prices: DataFrame) -> DataFrame:
     """What a position is scored against: ``(symbol, date, log_return, direction)``."""
-    return daily_returns(prices).select("symbol", "date", "log_return", "direction")
+    return daily_returns(spread(prices)).select("symbol", "date", "log_return", "direction")
 
 
 def score_positions(positions: DataFrame, prices: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from signalframe.operators.profiles import feed_profile, head_and_tail, price_pr
 from signalframe.operators.series import (
     HAS_BAR_KEY,
     aligned_series,
+    instrument_series,
     latest_bars,
     with_instrument_names,
     with_quote_names,
 )
 from signalframe.session import scratch_folder
 from signalframe.sources.folders import VersionedFolder
-from signalframe.sources.tables import read_closes, read_instruments, read_table
+from signalframe.sources.tables import read_closes, read_table
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # Quantile ranks are off by at most one part in this many.
@@ -55,7 +56,8 @@ def profile_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates, usable prices and date range per instrument of the end-of-day sheets."""
-    return with_instrument_names(price_profile(read_instruments(spark, data_dir, drop_missing=False)))
+    cells = instrument_series(read_table(spark, data_dir, "eod_prices"), drop_missing=False)
+    return with_instrument_names(price_profile(cells))
 
 
 def complete_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def mlp_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def up_net_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses, accuracy and test performance of an up-day network per instrument, beside a constant forecast's loss."""
-    features = _standardized_days(spread(read_aligned(spark, data_dir)), shuffled_split)
+    features = _standardized_days(read_aligned(spark, data_dir), shuffled_split)
     days = _with_position(UP_NETWORK.fit_each_series(features))
     is_test = F.col("is_test")
     up_share = "(avg(is_up) FILTER (WHERE is_train))"

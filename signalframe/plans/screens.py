@@ -126,7 +126,7 @@ def naive_bayes_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leak_free_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """A screen without look-ahead: bin and fit on the first half, choose on the third quarter, measure on the last."""
-    days = three_way_split(lagged_returns(spread(read_closes(spark, data_dir))))
+    days = three_way_split(lagged_returns(read_closes(spark, data_dir)))
     binned = digitize_by_edges(with_moment_edges(days, fit_on="is_train"))
     scored = classify(pattern_table(binned, BINS, train="is_train", periods=["validation", "test"]), BINS)
     performances = [*performance_columns(MODELS, "validation", "val_"), *performance_columns(MODELS)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalframe.operators.features import LAGS, lagged_returns
 from signalframe.operators.periods import in_months_of, published
 from signalframe.operators.series import BAR_KEY, BAR_VERSION, latest_bars, quote_series, with_quote_names
-from signalframe.operators.universe import listed_symbols, only_listed
+from signalframe.operators.windows import spread
 from signalframe.session import materialize, scratch_folder
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.tables import read_table
@@ -55,22 +55,24 @@ def run_price_merge(quotes: DataFrame, store: str, batch_no: int) -> None:
 
 def run_feature_build(quotes: DataFrame, store: str) -> None:
     """Replace the stored features with those of ``quotes``."""
-    feature_table(quotes.sparkSession, store).replace(_features(quote_series(quotes)))
+    feature_table(quotes.sparkSession, store).replace(_features(spread(quote_series(quotes))))
 
 
 def run_feature_refresh(quotes: DataFrame, store: str, since: dt.date) -> DataFrame:
     """Bring the stored features up to date with the whole feed ``quotes``, and return the changes.
 
-    Only symbols with a quote published from ``since`` on are recomputed, and only rows that differ are written.
+    Only symbols with a quote published from ``since`` on are recomputed, each is compared from the earliest day that
+    such a quote concerns, and only rows that differ are written.
     """
     table = feature_table(quotes.sparkSession, store)
-    touched = listed_symbols(published(quotes, since=since))
-    old = table.read(matching=touched).select(*BAR_KEY, F.struct(*FEATURES).alias("old"))
+    touched = published(quotes, since=since).groupBy("symbol").agg(F.min("quote_date").alias("first_touched"))
+    may_differ = "quote_date >= first_touched"
+    new = _features(spread(quote_series(quotes)).join(touched, "symbol")).where(may_differ)
+    old = table.read().join(touched, "symbol").where(may_differ).select(*BAR_KEY, F.struct(*FEATURES).alias("old"))
     moved = " OR ".join(f"abs({name} - old.{name}) > {FEATURE_TOLERANCE}" for name in FEATURES)
     change = f"CASE WHEN old IS NULL THEN 'insert' WHEN log_return IS NULL THEN 'delete' WHEN {moved} THEN 'update' END"
     changes = materialize(
-        _features(only_listed(quote_series(quotes), touched))
-        .join(old, list(BAR_KEY), "full")
+        new.join(old, list(BAR_KEY), "full")
         .selectExpr("symbol", "quote_date", f"{change} AS change_type", *FEATURES)
         .where("change_type IS NOT NULL")
     )
@@ -97,4 +99,4 @@ def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(prices: DataFrame) -> DataFrame:
-    return with_quote_names(lagged_returns(prices).select("symbol", "date", *FEATURES))
+    return with_quote_names(lagged_returns(prices))

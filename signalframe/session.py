@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def get_session(app_name: str = "signalframe") -> SparkSession:
     """The session of a command-line run. Master, memory and partition counts come from ``spark-submit``."""
@@ -23,8 +25,14 @@ def get_session(app_name: str = "signalframe") -> SparkSession:
 
 
 def task_count(spark: SparkSession, waves: int = 1) -> int:
-    """Tasks for a stage whose cost is computation, not bytes: enough to fill every core ``waves`` times."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), waves * spark.sparkContext.defaultParallelism)
+    """Tasks for a stage whose cost is computation, not bytes: enough to fill every core ``waves`` times.
+
+    The session's shuffle partitions are the minimum, except that one machine is not held to Spark's default of 200.
+    """
+    context = spark.sparkContext
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return waves * context.defaultParallelism
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), waves * context.defaultParallelism)
 
 
 def listing_options(spark: SparkSession) -> dict[str, str]:
@@ -75,7 +83,11 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="signalframe-"))
     return context.getCheckpointDir()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

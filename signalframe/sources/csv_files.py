@@ -68,7 +68,7 @@ class CsvArchive:
         files = self.files.where(F.col("file_name").endswith(suffix))
         texts = files.where("csv_text <> ''").selectExpr("file_name", r"replace(csv_text, '\r\n', '\n') AS text")
         return (
-            texts.withColumn("header", _header(F.substring_index("text", "\n", 1), parse_header))
+            _with_header(texts, F.substring_index("text", "\n", 1), parse_header)
             .selectExpr("*", r"posexplode(transform(split(text, '\n'), line -> split(line, ','))) AS (index, fields)")
             .selectExpr("file_name", "header", "index + 1L AS line_no", "fields")
         )
@@ -127,7 +127,7 @@ def block_lines(blocks: DataFrame, parse_header: HeaderParser) -> DataFrame:
             (F.sum("size").over(through_block) - F.col("size")).alias("lines_before"),
             F.first("line").over(through_block).alias("first_line"),
         )
-        .withColumn("header", _header(F.col("first_line"), parse_header))
+        .transform(_with_header, F.col("first_line"), parse_header)
     )
     return (
         rows.withColumn("number", F.row_number().over(Window.partitionBy(block).orderBy("arrival")))
@@ -136,8 +136,9 @@ def block_lines(blocks: DataFrame, parse_header: HeaderParser) -> DataFrame:
     )
 
 
-def _header(first_line: Column, parse_header: HeaderParser) -> Column:
-    return parse_header(F.split(F.regexp_replace(first_line, _BYTE_ORDER_MARK, ""), ","))
+def _with_header(files: DataFrame, first_line: Column, parse_header: HeaderParser) -> DataFrame:
+    names = F.split(F.regexp_replace(first_line, _BYTE_ORDER_MARK, ""), ",")
+    return files.withColumn("header", names).withColumn("header", parse_header(F.col("header")))
 
 
 def _encoded_name(name: str) -> str:

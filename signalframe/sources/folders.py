@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.session import store
 
-_VERSION = re.compile(r"v(\d+)")
-_MARKER = re.compile(r"_v(\d+)\.(full|added)")
+_VERSION = re.compile(r"v(?P<number>\d+)")
+_MARKER = re.compile(r"_v(?P<number>\d+)\.(?P<kind>full|added|since-v(?P<since>\d+))")
 
 
 @dataclass(frozen=True)
@@ -18,18 +18,16 @@ class VersionedFolder:
     """A folder whose content is written into numbered subfolders, ``v000001`` and so on.
 
     A version counts once its marker file exists, and that is written last. A job that stops halfway therefore leaves
-    the previous content readable, and its partial files are never read. A 'full' version replaces all before it; an
-    'added' one extends them. Nothing is ever overwritten or deleted. One writer at a time is assumed.
+    the previous content readable, and its partial files are never read. The marker's name says whether the version
+    replaces all before it, some or none. Nothing is ever overwritten or deleted. One writer at a time is assumed.
     """
 
     spark: SparkSession
     path: str
 
     def live(self) -> list[str]:
-        """The versions that make up the content, oldest first: the last full one and those added since."""
-        markers = [match for name in list_names(self.spark, self.path) if (match := _MARKER.fullmatch(name))]
-        start = max((int(marker[1]) for marker in markers if marker[2] == "full"), default=0)
-        return [self._version_path(n) for n in sorted(int(marker[1]) for marker in markers) if n >= start]
+        """The versions that make up the content, oldest first."""
+        return [self._version_path(number) for number in self._live_numbers()]
 
     def current(self) -> str:
         """The newest finished version."""
@@ -38,14 +36,14 @@ class VersionedFolder:
         return live[-1]
 
     def superseded(self) -> list[str]:
-        """Replaced and abandoned versions older than the current one, which a retention policy may remove."""
-        live = self.live()
-        paths = [self._version_path(number) for number in self._numbers()]
-        return [path for path in paths[: paths.index(live[-1])] if path not in live] if live else []
+        """The folders and markers of replaced and abandoned versions, which a retention policy may remove."""
+        live = self._live_numbers()
+        outdated = [name for name, n in self._entries().items() if n < max(live, default=0) and n not in live]
+        return [f"{self.path}/{name}" for name in sorted(outdated)]
 
-    def replacing(self) -> AbstractContextManager[str]:
-        """A fresh path to write to, which replaces the content if the block succeeds."""
-        return self._writing("full")
+    def replacing(self, since: str | None = None) -> AbstractContextManager[str]:
+        """A fresh path to write to. If the block succeeds, it replaces all versions, or those from ``since`` on."""
+        return self._writing(f"since-{since.rpartition('/')[2]}" if since else "full")
 
     def extending(self) -> AbstractContextManager[str]:
         """A fresh path to write to, which is added to the content if the block succeeds."""
@@ -60,13 +58,23 @@ class VersionedFolder:
 
     @contextmanager
     def _writing(self, kind: str) -> Iterator[str]:
-        number = max(self._numbers(), default=0) + 1
+        number = max(self._entries().values(), default=0) + 1
         yield self._version_path(number)
         write_text(self.spark, f"{self.path}/_v{number:06d}.{kind}", "")
 
-    def _numbers(self) -> list[int]:
+    def _entries(self) -> dict[str, int]:
+        """The version number of every folder and marker, by name."""
         matches = [_VERSION.fullmatch(name) or _MARKER.fullmatch(name) for name in list_names(self.spark, self.path)]
-        return sorted({int(match[1]) for match in matches if match})
+        return {match[0]: int(match["number"]) for match in matches if match}
+
+    def _live_numbers(self) -> list[int]:
+        markers = filter(None, map(_MARKER.fullmatch, list_names(self.spark, self.path)))
+        live = []
+        for marker in sorted(markers, key=lambda marker: int(marker["number"])):
+            if marker["kind"] != "added":
+                live = [number for number in live if number < int(marker["since"] or 0)]
+            live.append(int(marker["number"]))
+        return live
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
@@ -90,6 +98,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder and return its full URI, as the cluster's default file system resolves it."""
     system, path = _locate(spark, folder)

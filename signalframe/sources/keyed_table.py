@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalframe.operators.windows import one_per_key
-from signalframe.sources.folders import VersionedFolder
+from signalframe.sources.folders import VersionedFolder, folder_bytes
 from signalframe.sources.tables import empty_table
 
 
@@ -18,42 +19,35 @@ class KeyedTable:
 
     An upsert writes only its own rows, so its cost follows the batch and not the table. Competing rows are settled on
     reading, by ``pick`` over the ``order`` expressions; by default the latest write wins. Repeating an upsert changes
-    nothing. Once ``max_parts`` writes have piled up, they are merged into one.
+    nothing. Once ``max_parts`` writes have piled up, the small recent ones are merged.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    order: Sequence[str] = ("write_no",)
+    order: Sequence[str] = ("part_no",)
     pick: Callable[[Column, Column], Column] = F.max_by
     max_parts: int = 32
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The rows in force. ``matching``, a frame of some key columns, narrows the table before rows are settled."""
         parts = self._folder.live()
-        columns = self.columns
         if not parts:
             return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, write_no int, is_deleted boolean").parquet(*parts)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(parts) > 1:
-            values = [name for name in columns if name not in self.keys]
-            rows = one_per_key(rows, self.keys, [*values, "is_deleted"], self.order, self.pick)
-        return rows.where("NOT is_deleted").select(columns)
+        return self._settled(parts, matching).where("NOT is_deleted").select(self.columns)
 
     def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
         """Atomically merge ``rows``, at most one per key. Those meeting ``delete_where`` remove their key."""
-        n_parts = len(self._folder.live())
+        parts = self._folder.live()
         with self._folder.extending() as path:
-            self._write(rows, path, n_parts, delete_where)
-        if n_parts + 1 >= self.max_parts:
-            self.replace(self.read())
+            self._write(rows, path, len(parts), delete_where)
+        if len(parts) + 1 >= self.max_parts:
+            self._merge_recent([*parts, path])
 
     def replace(self, rows: DataFrame) -> None:
         """Atomically make ``rows``, at most one per key, the whole table."""
@@ -64,5 +58,25 @@ class KeyedTable:
     def _folder(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path)
 
-    def _write(self, rows: DataFrame, path: str, write_no: int, delete_where: str) -> None:
-        rows.selectExpr(*self.columns, f"{write_no} AS write_no", f"{delete_where} AS is_deleted").write.parquet(path)
+    def _settled(self, parts: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.schema}, part_no int, is_deleted boolean").parquet(*parts)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if len(parts) == 1:
+            return rows
+        values = [name for name in self.columns if name not in self.keys]
+        return one_per_key(rows, self.keys, [*values, "is_deleted"], self.order, self.pick)
+
+    def _merge_recent(self, parts: Sequence[str]) -> None:
+        """A part is rewritten only once the later ones together are as large, so the bulk of a table rarely is."""
+        sizes = [folder_bytes(self.spark, part) for part in parts]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), None)
+        if first is None:
+            return
+        rows = self._settled(parts[first:])
+        with self._folder.replacing(since=parts[first]) as path:
+            # A deletion is kept for as long as an older part might hold its key.
+            self._write(rows if first else rows.where("NOT is_deleted"), path, first, "is_deleted")
+
+    def _write(self, rows: DataFrame, path: str, part_no: int, delete_where: str) -> None:
+        rows.selectExpr(*self.columns, f"{part_no} AS part_no", f"{delete_where} AS is_deleted").write.parquet(path)

@@ -1,8 +1,12 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``, and their schemas."""
+"""The input tables of a data folder, each stored as ``<name>.parquet``, and the price series in them.
+
+Price series come partitioned by symbol, ready for windows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.operators.series import aligned_series, instrument_series, quote_series
+from signalframe.operators.windows import spread
 
 SCHEMAS = {
     "quotes": (
@@ -30,17 +34,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price series of the quote feed."""
-    return quote_series(read_table(spark, data_dir, "quotes"))
+    return spread(quote_series(read_table(spark, data_dir, "quotes")))
 
 
 def read_instruments(spark: SparkSession, data_dir: str, drop_missing: bool = True) -> DataFrame:
     """The price series of the end-of-day sheets, each on its own dates."""
-    return instrument_series(read_table(spark, data_dir, "eod_prices"), drop_missing)
+    return spread(instrument_series(read_table(spark, data_dir, "eod_prices"), drop_missing))
 
 
 def read_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price series of the end-of-day sheets, on the dates that are complete for their sheet."""
-    return aligned_series(read_table(spark, data_dir, "eod_prices")).drop("sheet")
+    return spread(aligned_series(read_table(spark, data_dir, "eod_prices")).drop("sheet"))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

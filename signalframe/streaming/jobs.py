@@ -138,7 +138,7 @@ def run_live_scoring(
     models = table_built_once(spark, f"{output}/models", fit)
     names = ["log_return", *LAGS]
     returns = {name: log_return(F.col(f"price_{k}"), F.col(f"price_{k + 1}")) for k, name in enumerate(names)}
-    days = revised_windows(quote_stream, len(returns) + 1).where(F.col("date") >= go_live).withColumns(returns)
+    days = revised_windows(quote_stream, len(returns) + 1, since=go_live).withColumns(returns)
     schema = "symbol string, quote_date date, position int, strategy_return double"
     scores = KeyedTable(spark, f"{output}/scores", schema, BAR_KEY)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from signalframe.session import default_options, listing_options, scratch_folder
+from signalframe.session import SHUFFLE_PARTITIONS, default_options, listing_options, scratch_folder, task_count
 from signalframe.sources.tables import SCHEMAS, read_table, table_path
 
 FILES_PER_BATCH = 1_000
@@ -76,7 +76,9 @@ def run_stream(
         .foreachBatch(handle)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with default_options(stream.sparkSession, {**STATE_DEFAULTS, **listing_options(stream.sparkSession)}):
+    spark = stream.sparkSession
+    options = {**STATE_DEFAULTS, **listing_options(spark), SHUFFLE_PARTITIONS: str(task_count(spark))}
+    with default_options(spark, options):
         query = writer.start()
         try:
             query.awaitTermination()

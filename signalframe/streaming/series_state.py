@@ -5,6 +5,7 @@ bytes each, which the calendar bounds at some 7 kB a year. Only the symbols in a
 arithmetic; it hands the prices that matter back to Spark expressions.
 """
 
+import datetime as dt
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,12 +35,13 @@ def latest_prices(quotes: DataFrame, count: int) -> DataFrame:
     return _track(quotes, tail, "n_prices bigint, prices array<double>")
 
 
-def revised_windows(quotes: DataFrame, width: int) -> DataFrame:
-    """The days whose last ``width`` prices a batch changed, with those prices as ``price_0`` (the day's) and up.
+def revised_windows(quotes: DataFrame, width: int, since: dt.date) -> DataFrame:
+    """The days from ``since`` on whose last ``width`` prices a batch changed, as ``price_0`` (the day's) and up.
 
     A day that has lost its price, or no longer has enough days before it, is reported with null prices.
     """
     names = [f"price_{back}" for back in range(width)]
+    first_day = (since - dt.date(1970, 1, 1)).days
 
     def windows(series: np.ndarray, days: np.ndarray) -> np.ndarray:
         prices = np.full((len(days), width), np.nan)
@@ -51,7 +53,7 @@ def revised_windows(quotes: DataFrame, width: int) -> DataFrame:
         days = np.union1d(before["day"], after["day"])
         old = windows(before, days)
         new = windows(after, days)
-        changed = (np.nan_to_num(old) != np.nan_to_num(new)).any(axis=1)
+        changed = (np.nan_to_num(old) != np.nan_to_num(new)).any(axis=1) & (days >= first_day)
         return {"day": days[changed], **dict(zip(names, new[changed].T))}
 
     return _track(quotes, revisions, ", ".join(f"{name} double" for name in names))

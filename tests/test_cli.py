@@ -39,6 +39,7 @@ def test_download_matrix_and_screen_chain_through_their_folders(spark, awkward_d
 def test_the_sheet_study_takes_its_windows_and_then_needs_only_the_cache(spark, awkward_dir, tmp_path, capsys):
     shown = []
     for source in (table_path(awkward_dir, "price_sheets"), str(tmp_path / "missing")):
-        cli.main(["sheet-crossover", "--source", source, "--cache", str(tmp_path), "--fast", "5", "--slow", "23"])
+        folders = ["--cache", f"{tmp_path}/cache", "--output", f"{tmp_path}/result"]
+        cli.main(["sheet-crossover", "--source", source, *folders, "--fast", "5", "--slow", "23"])
         shown.append(sorted(capsys.readouterr().out.splitlines()))
     assert shown[0] == shown[1] and any("twin.csv" in line and "|277 " in line for line in shown[0])

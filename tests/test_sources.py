@@ -86,7 +86,8 @@ def test_a_stopped_replacement_leaves_the_old_content_and_nothing_is_deleted(spa
     assert spark.read.parquet(folder.current()).count() == 3
     publish_table(spark.range(5), folder.path)
     assert spark.read.parquet(*folder.live()).count() == 5
-    assert [Path(path).name for path in folder.superseded() if Path(path).exists()] == ["v000001", "v000002"]
+    outdated = [Path(path) for path in folder.superseded()]
+    assert [path.name for path in outdated if path.exists()] == ["_v000001.full", "v000001", "v000002"]
 
 
 def test_keyed_table_follows_a_dictionary_through_upserts_deletes_and_merges(spark, tmp_path):
@@ -100,6 +101,17 @@ def test_keyed_table_follows_a_dictionary_through_upserts_deletes_and_merges(spa
     assert tuples(stored.read(matching=spark.range(1).selectExpr("3 AS k"))) == [(3, "c")]
 
 
+def test_small_upserts_never_rewrite_the_bulk_of_a_keyed_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "k bigint, v string", ["k"], max_parts=4)
+    stored.replace(spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS v"))
+    for key, value in [(1, None), (2, "a"), (2, "b"), (3, None), (3, "c"), (2, "d")]:
+        stored.upsert(spark.createDataFrame([(key, value)], stored.schema).coalesce(1), delete_where="v IS NULL")
+    parts = VersionedFolder(spark, stored.path).live()
+    assert parts[0].endswith("v000001") and len(parts) < 4
+    assert tuples(stored.read().where("k BETWEEN 1 AND 3")) == [(2, "d"), (3, "c")]
+    assert stored.read().count() == 19_999
+
+
 def test_keyed_table_can_settle_by_content_instead_of_arrival(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], order=["v"], pick=F.min_by, max_parts=2)
     for value in (5, 2, 8):

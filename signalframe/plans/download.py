@@ -9,7 +9,7 @@ from signalframe.operators.backtest import combine_results
 from signalframe.operators.periods import published, trailing_years
 from signalframe.operators.series import select_close
 from signalframe.operators.universe import ingest_universe, listed_symbols, missing_symbols, only_listed
-from signalframe.session import materialize, scratch_folder
+from signalframe.session import materialize, scratch_folder, side_by_side
 from signalframe.sources.folders import VersionedFolder
 from signalframe.sources.histories import read_histories, read_symbol_list, write_by_symbol, write_symbol_list
 from signalframe.sources.tables import read_table
@@ -100,5 +100,10 @@ def retry_failed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fetch(symbols: DataFrame, quotes: DataFrame, path: str, run_date: dt.date, years: int) -> None:
-    write_by_symbol(ingest_universe(symbols, quotes, run_date, years), f"{path}/histories")
-    write_symbol_list(missing_symbols(symbols, trailing_years(quotes, run_date, years)), f"{path}/failed")
+    bars = ingest_universe(symbols, quotes, run_date, years)
+    failed = missing_symbols(symbols, trailing_years(quotes, run_date, years))
+    side_by_side(
+        quotes.sparkSession,
+        lambda: write_by_symbol(bars, f"{path}/histories"),
+        lambda: write_symbol_list(failed, f"{path}/failed"),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators.series import select_close, with_instrument_names, with_quote_names
-from signalframe.session import materialize, scratch_folder, store
+from signalframe.session import materialize, scratch_folder, side_by_side, store
 from signalframe.sources.csv_files import CsvArchive, CsvFiles, CsvFolder
 from signalframe.sources.folders import VersionedFolder, publish_table
 from signalframe.sources.quote_files import HEADERS, IS_BAR, read_quote_lines, winning_closes, with_file_status
@@ -55,10 +55,14 @@ def run_matrix_build(files: CsvFiles, output: str) -> DataFrame:
     needed = ["file_name", "line_no", "has_columns", "symbol", "quote_date", "close_price"]
     lines = materialize(read_quote_lines(files).select(needed))
     skipped = with_file_status(files.names(), lines.where("line_no = 1")).where("status <> 'ok'")
-    with VersionedFolder(lines.sparkSession, output).replacing() as path:
-        write_matrix(select_close(winning_closes(lines)), f"{path}/matrix")
-        write_table_csv(skipped, f"{path}/skipped", columns=["file_name", "status"])
-    return read_matrix(lines.sparkSession, f"{path}/matrix")
+    spark = lines.sparkSession
+    with VersionedFolder(spark, output).replacing() as path:
+        side_by_side(
+            spark,
+            lambda: write_matrix(select_close(winning_closes(lines)), f"{path}/matrix"),
+            lambda: write_table_csv(skipped.select("file_name", "status"), f"{path}/skipped"),
+        )
+    return read_matrix(spark, f"{path}/matrix")
 
 
 def scan_symbol_files(spark: SparkSession, data_dir: str) -> DataFrame:

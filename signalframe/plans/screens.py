@@ -22,7 +22,7 @@ from signalframe.operators.universe import only_listed
 from signalframe.operators.windows import SYMBOL, spread
 from signalframe.plans.download import RUN_DATE, YEARS, run_download, run_download_matrix
 from signalframe.plans.files import unpacked
-from signalframe.session import checkpoint, materialize, scratch_folder, store
+from signalframe.session import checkpoint, materialize, scratch_folder, side_by_side
 from signalframe.sources.csv_files import CsvFiles
 from signalframe.sources.folders import VersionedFolder
 from signalframe.sources.reports import leaderboard_summary, report, write_leaderboard, write_table_csv
@@ -54,11 +54,16 @@ def publish_screen(
     board = leaderboard(with_best_column(scores.where(IS_FITTED).drop("status"), candidates(models)), keys)
     wanted = offered.select(*keys).dropna().distinct()
     statuses = wanted.join(scores, list(keys), "left").fillna("too_short", ["status"])
+    skipped = statuses.where(f"NOT ({IS_FITTED})").select(*keys, "status")
     with VersionedFolder(spark, output).replacing() as path:
-        write_leaderboard(board, f"{path}/leaderboard")
-        write_table_csv(statuses.where(f"NOT ({IS_FITTED})"), f"{path}/skipped", columns=[*keys, "status"])
-        report(spark, f"{path}/summary.txt", leaderboard_summary(board))
-        return store(board, f"{path}/scores")
+        side_by_side(
+            spark,
+            lambda: board.write.parquet(f"{path}/scores"),
+            lambda: write_leaderboard(board, f"{path}/leaderboard"),
+            lambda: write_table_csv(skipped, f"{path}/skipped"),
+            lambda: report(spark, f"{path}/summary.txt", leaderboard_summary(board)),
+        )
+    return board
 
 
 def run_universe_screen(quotes: DataFrame, output: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """All instrument studies side by side."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from threading import Lock
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +26,11 @@ from signalframe.plans.crossover import backtest_crossover, search_windows, top_
 from signalframe.plans.networks import THREE_LAYERS, TWO_LAYERS, perceptron_days, up_network_days
 from signalframe.plans.patterns import frequency_days
 from signalframe.plans.regression import ols_days
-from signalframe.session import materialize, scratch_folder
+from signalframe.session import materialize, scratch_folder, side_by_side
 from signalframe.sources.folders import publish_table, table_built_once
 from signalframe.sources.tables import read_aligned, read_instruments, read_table
 
 RESULT = ("symbol", "strat", "n_days", "market", "strategy")
-# Studies run side by side, so that the cluster is not idle while one of them trains a network.
-CONCURRENT_STUDIES = 4
 
 
 class StudyPrices:
@@ -112,9 +109,7 @@ def run_studies(eod_prices: DataFrame, work: str, studies: Studies = STUDIES) ->
         result = table_built_once(spark, f"{work}/studies/{name}", lambda: studies[name](prices).select(*RESULT))
         return result.withColumn("study", F.lit(name))
 
-    with ThreadPoolExecutor(CONCURRENT_STUDIES) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(run), name) for name in studies]
-    results = [finished.result() for finished in runs]
+    results = side_by_side(spark, *[partial(run, name) for name in studies])
     combined = combine_results(*results).selectExpr(
         "symbol AS instrument", "study", "strat AS strategy", "n_days", "market", "strategy AS performance"
     )

@@ -1,13 +1,19 @@
-"""The Spark session and the shared scratch space that jobs use to cut lineage."""
+"""The Spark session: its options, its parallelism, and the shared scratch space that jobs use to cut lineage."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+CONCURRENT_ACTIONS = 4
+
+T = TypeVar("T")
 
 
 def get_session(app_name: str = "signalframe") -> SparkSession:
@@ -53,6 +59,16 @@ def default_options(spark: SparkSession, defaults: Mapping[str, str]) -> Iterato
             spark.conf.unset(key)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions a few at a time, so that small ones do not leave the cluster idle.
+
+    All of them have ended before a result is returned or the first error is raised.
+    """
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [run.result() for run in runs]
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh path in the shared folder that ``spark.checkpoint.dir`` names."""
     return f"{_checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

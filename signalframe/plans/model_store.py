@@ -66,6 +66,7 @@ def stored_fit_report(prices: DataFrame, table: KeyedTable) -> DataFrame:
 def coming_day_positions(prices: DataFrame, table: KeyedTable) -> DataFrame:
     """Each stored model's position for the day after its symbol's last price."""
     fitted = table.read().where(IS_FITTED)
+    # Seen from the coming day, the last return is the first lag, and every other lag is one day older.
     last_days = (
         lagged_returns(spread(prices), len(LAGS) - 1)
         .withColumn("is_last", F.lead("date").over(by_date()).isNull())

@@ -40,14 +40,14 @@ class CsvFolder:
         """Every ``file_name``, including those of empty files, which no scan returns."""
         names = [uri.rpartition("/")[2] for uri in self.spark.read.text(self.path).inputFiles()]
         listing = self.spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-        return listing.select(_decoded_name("name"))
+        return listing.select(_decoded_name("name").alias("file_name"))
 
     def lines(self, parse_header: HeaderParser, suffix: str = "") -> DataFrame:
         """The lines of the files whose names end in ``suffix``."""
         small = (
             self.spark.read.text(self.path, wholetext=True)
             .where(f"_metadata.file_size <= {self.whole_file_bytes}")
-            .select(_decoded_name("_metadata.file_name"), F.col("value").alias("csv_text"))
+            .select(_decoded_name("_metadata.file_name").alias("file_name"), F.col("value").alias("csv_text"))
         )
         large = read_blocks(self.spark.read, self.path, suffix, larger_than=self.whole_file_bytes)
         return CsvArchive(small).lines(parse_header, suffix).unionByName(block_lines(large, parse_header))
@@ -104,26 +104,30 @@ def cached_source(spark: SparkSession, cache: str, load: Callable[[], CsvArchive
 def read_blocks(
     reader: DataFrameReader | DataStreamReader, folder: str, suffix: str, larger_than: int = 0
 ) -> DataFrame:
-    """``(file_name, block, line)`` in file order, where a block is the byte range that one task reads."""
+    """``(file, block, line)`` in file order, where a block is the byte range that one task reads."""
     return (
         reader.text(folder, lineSep="\n")
         .where(f"_metadata.file_size > {larger_than}")
-        .select(_decoded_name("_metadata.file_name"), F.expr("_metadata.file_block_start AS block"), "value")
-        .where(F.col("file_name").endswith(suffix))
-        .selectExpr("file_name", "block", r"if(endswith(value, '\r'), left(value, len(value) - 1), value) AS line")
+        .where(_decoded_name("_metadata.file_name").endswith(suffix))
+        .selectExpr(
+            "_metadata.file_name AS file",
+            "_metadata.file_block_start AS block",
+            r"if(endswith(value, '\r'), left(value, len(value) - 1), value) AS line",
+        )
     )
 
 
 def block_lines(blocks: DataFrame, parse_header: HeaderParser) -> DataFrame:
     """Lines from :func:`read_blocks`. They are numbered per block, so no group holds more than a block of any file."""
-    block = ["file_name", "block"]
+    block = ["file", "block"]
     rows = blocks.withColumn("arrival", F.monotonically_increasing_id())
-    through_block = Window.partitionBy("file_name").orderBy("block")
+    through_block = Window.partitionBy("file").orderBy("block")
     starts = (
         rows.groupBy(block)
         .agg(F.count("*").alias("size"), F.min_by("line", "arrival").alias("line"))
         .select(
             *block,
+            _decoded_name("file").alias("file_name"),
             (F.sum("size").over(through_block) - F.col("size")).alias("lines_before"),
             F.first("line").over(through_block).alias("first_line"),
         )
@@ -131,7 +135,7 @@ def block_lines(blocks: DataFrame, parse_header: HeaderParser) -> DataFrame:
     )
     return (
         rows.withColumn("number", F.row_number().over(Window.partitionBy(block).orderBy("arrival")))
-        .join(starts, block)
+        .join(starts.hint("shuffle_hash"), block)
         .selectExpr("file_name", "header", "lines_before + number AS line_no", "split(line, ',') AS fields")
     )
 
@@ -148,4 +152,4 @@ def _encoded_name(name: str) -> str:
 
 def _decoded_name(uri_name: str) -> Column:
     """Spark reports names as parts of URIs, which adds a layer of encoding to that of :func:`_encoded_name`."""
-    return percent_decode(percent_decode(F.col(uri_name))).alias("file_name")
+    return percent_decode(percent_decode(F.col(uri_name)))

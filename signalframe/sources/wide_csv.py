@@ -20,7 +20,6 @@ PANEL_WIDTH = 16_000
 PANEL_SLICES = 32
 # A comma and the field after it, quoted or plain.
 _HEADER_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
-_CELLS = "inline(arrays_zip(header, fields)) AS (symbol, text)"
 
 
 def read_sheets(files: CsvFiles) -> DataFrame:
@@ -29,11 +28,11 @@ def read_sheets(files: CsvFiles) -> DataFrame:
     Lines without the header's number of fields or a real date are left out. A repeated date takes its last line, and
     a repeated name its first column.
     """
-    lines = files.lines(_instrument_columns).where("line_no > 1 AND size(fields) = size(header)")
+    lines = files.lines(_instrument_columns).where("line_no > 1 AND size(fields) = header.width")
     dated = lines.withColumn("date", parse_date(F.expr("fields[0]"))).where("date IS NOT NULL")
     last_lines = one_per_key(dated, ["date", "file_name"], ["header", "fields"], ["line_no"])
-    cells = last_lines.selectExpr("file_name", "date", _CELLS).where("symbol IS NOT NULL")
-    return cells.select("file_name", "symbol", "date", parse_number(F.col("text")).alias("price"))
+    cells = last_lines.selectExpr("*", "inline(header.columns)")
+    return cells.select("file_name", "symbol", "date", parse_number(F.expr("fields[index]")).alias("price"))
 
 
 def write_matrix(prices: DataFrame, path: str, panel_width: int = PANEL_WIDTH) -> None:
@@ -74,7 +73,7 @@ def read_matrix(spark: SparkSession, path: str) -> DataFrame:
         spread(rows, ["panel", "slice"])
         .join(headers.hint("merge"), ["panel", "slice"])
         .selectExpr("header", "date(day) AS date", "split(substr(value, len(day) + 2), ',') AS fields")
-        .selectExpr("date", _CELLS)
+        .selectExpr("date", "inline(arrays_zip(header, fields)) AS (symbol, text)")
         .selectExpr("symbol", "date", "double(nullif(text, '')) AS price")
     )
 
@@ -96,13 +95,16 @@ def _matrix_headers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _instrument_columns(names: Column) -> Column:
-    """A header's names, with nulls for the date column, for empty names and for repeats."""
+    """A header's ``width``, and as ``columns`` each instrument's ``symbol`` with the ``index`` of its first field."""
 
-    def if_first(name: Column, index: Column) -> Column:
-        is_first = F.array_position(F.slice(names, 2, F.size(names)), name) == index
-        return F.when((index > 0) & (name != "") & is_first, name)
+    def without_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda column, k: ~column["symbol"].eqNullSafe(F.get(ordered, k - 1)["symbol"]))
 
-    return F.transform(names, if_first)
+    numbered = F.transform(names, lambda name, index: F.struct(name.alias("symbol"), index.alias("index")))
+    named = F.filter(numbered, lambda column: (column["index"] > 0) & (column["symbol"] != ""))
+    # Passing the sorted list in as an element makes Spark sort it once, not once for each name that is looked at.
+    columns = F.transform(F.array(F.sort_array(named)), without_repeats)[0]
+    return F.struct(F.size(names).alias("width"), columns.alias("columns"))
 
 
 def _joined_lines(cells: DataFrame) -> DataFrame:

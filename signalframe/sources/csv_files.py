@@ -7,15 +7,14 @@ Spark's CSV reader binds one schema to all files and cannot number lines, so the
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from signalframe.functions.text import percent_decode
 from signalframe.sources.folders import VersionedFolder, make_folder
@@ -25,32 +24,39 @@ HeaderParser = Callable[[Column], Column]
 # Files up to this size are read in one piece, which needs no shuffle. Larger ones are split between tasks.
 WHOLE_FILE_BYTES = 4 * 2**20
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
+_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
 _SPECIAL_TO_SPARK = re.compile(r"^[._]|\.(?=(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The files in a folder. Percent codes in their names are decoded; Spark hides names that start with . or _."""
+    """The files in a folder, or ``only`` some of them, given by their full paths.
+
+    Percent codes in file names are decoded. Spark hides names that start with a dot or an underscore.
+    """
 
     spark: SparkSession
     path: str
+    only: Sequence[str] | None = None
     whole_file_bytes: int = WHOLE_FILE_BYTES
 
     def names(self) -> DataFrame:
         """Every ``file_name``, including those of empty files, which no scan returns."""
-        names = [uri.rpartition("/")[2] for uri in self.spark.read.text(self.path).inputFiles()]
+        names = [uri.rpartition("/")[2] for uri in self._read().inputFiles()]
         listing = self.spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
         return listing.select(_decoded_name("name").alias("file_name"))
 
     def lines(self, parse_header: HeaderParser, suffix: str = "") -> DataFrame:
         """The lines of the files whose names end in ``suffix``."""
-        small = (
-            self.spark.read.text(self.path, wholetext=True)
-            .where(f"_metadata.file_size <= {self.whole_file_bytes}")
-            .select(_decoded_name("_metadata.file_name").alias("file_name"), F.col("value").alias("csv_text"))
-        )
-        large = read_blocks(self.spark.read, self.path, suffix, larger_than=self.whole_file_bytes)
-        return CsvArchive(small).lines(parse_header, suffix).unionByName(block_lines(large, parse_header))
+        name = _decoded_name("_metadata.file_name")
+        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
+        texts = self._read(wholetext=True).where(is_small).select(name, "value").toDF("file_name", "csv_text")
+        large = self._read(lineSep="\n").where(~is_small & name.endswith(suffix))
+        return CsvArchive(texts).lines(parse_header, suffix).unionByName(_split_file_lines(large, parse_header))
+
+    def _read(self, **options: object) -> DataFrame:
+        paths = self.path if self.only is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in self.only]
+        return self.spark.read.text(paths, **options)
 
 
 @dataclass(frozen=True)
@@ -101,26 +107,15 @@ def cached_source(spark: SparkSession, cache: str, load: Callable[[], CsvArchive
     return CsvFolder(spark, VersionedFolder(spark, cache).build_once(lambda path: load().unpack(path)))
 
 
-def read_blocks(
-    reader: DataFrameReader | DataStreamReader, folder: str, suffix: str, larger_than: int = 0
-) -> DataFrame:
-    """``(file, block, line)`` in file order, where a block is the byte range that one task reads."""
-    return (
-        reader.text(folder, lineSep="\n")
-        .where(f"_metadata.file_size > {larger_than}")
-        .where(_decoded_name("_metadata.file_name").endswith(suffix))
-        .selectExpr(
-            "_metadata.file_name AS file",
-            "_metadata.file_block_start AS block",
-            r"if(endswith(value, '\r'), left(value, len(value) - 1), value) AS line",
-        )
-    )
-
-
-def block_lines(blocks: DataFrame, parse_header: HeaderParser) -> DataFrame:
-    """Lines from :func:`read_blocks`. They are numbered per block, so no group holds more than a block of any file."""
+def _split_file_lines(scan: DataFrame, parse_header: HeaderParser) -> DataFrame:
+    """Number lines within each block, the byte range that one task reads, and add the lines of the blocks before."""
     block = ["file", "block"]
-    rows = blocks.withColumn("arrival", F.monotonically_increasing_id())
+    rows = scan.selectExpr(
+        "_metadata.file_name AS file",
+        "_metadata.file_block_start AS block",
+        r"if(endswith(value, '\r'), left(value, len(value) - 1), value) AS line",
+        "monotonically_increasing_id() AS arrival",
+    )
     through_block = Window.partitionBy("file").orderBy("block")
     starts = (
         rows.groupBy(block)

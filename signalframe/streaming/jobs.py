@@ -5,7 +5,6 @@ doubles nothing. Results do not depend on arrival order, batch sizes or repeated
 """
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +31,18 @@ from signalframe.operators.universe import only_listed
 from signalframe.plans.files import unpacked
 from signalframe.plans.model_store import fit_histories
 from signalframe.session import materialize, scratch_folder
-from signalframe.sources.csv_files import block_lines, read_blocks
+from signalframe.sources.csv_files import CsvFolder
 from signalframe.sources.folders import table_built_once
 from signalframe.sources.keyed_table import KeyedTable
-from signalframe.sources.quote_files import CLOSE_PRECEDENCE, SUFFIX, locate_columns, parse_quote_lines, winning_closes
+from signalframe.sources.quote_files import CLOSE_PRECEDENCE, read_quote_lines, winning_closes
 from signalframe.sources.tables import SCHEMAS, read_table
-from signalframe.streaming.runner import FILES_PER_BATCH, REPLAY_BATCHES, replay_table, run_stream, thin_out
+from signalframe.streaming.runner import FILES_PER_BATCH, replay_batch_size, replay_table, run_stream, thin_out
 from signalframe.streaming.series_state import latest_prices, revised_windows
 
 # The day from which the live feed is scored, by models fitted on what was known before it.
 GO_LIVE = dt.date(2023, 1, 1)
+# The fixed schema of Spark's binary file source.
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def run_live_bars(quote_stream: DataFrame, universe: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -66,10 +67,12 @@ def run_live_files(
     closes = KeyedTable(spark, f"{output}/closes", schema, BAR_KEY, order=CLOSE_PRECEDENCE, pick=F.min_by)
 
     def merge(batch: DataFrame, _: int) -> None:
-        closes.upsert(winning_closes(parse_quote_lines(block_lines(batch, locate_columns))))
+        landed = CsvFolder(spark, folder, only=[row.path for row in batch.collect()])
+        closes.upsert(winning_closes(read_quote_lines(landed)))
 
-    lines = read_blocks(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, SUFFIX)
-    run_stream(lines, f"{output}/progress", merge, every)
+    # The stream carries only paths, at most ``files_per_batch`` of them. The files are read as in the batch jobs.
+    reader = spark.readStream.format("binaryFile").schema(FILE_LISTING).option("maxFilesPerTrigger", files_per_batch)
+    run_stream(reader.load(folder).select("path"), f"{output}/progress", merge, every)
     return closes.read().drop("line_no")
 
 
@@ -193,7 +196,7 @@ def stream_price_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored closes after all quote files have landed."""
-    per_batch = max(math.ceil(read_table(spark, data_dir, "quote_files").count() / REPLAY_BATCHES), 1)
+    per_batch = replay_batch_size(read_table(spark, data_dir, "quote_files").count())
     landing = unpacked(spark, data_dir, "quote_files").path
     return run_live_files(spark, landing, scratch_folder(spark, "live-files"), per_batch)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalframe.session import SHUFFLE_PARTITIONS, default_options, listing_options, scratch_folder, task_count
 from signalframe.sources.tables import SCHEMAS, read_table, table_path
 
-FILES_PER_BATCH = 1_000
+FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
 # No row may be dropped for lateness, so state never expires. Unless the session says otherwise, it is kept off the
@@ -42,7 +42,12 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
         n_files = batches * spark.sparkContext.defaultParallelism
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(folder)
         n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch_table(spark, folder, name, math.ceil(n_files / batches))
+    return watch_table(spark, folder, name, replay_batch_size(n_files, batches))
+
+
+def replay_batch_size(n_files: int, batches: int = REPLAY_BATCHES) -> int:
+    """Files per batch for a replay: an even share, but never more than a live batch takes."""
+    return min(max(math.ceil(n_files / batches), 1), FILES_PER_BATCH)
 
 
 def thin_out(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 # Characters that a one-name-per-line file cannot hold, with their percent codes. The escape character is first.
-_LINE_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"), ("\ufeff", "%EF%BB%BF"))
+_LINE_ESCAPES = (("%", "%25"), ("\0", "%00"), ("\n", "%0A"), ("\r", "%0D"), ("\ufeff", "%EF%BB%BF"))
 
 
 def parse_date(field: Column) -> Column:

@@ -11,7 +11,13 @@ from signalframe.sources.folders import write_text
 log = logging.getLogger(__name__)
 
 # Standard quoting and no trimming, so that names read back exactly.
-EXACT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+EXACT_CSV = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 LEADERBOARD_COLUMNS = ("stock", "strat", "performance")
 LEADERS = 5
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from signalframe.sources.tables import SCHEMAS, read_table, table_path
 
 FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
+# Half a million rows by default: little memory, yet far more than a flooding symbol has dates.
+ARROW_BATCHES_PER_CHUNK = 50
 
 # No row may be dropped for lateness, so state never expires. Unless the session says otherwise, it is kept off the
 # heap, saved incrementally, and not counted on every write.
@@ -58,11 +61,13 @@ def thin_out(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ordered = batch.sort_by([(name, "ascending") for name in order]) if order else batch
-            numbered = pa.table(ordered.select(list(keys))).append_column("row", [np.arange(len(ordered))])
+        while chunk := list(islice(batches, ARROW_BATCHES_PER_CHUNK)):
+            rows = pa.Table.from_batches(chunk).combine_chunks()
+            if order:
+                rows = rows.sort_by([(name, "ascending") for name in order])
+            numbered = rows.select(list(keys)).append_column("row", [np.arange(len(rows))])
             last = numbered.group_by(keys, use_threads=False).aggregate([("row", "max")])
-            yield ordered.take(last["row_max"].combine_chunks())
+            yield from rows.take(last["row_max"]).to_batches()
 
     return stream.mapInArrow(thin, stream.schema)
 

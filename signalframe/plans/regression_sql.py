@@ -28,7 +28,7 @@ samples AS (
 )"""
 
 OLS_BACKTEST = f"""
-WITH {ALIGNED_PRICES}, {TWO_LAG_DAYS}, {_BOTH_TARGETS}, {_fits("target", "1 - 1e-12")},
+WITH {ALIGNED_PRICES}, {TWO_LAG_DAYS}, {_BOTH_TARGETS}, {_fits("target", "1 - 1e-13")},
 traded AS (
     SELECT *, if(round(intercept + coef_1 * lag_1 + coef_2 * lag_2, 10) > 0, 1, -1) AS position
     FROM days JOIN fits USING (symbol)

@@ -46,6 +46,7 @@ def special_series() -> dict[str, list[float]]:
         "CONSTANT": [10.1] * 290,
         "SEESAW": [100.0, 101.0] * 145,
         "STAIRS": [round(20 + 0.01 * day, 2) for day in range(282)],
+        "WEEKLY": [100.0002, 100.0002, 100.0002, 100.0001, 100.0] * 12,
         "DOUBLING": [2.0**day for day in range(20)],
         "LAST_JUMP": [5.0] * 12 + [6.0],
         **{f"ROWS_{n}": walk(n, 100 + n) for n in (1, 2, 4, 5, 6, 7, 8, 9, 10, 12, 181, 252, 253, 281)},

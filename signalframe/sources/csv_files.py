@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions.text import percent_decode
+from signalframe.session import task_count
 from signalframe.sources.folders import VersionedFolder, make_folder
 
 HeaderParser = Callable[[Column], Column]
@@ -51,8 +52,10 @@ class CsvFolder:
         name = _decoded_name("_metadata.file_name")
         is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
         texts = self._read(wholetext=True).where(is_small).select(name, "value").toDF("file_name", "csv_text")
+        # Spark gives a task only a few dozen files however small they are, which makes far too many tasks.
+        small = CsvArchive(texts.coalesce(task_count(self.spark, waves=2)))
         large = self._read(lineSep="\n").where(~is_small & name.endswith(suffix))
-        return CsvArchive(texts).lines(parse_header, suffix).unionByName(_split_file_lines(large, parse_header))
+        return small.lines(parse_header, suffix).unionByName(_split_file_lines(large, parse_header))
 
     def _read(self, **options: object) -> DataFrame:
         paths = self.path if self.only is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in self.only]

@@ -1,7 +1,5 @@
 """The network studies: they learn at least as much as simple models, and their figures follow from their positions."""
 
-from functools import cache
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -16,7 +14,6 @@ from tests.single_series import each_series, lag_rows, with_levels
 KEY = ["instrument", "price_date"]
 
 
-@cache
 def binned_days(duck):
     series = each_series(duck, COMPLETE_DATES)
     return pd.concat({name: with_levels(lag_rows(prices)) for name, prices in series.items()}, names=KEY)

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 CONCURRENT_ACTIONS = 4
 
 T = TypeVar("T")
@@ -33,12 +34,12 @@ def get_session(app_name: str = "signalframe") -> SparkSession:
 def task_count(spark: SparkSession, waves: int = 1) -> int:
     """Tasks for a stage whose cost is computation, not bytes: enough to fill every core ``waves`` times.
 
-    The session's shuffle partitions are the minimum, except that one machine is not held to Spark's default of 200.
+    The session's fixed and adaptive shuffle partitions are the minimum, except that one machine is not held to
+    Spark's default of 200.
     """
-    context = spark.sparkContext
-    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        return waves * context.defaultParallelism
-    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), waves * context.defaultParallelism)
+    fixed = spark.conf.get(SHUFFLE_PARTITIONS, None) if _is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    adaptive = spark.conf.get(INITIAL_PARTITIONS, None)
+    return max(int(fixed or 0), int(adaptive or 0), waves * spark.sparkContext.defaultParallelism)
 
 
 def listing_options(spark: SparkSession) -> dict[str, str]:

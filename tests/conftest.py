@@ -33,9 +33,17 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def market_dir():
+def sample_root():
+    """The folder that holds the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def market_dir(sample_root):
     """Realistic tables. ``TEST_DATA_SCALE`` chooses another size for a longer run."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SCALE", "sf0.001"))
+    return os.path.join(sample_root, os.environ.get("TEST_DATA_SCALE", "sf0.001"))
 
 
 @pytest.fixture(scope="session", params=["awkward_dir", "market_dir"])

@@ -10,6 +10,8 @@ import heapq
 import math
 import random
 from collections.abc import Iterator
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -66,62 +68,92 @@ def decode_pieces(ids: Column | str, vocabulary: PieceVocabulary) -> Column:
     return F.arrow_udf(decode, "string")(F.filter(ids, lambda number: number.between(0, len(vocabulary.spellings) - 1)))
 
 
-class _Search:
-    """The agenda of one text: disjoint sets of segmentations that together hold all those not yet drawn.
+class _Branch(NamedTuple):
+    """All paths that begin with ``edges``."""
+
+    edges: np.ndarray
+
+
+class _Detours(NamedTuple):
+    """All paths that first leave a drawn one at a step from ``low`` up to ``high``.
 
-    A set is ``(-value, edges, place, log probability of the edges, drawn path)``. It holds all paths that begin with
-    ``edges``, which lead to ``place``, except for the drawn path if there is one.
+    ``costs[n]`` is the negative log probability of the drawn path's first ``n`` edges.
     """
 
+    edges: np.ndarray
+    costs: np.ndarray
+    low: int
+    high: int
+
+
+class _Search:
+    """The agenda of one text: disjoint sets of paths that together hold all those not yet drawn, by perturbed value."""
+
     def __init__(self, lattice: Lattice, text: int, seed: int):
-        self.lattice, self.random = lattice, random.Random(seed % (1 << 64))
-        self.agenda = [(-self._gumbel(0.0), (), int(lattice.text_starts[text]), 0.0, None)]
-        self.drawn = []
+        self.lattice, self.start, self.random = lattice, lattice.text_starts[text], random.Random(seed % (1 << 64))
+        self.agenda, self.arrivals, self.drawn = [], count(), []
+        self._add(_Branch(np.zeros(0, np.int64)), self._gumbel(0.0))
 
     def best_value(self) -> float:
-        """Split sets until the best one has no drawn path, and return its value; minus infinity if none is left."""
-        while self.agenda and self.agenda[0][4] is not None:
-            self._split(*heapq.heappop(self.agenda))
+        """Split sets until the best is a branch, and return its value; minus infinity if none is left."""
+        while self.agenda and isinstance(self.agenda[0][2], _Detours):
+            self._split(*self._take())
         return -self.agenda[0][0] if self.agenda else -math.inf
 
+    def best_place(self) -> int:
+        """Where in the texts the best branch goes on."""
+        return self._place_after(self.agenda[0][2].edges)
+
     def draw(self, rest: np.ndarray) -> None:
-        """Take the winner of the best set. It is distributed like any random path from there, such as ``rest``."""
-        negated, edges, place, log_prob, _ = heapq.heappop(self.agenda)
-        path = np.concatenate([np.array(edges, np.int64), rest]), log_prob + float(self.lattice.log_probs[rest].sum())
-        self.drawn.append(path)
-        if path[1] < log_prob:
-            value = self._gumbel(_log_difference(log_prob, path[1]))
-            heapq.heappush(self.agenda, (_log_sum(negated, -value), edges, place, log_prob, path))
-
-    def _split(self, negated: float, edges: tuple, place: int, log_prob: float, path: tuple) -> None:
-        """Divide a set by its next edge. The parts' values are shifted so that the largest equals the set's."""
-        lattice, (path_edges, path_log_prob), parts = self.lattice, path, []
-        if len(edges) == len(path_edges):
-            return
-        node, taken = lattice.nodes.item(place), path_edges.item(len(edges))
-        for edge in range(lattice.first_edges.item(node), lattice.first_edges.item(node + 1)):
-            reach = log_prob + lattice.log_probs.item(edge)
-            state = (*edges, edge), place + lattice.lengths.item(lattice.pieces.item(edge)), reach
-            if edge != taken:
-                parts.append((self._gumbel(reach), *state, None))
-            elif path_log_prob < reach:
-                parts.append((self._gumbel(_log_difference(reach, path_log_prob)), *state, path))
-        top = max((part[0] for part in parts), default=None)
-        for value, *part in parts:
-            shifted = _log_sum(negated, _log_difference(-value, -top)) if value < top else negated
-            heapq.heappush(self.agenda, (shifted, *part))
-
-    def _gumbel(self, location: float) -> float:
-        return location - math.log(-math.log((self.random.getrandbits(52) + 0.5) * 2.0**-52))
+        """Take the winner of the best branch. It is distributed like any random path from there, such as ``rest``."""
+        branch, value = self._take()
+        edges = np.concatenate([branch.edges, rest])
+        costs = np.concatenate([[0], -self.lattice.log_probs[edges].cumsum()])
+        self.drawn.append((edges, 0.0 - costs.item(-1)))
+        self._add_detours(_Detours(edges, costs, len(branch.edges), len(edges)), value)
+
+    def _split(self, detours: _Detours, value: float) -> None:
+        """Draw the step and edge at which the set's winner leaves. That branch inherits the value; others get less."""
+        lattice, (edges, costs, low, high) = self.lattice, detours
+        cost = costs[low] - math.log1p(self.random.random() * math.expm1(costs[low] - costs[high]))
+        step = costs.searchsorted(min(cost, math.nextafter(costs[high], 0)), "right") - 1
+        self._add_detours(_Detours(edges, costs, low, step), value)
+        self._add_detours(_Detours(edges, costs, step + 1, high), value)
+        node = lattice.nodes[self._place_after(edges[:step])]
+        others = [edge for edge in range(*lattice.first_edges[node : node + 2]) if edge != edges[step]]
+        winner = max(others, key=lambda edge: self._gumbel(lattice.log_probs[edge]))
+        for edge in others:
+            own = value if edge == winner else self._gumbel(lattice.log_probs[edge] - costs[step], below=value)
+            self._add(_Branch(np.concatenate([edges[:step], [edge]])), own)
+
+    def _add_detours(self, detours: _Detours, below: float) -> None:
+        before, after = detours.costs.item(detours.low), detours.costs.item(detours.high)
+        if before < after:
+            self._add(detours, self._gumbel(math.log(-math.expm1(before - after)) - before, below))
+
+    def _add(self, paths: _Branch | _Detours, value: float) -> None:
+        heapq.heappush(self.agenda, (-value, next(self.arrivals), paths))
+
+    def _take(self) -> tuple[_Branch | _Detours, float]:
+        negated, _, paths = heapq.heappop(self.agenda)
+        return paths, -negated
+
+    def _place_after(self, edges: np.ndarray) -> int:
+        return self.start + self.lattice.lengths[self.lattice.pieces[edges]].sum()
+
+    def _gumbel(self, location: float, below: float = math.inf) -> float:
+        """A Gumbel variate, on the condition that it is less than ``below``."""
+        free = location - math.log(-math.log((self.random.getrandbits(52) + 0.5) * 2.0**-52))
+        return min(free, below) - math.log1p(math.exp(-abs(free - below)))
 
 
 def _encode(index: PieceIndex, batch: pa.RecordBatch, samples: int) -> pa.RecordBatch:
-    """Run the searches of a slice in step, so that each round's random paths are drawn together."""
+    """Run the searches of a slice in step, so that their random paths are drawn together."""
     lattice = Lattice(index, batch["text"])
     searches = [_Search(lattice, text, seed) for text, seed in enumerate(batch["seed"].to_pylist())]
     for _ in range(samples):
         unfinished = {text: search for text, search in enumerate(searches) if search.best_value() > -math.inf}
-        starts = np.array([search.agenda[0][2] for search in unfinished.values()], np.int64)
+        starts = np.array([search.best_place() for search in unfinished.values()], np.int64)
         seeds = np.array([search.random.getrandbits(64) for search in unfinished.values()], np.uint64)
         for search, rest in zip(unfinished.values(), lattice.sample(np.fromiter(unfinished, np.int64), starts, seeds)):
             search.draw(rest)
@@ -150,11 +182,3 @@ def _encode(index: PieceIndex, batch: pa.RecordBatch, samples: int) -> pa.Record
 def _log_inclusion(margin: float) -> float:
     """The log chance that a Gumbel value beats the best one not drawn, which is ``margin`` below its location."""
     return margin if margin < -36 else math.log(-math.expm1(-math.exp(min(margin, 36))))
-
-
-def _log_sum(one: float, other: float) -> float:
-    return max(one, other) + math.log1p(math.exp(-abs(one - other)))
-
-
-def _log_difference(larger: float, smaller: float) -> float:
-    return larger + math.log(-math.expm1(smaller - larger))

@@ -3,8 +3,8 @@
 A token's score is the log of how much likelier toxic documents are to hold it than clean ones, under Dirichlet priors,
 less a penalty that makes ordinary text drift downwards. In ``n`` tokens of clean text, the number of segments that
 reach a sum ``S`` is then Poisson with mean ``rate * n * exp(-decay * S)`` (Karlin and Altschul, 1990). That mean is a
-segment's e-value. A document's evidence is how unlikely its best few segments are together, and a logistic curve fitted
-on the labelled documents turns evidence into a probability.
+segment's e-value. A document's evidence adds up how far its segments' e-values fall below 1, on a log scale, and a
+logistic curve fitted on the labelled documents turns evidence into a probability.
 """
 
 import math
@@ -78,15 +78,12 @@ class ToxicityModel:
         return F.log(self.rate * F.col("n_tokens")) - self.decay * log_odds
 
     def evidence(self) -> Column:
-        """Over all ``r``, the largest negative log of the Chernoff bound on ``r`` such segments by chance."""
+        """The sum of the negative log e-values of the ``passages`` that clean text is not expected to hold."""
 
-        def surprise(log_odds: Column, better: Column) -> Column:
-            count = better + 1
-            log_ratio = F.least(self.log_e_value(log_odds) - F.log(count), F.lit(0.0))
-            return count * (F.expm1(log_ratio) - log_ratio)
+        def add(total: Column, log_odds: Column) -> Column:
+            return total + F.greatest(-self.log_e_value(log_odds), F.lit(0.0))
 
-        best_first = F.sort_array(F.col("passages.log_odds"), asc=False)
-        return F.coalesce(F.array_max(F.transform(best_first, surprise)), F.lit(0.0))
+        return F.aggregate("passages.log_odds", F.lit(0.0), add)
 
 
 def train_toxicity(

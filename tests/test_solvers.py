@@ -109,7 +109,7 @@ def test_up_network_trained_in_blocks_generalizes_whatever_the_partitioning(spar
     days = spark.range(16_000).selectExpr(
         "string(id) symbol", "current_date() date", "2 * sin(id) a", "2 * cos(id * 0.7) b", "int(a * b > 0) is_up"
     )
-    model, train = UpNetwork(["a", "b"], passes=8), days.where("int(symbol) < 12000")
-    weights = model.fit_pooled(train, block_days=3_000)
+    model, train = UpNetwork(["a", "b"], passes=8, block_days=3_000), days.where("int(symbol) < 12000")
+    weights = model.fit_pooled(train)
     assert model.with_probability(days.subtract(train), weights).agg(accuracy()).first()[0] > 0.95
-    np.testing.assert_allclose(model.fit_pooled(train.repartition(3), block_days=3_000), weights, atol=1e-9)
+    np.testing.assert_allclose(model.fit_pooled(train.repartition(3)), weights, atol=1e-9)

@@ -54,8 +54,3 @@ def quote_field(field: Column) -> Column:
 def unquote_field(field: Column) -> Column:
     """The inverse of :func:`quote_field`."""
     return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-
-
-def percent_decode(text: Column) -> Column:
-    """Undo percent-encoding. Plus signs, and text that is not validly encoded, stay as they are."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

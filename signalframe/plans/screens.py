@@ -80,7 +80,7 @@ def run_sheet_screen(files: CsvFiles, output: str) -> DataFrame:
 def run_matrix_screen(spark: SparkSession, matrix: str, output: str) -> DataFrame:
     """Screen every symbol of a built close ``matrix`` and replace ``output`` with the leaderboard and its reports."""
     path = f"{VersionedFolder(spark, matrix).current()}/matrix"
-    return publish_screen(symbol_series(read_matrix(spark, path)), matrix_symbols(spark, path), output)
+    return publish_screen(symbol_series(read_matrix(spark, path, gaps=False)), matrix_symbols(spark, path), output)
 
 
 def run_leaderboard(

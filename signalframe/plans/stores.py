@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators.features import LAGS, lagged_returns
-from signalframe.operators.periods import in_months_of, published
+from signalframe.operators.periods import published
 from signalframe.operators.series import BAR_KEY, BAR_VERSION, latest_bars, quote_series, with_quote_names
+from signalframe.operators.universe import only_listed
 from signalframe.operators.windows import spread
-from signalframe.session import materialize, scratch_folder
-from signalframe.sources.keyed_table import KeyedTable
+from signalframe.session import cached, materialize, scratch_folder
+from signalframe.sources.keyed_table import BY_MONTH, KeyedTable
 from signalframe.sources.tables import read_table
 
 FEATURES = ["log_return", *LAGS]
@@ -29,28 +30,24 @@ def close_table(spark: SparkSession, store: str) -> KeyedTable:
         "symbol string, quote_date date, quote_id bigint, close_price double, inserted_by int, n_updates int, "
         "published_at timestamp_ntz"
     )
-    return KeyedTable(spark, store, schema, BAR_KEY)
+    return KeyedTable(spark, store, schema, BAR_KEY, section=BY_MONTH)
 
 
 def feature_table(spark: SparkSession, store: str) -> KeyedTable:
     """Each day's return and the five before it."""
     schema = ", ".join(["symbol string", "quote_date date", *(f"{name} double" for name in FEATURES)])
-    return KeyedTable(spark, store, schema, BAR_KEY)
+    return KeyedTable(spark, store, schema, BAR_KEY, section=BY_MONTH)
 
 
 def run_price_merge(quotes: DataFrame, store: str, batch_no: int) -> None:
     """Merge a batch of quotes into the stored closes. Only new bars and strictly later versions are written."""
     table = close_table(quotes.sparkSession, store)
-    offers = latest_bars(quotes, [*BAR_VERSION, "close_price"])
     version = f"struct({', '.join(BAR_VERSION)})"
-    stored = (
-        table.read(matching=offers.select(*BAR_KEY))
-        .where(in_months_of(quotes, "quote_date"))
-        .selectExpr(*BAR_KEY, f"{version} AS stored_version", "inserted_by", "n_updates")
-    )
-    accepted = offers.join(stored, list(BAR_KEY), "left").where(f"stored_version IS NULL OR {version} > stored_version")
     history = {"inserted_by": f"coalesce(inserted_by, {batch_no:d})", "n_updates": "coalesce(n_updates + 1, 0)"}
-    table.upsert(accepted.withColumns({name: F.expr(value) for name, value in history.items()}))
+    with cached(latest_bars(quotes, [*BAR_VERSION, "close_price"])) as offers:
+        stored = table.read(matching=offers.select(*BAR_KEY)).selectExpr(*BAR_KEY, f"{version} AS stored", *history)
+        accepted = offers.join(stored, list(BAR_KEY), "left").where(f"stored IS NULL OR {version} > stored")
+        table.upsert(accepted.withColumns({name: F.expr(value) for name, value in history.items()}))
 
 
 def run_feature_build(quotes: DataFrame, store: str) -> None:
@@ -65,9 +62,10 @@ def run_feature_refresh(quotes: DataFrame, store: str, since: dt.date) -> DataFr
     such a quote concerns, and only rows that differ are written.
     """
     table = feature_table(quotes.sparkSession, store)
-    touched = published(quotes, since=since).groupBy("symbol").agg(F.min("quote_date").alias("first_touched"))
+    recent = published(quotes, since=since)
+    touched = materialize(recent.groupBy("symbol").agg(F.min("quote_date").alias("first_touched")))
     may_differ = "quote_date >= first_touched"
-    new = _features(spread(quote_series(quotes)).join(touched, "symbol")).where(may_differ)
+    new = _features(spread(only_listed(quote_series(quotes), touched)).join(touched, "symbol")).where(may_differ)
     old = table.read().join(touched, "symbol").where(may_differ).select(*BAR_KEY, F.struct(*FEATURES).alias("old"))
     moved = " OR ".join(f"abs({name} - old.{name}) > {FEATURE_TOLERANCE}" for name in FEATURES)
     change = f"CASE WHEN old IS NULL THEN 'insert' WHEN log_return IS NULL THEN 'delete' WHEN {moved} THEN 'update' END"

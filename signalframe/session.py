@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -75,6 +75,15 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{_checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Within the block, ``frame`` is computed only once. What a lost executor held is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage, where it outlives any executor. Partitions and order are kept."""
     spark = frame.sparkSession
@@ -84,14 +93,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a large ``frame`` once into a scratch Parquet table, which readers can prune and size exactly."""
-    return store(frame, scratch_folder(frame.sparkSession, "table"))
+    return store(frame, scratch_folder(frame.sparkSession, "table"), partition_by)
 
 
-def store(frame: DataFrame, path: str) -> DataFrame:
+def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as Parquet to a new ``path`` and return it as stored."""
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

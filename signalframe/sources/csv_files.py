@@ -1,65 +1,101 @@
 """Collections of unquoted CSV files in which every file has its own header.
 
-Spark's CSV reader binds one schema to all files and cannot number lines, so these are read as text. ``lines`` gives
-``(file_name, header, line_no, fields)`` for every line, the first included. ``header`` is whatever the caller's
-``parse_header`` makes of the first line's fields, worked out once per file.
+Spark's file sources bind one schema to all files, cannot number lines, and hide names that start with a dot or an
+underscore, as index symbols do. So executors list and fetch these files through PyArrow, in blocks of whole lines, and
+Spark expressions parse the text, the same way at every size.
+
+``lines`` gives ``(file_name, header, line_no, fields)`` for every line, the first included. ``header`` is whatever the
+caller's ``parse_header`` makes of the first line's fields, worked out once per block.
 """
 
+import hashlib
+import io
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
+from functools import cached_property
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalframe.functions.text import percent_decode
-from signalframe.session import task_count
-from signalframe.sources.folders import VersionedFolder, make_folder
+from signalframe.session import checkpoint, task_count
+from signalframe.sources.folders import VersionedFolder, full_uri, make_folder
 
 HeaderParser = Callable[[Column], Column]
 
-# Files up to this size are read in one piece, which needs no shuffle. Larger ones are split between tasks.
-WHOLE_FILE_BYTES = 4 * 2**20
+BLOCK_BYTES = 4 * 2**20
+MAX_NAME_BYTES = 255
+# A subfolder for files that are still being written, and for the true names of files stored under a stand-in.
+_WORK = ".unpacked"
+_STAND_IN = re.compile(r"[0-9a-f]{64}\.renamed")
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
-_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
-_SPECIAL_TO_SPARK = re.compile(r"^[._]|\.(?=(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The files in a folder, or ``only`` some of them, given by their full paths.
-
-    Percent codes in file names are decoded. Spark hides names that start with a dot or an underscore.
-    """
+    """The files directly in a folder, as first listed, or ``only`` those in a table of ``(entry, size)`` rows."""
 
     spark: SparkSession
     path: str
-    only: Sequence[str] | None = None
-    whole_file_bytes: int = WHOLE_FILE_BYTES
+    only: DataFrame | None = None
+    block_bytes: int = BLOCK_BYTES
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        """Each file's ``entry`` in the folder, its ``size``, and its ``file_name``, which a stand-in hides."""
+        uri = full_uri(self.spark, self.path)
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                if "entry" not in batch.column_names:
+                    files = [info for info in system.get_file_info(FileSelector(root)) if info.is_file]
+                    entries = pa.array([info.path.rpartition("/")[2] for info in files], pa.string())
+                    batch = pa.record_batch({"entry": entries, "size": pa.array([i.size for i in files], pa.int64())})
+                names = [_true_name(system, root, entry) for entry in batch["entry"].to_pylist()]
+                yield batch.append_column("file_name", pa.array(names, pa.string()))
+
+        wanted = self.spark.range(1, numPartitions=1) if self.only is None else self.only.select("entry", "size")
+        return checkpoint(wanted.mapInArrow(describe, "entry string, size bigint, file_name string"))
 
     def names(self) -> DataFrame:
-        """Every ``file_name``, including those of empty files, which no scan returns."""
-        names = [uri.rpartition("/")[2] for uri in self._read().inputFiles()]
-        listing = self.spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-        return listing.select(_decoded_name("name").alias("file_name"))
+        """Every ``file_name``, including those of empty files."""
+        return self.entries.select("file_name")
+
+    def headers(self, parse_header: HeaderParser) -> DataFrame:
+        """``(file_name, header)`` for every file that is not empty. Only first lines are read."""
+        first_lines = self._fetch(self.entries.where("size > 0").selectExpr("entry", "file_name", "0L AS start"), 0)
+        return _with_header(first_lines, parse_header).select("file_name", "header")
 
     def lines(self, parse_header: HeaderParser, suffix: str = "") -> DataFrame:
-        """The lines of the files whose names end in ``suffix``."""
-        name = _decoded_name("_metadata.file_name")
-        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
-        texts = self._read(wholetext=True).where(is_small).select(name, "value").toDF("file_name", "csv_text")
-        # Spark gives a task only a few dozen files however small they are, which makes far too many tasks.
-        small = CsvArchive(texts.coalesce(task_count(self.spark, waves=2)))
-        large = self._read(lineSep="\n").where(~is_small & name.endswith(suffix))
-        return small.lines(parse_header, suffix).unionByName(_split_file_lines(large, parse_header))
+        """The lines of the files whose names end in ``suffix``. Each block but a file's last is also read to count."""
+        files, step = self.entries.where(F.col("file_name").endswith(suffix)), self.block_bytes
+        starts = f"explode(sequence(0, size - 1 - {step}, {step})) AS start"
+        followed = files.where(f"size > {step}").selectExpr("*", starts)
+        line_count = F.sum(F.expr(r"regexp_count(text, '\n')")).over(Window.partitionBy("entry").orderBy("start"))
+        later = self._fetch(followed, step).select("entry", "file_name", F.col("start") + step, line_count)
+        blocks = files.selectExpr("entry", "file_name", "0L AS start", "0L AS lines_before").union(later)
+        return _split_lines(self._fetch(blocks, step), parse_header)
+
+    def _fetch(self, blocks: DataFrame, length: int) -> DataFrame:
+        """Add each file's ``first_line``, and as ``text`` its lines that begin within ``length`` bytes of ``start``."""
+        uri = full_uri(self.spark, self.path)
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                for row, block in enumerate(batch.select(["entry", "start"]).to_pylist()):
+                    with io.BufferedReader(system.open_input_file(f"{root}/{block['entry']}")) as file:
+                        parts = [file.readline(), _lines_between(file, block["start"], block["start"] + length)]
+                    columns = [*batch.slice(row, 1).columns, *(pa.array([part], pa.binary()) for part in parts)]
+                    yield pa.record_batch(columns, [*batch.column_names, "first_line", "text"])
 
-    def _read(self, **options: object) -> DataFrame:
-        paths = self.path if self.only is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in self.only]
-        return self.spark.read.text(paths, **options)
+        schema = f"{blocks.schema.toNullable().toDDL()}, first_line binary, text binary"
+        fetched = blocks.repartition(task_count(self.spark), "entry", "start").mapInArrow(fetch, schema)
+        return fetched.withColumns({name: F.col(name).cast("string") for name in ("first_line", "text")})
 
 
 @dataclass(frozen=True)
@@ -72,35 +108,39 @@ class CsvArchive:
         """Every ``file_name``."""
         return self.files.select("file_name")
 
+    def headers(self, parse_header: HeaderParser) -> DataFrame:
+        """``(file_name, header)`` for every file that is not empty."""
+        return _with_header(self._blocks().where("text <> ''"), parse_header).select("file_name", "header")
+
     def lines(self, parse_header: HeaderParser, suffix: str = "") -> DataFrame:
         """The lines of the files whose names end in ``suffix``."""
-        files = self.files.where(F.col("file_name").endswith(suffix))
-        texts = files.where("csv_text <> ''").selectExpr("file_name", r"replace(csv_text, '\r\n', '\n') AS text")
-        return (
-            _with_header(texts, F.substring_index("text", "\n", 1), parse_header)
-            .selectExpr("*", r"posexplode(transform(split(text, '\n'), line -> split(line, ','))) AS (index, fields)")
-            .selectExpr("file_name", "header", "index + 1L AS line_no", "fields")
-        )
+        return _split_lines(self._blocks().where(F.col("file_name").endswith(suffix)), parse_header)
 
     def unpack(self, folder: str) -> CsvFolder:
-        """Write each row as a file, from the executors. A retried task writes the same files again."""
+        """Write each row as a file, from the executors. A file appears whole, and a retry writes the same one again.
+
+        A name that no file can have is replaced by a stand-in, from which :class:`CsvFolder` recovers it.
+        """
         spark = self.files.sparkSession
-        uri = make_folder(spark, folder).replace("s3a://", "s3://", 1)
+        make_folder(spark, f"{folder}/{_WORK}")
+        uri = full_uri(spark, folder)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = FileSystem.from_uri(uri)
             for batch in batches:
-                for name, text in zip(batch["file_name"], batch["csv_text"]):
-                    draft = f"{root}/.{uuid.uuid4().hex}"
-                    with system.open_output_stream(draft) as stream:
-                        stream.write(text.as_buffer() or b"")
-                    system.move(draft, f"{root}/{_encoded_name(name.as_py())}")
+                for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
+                    if (entry := _entry_for(system, name)) != name:
+                        _put(system, root, f"{_WORK}/{entry}", name.encode())
+                    _put(system, root, entry, text.as_buffer() or b"")
                 yield batch.select(["file_name"])
 
         written = self.files.select("file_name", "csv_text").mapInArrow(write, "file_name string")
         written.write.format("noop").mode("append").save()
         return CsvFolder(spark, folder)
 
+    def _blocks(self) -> DataFrame:
+        return self.files.selectExpr("file_name", "csv_text AS first_line", "csv_text AS text", "0L AS lines_before")
+
 
 CsvFiles = CsvFolder | CsvArchive
 
@@ -110,44 +150,47 @@ def cached_source(spark: SparkSession, cache: str, load: Callable[[], CsvArchive
     return CsvFolder(spark, VersionedFolder(spark, cache).build_once(lambda path: load().unpack(path)))
 
 
-def _split_file_lines(scan: DataFrame, parse_header: HeaderParser) -> DataFrame:
-    """Number lines within each block, the byte range that one task reads, and add the lines of the blocks before."""
-    block = ["file", "block"]
-    rows = scan.selectExpr(
-        "_metadata.file_name AS file",
-        "_metadata.file_block_start AS block",
-        r"if(endswith(value, '\r'), left(value, len(value) - 1), value) AS line",
-        "monotonically_increasing_id() AS arrival",
-    )
-    through_block = Window.partitionBy("file").orderBy("block")
-    starts = (
-        rows.groupBy(block)
-        .agg(F.count("*").alias("size"), F.min_by("line", "arrival").alias("line"))
-        .select(
-            *block,
-            _decoded_name("file").alias("file_name"),
-            (F.sum("size").over(through_block) - F.col("size")).alias("lines_before"),
-            F.first("line").over(through_block).alias("first_line"),
-        )
-        .transform(_with_header, F.col("first_line"), parse_header)
-    )
+def _split_lines(blocks: DataFrame, parse_header: HeaderParser) -> DataFrame:
+    """Lines end in LF or CRLF. Any other carriage return is part of its field."""
     return (
-        rows.withColumn("number", F.row_number().over(Window.partitionBy(block).orderBy("arrival")))
-        .join(starts.hint("shuffle_hash"), block)
-        .selectExpr("file_name", "header", "lines_before + number AS line_no", "split(line, ',') AS fields")
+        _with_header(blocks.where("text <> ''"), parse_header)
+        .selectExpr("*", r"split(replace(text, '\r\n', '\n'), '\n') AS pieces")
+        .selectExpr("*", r"slice(pieces, 1, size(pieces) - int(endswith(text, '\n'))) AS lines")
+        .selectExpr("*", "posexplode(transform(lines, line -> split(line, ','))) AS (index, fields)")
+        .selectExpr("file_name", "header", "lines_before + index + 1 AS line_no", "fields")
     )
 
 
-def _with_header(files: DataFrame, first_line: Column, parse_header: HeaderParser) -> DataFrame:
+def _with_header(blocks: DataFrame, parse_header: HeaderParser) -> DataFrame:
+    first_line = F.expr(r"substring_index(replace(first_line, '\r\n', '\n'), '\n', 1)")
     names = F.split(F.regexp_replace(first_line, _BYTE_ORDER_MARK, ""), ",")
-    return files.withColumn("header", names).withColumn("header", parse_header(F.col("header")))
+    return blocks.withColumn("header", names).withColumn("header", parse_header(F.col("header")))
+
+
+def _lines_between(file: io.BufferedReader, start: int, end: int) -> bytes:
+    """The whole lines that begin at a byte from ``start`` up to ``end``."""
+    file.seek(max(start - 1, 0))
+    if start:
+        file.readline()
+    text = file.read(max(end - file.tell(), 0))
+    return text + file.readline() if text and not text.endswith(b"\n") else text
+
+
+def _entry_for(system: FileSystem, name: str) -> str:
+    forbidden = set("/\0:" if system.type_name == "hdfs" else "/\0")
+    fits = name not in ("", ".", "..", _WORK) and len(name.encode()) <= MAX_NAME_BYTES and forbidden.isdisjoint(name)
+    return name if fits and not _STAND_IN.fullmatch(name) else f"{hashlib.sha256(name.encode()).hexdigest()}.renamed"
 
 
-def _encoded_name(name: str) -> str:
-    """A name that is valid on any file system, and that Spark neither hides nor takes for a compressed file."""
-    return _SPECIAL_TO_SPARK.sub(lambda match: f"%{ord(match[0]):02X}", quote(name, safe="=^"))
+def _true_name(system: FileSystem, root: str, entry: str) -> str:
+    if not _STAND_IN.fullmatch(entry) or not system.get_file_info(f"{root}/{_WORK}/{entry}").is_file:
+        return entry
+    with system.open_input_file(f"{root}/{_WORK}/{entry}") as note:
+        return note.read().decode()
 
 
-def _decoded_name(uri_name: str) -> Column:
-    """Spark reports names as parts of URIs, which adds a layer of encoding to that of :func:`_encoded_name`."""
-    return percent_decode(percent_decode(F.col(uri_name)))
+def _put(system: FileSystem, root: str, entry: str, content: bytes) -> None:
+    draft = f"{root}/{_WORK}/{uuid.uuid4().hex}"
+    with system.open_output_stream(draft) as stream:
+        stream.write(content)
+    system.move(draft, f"{root}/{entry}")

@@ -1,33 +1,38 @@
 """Output folders that are replaced or extended atomically, on any file system that Spark can write to."""
 
-import re
+import json
+import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.session import store
 
-_VERSION = re.compile(r"v(?P<number>\d+)")
-_MARKER = re.compile(r"_v(?P<number>\d+)\.(?P<kind>full|added|since-v(?P<since>\d+))")
-
 
 @dataclass(frozen=True)
 class VersionedFolder:
     """A folder whose content is written into numbered subfolders, ``v000001`` and so on.
 
-    A version counts once its marker file exists, and that is written last. A job that stops halfway therefore leaves
-    the previous content readable, and its partial files are never read. The marker's name says whether the version
-    replaces all before it, some or none. Nothing is ever overwritten or deleted. One writer at a time is assumed.
+    A version counts once a manifest names it, and that is written last. A job that stops halfway therefore leaves the
+    previous content readable, and its partial files are never read. Manifests are numbered without gaps, so the newest
+    is found by bisection and nothing is listed. It names all live versions, each with what ``describe`` says of its
+    path. Nothing is ever overwritten or deleted. One writer at a time is assumed.
     """
 
     spark: SparkSession
     path: str
+    describe: Callable[[str], object] | None = None
+
+    def manifest(self) -> dict[str, object]:
+        """The path and description of each version that makes up the content, oldest first."""
+        return {f"{self.path}/{name}": description for name, description in self._newest()[1].items()}
 
     def live(self) -> list[str]:
         """The versions that make up the content, oldest first."""
-        return [self._version_path(number) for number in self._live_numbers()]
+        return list(self.manifest())
 
     def current(self) -> str:
         """The newest finished version."""
@@ -36,18 +41,18 @@ class VersionedFolder:
         return live[-1]
 
     def superseded(self) -> list[str]:
-        """The folders and markers of replaced and abandoned versions, which a retention policy may remove."""
-        live = self._live_numbers()
-        outdated = [name for name, n in self._entries().items() if n < max(live, default=0) and n not in live]
-        return [f"{self.path}/{name}" for name in sorted(outdated)]
+        """The folders of replaced and abandoned versions, which a retention policy may remove."""
+        live = self._newest()[1]
+        outdated = {f"v{number:06d}" for number in range(_last_number(live))} - live.keys()
+        return [f"{self.path}/{name}" for name in sorted(outdated.intersection(list_names(self.spark, self.path)))]
 
     def replacing(self, since: str | None = None) -> AbstractContextManager[str]:
         """A fresh path to write to. If the block succeeds, it replaces all versions, or those from ``since`` on."""
-        return self._writing(f"since-{since.rpartition('/')[2]}" if since else "full")
+        return self._writing(lambda name: since not in (None, f"{self.path}/{name}"))
 
     def extending(self) -> AbstractContextManager[str]:
         """A fresh path to write to, which is added to the content if the block succeeds."""
-        return self._writing("added")
+        return self._writing(lambda name: True)
 
     def build_once(self, build: Callable[[str], object]) -> str:
         """The finished version; if there is none, ``build`` is called to write one."""
@@ -57,27 +62,21 @@ class VersionedFolder:
         return self.current()
 
     @contextmanager
-    def _writing(self, kind: str) -> Iterator[str]:
-        number = max(self._entries().values(), default=0) + 1
-        yield self._version_path(number)
-        write_text(self.spark, f"{self.path}/_v{number:06d}.{kind}", "")
+    def _writing(self, stays: Callable[[str], bool]) -> Iterator[str]:
+        manifest_no, live = self._newest()
+        name = f"v{_first_missing(self.spark, f'{self.path}/v', _last_number(live)):06d}"
+        yield f"{self.path}/{name}"
+        kept = {earlier: live[earlier] for earlier in takewhile(stays, live)}
+        kept[name] = self.describe and self.describe(f"{self.path}/{name}")
+        write_text(self.spark, f"{self._manifests}{manifest_no + 1:06d}", json.dumps(kept))
 
-    def _entries(self) -> dict[str, int]:
-        """The version number of every folder and marker, by name."""
-        matches = [_VERSION.fullmatch(name) or _MARKER.fullmatch(name) for name in list_names(self.spark, self.path)]
-        return {match[0]: int(match["number"]) for match in matches if match}
+    @property
+    def _manifests(self) -> str:
+        return f"{self.path}/_manifests/"
 
-    def _live_numbers(self) -> list[int]:
-        markers = filter(None, map(_MARKER.fullmatch, list_names(self.spark, self.path)))
-        live = []
-        for marker in sorted(markers, key=lambda marker: int(marker["number"])):
-            if marker["kind"] != "added":
-                live = [number for number in live if number < int(marker["since"] or 0)]
-            live.append(int(marker["number"]))
-        return live
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/v{number:06d}"
+    def _newest(self) -> tuple[int, dict[str, object]]:
+        number = _first_missing(self.spark, self._manifests, 0) - 1
+        return number, json.loads(read_text(self.spark, f"{self._manifests}{number:06d}")) if number else {}
 
 
 def publish_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -104,23 +103,61 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def count_files(spark: SparkSession, table: str) -> int:
+    """The number of data files in a table that is one file or a folder of them. Their names stay in the JVM."""
+    system, path = _locate(spark, table)
+    return 1 if system.isFile(path) else len(system.globStatus(path.suffix("/[!._]*")))
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A path as the cluster's default file system resolves it, in the form by which PyArrow opens it in a task."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder and return its full URI, as the cluster's default file system resolves it."""
+    """Create a folder and return its :func:`full_uri`."""
     system, path = _locate(spark, folder)
     system.mkdirs(path)
-    return system.makeQualified(path).toUri().toASCIIString()
+    return full_uri(spark, folder)
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a short text file."""
+    system, path = _locate(spark, file)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def write_text(spark: SparkSession, file: str, text: str) -> None:
-    """Write a short text to a file that must not exist yet."""
+    """Write a short text to a file that must not exist yet. It appears whole or not at all."""
     system, path = _locate(spark, file)
-    stream = system.create(path, False)
-    try:
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    with closing(system.create(draft, False)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+    if system.exists(path) or not system.rename(draft, path):
+        raise FileExistsError(file)
+
+
+def _first_missing(spark: SparkSession, prefix: str, taken: int) -> int:
+    """The first number after ``taken`` that does not complete ``prefix`` to a path, where those in use have no gaps."""
+
+    def exists(number: int) -> bool:
+        system, path = _locate(spark, f"{prefix}{number:06d}")
+        return system.exists(path)
+
+    step = 1
+    while exists(taken + step):
+        taken, step = taken + step, 2 * step
+    while step := step // 2:
+        taken += step * exists(taken + step)
+    return taken + 1
+
+
+def _last_number(versions: dict[str, object]) -> int:
+    return max((int(name[1:]) for name in versions), default=0)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,17 +1,25 @@
 """A stored table with one row per key, kept current by upserts."""
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalframe.operators.windows import one_per_key
-from signalframe.sources.folders import VersionedFolder, folder_bytes
+from signalframe.session import cached, default_options, listing_options
+from signalframe.sources.folders import VersionedFolder, folder_bytes, list_names
 from signalframe.sources.tables import empty_table
 
+BY_MONTH = "year(quote_date) * 100 + month(quote_date)"
+
+# The folder of each write, oldest first, with the sections that it holds.
+Parts = Mapping[str, Sequence[int]]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -20,6 +28,9 @@ class KeyedTable:
     An upsert writes only its own rows, so its cost follows the batch and not the table. Competing rows are settled on
     reading, by ``pick`` over the ``order`` expressions; by default the latest write wins. Repeating an upsert changes
     nothing. Once ``max_parts`` writes have piled up, the small recent ones are merged.
+
+    Each write is partitioned by ``section``, an integer expression over the keys with a modest number of values, such
+    as :data:`BY_MONTH`. A section that only one write holds is read without a shuffle.
     """
 
     spark: SparkSession
@@ -28,6 +39,7 @@ class KeyedTable:
     keys: Sequence[str]
     order: Sequence[str] = ("part_no",)
     pick: Callable[[Column, Column], Column] = F.max_by
+    section: str = "0"
     max_parts: int = 32
 
     @cached_property
@@ -35,48 +47,70 @@ class KeyedTable:
         return StructType.fromDDL(self.schema).fieldNames()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows in force. ``matching``, a frame of some key columns, narrows the table before rows are settled."""
-        parts = self._folder.live()
-        if not parts:
-            return empty_table(self.spark, self.schema)
+        """The rows in force. ``matching``, a frame of keys, narrows them to those, and only their sections are read."""
+        parts = self._folder.manifest()
+        if parts and matching is not None:
+            wanted = self._sections_of(matching)
+            parts = {path: wanted.intersection(sections) for path, sections in parts.items()}
         return self._settled(parts, matching).where("NOT is_deleted").select(self.columns)
 
     def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
-        """Atomically merge ``rows``, at most one per key. Those meeting ``delete_where`` remove their key."""
-        parts = self._folder.live()
-        with self._folder.extending() as path:
-            self._write(rows, path, len(parts), delete_where)
-        if len(parts) + 1 >= self.max_parts:
-            self._merge_recent([*parts, path])
+        """Atomically merge ``rows``, at most one per key. Those meeting ``delete_where`` remove their key.
+
+        Without rows, nothing is written.
+        """
+        with cached(rows.selectExpr(*self.columns, f"{delete_where} AS is_deleted")) as changes:
+            if changes.count():
+                self._write(changes, self._folder.extending())
+        if len(parts := self._folder.manifest()) >= self.max_parts:
+            self._merge_recent(parts)
 
     def replace(self, rows: DataFrame) -> None:
         """Atomically make ``rows``, at most one per key, the whole table."""
-        with self._folder.replacing() as path:
-            self._write(rows, path, 0, "false")
+        self._write(rows.selectExpr(*self.columns, "false AS is_deleted"), self._folder.replacing())
 
     @property
     def _folder(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, self.path)
-
-    def _settled(self, parts: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, part_no int, is_deleted boolean").parquet(*parts)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(parts) == 1:
-            return rows
-        values = [name for name in self.columns if name not in self.keys]
-        return one_per_key(rows, self.keys, [*values, "is_deleted"], self.order, self.pick)
-
-    def _merge_recent(self, parts: Sequence[str]) -> None:
+        return VersionedFolder(self.spark, self.path, describe=self._sections_in)
+
+    def _sections_of(self, rows: DataFrame) -> set[int]:
+        return {row[0] for row in rows.selectExpr(self.section).distinct().collect()}
+
+    def _sections_in(self, part: str) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in list_names(self.spark, part) if "=" in name)
+
+    def _settled(self, parts: Parts, matching: DataFrame | None = None) -> DataFrame:
+        holders = Counter(section for sections in parts.values() for section in sections)
+        contested = {section for section, count in holders.items() if count > 1}
+        values = [*(name for name in self.columns if name not in self.keys), "is_deleted"]
+        winners = one_per_key(self._scan(parts, contested, matching), self.keys, values, self.order, self.pick)
+        return self._scan(parts, holders.keys() - contested, matching).drop("part_no").unionByName(winners)
+
+    def _scan(self, parts: Parts, wanted: set[int], matching: DataFrame | None) -> DataFrame:
+        """The stored rows of some sections. The folders of the others are not even listed."""
+        schema = f"{self.schema}, is_deleted boolean"
+        scans = [empty_table(self.spark, f"{schema}, part_no int")]
+        for part_no, (path, sections) in enumerate(parts.items()):
+            if chosen := sorted(wanted.intersection(sections)):
+                with default_options(self.spark, listing_options(self.spark)):
+                    reader = self.spark.read.schema(f"{schema}, section int").option("basePath", path)
+                    rows = reader.parquet(*(f"{path}/section={section}" for section in chosen))
+                scans.append(rows.where(F.col("section").isin(chosen)).withColumn("section", F.lit(part_no)))
+        rows = reduce(DataFrame.union, scans)
+        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+    def _merge_recent(self, parts: Parts) -> None:
         """A part is rewritten only once the later ones together are as large, so the bulk of a table rarely is."""
         sizes = [folder_bytes(self.spark, part) for part in parts]
         first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), None)
         if first is None:
             return
-        rows = self._settled(parts[first:])
-        with self._folder.replacing(since=parts[first]) as path:
-            # A deletion is kept for as long as an older part might hold its key.
-            self._write(rows if first else rows.where("NOT is_deleted"), path, first, "is_deleted")
+        recent = dict(list(parts.items())[first:])
+        # A deletion is kept for as long as an older part might hold its key.
+        rows = self._settled(recent).where("true" if first else "NOT is_deleted")
+        self._write(rows, self._folder.replacing(since=next(iter(recent))))
 
-    def _write(self, rows: DataFrame, path: str, part_no: int, delete_where: str) -> None:
-        rows.selectExpr(*self.columns, f"{part_no} AS part_no", f"{delete_where} AS is_deleted").write.parquet(path)
+    def _write(self, rows: DataFrame, version: AbstractContextManager[str]) -> None:
+        sectioned = rows.withColumn("section", F.expr(f"int({self.section})")).hint("rebalance", "section")
+        with version as path:
+            sectioned.write.partitionBy("section").parquet(path)

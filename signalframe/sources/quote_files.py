@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.text import parse_date, parse_number, parse_whole_number
 from signalframe.operators.series import BAR_KEY
-from signalframe.operators.windows import one_per_key
-from signalframe.sources.csv_files import CsvFiles
+from signalframe.operators.windows import one_per_key, spread
+from signalframe.sources.csv_files import MAX_NAME_BYTES, CsvArchive, CsvFiles
 
 SUFFIX = "_data.csv"
 # The provider's header names, in their usual order, and the columns that they fill.
@@ -76,3 +76,18 @@ def with_file_status(names: DataFrame, per_file: DataFrame) -> DataFrame:
     status = f"""CASE WHEN NOT endswith(file_name, '{SUFFIX}') THEN 'ignored' WHEN has_columns IS NULL THEN 'empty'
                       WHEN has_columns THEN 'ok' ELSE 'bad_header' END"""
     return names.join(per_file, "file_name", "left").withColumn("status", F.expr(status))
+
+
+def has_file_name() -> Column:
+    """Whether ``symbol`` can name its file and stand in an unquoted line."""
+    fits = F.octet_length("symbol") + len(SUFFIX) <= MAX_NAME_BYTES
+    return fits & ~F.col("symbol").rlike(r"[/,\x00-\x1F\x7F]")
+
+
+def render_quote_files(bars: DataFrame) -> CsvArchive:
+    """A file for each symbol, with its bars in date order and the symbol as ``Name``. The calendar bounds its size."""
+    fields = [F.coalesce(F.col(column).cast("string"), F.lit("")) for column in [*HEADERS.values(), "symbol"]]
+    lines = F.sort_array(F.collect_list(F.struct("quote_date", F.concat_ws(",", *fields).alias("line"))))["line"]
+    text = F.concat_ws("\n", F.lit(",".join([*HEADERS, "Name"])), lines, F.lit(""))
+    files = spread(bars).groupBy("symbol").agg(text.alias("csv_text"))
+    return CsvArchive(files.withColumn("file_name", F.concat("symbol", F.lit(SUFFIX))))

@@ -1,23 +1,17 @@
 """Wide price files: a date column, then one column per symbol. Inside Spark, prices always stay in long form."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.functions.numbers import is_finite
 from signalframe.functions.text import escape_line, parse_date, parse_number, quote_field, unescape_line, unquote_field
-from signalframe.operators.backtest import combine_results
 from signalframe.operators.ranking import with_place
-from signalframe.operators.windows import one_per_key, spread
+from signalframe.operators.windows import one_per_key
+from signalframe.session import materialize
 from signalframe.sources.csv_files import CsvFiles
 
 # A column of a sheet is a series of its own, whatever other files hold under that name.
 SHEET_SERIES = ("symbol", "file_name")
-# The most symbols in one matrix file, about what a spreadsheet can open. This bounds every line and task.
-PANEL_WIDTH = 16_000
-# The lines of a panel are unfolded in this many slices, each with a copy of the header.
-PANEL_SLICES = 32
 # A comma and the field after it, quoted or plain.
 _HEADER_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
@@ -26,76 +20,58 @@ def read_sheets(files: CsvFiles) -> DataFrame:
     """``(file_name, symbol, date, price)`` for every cell; the price is null unless the cell is a finite number.
 
     Lines without the header's number of fields or a real date are left out. A repeated date takes its last line, and
-    a repeated name its first column.
+    a repeated name its first column. Lines meet their header's names only after they have been settled.
     """
-    lines = files.lines(_instrument_columns).where("line_no > 1 AND size(fields) = header.width")
-    dated = lines.withColumn("date", parse_date(F.expr("fields[0]"))).where("date IS NOT NULL")
-    last_lines = one_per_key(dated, ["date", "file_name"], ["header", "fields"], ["line_no"])
-    cells = last_lines.selectExpr("*", "inline(header.columns)")
+    lines = files.lines(F.size).where("line_no > 1 AND size(fields) = header")
+    dated = lines.withColumns({"date": parse_date(F.expr("fields[0]")), "line": F.array_join("fields", ",")})
+    last_lines = one_per_key(dated.where("date IS NOT NULL"), ["date", "file_name"], ["line"], ["line_no"])
+    headed = last_lines.join(files.headers(_instrument_columns).hint("merge"), "file_name")
+    cells = headed.withColumn("fields", F.split("line", ",")).selectExpr("*", "inline(header)")
     return cells.select("file_name", "symbol", "date", parse_number(F.expr("fields[index]")).alias("price"))
 
 
-def write_matrix(prices: DataFrame, path: str, panel_width: int = PANEL_WIDTH) -> None:
-    """Write prices as CSV with a row per date, ascending, and a column per symbol, with gaps left empty.
+def write_matrix(prices: DataFrame, path: str) -> None:
+    """Write prices as one CSV table with a row per date, ascending, and a column per symbol, with gaps left empty.
 
-    Up to ``panel_width`` symbols make one file. More make several panels side by side, each a complete CSV file with
-    all dates. Lines are assembled from the prices that exist, so no symbol list is collected and no gap is a row.
-    ``prices`` has one row per symbol and date and is read three times.
+    Tasks write ranges of dates, so the table is its part files one after the other, in the order of their names, and
+    only the first has the header. Lines are assembled from the prices that exist, so no symbol list is collected and
+    no gap is a row. ``prices`` has one row per symbol and date and is read more than once.
     """
-    columns = with_place(prices.select("symbol").distinct(), ["symbol"]).selectExpr(
-        "symbol", f"int((place - 1) div {panel_width}) AS panel", f"int((place - 1) % {panel_width} + 1) AS column_no"
-    )
-    n_symbols = columns.count()
-    last_panel = max(math.ceil(n_symbols / panel_width) - 1, 0)
-    last_column = f"int(least({n_symbols} - panel * {panel_width}L, {panel_width}))"
-    name = quote_field(escape_line(F.col("symbol")))
-    values = prices.where(is_finite("price")).join(columns, "symbol")
-    dates = prices.select("date").distinct().selectExpr("date", f"explode(sequence(0, {last_panel})) AS panel")
-    cells = combine_results(
-        columns.select("panel", F.expr("date(NULL) AS date"), "column_no", name.alias("text")),
-        values.selectExpr("panel", "date", "column_no", "string(price) AS text"),
-        # An empty cell in the last column gives every panel every date, and pads each line to its full width.
-        dates.selectExpr("panel", "date", f"{last_column} AS column_no", "'' AS text"),
-    )
-    lines = _joined_lines(cells).repartition("panel").sortWithinPartitions("panel", "date").drop("date")
+    columns = with_place(prices.select("symbol").distinct(), ["symbol"])
+    names = columns.select(F.lit(None).cast("date"), "place", quote_field(escape_line(F.col("symbol"))))
+    # This cell makes the header line, which is the one without a date, exist even if there is no symbol.
+    corner = prices.sparkSession.sql("SELECT date(NULL), 0L, ''")
+    text = F.when(is_finite("price"), F.col("price").cast("string")).otherwise("").alias("text")
+    cells = prices.join(columns, "symbol").select("date", "place", text).union(names).union(corner)
+    rows = cells.repartitionByRange("date").groupBy("date")
+    rows = rows.agg(F.expr("sort_array(collect_list(struct(int(place) AS place, text))) AS cells"))
+    commas = "repeat(',', cell.place - if(i = 0, 0, cells[i - 1].place))"
+    fields = f"array_join(transform(cells, (cell, i) -> {commas} || cell.text), '')"
+    padding = f"repeat(',', {columns.count()} - element_at(cells, -1).place)"
+    lines = rows.selectExpr("date", f"coalesce(string(date), 'Date') || {fields} || {padding} AS line")
     # The lines are finished CSV already; these options pass them through unchanged.
     verbatim = {"sep": "\r", "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    lines.write.partitionBy("panel").options(**verbatim).csv(path)
+    lines.sortWithinPartitions("date").drop("date").write.options(**verbatim).csv(path)
 
 
-def read_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """``(symbol, date, price)`` for every cell that :func:`write_matrix` wrote, with null prices in the gaps."""
-    headers = _matrix_headers(spark, path).selectExpr("*", f"explode(sequence(0, {PANEL_SLICES - 1})) AS slice")
-    rows = _matrix_lines(spark, path, headers=False).selectExpr(
-        "*", "substring_index(value, ',', 1) AS day", f"pmod(hash(day), {PANEL_SLICES}) AS slice"
-    )
-    return (
-        spread(rows, ["panel", "slice"])
-        .join(headers.hint("merge"), ["panel", "slice"])
-        .selectExpr("header", "date(day) AS date", "split(substr(value, len(day) + 2), ',') AS fields")
-        .selectExpr("date", "inline(arrays_zip(header, fields)) AS (symbol, text)")
-        .selectExpr("symbol", "date", "double(nullif(text, '')) AS price")
-    )
+def read_matrix(spark: SparkSession, path: str, gaps: bool = True) -> DataFrame:
+    """``(symbol, date, price)`` for the cells that :func:`write_matrix` wrote, with or without the empty ones."""
+    rows = spark.read.text(path).where("NOT startswith(value, 'Date')")
+    cells = rows.selectExpr("date(substring_index(value, ',', 1)) AS date", "split(value, ',') AS fields")
+    cells = cells.selectExpr("date", "posexplode(fields) AS (place, text)").where("place > 0")
+    named = (cells if gaps else cells.where("text <> ''")).join(materialize(matrix_symbols(spark, path)), "place")
+    return named.selectExpr("symbol", "date", "try_cast(nullif(text, '') AS double) AS price")
 
 
 def matrix_symbols(spark: SparkSession, path: str) -> DataFrame:
-    """The ``symbol`` of every column that :func:`write_matrix` wrote."""
-    return _matrix_headers(spark, path).selectExpr("explode(header) AS symbol")
-
-
-def _matrix_lines(spark: SparkSession, path: str, headers: bool) -> DataFrame:
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr("value", "_metadata.file_path AS panel")
-    return lines.where(F.col("value").startswith("Date") == headers)
-
-
-def _matrix_headers(spark: SparkSession, path: str) -> DataFrame:
-    fields = F.regexp_extract_all("value", F.lit(_HEADER_FIELD))
-    names = F.transform(fields, lambda field: unescape_line(unquote_field(field)))
-    return _matrix_lines(spark, path, headers=True).select("panel", names.alias("header"))
+    """The ``symbol`` and ``place``, from 1, of every column that :func:`write_matrix` wrote."""
+    header = spark.read.text(path, pathGlobFilter="part-00000-*").where("startswith(value, 'Date')")
+    fields = header.select(F.posexplode(F.regexp_extract_all("value", F.lit(_HEADER_FIELD))))
+    return fields.select(unescape_line(unquote_field(F.col("col"))).alias("symbol"), F.expr("pos + 1 AS place"))
 
 
 def _instrument_columns(names: Column) -> Column:
-    """A header's ``width``, and as ``columns`` each instrument's ``symbol`` with the ``index`` of its first field."""
+    """Each instrument of a header as its ``symbol`` and the ``index`` of its first field."""
 
     def without_repeats(ordered: Column) -> Column:
         return F.filter(ordered, lambda column, k: ~column["symbol"].eqNullSafe(F.get(ordered, k - 1)["symbol"]))
@@ -103,16 +79,4 @@ def _instrument_columns(names: Column) -> Column:
     numbered = F.transform(names, lambda name, index: F.struct(name.alias("symbol"), index.alias("index")))
     named = F.filter(numbered, lambda column: (column["index"] > 0) & (column["symbol"] != ""))
     # Passing the sorted list in as an element makes Spark sort it once, not once for each name that is looked at.
-    columns = F.transform(F.array(F.sort_array(named)), without_repeats)[0]
-    return F.struct(F.size(names).alias("width"), columns.alias("columns"))
-
-
-def _joined_lines(cells: DataFrame) -> DataFrame:
-    """One ``line`` per panel and date, with a comma for each column passed. The header is the line without a date."""
-    commas = "repeat(',', cell.column_no - if(i = 0, 0, cells[i - 1].column_no))"
-    fields = f"array_join(transform(cells, (cell, i) -> {commas} || cell.text), '')"
-    return (
-        cells.groupBy("panel", "date")
-        .agg(F.expr("sort_array(collect_list(struct(column_no, text))) AS cells"))
-        .selectExpr("panel", "date", f"coalesce(string(date), 'Date') || {fields} AS line")
-    )
+    return F.transform(F.array(F.sort_array(named)), without_repeats)[0]

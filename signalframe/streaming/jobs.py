@@ -17,26 +17,26 @@ from signalframe.operators.crossover import FAST, PRICE_PARTS, SLOW, with_averag
 from signalframe.operators.features import BINS, LAGS, digitize_by_edges
 from signalframe.operators.patterns import IS_FITTED
 from signalframe.operators.periods import in_months_of, published
-from signalframe.operators.series import (
-    BAR_KEY,
-    BAR_VALUES,
-    BAR_VERSION,
-    HAS_BAR_KEY,
-    latest_bars,
-    quote_series,
-    with_quote_names,
-)
+from signalframe.operators.series import BAR_KEY, BAR_VALUES, BAR_VERSION, HAS_BAR_KEY, quote_series, with_quote_names
 from signalframe.operators.submissions import market_days, stated_positions
 from signalframe.operators.universe import only_listed
+from signalframe.operators.windows import one_per_key
 from signalframe.plans.files import unpacked
 from signalframe.plans.model_store import fit_histories
-from signalframe.session import materialize, scratch_folder
+from signalframe.session import cached, materialize, scratch_folder
 from signalframe.sources.csv_files import CsvFolder
 from signalframe.sources.folders import table_built_once
-from signalframe.sources.keyed_table import KeyedTable
-from signalframe.sources.quote_files import CLOSE_PRECEDENCE, read_quote_lines, winning_closes
+from signalframe.sources.keyed_table import BY_MONTH, KeyedTable
+from signalframe.sources.quote_files import CLOSE_PRECEDENCE, SUFFIX, read_quote_lines, winning_closes
 from signalframe.sources.tables import SCHEMAS, read_table
-from signalframe.streaming.runner import FILES_PER_BATCH, replay_batch_size, replay_table, run_stream, thin_out
+from signalframe.streaming.runner import (
+    FILES_PER_BATCH,
+    file_stream,
+    replay_batch_size,
+    replay_table,
+    run_stream,
+    thin_out,
+)
 from signalframe.streaming.series_state import latest_prices, revised_windows
 
 # The day from which the live feed is scored, by models fitted on what was known before it.
@@ -48,12 +48,15 @@ FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 def run_live_bars(quote_stream: DataFrame, universe: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep the listed symbols' bars current, and quarantine quotes without a symbol or date."""
     spark = quote_stream.sparkSession
-    bars = KeyedTable(spark, f"{output}/bars", SCHEMAS["quotes"], BAR_KEY, order=BAR_VERSION)
+    bars = KeyedTable(spark, f"{output}/bars", SCHEMAS["quotes"], BAR_KEY, order=BAR_VERSION, section=BY_MONTH)
     quarantine = KeyedTable(spark, f"{output}/quarantine", SCHEMAS["quotes"], ["quote_id"])
 
     def merge(batch: DataFrame, _: int) -> None:
-        bars.upsert(only_listed(latest_bars(batch, [*BAR_VERSION, *BAR_VALUES]), universe))
-        quarantine.upsert(batch.where(f"NOT ({HAS_BAR_KEY})").distinct())
+        # A quote without a bar competes only with its own copies, so one pass reduces both kinds.
+        quotes = batch.selectExpr("*", f"if({HAS_BAR_KEY}, NULL, quote_id) AS stray")
+        with cached(one_per_key(quotes, [*BAR_KEY, "stray"], [*BAR_VERSION, *BAR_VALUES], BAR_VERSION)) as latest:
+            bars.upsert(only_listed(latest.where(HAS_BAR_KEY), universe))
+            quarantine.upsert(latest.where(f"NOT ({HAS_BAR_KEY})"))
 
     run_stream(quote_stream, f"{output}/progress", merge, every)
     return bars.read().select("symbol", "quote_date", "quote_id", *BAR_VALUES)
@@ -62,17 +65,28 @@ def run_live_bars(quote_stream: DataFrame, universe: DataFrame, output: str, eve
 def run_live_files(
     spark: SparkSession, folder: str, output: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
 ) -> DataFrame:
-    """Merge the closes of the quote files that land in ``folder`` into one table. Bad files add nothing."""
-    schema = "symbol string, quote_date date, close_price double, file_name string, line_no bigint"
-    closes = KeyedTable(spark, f"{output}/closes", schema, BAR_KEY, order=CLOSE_PRECEDENCE, pick=F.min_by)
+    """Merge the closes of the quote files that land in ``folder`` into one table. Bad files add nothing.
 
-    def merge(batch: DataFrame, _: int) -> None:
-        landed = CsvFolder(spark, folder, only=[row.path for row in batch.collect()])
-        closes.upsert(winning_closes(read_quote_lines(landed)))
-
-    # The stream carries only paths, at most ``files_per_batch`` of them. The files are read as in the batch jobs.
-    reader = spark.readStream.format("binaryFile").schema(FILE_LISTING).option("maxFilesPerTrigger", files_per_batch)
-    run_stream(reader.load(folder).select("path"), f"{output}/progress", merge, every)
+    The stream carries only names, and the files are read as in the batch jobs. It does not see names that start with a
+    dot or an underscore, so a sweep of the folder takes those in.
+    """
+    schema = "symbol string, quote_date date, close_price double, file_name string, line_no bigint"
+    closes = KeyedTable(spark, f"{output}/closes", schema, BAR_KEY, CLOSE_PRECEDENCE, F.min_by, BY_MONTH)
+    swept = KeyedTable(spark, f"{output}/swept", "entry string, size bigint", ["entry"])
+
+    def merge(landed: DataFrame, _: int | None = None) -> None:
+        closes.upsert(winning_closes(read_quote_lines(CsvFolder(spark, folder, only=landed))))
+
+    def sweep() -> None:
+        hidden = CsvFolder(spark, folder).entries.where(F.col("entry").rlike("^[._]") & F.col("entry").endswith(SUFFIX))
+        unseen = hidden.join(swept.read(), "entry", "left_anti")
+        if not unseen.isEmpty():
+            merge(unseen)
+            swept.upsert(unseen)
+
+    files = file_stream(spark, files_per_batch).format("binaryFile").schema(FILE_LISTING).load(folder)
+    names = files.selectExpr("substring_index(path, '/', -1) AS entry", "length AS size")
+    run_stream(names, f"{output}/progress", merge, every, sweep)
     return closes.read().drop("line_no")
 
 
@@ -143,7 +157,7 @@ def run_live_scoring(
     returns = {name: log_return(F.col(f"price_{k}"), F.col(f"price_{k + 1}")) for k, name in enumerate(names)}
     days = revised_windows(quote_stream, len(returns) + 1, since=go_live).withColumns(returns)
     schema = "symbol string, quote_date date, position int, strategy_return double"
-    scores = KeyedTable(spark, f"{output}/scores", schema, BAR_KEY)
+    scores = KeyedTable(spark, f"{output}/scores", schema, BAR_KEY, section=BY_MONTH)
 
     def score(batch: DataFrame, _: int) -> None:
         scored = model.predict(digitize_by_edges(batch.join(models, "symbol")), BINS, "parameters")
@@ -183,7 +197,7 @@ def run_live_scoreboard(
         sums = [f"coalesce({name}, 0) + new_{name} AS {name}" for name in totals]
         scoreboard.upsert(pending.selectExpr(*month_key, *sums, f"{batch_no}L AS batch_no"))
 
-    unseen = thin_out(stated_positions(signal_stream), signal_key).dropDuplicates(signal_key)
+    unseen = stated_positions(signal_stream).dropDuplicates(signal_key)
     run_stream(unseen, f"{output}/progress", add, every)
     return scoreboard.read().selectExpr(*month_key, "n_signals", "n_hits", "exp(earned / n_signals) AS daily_growth")
 

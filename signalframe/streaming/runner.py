@@ -3,16 +3,21 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from signalframe.session import SHUFFLE_PARTITIONS, default_options, listing_options, scratch_folder, task_count
+from signalframe.sources.folders import count_files
 from signalframe.sources.tables import SCHEMAS, read_table, table_path
 
 FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
+ANY_AGE = "3650000d"
+SWEEP_SECONDS = 60
 # Half a million rows by default: little memory, yet far more than a flooding symbol has dates.
 ARROW_BATCHES_PER_CHUNK = 50
 
@@ -27,9 +32,14 @@ STATE_DEFAULTS = {
 }
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of landing files. By default Spark skips those dated a week before the newest, as backfills are."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+
+
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files that land in ``folder``, with the declared schema of the table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -39,12 +49,12 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
     """
     table = read_table(spark, data_dir, name)
     folder = table_path(data_dir, name)
-    n_files = len(table.inputFiles())
+    n_files = count_files(spark, folder)
     if n_files < batches:
         folder = scratch_folder(spark, name)
         n_files = batches * spark.sparkContext.defaultParallelism
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(folder)
-        n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+        n_files = count_files(spark, folder)
     return watch_table(spark, folder, name, replay_batch_size(n_files, batches))
 
 
@@ -73,17 +83,28 @@ def thin_out(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
 
 
 def run_stream(
-    stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], None], every: str | None = None
+    stream: DataFrame,
+    progress: str,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    sweep: Callable[[], None] = lambda: None,
 ) -> None:
     """Pass each batch of ``stream`` and its number to ``handle``, resuming from what the ``progress`` folder holds.
 
     The stream ends once it has caught up, or runs on with a batch ``every`` interval, such as '1 minute'. A batch
-    that was interrupted is handled again after a restart, so ``handle`` must be idempotent.
+    that was interrupted is handled again after a restart, so ``handle`` must be idempotent. ``sweep`` is
+    called between batches about once a minute, and at the end.
     """
+    one_writer = Lock()
+
+    def handle_alone(batch: DataFrame, batch_no: int) -> None:
+        with one_writer:
+            handle(batch, batch_no)
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", progress)
-        .foreachBatch(handle)
+        .foreachBatch(handle_alone)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     spark = stream.sparkSession
@@ -91,6 +112,9 @@ def run_stream(
     with default_options(spark, options):
         query = writer.start()
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(SWEEP_SECONDS):
+                with one_writer:
+                    sweep()
+            sweep()
         finally:
             query.stop()

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from signalframe.session import SHUFFLE_PARTITIONS, scratch_folder, side_by_side, task_count
+from signalframe.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS, scratch_folder, side_by_side, task_count
 
 
 def session_like(master: str, options: dict[str, str]) -> SimpleNamespace:
@@ -40,6 +40,10 @@ def test_task_count(master, partitions, tasks):
     assert task_count(session_like(master, {SHUFFLE_PARTITIONS: partitions} if partitions else {}), waves=2) == tasks
 
 
+def test_a_cluster_sized_for_adaptive_execution_gets_that_many_tasks():
+    assert task_count(session_like("yarn", {INITIAL_PARTITIONS: "5000"})) == 5000
+
+
 def test_an_error_is_raised_only_after_the_other_actions_have_ended(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

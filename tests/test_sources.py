@@ -1,20 +1,23 @@
 """File formats round trip, and stored outputs survive a stop. Corrupted files here are made up for the tests."""
 
+import json
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from signalframe.session import default_options
+from signalframe.sources import folders
 from signalframe.sources.csv_files import CsvArchive, CsvFolder, cached_source
 from signalframe.sources.folders import VersionedFolder, publish_table
 from signalframe.sources.histories import read_symbol_list, write_symbol_list
-from signalframe.sources.keyed_table import KeyedTable
+from signalframe.sources.keyed_table import BY_MONTH, KeyedTable
 from signalframe.sources.quote_files import IS_BAR, read_quote_lines
 from signalframe.sources.tables import read_table
 from signalframe.sources.wide_csv import read_matrix, read_sheets, write_matrix
 from tests.awkward_data import ODD_SYMBOLS
-from tests.builders import csv_rows, day, failing, prices, table
+from tests.builders import csv_rows, day, failing, prices, snapshot, table
 from tests.compare import assert_same_rows, tuples
 
 
@@ -25,17 +28,38 @@ def test_files_split_between_tasks_read_like_whole_ones(spark, awkward_dir, tmp_
     }
     for name, (block_bytes, read) in readers.items():
         archive = CsvArchive(read_table(spark, awkward_dir, name))
-        folder = CsvFolder(spark, archive.unpack(str(tmp_path / name)).path, whole_file_bytes=40)
-        with default_options(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
-            assert_same_rows(read(folder), read(archive))
+        folder = CsvFolder(spark, archive.unpack(str(tmp_path / name)).path, block_bytes=block_bytes)
+        assert_same_rows(read(folder), read(archive))
         assert tuples(folder.names()) == tuples(archive.names())
 
 
-def test_unpacked_files_keep_their_plain_names_and_bytes(spark, tmp_path):
-    files = table(spark, "quote_files", [("BRK.B_data.csv", "é\r\n"), ("none.csv", None), ("../escape", "x")])
-    CsvArchive(files).unpack(str(tmp_path / "with space"))
-    written = {file.name: file.read_bytes() for file in (tmp_path / "with space").iterdir()}
-    assert written == {"BRK.B_data.csv": "é\r\n".encode(), "none.csv": b"", "%2E.%2Fescape": b"x"}
+@pytest.mark.parametrize("block_bytes", [1, 13, 2**22])
+def test_line_ends_mean_the_same_at_every_block_size(spark, tmp_path, block_bytes):
+    (tmp_path / "A_data.csv").write_bytes(b"Date,Close\r\n2024-01-01,5\r\n\n2024-01-02,6\r\r\n2024-01-03,7\r")
+    lines = read_quote_lines(CsvFolder(spark, str(tmp_path), block_bytes=block_bytes))
+    expected = [(1, None, None), (2, day(1), 5.0), (3, None, None), (4, day(2), None), (5, day(3), None)]
+    assert tuples(lines, "line_no", "quote_date", "close_price") == expected
+
+
+def test_a_real_folder_keeps_every_file_under_its_exact_name(spark, tmp_path):
+    symbols = sorted([".SPX", "", "A%41", "B", "É" * 45, "X:Y"])
+    for symbol in symbols:
+        (tmp_path / f"{symbol}_data.csv").write_text("Date,Close\n2024-01-01,2")
+    folder = CsvFolder(spark, str(tmp_path))
+    assert {row.file_name for row in folder.names().collect()} == {f"{symbol}_data.csv" for symbol in symbols}
+    assert tuples(read_quote_lines(folder).where(IS_BAR), "symbol", "close_price") == [(name, 2.0) for name in symbols]
+
+
+def test_only_names_that_no_file_can_have_are_unpacked_under_a_stand_in(spark, tmp_path):
+    plain = {"BRK.B_data.csv": "é\r\n", "none.csv": None, "É" * 45 + "_data.csv": "a", ".hidden%41": "b"}
+    impossible = {"../escape": "x", "É" * 400: "y", "": "z", "..": "", "0" * 64 + ".renamed": "w"}
+    archive = CsvArchive(table(spark, "quote_files", list((plain | impossible).items())))
+    folder = archive.unpack(str(tmp_path / "with space"))
+    written = {file.name: file.read_bytes() for file in Path(folder.path).iterdir() if file.is_file()}
+    assert {name: written.pop(name) for name in plain} == {name: (text or "").encode() for name, text in plain.items()}
+    assert len(written) == len(impossible) and [path.name for path in tmp_path.iterdir()] == ["with space"]
+    assert tuples(folder.names()) == tuples(archive.names())
+    assert tuples(folder.lines(F.size)) == tuples(archive.lines(F.size))
 
 
 def test_the_cache_is_filled_once_and_a_partial_copy_is_not_used(spark, tmp_path):
@@ -55,15 +79,16 @@ def test_the_matrix_is_one_plain_csv_file(spark, tmp_path):
     assert file.read_text() == 'Date,A,BRK.B,"Q""U,O"\n2024-01-01,1.5,,\n2024-01-02,2.0,-5.0,\n2024-01-03,,,7.0\n'
 
 
-def test_a_wide_matrix_is_cut_into_panels_that_each_have_every_date(spark, tmp_path):
-    rows = prices(spark, **{symbol: [1 / 3 + n] * (n * 9 + 1) for n, symbol in enumerate(ODD_SYMBOLS)})
-    write_matrix(rows, str(tmp_path / "m"), panel_width=5)
-    panels = [csv_rows(panel) for panel in sorted((tmp_path / "m").glob("panel=*"))]
-    assert [{len(line) for line in panel} for panel in panels] == [{6}, {6}, {3}]
-    assert all([line[0] for line in panel] == ["Date", *(str(day(n + 1)) for n in range(100))] for panel in panels)
-    cells = read_matrix(spark, str(tmp_path / "m"))
-    assert cells.count() == 100 * len(ODD_SYMBOLS)
-    assert_same_rows(cells.dropna(), rows, tolerance=0)
+def test_a_very_wide_matrix_has_one_full_header_and_many_writers(spark, tmp_path):
+    wide = spark.range(17_000).selectExpr("'S' || id", f"DATE '{day(1)}' + int(id % 30)", "id / 3")
+    rows = prices(spark, **{symbol: [1 / 3 + n] * (n + 1) for n, symbol in enumerate(ODD_SYMBOLS)}).union(wide)
+    with default_options(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        write_matrix(rows, str(tmp_path / "m"))
+    lines = csv_rows(tmp_path / "m")
+    assert len(list(tmp_path.rglob("*.csv"))) > 1 and {len(line) for line in lines} == {17_001 + len(ODD_SYMBOLS)}
+    assert [line[0] for line in lines] == ["Date", *(str(day(n + 1)) for n in range(30))]
+    assert read_matrix(spark, str(tmp_path / "m")).count() == 30 * (17_000 + len(ODD_SYMBOLS))
+    assert_same_rows(read_matrix(spark, str(tmp_path / "m"), gaps=False), rows, tolerance=0)
 
 
 def test_symbol_lists_round_trip_and_an_empty_one_is_not_written(spark, tmp_path):
@@ -87,7 +112,7 @@ def test_a_stopped_replacement_leaves_the_old_content_and_nothing_is_deleted(spa
     publish_table(spark.range(5), folder.path)
     assert spark.read.parquet(*folder.live()).count() == 5
     outdated = [Path(path) for path in folder.superseded()]
-    assert [path.name for path in outdated if path.exists()] == ["_v000001.full", "v000001", "v000002"]
+    assert [path.name for path in outdated if path.exists()] == ["v000001", "v000002"]
 
 
 def test_keyed_table_follows_a_dictionary_through_upserts_deletes_and_merges(spark, tmp_path):
@@ -117,3 +142,33 @@ def test_keyed_table_can_settle_by_content_instead_of_arrival(spark, tmp_path):
     for value in (5, 2, 8):
         stored.upsert(spark.range(1).selectExpr("1 AS k", f"{value} AS v"))
     assert tuples(stored.read()) == [(1, 2)]
+
+
+def test_only_the_months_of_an_upsert_are_read_to_merge_and_shuffled_to_settle(spark, tmp_path, capsys):
+    stored = KeyedTable(spark, str(tmp_path), "quote_date date, v int", ["quote_date"], section=BY_MONTH)
+    stored.replace(spark.range(90).selectExpr(f"DATE '{day(1)}' + int(id) AS quote_date", "0 AS v"))
+    correction = spark.createDataFrame([(day(40), 1)], stored.schema)
+    stored.upsert(correction)
+    merged = stored.read(matching=correction.select("quote_date"))
+    assert {Path(file).parent.name for file in merged.inputFiles()} == {"section=202402"}
+    with default_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        stored.read().explain()
+    unshuffled, shuffled = capsys.readouterr().out.split("Exchange")
+    filters = [re.findall(r"PartitionFilters: .*?(2024[\d,]*)\)", plan) for plan in (unshuffled, shuffled)]
+    assert filters == [["202401,202403"], ["202402", "202402"]]
+    assert tuples(stored.read().selectExpr("count(*) AS n", "sum(v) AS total")) == [(90, 1)]
+
+
+def test_an_upsert_does_not_slow_down_with_the_history_and_an_empty_one_writes_nothing(spark, tmp_path, monkeypatch):
+    stored, row = KeyedTable(spark, str(tmp_path), "k int", ["k"]), spark.range(1).selectExpr("1 AS k")
+    stored.upsert(row)
+    before = snapshot(tmp_path)
+    stored.upsert(row.where("k = 0"))
+    assert snapshot(tmp_path) == before
+    for number in range(2, 10_001):
+        (tmp_path / "_manifests" / f"{number:06d}").write_text(json.dumps({"v000001": [0]}))
+    visited, locate = [], folders._locate
+    monkeypatch.setattr(folders, "_locate", lambda spark, path: visited.append(path) or locate(spark, path))
+    stored.upsert(row.selectExpr("2 AS k"))
+    assert len(visited) < 70 and stored.path not in visited
+    assert tuples(stored.read()) == [(1,), (2,)]

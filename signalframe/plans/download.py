@@ -9,9 +9,11 @@ from signalframe.operators.backtest import combine_results
 from signalframe.operators.periods import published, trailing_years
 from signalframe.operators.series import select_close
 from signalframe.operators.universe import ingest_universe, listed_symbols, missing_symbols, only_listed
+from signalframe.plans.files import run_matrix_build, run_validation
 from signalframe.session import materialize, scratch_folder, side_by_side
 from signalframe.sources.folders import VersionedFolder
 from signalframe.sources.histories import read_histories, read_symbol_list, write_by_symbol, write_symbol_list
+from signalframe.sources.quote_files import SUFFIX, has_file_name, render_quote_files
 from signalframe.sources.tables import read_table
 from signalframe.sources.wide_csv import write_matrix
 
@@ -44,6 +46,35 @@ def run_download_matrix(spark: SparkSession, download: str, output: str) -> None
         write_matrix(closes, f"{path}/matrix")
 
 
+def run_folder_download(
+    universe: DataFrame, quotes: DataFrame, folder: str, matrix: str, run_date: dt.date, years: int = YEARS
+) -> DataFrame:
+    """Download into a flat ``folder`` of quote files, validate that, and replace ``matrix`` with its closes.
+
+    The file jobs read the folder as it is. Each file appears whole and replaces an earlier one of its name; other files
+    stay. The ``validation`` and the list of ``failed`` symbols are kept under ``matrix``. Returns each listed symbol's
+    status, with the counts of its file and of its matrix column.
+    """
+    spark = quotes.sparkSession
+    files = render_quote_files(ingest_universe(universe.where(has_file_name()), quotes, run_date, years)).unpack(folder)
+    known = listed_symbols(trailing_years(quotes, run_date, years)).withColumn("has_name", has_file_name())
+    status = "CASE WHEN has_name IS NULL THEN 'no_data' WHEN has_name THEN 'written' ELSE 'bad_name' END AS status"
+    listed = listed_symbols(universe).join(known, "symbol", "left")
+    symbols = materialize(listed.selectExpr("symbol", status, f"if(has_name, symbol || '{SUFFIX}', NULL) AS file_name"))
+    with VersionedFolder(spark, f"{matrix}/failed").replacing() as path:
+        write_symbol_list(symbols.where("status <> 'written'"), path)
+    checks, cells = side_by_side(
+        spark, lambda: run_validation(files, f"{matrix}/validation"), lambda: run_matrix_build(files, matrix)
+    )
+    last = F.expr("max(if(price IS NULL, NULL, struct(date, price)))")
+    columns = cells.groupBy(F.col("symbol").alias("matrix_column")).agg(
+        F.count("price").alias("n_closes"), last["date"].alias("last_date"), last["price"].alias("last_close")
+    )
+    written = symbols.join(checks.select("file_name", "n_lines", "n_bad_close"), "file_name")
+    written = written.withColumn("matrix_column", F.substring_index("file_name", "_", 1)).join(columns, "matrix_column")
+    return symbols.join(written.select("symbol", "n_lines", "n_bad_close", *columns.columns), "symbol", "left")
+
+
 def downloaded_bars(spark: SparkSession, output: str) -> DataFrame:
     """All bars of a download, with those of its retries."""
     return read_histories(spark, [f"{path}/histories" for path in VersionedFolder(spark, output).live()])
@@ -81,6 +112,13 @@ def download_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloaded_bars(spark, output)
 
 
+def download_quote_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each listed symbol when ten years are downloaded into a folder and merged into the matrix."""
+    universe, quotes = read_table(spark, data_dir, "universe"), read_table(spark, data_dir, "quotes")
+    work = scratch_folder(spark, "download")
+    return run_folder_download(universe, quotes, f"{work}/files", f"{work}/matrix", RUN_DATE)
+
+
 def failed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed symbols for which the feed has no row in the ten years, as read back from the written list."""
     path = scratch_folder(spark, "failed")

@@ -1,6 +1,8 @@
 """Classifiers fitted on each symbol's whole history, stored, and used for the coming day."""
 
+import datetime as dt
 import math
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from signalframe.models.classifiers import MODELS, Models, derive_positions, fit
 from signalframe.operators.backtest import stack_positions
 from signalframe.operators.features import BINS, EDGES, LAGS, digitize_by_edges, lagged_returns, moment_features
 from signalframe.operators.patterns import IS_FITTED, pattern_table, training_hits
+from signalframe.operators.periods import published
 from signalframe.operators.series import quote_series
 from signalframe.operators.windows import by_date, spread
 from signalframe.session import materialize, scratch_folder
@@ -17,50 +20,65 @@ from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.tables import read_table
 
 FIT_FACTS = ("status", "n_rows", "n_directions", "n_patterns")
-# A large run stores its models in instalments, so that a stop loses only one. Each scans the prices, so they are few.
-SYMBOLS_PER_WRITE = 1_000_000
+# A run stores its models in instalments, so that a stop loses only one. Each is a few Spark jobs, so they are few.
+SYMBOLS_PER_WRITE = 1_000
 MAX_WRITES = 16
+FIRST_FIT = dt.date(2023, 1, 1)
 
 
 def model_table(spark: SparkSession, store: str) -> KeyedTable:
-    """The store: a row per symbol and model with the fit's status, bin edges and parameters."""
+    """The store: a row per symbol and model with the fit's status, bin edges and parameters.
+
+    ``history`` is a digest of the dates and closes that it was fitted on.
+    """
     schema = (
         "symbol string, model_name string, status string, n_rows bigint, n_directions int, n_patterns int, "
-        "low_edge double, mid_edge double, high_edge double, parameters array<array<double>>"
+        "low_edge double, mid_edge double, high_edge double, parameters array<array<double>>, history bigint"
     )
     return KeyedTable(spark, store, schema, ["symbol", "model_name"])
 
 
-def history_patterns(prices: DataFrame) -> DataFrame:
-    """The pattern table of each symbol's whole history, with its bin edges."""
-    return pattern_table(moment_features(spread(prices)), BINS, keys=["symbol", *EDGES])
-
-
 def fit_histories(prices: DataFrame, models: Models = MODELS) -> DataFrame:
     """A row of the store for each model and each symbol that has feature rows."""
-    fitted = fit_models(history_patterns(prices), BINS, ["symbol", *EDGES], models)
+    keys = ["symbol", *EDGES]
+    fitted = fit_models(pattern_table(moment_features(spread(prices)), BINS, keys), BINS, keys, models)
     return fitted.withColumnRenamed("n_train", "n_rows")
 
 
-def fit_missing_models(prices: DataFrame, table: KeyedTable, symbols_per_write: int = SYMBOLS_PER_WRITE) -> None:
-    """Fit and store the symbols that are not stored yet. Those that cannot be fitted are stored with the reason.
+def refresh_models(prices: DataFrame, table: KeyedTable, symbols_per_write: int = SYMBOLS_PER_WRITE) -> DataFrame:
+    """Make the store hold what a fresh fit of ``prices`` would, fitting only symbols whose history is new or changed.
 
-    ``prices`` is read several times, so it should be a stored table.
+    Symbols without prices leave it, and those that cannot be fitted are stored with the reason. Returns each symbol's
+    ``change_type`` and ``old_status``. ``prices`` is read twice, so it should be a stored table.
     """
-    pending = prices.join(table.read().select("symbol").distinct(), "symbol", "left_anti")
-    n_symbols = pending.select("symbol").distinct().count()
-    n_writes = min(math.ceil(n_symbols / symbols_per_write), MAX_WRITES)
-    for write_no in range(n_writes):
-        table.upsert(_model_rows(pending.where(F.pmod(F.xxhash64("symbol"), n_writes) == write_no)))
+    stored = table.read()
+    histories = prices.groupBy("symbol").agg(F.bit_xor(F.xxhash64("date", "price")).alias("history"))
+    old = stored.selectExpr("symbol", "history AS old_history", "status AS old_status").distinct()
+    change = """CASE WHEN old_status IS NULL THEN 'insert' WHEN history IS NULL THEN 'delete'
+                     WHEN history = old_history THEN 'unchanged' ELSE 'update' END AS change_type"""
+    changes = materialize(histories.join(old, "symbol", "full").selectExpr("symbol", change, "old_status", "history"))
+    counts = Counter(dict(changes.groupBy("change_type").count().collect()))
+    if counts["delete"]:
+        table.upsert(stored.join(changes.where("change_type = 'delete'"), "symbol", "left_semi"), delete_where="true")
+    if n_writes := min(math.ceil((counts["insert"] + counts["update"]) / symbols_per_write), MAX_WRITES):
+        stale = changes.where("change_type IN ('insert', 'update')")
+        stale = stale.selectExpr("symbol", "history", f"int(pmod(xxhash64(symbol), {n_writes})) AS write_no")
+        pending = materialize(prices.join(stale.drop("history"), "symbol"), partition_by=["write_no"])
+        for write_no in range(n_writes):
+            instalment = f"write_no = {write_no}"
+            table.upsert(_model_rows(stale.where(instalment), pending.where(instalment)))
+    return changes.drop("history")
 
 
 def stored_fit_report(prices: DataFrame, table: KeyedTable) -> DataFrame:
-    """Each stored fit with ``n_hits``: the training days whose direction the reloaded model predicts."""
+    """Each fit of a refreshed store with ``n_hits``: the training days that the reloaded model and edges get right."""
     stored = table.read()
-    scored = derive_positions(history_patterns(prices).drop(*EDGES), stored, BINS)
+    edges = stored.where(IS_FITTED).select("symbol", *EDGES).distinct()
+    days = digitize_by_edges(lagged_returns(spread(prices)).join(edges, "symbol"))
+    scored = derive_positions(pattern_table(days, BINS), stored, BINS)
     positions = stack_positions(scored, {name: F.col(f"pos_{name}") for name in MODELS}, label="model_name")
     hits = positions.groupBy(*table.keys).agg(F.sum(training_hits("position")).alias("n_hits"))
-    return stored.select(*table.keys, *FIT_FACTS).join(hits, list(table.keys), "left")
+    return stored.select(*table.keys, *FIT_FACTS, *EDGES).join(hits, list(table.keys), "left")
 
 
 def coming_day_positions(prices: DataFrame, table: KeyedTable) -> DataFrame:
@@ -80,18 +98,29 @@ def coming_day_positions(prices: DataFrame, table: KeyedTable) -> DataFrame:
 
 
 def run_model_fit(quotes: DataFrame, store: str) -> DataFrame:
-    """Fit the three classifiers for every symbol that ``store`` lacks, and report on all stored fits."""
+    """Bring the classifiers in ``store`` up to date with the whole feed ``quotes``, and report on every fit."""
     prices = materialize(quote_series(quotes))
     table = model_table(quotes.sparkSession, store)
-    fit_missing_models(prices, table)
-    return stored_fit_report(prices, table)
+    refresh_models(prices, table)
+    return stored_fit_report(prices, table).drop(*EDGES)
+
+
+def run_model_refresh(quotes: DataFrame, store: str) -> DataFrame:
+    """Bring the classifiers in ``store`` up to date with the whole feed ``quotes``, and report each symbol's change."""
+    prices = materialize(quote_series(quotes))
+    table = model_table(quotes.sparkSession, store)
+    changes = refresh_models(prices, table)
+    edges = [F.expr(f"max(if({IS_FITTED}, {name}, NULL)) AS {name}") for name in EDGES]
+    hits = [F.expr(f"max(if(model_name = '{name}', n_hits, NULL)) AS hits_{name}") for name in MODELS]
+    fits = stored_fit_report(prices, table).groupBy("symbol", "status", "n_rows").agg(*edges, *hits)
+    return changes.join(fits, "symbol", "left")
 
 
 def run_next_day(quotes: DataFrame, store: str, output: str) -> DataFrame:
-    """Replace ``output`` with the coming day's positions. Symbols that ``store`` lacks are fitted first."""
+    """Replace ``output`` with the coming day's positions. The models in ``store`` are first brought up to date."""
     prices = materialize(quote_series(quotes))
     table = model_table(quotes.sparkSession, store)
-    fit_missing_models(prices, table)
+    refresh_models(prices, table)
     return publish_table(coming_day_positions(prices, table), output)
 
 
@@ -100,14 +129,21 @@ def fit_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_model_fit(read_table(spark, data_dir, "quotes"), scratch_folder(spark, "models"))
 
 
+def refresh_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the whole feed changes in a store that was fitted at the start of 2023, and each symbol's final fit."""
+    quotes, store = read_table(spark, data_dir, "quotes"), scratch_folder(spark, "models")
+    refresh_models(materialize(quote_series(published(quotes, before=FIRST_FIT))), model_table(spark, store))
+    return run_model_refresh(quotes, store)
+
+
 def next_day_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fitted symbol's latest pattern, and each stored model's position for the next trading day."""
     work = scratch_folder(spark, "next-day")
     return run_next_day(read_table(spark, data_dir, "quotes"), f"{work}/models", f"{work}/positions")
 
 
-def _model_rows(prices: DataFrame) -> DataFrame:
-    """Rows for all symbols of ``prices``, also those too short to have features."""
-    wanted = prices.select("symbol").distinct().withColumn("model_name", F.explode(F.lit(list(MODELS))))
+def _model_rows(symbols: DataFrame, prices: DataFrame) -> DataFrame:
+    """Rows for all ``symbols``, also those whose ``prices`` are too few to have features."""
+    wanted = symbols.withColumn("model_name", F.explode(F.lit(list(MODELS))))
     rows = wanted.join(fit_histories(prices).hint("merge"), ["symbol", "model_name"], "left")
     return rows.fillna({"status": "too_short", "n_rows": 0, "n_directions": 0, "n_patterns": 0})

@@ -30,6 +30,12 @@ def quote(quote_id: int, symbol: str | None, on: int | None, close: float | None
     return quote_id, symbol, on and day(on), 2.0, 1.0, 1.5, close, 100, close, at
 
 
+def feed_of(spark: SparkSession, **series: list[float | None]) -> DataFrame:
+    """A quote feed with the closes of one symbol per keyword, each starting on day 1."""
+    closes = [(symbol, n, close) for symbol, values in series.items() for n, close in enumerate(values, start=1)]
+    return table(spark, "quotes", [quote(quote_id, *row) for quote_id, row in enumerate(closes)])
+
+
 def failing(rows: DataFrame, column: str = "close_price") -> DataFrame:
     """``rows``, except that any task which reads ``column`` fails, as if the job had been stopped."""
     broken = f"if(hash({column}) = 1, {column}, raise_error('stopped'))"

@@ -7,14 +7,15 @@ import pytest
 
 from signalframe.models.perceptron import Perceptron
 from signalframe.operators.periods import published
-from signalframe.operators.series import quote_series
 from signalframe.operators.splits import shuffled_split
 from signalframe.plans import download, feed, files, model_store, networks, screens, stores, study, submissions
 from signalframe.sources.csv_files import CsvArchive
 from signalframe.sources.folders import VersionedFolder
+from signalframe.sources.histories import read_symbol_list
+from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.tables import read_table
 from tests.awkward_data import walk
-from tests.builders import csv_rows, day, failing, prices, quote, snapshot, table
+from tests.builders import csv_rows, day, failing, feed_of, prices, quote, snapshot, table
 from tests.compare import assert_same_rows, tuples
 
 RUN_DATE = day(100)
@@ -24,11 +25,6 @@ def current(spark, folder) -> Path:
     return Path(VersionedFolder(spark, str(folder)).current())
 
 
-def feed_of(spark, **series):
-    closes = [(symbol, n, close) for symbol, values in series.items() for n, close in enumerate(values, start=1)]
-    return table(spark, "quotes", [quote(quote_id, *row) for quote_id, row in enumerate(closes)])
-
-
 def listing(spark, *symbols):
     return table(spark, "universe", [(symbol,) for symbol in symbols])
 
@@ -49,6 +45,30 @@ def test_a_download_is_one_file_per_symbol_and_a_stop_doubles_nothing(spark, tmp
     assert tuples(download.still_failing(spark, str(tmp_path))) == [("GONE",)]
 
 
+def test_a_flat_download_is_a_folder_that_the_file_jobs_read(spark, tmp_path):
+    series = {".SPX": [3, None], "A": [1e-7, -1], "A_B": [7, 8, 12345678.9], "X:Y": [None], "A/B": [1], "L" * 247: [1]}
+    quotes, universe = feed_of(spark, **series), listing(spark, *series, "A", "NO,DATA", None)
+    folders = str(tmp_path / "files"), str(tmp_path / "matrix")
+    with pytest.raises(Exception, match="stopped"):
+        download.run_folder_download(universe, failing(quotes), *folders, RUN_DATE)
+    download.run_folder_download(universe, quotes, *folders, day(1))
+    assert tuples(download.run_folder_download(universe, quotes, *folders, RUN_DATE)) == [
+        (".SPX", "written", ".SPX_data.csv", 2, 1, ".SPX", 1, day(1), 3.0),
+        ("A", "written", "A_data.csv", 2, 1, "A", 3, day(3), 12345678.9),
+        ("A/B", "bad_name", *[None] * 7),
+        ("A_B", "written", "A_B_data.csv", 3, 0, "A", 3, day(3), 12345678.9),
+        ("L" * 247, "bad_name", *[None] * 7),
+        ("NO,DATA", "no_data", *[None] * 7),
+        ("X:Y", "written", "X:Y_data.csv", 1, 1, "X:Y", 0, None, None),
+    ]
+    assert (tmp_path / "files" / ".SPX_data.csv").read_text().splitlines() == [
+        "Date,High,Low,Open,Close,Volume,Adj Close,Name",
+        "2024-01-01,2.0,1.0,1.5,3.0,100,3.0,.SPX",
+        "2024-01-02,2.0,1.0,1.5,,100,,.SPX",
+    ]
+    assert read_symbol_list(spark, str(current(spark, tmp_path / "matrix" / "failed"))).count() == 3
+
+
 def test_retries_add_only_failed_symbols_and_repeating_one_changes_nothing(spark, tmp_path):
     output = str(tmp_path)
     download.run_download(listing(spark, "A", "B", "C"), feed_of(spark, A=[1]), output, RUN_DATE)
@@ -110,16 +130,50 @@ def test_strategy_names_read_back_unchanged_from_the_leaderboard(spark, tmp_path
     assert [line[:2] for line in csv_rows(tmp_path)[1:]] == [[" A", 'deep, "value"'], ["B", "réversion "]]
 
 
-def test_a_restart_fits_only_the_symbols_that_the_store_lacks(spark, tmp_path):
-    stored = model_store.model_table(spark, str(tmp_path / "models"))
-    model_store.fit_missing_models(prices(spark, A=walk(30, 1), FEW=[1, 2]), stored, symbols_per_write=1)
-    quotes = feed_of(spark, A=walk(50, 1), FEW=walk(50, 2), B=walk(40, 3))
-    positions = model_store.run_next_day(quotes, stored.path, str(tmp_path / "positions"))
-    assert set(tuples(stored.read(), "symbol", "n_rows")) == {("A", 24), ("FEW", 0), ("B", 34)}
-    assert tuples(positions, "symbol", "last_date") == [("A", day(50)), ("B", day(40))]
-    complete = snapshot(stored.path)
-    model_store.fit_missing_models(quote_series(quotes), stored)
-    assert snapshot(stored.path) == complete
+def test_a_reused_model_store_equals_a_fresh_one_and_repeating_a_refresh_changes_nothing(spark, tmp_path):
+    store, same = str(tmp_path / "models"), walk(40, 4)
+    before = feed_of(spark, GROWN=walk(30, 1), FEW=[1, 2], SAME=same, GONE=walk(30, 5), FLAT=walk(30, 6))
+    quotes = feed_of(spark, NEW=walk(40, 3), GROWN=walk(300, 1), FEW=walk(50, 2), SAME=same, FLAT=[5] * 30)
+    model_store.run_model_fit(before, store)
+    report = model_store.run_model_refresh(quotes, store)
+    assert tuples(report, "symbol", "change_type", "old_status", "status", "n_rows") == [
+        ("FEW", "update", "too_short", "fitted", 44),
+        ("FLAT", "update", "fitted", "one_class", 24),
+        ("GONE", "delete", "fitted", None, None),
+        ("GROWN", "update", "fitted", "fitted", 294),
+        ("NEW", "insert", None, "fitted", 34),
+        ("SAME", "unchanged", "fitted", "fitted", 34),
+    ]
+    assert "SAME" not in {row.symbol for row in spark.read.parquet(str(current(spark, store))).collect()}
+    assert report.where("greatest(hits_log_reg, hits_gauss_nb, hits_svm) <= n_rows AND low_edge < 0").count() == 4
+    fresh = model_store.run_model_refresh(quotes, str(tmp_path / "fresh"))
+    assert_same_rows(*(rows.dropna(subset="status").drop("change_type", "old_status") for rows in (report, fresh)))
+    complete = snapshot(store)
+    positions = model_store.run_next_day(quotes, store, str(tmp_path / "positions"))
+    assert snapshot(store) == complete
+    assert dict(tuples(positions, "symbol", "last_date")).keys() == {"FEW", "GROWN", "NEW", "SAME"}
+
+
+def test_a_stopped_fit_keeps_the_instalments_that_it_finished(spark, tmp_path, monkeypatch):
+    stored, upsert = model_store.model_table(spark, str(tmp_path)), KeyedTable.upsert
+    histories = prices(spark, **{f"S{n}": [1, 2] for n in range(2_500)})
+
+    def upsert_and_stop(*args):
+        upsert(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(KeyedTable, "upsert", upsert_and_stop)
+        model_store.refresh_models(histories, stored)
+    changes = dict(model_store.refresh_models(histories, stored).groupBy("change_type").count().collect())
+    assert 700 < changes["unchanged"] == 2_500 - changes["insert"] < 1_000
+
+
+def test_the_refreshed_store_holds_the_fits_of_the_whole_feed(spark, awkward_dir):
+    refreshed = model_store.refresh_model_store(spark, awkward_dir).dropna(subset="status")
+    hits = "stack(3, 'log_reg', hits_log_reg, 'gauss_nb', hits_gauss_nb, 'svm', hits_svm) AS (model_name, n_hits)"
+    found = refreshed.selectExpr("symbol", "status", "n_rows", hits)
+    assert_same_rows(found, model_store.fit_model_store(spark, awkward_dir).select(found.columns))
 
 
 def test_a_stopped_merge_leaves_the_store_readable_and_a_restart_goes_on(spark, tmp_path):

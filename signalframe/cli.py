@@ -11,7 +11,21 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe import plans
-from signalframe.plans import crossover, download, feed, files, model_store, screens, stores, study, submissions
+from signalframe.plans import (
+    classifiers,
+    crossover,
+    download,
+    feed,
+    files,
+    forward_test,
+    model_store,
+    networks,
+    regression,
+    screens,
+    stores,
+    study,
+    submissions,
+)
 from signalframe.session import get_session
 from signalframe.sources.csv_files import CsvArchive, CsvFolder
 from signalframe.sources.folders import publish_table
@@ -27,6 +41,7 @@ OPTION_HELP = {
     "files": "folder of CSV files",
     "source": "Parquet path of a table of (file_name, csv_text) rows",
     "studies": f"comma-separated choice of {', '.join(study.STUDIES)}; by default all",
+    "instruments": "comma-separated instruments to study, still aligned on their whole sheets; by default all",
     "every": "keep running with a batch per interval, such as '1 minute'; without it, stop once caught up",
 }
 
@@ -54,6 +69,7 @@ JOBS = {
     "download": download.run_download,
     "retry": download.run_retry,
     "download-matrix": download.run_download_matrix,
+    "download-folder": download.run_folder_download,
     "leaderboard": screens.run_leaderboard,
     "clean": feed.run_cleaning,
     "import-files": files.run_import,
@@ -62,9 +78,14 @@ JOBS = {
     "screen": screens.run_universe_screen,
     "screen-matrix": screens.run_matrix_screen,
     "screen-sheets": screens.run_sheet_screen,
+    "forward-test": forward_test.run_forward_test,
     "sheet-crossover": crossover.run_sheet_crossover,
     "study": study.run_studies,
+    "ols-fits": regression.run_ols_fits,
+    "classifier-curves": classifiers.run_classifier_curves,
+    "compare-networks": networks.run_network_comparison,
     "fit-models": model_store.run_model_fit,
+    "refresh-models": model_store.run_model_refresh,
     "next-day": model_store.run_next_day,
     "rank-strategies": submissions.run_strategy_ranking,
     "merge-prices": stores.run_price_merge,
@@ -123,6 +144,8 @@ def _argument(spark: SparkSession, name: str, value: object) -> object:
         return CsvFolder(spark, value)
     if name == "source":
         return lambda: CsvArchive(spark.read.parquet(value))
+    if name == "instruments" and isinstance(value, str):
+        return value.split(",")
     if name == "studies" and isinstance(value, str):
         return {chosen: study.STUDIES[chosen] for chosen in value.split(",")}
     return value

@@ -57,18 +57,15 @@ def summarize(days: DataFrame, measures: Sequence[str], keys: Sequence[str] = SY
     return days.groupBy(*keys).agg(*[MEASURES[name]().alias(name) for name in measures])
 
 
-def with_equity_curves(days: DataFrame, keys: Sequence[str] = SYMBOL, scored: str = "true") -> DataFrame:
-    """Add the running growth of ``log_return`` and ``strategy_return`` over the rows meeting ``scored``.
-
-    Both ``market_equity`` and ``strategy_equity`` are null on the other rows.
-    """
-    counts = F.expr(scored)
-    window = so_far(keys)
+def equity(returns: str, keys: Sequence[str] = SYMBOL, scored: str = "true") -> Column:
+    """The running growth of the log ``returns`` expression over the rows meeting ``scored``; null on the others."""
+    return F.when(F.expr(scored), F.exp(F.sum(F.expr(f"if({scored}, {returns}, NULL)")).over(so_far(keys))))
 
-    def growth(returns: str) -> Column:
-        return F.when(counts, F.exp(F.sum(F.when(counts, F.col(returns))).over(window)))
 
-    return days.withColumns({"market_equity": growth("log_return"), "strategy_equity": growth("strategy_return")})
+def with_equity_curves(days: DataFrame, keys: Sequence[str] = SYMBOL, scored: str = "true") -> DataFrame:
+    """Add ``market_equity`` from ``log_return`` and ``strategy_equity`` from ``strategy_return``."""
+    returns = {"market_equity": "log_return", "strategy_equity": "strategy_return"}
+    return days.withColumns({name: equity(earned, keys, scored) for name, earned in returns.items()})
 
 
 def combine_results(*results: DataFrame) -> DataFrame:

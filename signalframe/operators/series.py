@@ -45,18 +45,22 @@ def instrument_series(eod_prices: DataFrame, drop_missing: bool = True) -> DataF
     return symbol_series(cells, drop_missing=drop_missing).groupBy("symbol", "date").agg(F.max("price").alias("price"))
 
 
-def aligned_series(eod_prices: DataFrame) -> DataFrame:
+def aligned_series(eod_prices: DataFrame, instruments: Sequence[str] | None = None) -> DataFrame:
     """Prices on the dates when every instrument of their sheet has a usable one, with the ``sheet`` column.
 
-    Complete dates are found by counting and joined back, so a very wide sheet is never gathered in one task.
+    Given ``instruments``, only those are returned, still aligned on their whole sheets. Complete dates are found by
+    counting and joined back, so a very wide sheet is never gathered in one task.
     """
     cells = eod_prices.selectExpr("sheet", "instrument AS symbol", "price_date AS date", "price")
+    if instruments is not None:
+        cells = cells.join(symbol_series(cells, instruments).select("sheet").distinct(), "sheet", "left_semi")
     members = cells.groupBy("sheet").agg(F.count_distinct("symbol").alias("n_symbols"))
     priced = symbol_series(cells).groupBy("sheet", "symbol", "date").agg(F.max("price").alias("price"))
     quoted = priced.groupBy("sheet", "date").agg(F.count("price").alias("n_symbols"))
     complete = quoted.join(members, ["sheet", "n_symbols"], "left_semi")
     # An inner join, because Spark may move a semi join ahead of the step that removes repeats. Both sides grow.
-    return priced.join(complete.hint("merge"), ["sheet", "date"]).select("sheet", "symbol", "date", "price")
+    aligned = priced.join(complete.hint("merge"), ["sheet", "date"]).select("sheet", "symbol", "date", "price")
+    return aligned if instruments is None else symbol_series(aligned, instruments)
 
 
 def close_matrix(prices: DataFrame, symbols: Sequence[str]) -> DataFrame:

@@ -9,16 +9,16 @@ from signalframe.functions.trading import EVEN_ODDS, accuracy, gross_performance
 from signalframe.models.classifiers import classify, performance_columns
 from signalframe.models.perceptron import Perceptron, with_pooled_position
 from signalframe.models.up_network import UpNetwork
-from signalframe.operators.backtest import strategy_return, summarize, with_equity_curves
+from signalframe.operators.backtest import equity, strategy_return, summarize, with_equity_curves
 from signalframe.operators.features import BINS, SCORES, drop_incomplete, lagged_returns, moment_features, zscore
 from signalframe.operators.patterns import COUNTS, IS_FITTED, modal_direction, pattern_table, training_hits
-from signalframe.operators.series import with_instrument_names
+from signalframe.operators.series import aligned_series, with_instrument_names
 from signalframe.operators.splits import in_sample, shuffled_split
 from signalframe.operators.windows import spread, whole_series
-from signalframe.session import materialize, scratch_folder, store
+from signalframe.session import materialize, scratch_folder, side_by_side, store
 from signalframe.sources.folders import VersionedFolder
 from signalframe.sources.reports import report, write_table_csv
-from signalframe.sources.tables import read_aligned
+from signalframe.sources.tables import read_aligned, read_table
 
 TWO_LAYERS = Perceptron(hidden=(250, 250), max_iterations=200)
 THREE_LAYERS = Perceptron(hidden=(500, 500, 500), max_iterations=500)
@@ -56,6 +56,35 @@ def publish_network_study(days: DataFrame, columns: Sequence[str], output: str)
     return with_instrument_names(stored.select(curves))
 
 
+def run_network_comparison(eod_prices: DataFrame, output: str, instruments: Sequence[str] | None = None) -> DataFrame:
+    """Train both networks on one random half of the chosen ``instruments``, or of all, and trade the other half.
+
+    ``output`` is replaced with the daily ``curves``, which are returned, and each instrument's final ``performance``.
+    """
+    spark = eod_prices.sparkSession
+    prices = materialize(aligned_series(eod_prices, instruments).drop("sheet"))
+    binned, scaled = side_by_side(
+        spark,
+        lambda: perceptron_days(prices, shuffled_split, THREE_LAYERS),
+        lambda: up_network_days(prices, shuffled_split),
+    )
+    up_days = scaled.selectExpr("symbol", "date", "probability AS up_probability", "position AS up_net_position")
+    days = binned.selectExpr("symbol", "date", "is_train", "log_return", "position AS mlp_position")
+    days = days.join(up_days.hint("merge"), ["symbol", "date"], "left")
+    earnings = {"market": "log_return", **{name: f"{name}_position * log_return" for name in ("mlp", "up_net")}}
+    growth = {f"{name}_equity": equity(earned, scored="NOT is_train") for name, earned in earnings.items()}
+    finals = [F.max_by(f"{name}_equity", "price_date").alias(name) for name in earnings]
+    with VersionedFolder(spark, output).replacing() as path:
+        curves = store(with_instrument_names(days.withColumns(growth)), f"{path}/curves")
+        write_table_csv(curves.where("NOT is_train").groupBy("instrument").agg(*finals), f"{path}/performance")
+    return curves
+
+
+def network_holdout_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-layer perceptron, the up-day network and buy-and-hold, day by day on the same random half."""
+    return run_network_comparison(read_table(spark, data_dir, "eod_prices"), scratch_folder(spark, "networks"))
+
+
 def mlp_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily positions and equity of a two-layer perceptron trained on all instruments' days."""
     days = perceptron_days(read_aligned(spark, data_dir), in_sample, TWO_LAYERS)

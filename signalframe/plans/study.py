@@ -1,6 +1,7 @@
 """All instrument studies side by side."""
 
-from collections.abc import Callable, Mapping
+import hashlib
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from threading import Lock
 
@@ -18,7 +19,7 @@ from signalframe.operators.backtest import (
     summarize,
     with_equity_curves,
 )
-from signalframe.operators.series import aligned_series, instrument_series, with_instrument_names
+from signalframe.operators.series import aligned_series, instrument_series, symbol_series, with_instrument_names
 from signalframe.operators.splits import in_sample, shuffled_split
 from signalframe.plans.classifiers import FIVE_BINARY, FIVE_DIGITIZED, RANDOM, SEQUENTIAL, TWO_BINARY
 from signalframe.plans.clusters import cluster_days
@@ -36,24 +37,27 @@ RESULT = ("symbol", "strat", "n_days", "market", "strategy")
 class StudyPrices:
     """The two views of the sheets that studies start from. Each is stored once, when a study first needs it."""
 
-    def __init__(self, eod_prices: DataFrame):
-        self._eod_prices = eod_prices
-        self._stored: dict[Callable, DataFrame] = {}
+    def __init__(self, eod_prices: DataFrame, instruments: Sequence[str] | None = None):
+        self._plans = {
+            "own_dates": symbol_series(instrument_series(eod_prices), instruments),
+            "aligned": aligned_series(eod_prices, instruments),
+        }
+        self._stored: dict[str, DataFrame] = {}
         self._lock = Lock()
 
     @property
     def own_dates(self) -> DataFrame:
-        return self._view(instrument_series)
+        return self._view("own_dates")
 
     @property
     def aligned(self) -> DataFrame:
-        return self._view(aligned_series)
+        return self._view("aligned")
 
-    def _view(self, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _view(self, name: str) -> DataFrame:
         with self._lock:
-            if derive not in self._stored:
-                self._stored[derive] = materialize(derive(self._eod_prices).select("symbol", "date", "price"))
-        return self._stored[derive]
+            if name not in self._stored:
+                self._stored[name] = materialize(self._plans[name].select("symbol", "date", "price"))
+        return self._stored[name]
 
 
 def _named(rows: DataFrame, strat: str) -> DataFrame:
@@ -100,10 +104,17 @@ STUDIES: Studies = {
 }
 
 
-def run_studies(eod_prices: DataFrame, work: str, studies: Studies = STUDIES) -> DataFrame:
-    """Run every study and write one combined table. Each result is kept in ``work``, so a restart skips it."""
+def run_studies(
+    eod_prices: DataFrame, work: str, studies: Studies = STUDIES, instruments: Sequence[str] | None = None
+) -> DataFrame:
+    """Run every study and write one combined table. Each result is kept in ``work``, so a restart skips it.
+
+    A choice of ``instruments`` works in a subfolder of its own, so it never meets the results of another.
+    """
     spark = eod_prices.sparkSession
-    prices = StudyPrices(eod_prices)
+    prices = StudyPrices(eod_prices, instruments)
+    if instruments is not None:
+        work = f"{work}/chosen-{hashlib.sha256(repr(sorted(set(instruments))).encode()).hexdigest()[:16]}"
 
     def run(name: str) -> DataFrame:
         result = table_built_once(spark, f"{work}/studies/{name}", lambda: studies[name](prices).select(*RESULT))

@@ -1,13 +1,18 @@
 """The network studies: they learn at least as much as simple models, and their figures follow from their positions."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from signalframe.models.classifiers import training_set
 from signalframe.operators.features import BINS, SCORES
+from signalframe.operators.splits import in_sample
 from signalframe.plans import networks
 from signalframe.plans.features_sql import ZSCORE_BY_TRAIN, ZSCORE_LAGS
 from signalframe.plans.feed_sql import COMPLETE_DATES
+from signalframe.sources.tables import read_aligned
 from tests.brute_force import can_be_fitted, logistic_chances
 from tests.single_series import each_series, lag_rows, with_levels
 
@@ -82,6 +87,13 @@ def test_perceptron_per_instrument(spark, data_dir, duck):
         assert row.base_hits <= row.n_hits <= row.max_hits
         assert row.market == pytest.approx(np.exp(days.log_return.sum()))
     assert found.n_hits.sum() >= 0.9 * found.max_hits.sum()
+    for name in found.n_days.nlargest(2).index:
+        days = series[name]
+        counts = days.groupby([*BINS, "direction"]).size().unstack().reindex(columns=[-1, 0, 1]).fillna(0)
+        parameters = networks.TWO_LAYERS.fit(*training_set(np.array(counts.index.tolist(), float), counts.to_numpy()))
+        positions = networks.TWO_LAYERS.predict(parameters, days[BINS].to_numpy())
+        assert found.n_hits[name] == (positions == days.direction).sum()
+        assert found.strategy[name] == pytest.approx(np.exp(positions @ days.log_return))
 
 
 def test_up_network_per_instrument(spark, data_dir, duck):
@@ -94,3 +106,28 @@ def test_up_network_per_instrument(spark, data_dir, duck):
         assert row.base_loss == pytest.approx(cross_entropy((train.log_return > 0).mean(), train.log_return > 0))
         assert row.market == pytest.approx(np.exp(test.log_return.sum()))
     assert found.n_train @ found.train_loss < found.n_train @ found.base_loss
+    days = duck.sql(ZSCORE_BY_TRAIN).df().dropna().rename(columns={"instrument": "symbol", "price_date": "date"})
+    labelled = spark.createDataFrame(days.assign(is_up=(days.log_return > 0).astype(int)))
+    for name, test in networks.UP_NETWORK.fit_each_series(labelled).where("NOT is_train").toPandas().groupby("symbol"):
+        long = test.probability > 0.5
+        assert found.test_loss[name] == pytest.approx(cross_entropy(test.probability.clip(1e-7, 1 - 1e-7), test.is_up))
+        assert found.accuracy[name] == pytest.approx((long == test.is_up).mean())
+        assert found.strategy[name] == pytest.approx(np.exp(np.where(long, 1, -1) @ test.log_return))
+
+
+def test_an_up_network_averaged_over_several_blocks_keeps_up_with_logistic_regression(spark, market_dir):
+    model = replace(networks.UP_NETWORK, block_days=500)
+    days = networks.up_network_days(read_aligned(spark, market_dir), in_sample, model).toPandas()
+    linear = logistic_chances(days[SCORES].to_numpy(), days.is_up.to_numpy(), days[SCORES].to_numpy())[:, 2]
+    assert len(days) > 3 * model.block_days
+    assert cross_entropy(days.probability, days.is_up) <= cross_entropy(linear, days.is_up) + 0.005
+
+
+def test_the_network_comparison_sets_both_holdout_studies_side_by_side(spark, awkward_dir):
+    both = by_day(networks.network_holdout_curves(spark, awkward_dir).toPandas())
+    binned = by_day(networks.mlp_holdout(spark, awkward_dir).toPandas())
+    scaled = by_day(networks.up_net_holdout(spark, awkward_dir).toPandas()).reindex(binned.index)
+    assert both.is_train.equals(binned.is_train) and both.up_probability.isna().any()
+    own = ["position", "strategy_equity"]
+    np.testing.assert_allclose(both[["mlp_position", "mlp_equity", "market_equity"]], binned[[*own, "market_equity"]])
+    np.testing.assert_allclose(both.filter(like="up_"), scaled[["probability", *own]])

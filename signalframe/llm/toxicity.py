@@ -3,8 +3,8 @@
 A token's score is the log of how much likelier toxic documents are to hold it than clean ones, under Dirichlet priors,
 less a penalty that makes ordinary text drift downwards. In ``n`` tokens of clean text, the number of segments that
 reach a sum ``S`` is then Poisson with mean ``rate * n * exp(-decay * S)`` (Karlin and Altschul, 1990). That mean is a
-segment's e-value. A document's evidence adds up how far its segments' e-values fall below 1, on a log scale, and a
-logistic curve fitted on the labelled documents turns evidence into a probability.
+segment's e-value. A document's evidence adds up how far its segments' e-values fall below the level of significance, on
+a log scale, and a logistic curve fitted on the labelled documents turns evidence into a probability.
 """
 
 import math
@@ -21,6 +21,7 @@ from signalframe.llm.count_tables import BLOCKS, CountTable, run
 from signalframe.llm.frames import map_texts, sliced, with_fields
 from signalframe.llm.segments import maximal_segments
 from signalframe.llm.words import WHITESPACE_AND_PUNCTUATION, Words, starts_character
+from signalframe.models.logistic import Logistic
 from signalframe.session import materialize, scratch_folder
 
 # The key under which the table of token counts also holds each class's total.
@@ -38,6 +39,7 @@ class ToxicityModel:
     counts: CountTable
     prior: float
     penalty: float
+    significance: float
     rate: float = 1.0
     decay: float = 1.0
     intercept: float = -math.inf
@@ -78,23 +80,29 @@ class ToxicityModel:
         return F.log(self.rate * F.col("n_tokens")) - self.decay * log_odds
 
     def evidence(self) -> Column:
-        """The sum of the negative log e-values of the ``passages`` that clean text is not expected to hold."""
+        """The sum, over the significant ``passages``, of the log of how many times too rare each is for clean text."""
 
         def add(total: Column, log_odds: Column) -> Column:
-            return total + F.greatest(-self.log_e_value(log_odds), F.lit(0.0))
+            return total + F.greatest(math.log(self.significance) - self.log_e_value(log_odds), F.lit(0.0))
 
         return F.aggregate("passages.log_odds", F.lit(0.0), add)
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, prior: float = 0.5, penalty: float = 1.2, max_labels: int = 1_000_000
+    docs: DataFrame,
+    labels: DataFrame,
+    prior: float = 0.5,
+    penalty: float = 1.2,
+    significance: float = 0.1,
+    max_labels: int = 1_000_000,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with a ``toxic`` of 1 or 0.
 
     Null labels are ignored, and a document marked both ways is toxic. Of more than ``max_labels`` labelled ids, a
     repeatable sample of at most that many is used, which bounds what is broadcast to find their texts. ``prior`` is the
     toxic class's pseudo-count per token; with the default ``penalty`` a token must have been seen in two toxic
-    documents to count against a text. Without examples of both classes, the model scores every text 0.
+    documents to count against a text. A segment is a passage, and evidence, if its e-value is below ``significance``.
+    Without examples of both classes, the model scores every text 0.
     """
     spark = docs.sparkSession
     chosen, size = _choose_labels(labels, max_labels)
@@ -104,15 +112,13 @@ def train_toxicity(
     blocks = examples.mapInArrow(lambda batches: table.blocks(_class_counts(batches)), BLOCKS)
     run(table.reduce(blocks, lambda shard, hashes, records: table.write_shard(shard, hashes, records[1:])))
     table.share(spark)
-    return _calibrate(ToxicityModel(table, prior, penalty), examples)
+    return _calibrate(ToxicityModel(table, prior, penalty, significance), examples)
 
 
-def with_toxicity(
-    docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, significance: float = 0.01
-) -> DataFrame:
+def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Add the probability that each text is toxic as ``score``, and ``predicted``: 1 from ``threshold`` up, else 0.
 
-    ``passages`` lists, in code points from left to right, every segment with an e-value of at most ``significance``.
+    ``passages`` lists, in code points from left to right, every segment whose e-value the model takes as significant.
     ``n_tokens`` and ``evidence`` are added too. Only the text decides; one without tokens has no evidence.
     """
 
@@ -120,7 +126,7 @@ def with_toxicity(
         return passage.withField("e_value", F.exp(model.log_e_value(passage["log_odds"])))
 
     scored = with_fields(docs, map_texts("text", model.segmenter, SEGMENTS)).withColumn("evidence", model.evidence())
-    significant = F.filter(F.transform("passages", with_e_value), lambda passage: passage["e_value"] <= significance)
+    significant = F.filter(F.transform("passages", with_e_value), lambda found: found["e_value"] < model.significance)
     score = 1 / (1 + F.exp(-model.intercept - model.slope * F.log1p("evidence")))
     scored = scored.withColumns({"passages": significant, "score": score})
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -186,13 +192,7 @@ def _calibrate(counted: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
 
 def _fit_curve(inputs: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[float]:
-    """Intercept and slope of a logistic curve, with Platt's softened labels so that they stay finite."""
-    toxic, clean = counts @ labels, counts @ (1 - labels)
-    targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    design = np.stack([np.ones(len(inputs)), inputs])
-    # The loss curves by at most a quarter of this matrix, so these steps never overshoot.
-    step = 4 * np.linalg.pinv((design * counts) @ design.T) @ (design * counts)
-    parameters = np.zeros(2)
-    for _ in range(10_000):
-        parameters += step @ (targets - 1 / (1 + np.exp(-parameters @ design)))
-    return parameters.tolist()
+    """Intercept and slope of a logistic curve. A weak penalty keeps them finite if the classes do not overlap."""
+    by_class = np.stack([counts * (1 - labels), np.zeros_like(counts), counts * labels], axis=1)
+    clean, toxic = Logistic(C=10.0).fit(inputs[:, None], by_class)[:, 1:]
+    return (toxic - clean).tolist()

@@ -52,7 +52,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8,
 def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
-    index = materialize(_sketch_items(items, threshold, width))
+    index = materialize(_sketch_items(items, threshold, width)).where(F.col("n_shingles") > 0)
     # One row per power of two and shingle width.
     summary = F.max(F.array_max("sketch")).alias("ceiling"), F.sum("n_shingles").alias("n_shingles")
     partitions = index.groupBy("partition", "width").agg(*summary).collect()
@@ -95,8 +95,7 @@ def _sketch_items(items: DataFrame, threshold: float, width: int) -> DataFrame:
     rows = rows.withColumn("partition", F.length(F.bin("n_shingles")))
     length = (_may_lack(F.pow(F.lit(2), "partition") - 1, threshold) + AGREEING_VALUES).cast("int")
     rows = rows.withColumn("sketch", F.slice("shingles", 1, length))
-    needed = F.size("sketch") - _may_lack(F.col("n_shingles"), threshold)
-    return rows.withColumn("needed", needed).where(F.col("n_shingles") > 0)
+    return rows.withColumn("needed", F.size("sketch") - _may_lack(F.col("n_shingles"), threshold))
 
 
 def _shingle_filter(index: DataFrame, n_shingles: int) -> np.ndarray:

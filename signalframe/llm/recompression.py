@@ -16,6 +16,8 @@ import numpy as np
 from signalframe.llm.arrays import mix, run_starts
 from signalframe.llm.words import sequence_hashes
 
+WINDOWS_PER_PORTION = 1 << 18
+
 
 class Symbols(NamedTuple):
     """A parsed sequence: each symbol's name, its number of words, and the start and exclusive end of its context."""
@@ -41,10 +43,18 @@ def anchor_windows(
     """Group the windows that begin at ascending ``starts`` into *stretches* that share one occurrence of an anchor.
 
     Returns the index of each stretch's first window, and its anchor's key, which names the symbol within its context.
-    What lies outside a window never matters, so many texts can be parsed in a row.
+    What lies outside a window never matters, so many texts are parsed in a row, and a very long one in portions.
     """
-    if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    firsts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for done in range(0, len(starts), WINDOWS_PER_PORTION):
+        portion = starts[done : done + WINDOWS_PER_PORTION]
+        own, keys = _anchor_portion(word_hashes[portion[0] : portion[-1] + width], portion - portion[0], width, rounds)
+        firsts.append(done + own)
+        anchors.append(keys)
+    return np.concatenate(firsts), np.concatenate(anchors)
+
+
+def _anchor_portion(word_hashes: np.ndarray, starts: np.ndarray, width: int, rounds: int) -> tuple[np.ndarray, ...]:
     levels = recompress(word_hashes, rounds)
     heights = np.repeat(np.arange(len(levels)), [len(level.names) for level in levels])
     names, lengths, lows, highs = map(np.concatenate, zip(*levels))

@@ -2,9 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalframe.session import materialize
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -38,29 +40,23 @@ def rotate_perspectives(
 
     The participant speaks as the assistant and the others as users under their names, with white space in a name
     written as ``_``. The ``system`` speaker keeps that role, and a null speaker is a user without a name; neither is a
-    participant, so a dialogue of these alone gives no row. Returns ``conv_id``, ``participant``, ``part``, ``n_parts``,
+    participant, so a dialogue of these alone gives no row. Returns ``conv_id``, ``participant``, ``part``,
     ``messages``, their rendered ``text``, and as ``mask`` the spans of code points to train on: each assistant
     message's content and end marker. ``n_masked`` is their total length.
 
-    So that no task gathers a dialogue of any length, one comes in a row per range of ``turns_per_part`` turn numbers.
-    The texts of parts 0, 1 and so on make up the whole, and spans count from the start of their part.
+    So that no task gathers a dialogue of any length, one comes in a row per block of ``turns_per_part`` turn numbers,
+    and a block that ties make longer than that comes in pieces. In the order of ``part``, a struct of ``block`` and
+    ``piece``, the texts make up the whole. Spans count from the start of their part.
 
-    Repeated rows count once. Rows that share a turn are ordered by speaker and text, and null turns come first. A null
-    text is empty, and the rows without a ``conv_id`` form one dialogue.
+    Repeated rows count once. Rows that share a turn are ordered by the CRC-32 of speaker and text, and null turns come
+    first. A null text is empty, and the rows without a ``conv_id`` form one dialogue.
     """
-    rows = turns.select(
-        F.struct(F.struct("conv_id").alias("dialogue"), F.floor(F.col("turn") / turns_per_part).alias("block")),
-        F.struct("turn", F.col(speaker).cast("string").alias("speaker"), F.coalesce("text", F.lit("")).alias("text")),
-    ).toDF("place", "said")
-    blocks = rows.groupBy("place").agg(F.sort_array(F.collect_set("said")).alias("said"))
-
-    voices = rows.select("place", "said.speaker").distinct()
-    dialogue = Window.partitionBy("dialogue")
-    parts = voices.select("place", "place.dialogue").distinct()
-    parts = parts.withColumn("part", F.row_number().over(dialogue.orderBy("place.block")) - 1)
-    parts = parts.withColumn("n_parts", F.count("*").over(dialogue).cast("int"))
-    participants = voices.where(F.col("speaker") != system).select("place.dialogue", "speaker").distinct()
-    views = blocks.join(parts.join(participants.toDF("dialogue", "participant"), "dialogue"), "place")
+    rows = turns.select(F.struct("conv_id"), "turn", F.col(speaker).cast("string"), F.coalesce("text", F.lit("")))
+    rows = _with_places(rows.toDF("dialogue", "turn", "speaker", "text"), turns_per_part)
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "checksum", "speaker", "text")))
+    participants = materialize(rows.where(F.col("speaker") != system).select("dialogue", "speaker").distinct())
+    wanted = rows.select("dialogue", "place").distinct().join(participants.toDF("dialogue", "participant"), "dialogue")
+    views = rows.groupBy("place").agg(in_order.alias("said")).join(wanted, "place")
 
     def as_message(said: Column) -> Column:
         own, instruction = said["speaker"] == F.col("participant"), said["speaker"] == system
@@ -83,11 +79,23 @@ def rotate_perspectives(
     examples = views.withColumn("messages", F.transform("said", as_message)).select(
         "dialogue.conv_id",
         "participant",
-        "part",
-        "n_parts",
+        "place.part",
         "messages",
         F.array_join(F.transform("messages", rendered), "").alias("text"),
         F.aggregate("messages", nothing, with_span)["spans"].alias("mask"),
     )
     masked = F.aggregate("mask", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return examples.withColumn("n_masked", masked)
+
+
+def _with_places(rows: DataFrame, size: int) -> DataFrame:
+    """Add each row's ``checksum`` and its ``place``: its dialogue and a part of at most about ``size`` rows."""
+    checksum = F.crc32(F.concat_ws(" ", "speaker", "text"))
+    rows = rows.withColumns({"block": F.floor(F.col("turn") / size), "checksum": checksum})
+    rows = rows.withColumn("range", F.struct("dialogue", "block"))
+    ties = rows.groupBy("range", "turn").agg(F.count_distinct("checksum").alias("ties"))
+    blocks = ties.groupBy("range").agg(F.max("ties").alias("pieces"), F.sum("ties").alias("total"))
+    crowded = materialize(blocks.where(F.col("total") > size).drop("total"))
+    position = F.coalesce(F.pmod("turn", F.lit(size)), F.lit(0)) + F.col("checksum") / 2**32
+    part = F.struct("block", F.coalesce(F.floor(position * F.col("pieces") / size), F.lit(0)).alias("piece"))
+    return rows.join(crowded, "range", "left").withColumn("place", F.struct("dialogue", part.alias("part")))

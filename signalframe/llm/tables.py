@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalframe.sources.folders import count_files, folder_bytes
 from signalframe.sources.tables import table_path
 
 SCHEMAS = {
@@ -12,11 +13,19 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+SMALL_FILE_BYTES = 128 << 20
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A text table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A text table with its declared schema.
+
+    The work on documents is heavy per byte, so if they are one small file, they are first dealt out over the cores.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name == "documents" and count_files(spark, path) == 1 and folder_bytes(spark, path) <= SMALL_FILE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def tokenizer_path(file_name: str) -> str:

@@ -8,6 +8,7 @@ the corpus travels no more often than any other. Each shard is summed again and
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -24,6 +25,8 @@ from signalframe.sources.folders import make_folder
 
 BLOCKS = "shard int, block binary"
 FLUSH_RECORDS = 1 << 19
+# Linux allows a process about 65,000 mappings by default, and a model has several tables.
+MAX_MAPPED_SHARDS = 12_000
 
 
 def key_hashes(keys: Iterable[np.ndarray]) -> np.ndarray:
@@ -120,7 +123,7 @@ class CountTable:
 
     def reader(self, fields: int | None = None) -> Callable[[Iterable[np.ndarray]], np.ndarray]:
         """A function from keys to a row per stored field, with zeros for absent keys. It maps shards as needed."""
-        mapped = {}
+        map_shard = lru_cache(MAX_MAPPED_SHARDS)(self.map_shard)
 
         def look_up(keys: Iterable[np.ndarray]) -> np.ndarray:
             hashes = key_hashes(keys)
@@ -128,10 +131,7 @@ class CountTable:
             order = np.argsort(shards, kind="stable")
             found = np.zeros((fields or self.count_width, len(hashes)), np.int64)
             for asked in np.split(order, run_starts(shards[order]))[1:]:
-                shard = int(shards[asked[0]])
-                if shard not in mapped:
-                    mapped[shard] = self.map_shard(shard)
-                directory, tails, codes, *counts = mapped[shard]
+                directory, tails, codes, *counts = map_shard(int(shards[asked[0]]))
                 present, entries = self._search(directory, tails, hashes[asked])
                 asked, numbers = asked[present], codes[entries].astype(np.int64)
                 for answer, field in zip(found, counts):

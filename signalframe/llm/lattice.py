@@ -86,11 +86,11 @@ class PieceIndex:
 
     def spell(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for, without the model's prefix."""
-        offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        spelled = self.spellings.take(ids.flatten()).fill_null(b"")
-        lists = pa.LargeListArray.from_arrays(offsets, spelled, mask=ids.is_null())
-        texts, prefix = pc.binary_join(lists, pa.scalar(b"", pa.large_binary())), self.vocabulary.prefix
-        return pc.if_else(pc.starts_with(texts, prefix), pc.binary_replace_slice(texts, 0, len(prefix), ""), texts)
+        firsts = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        _, offsets, data = self.spellings.take(ids.flatten()).buffers()
+        texts, prefix = byte_strings(data, np.frombuffer(offsets, np.int64)[firsts]), self.vocabulary.prefix
+        texts = pc.if_else(pc.starts_with(texts, prefix), pc.binary_replace_slice(texts, 0, len(prefix), ""), texts)
+        return pc.if_else(ids.is_valid(), texts, None)
 
 
 class Lattice:
@@ -98,12 +98,11 @@ class Lattice:
 
     Texts fall into *chunks* between bytes that no piece joins, and each distinct chunk is analysed once. A *node* is a
     place in a distinct chunk, and ``nodes`` has one for every byte of the texts, which begin at ``text_starts``. The
-    edges of node ``n`` are ``first_edges[n]`` up to ``first_edges[n + 1]``; each has one of ``pieces`` and
-    ``log_probs``.
+    edges of node ``n`` are ``first_edges[n]`` up to ``first_edges[n + 1]``; each has one of ``pieces``, of
+    ``log_probs`` and of ``steps``, its length in bytes.
     """
 
     def __init__(self, index: PieceIndex, texts: pa.Array):
-        self.lengths = index.lengths
         prefix = index.vocabulary.prefix
         data, offsets = utf8(texts, before=prefix)
         self.text_ends = offsets[1:]
@@ -124,13 +123,14 @@ class Lattice:
         self.nodes = node_at[ranges(chunk_starts[chunks.indices.to_numpy()], np.diff(self.cuts))]
         remaining = remaining[places]
         self.first_edges, self.pieces = _match_pieces(index, letters, places, remaining)
-        sources, steps = owners(np.diff(self.first_edges)), self.lengths[self.pieces]
-        targets = np.where(steps < remaining[sources], node_at[places[sources] + steps], len(places))
-        weights = index.vocabulary.weights[self.pieces]
+        self.steps = index.lengths.astype(np.min_scalar_type(index.lengths.max())).take(self.pieces)
+        sources = owners(np.diff(self.first_edges))
+        self._onward = self.steps * (self.steps < remaining[sources])
+        targets = np.where(self._onward, node_at[places[sources] + self.steps], len(places))
+        weights = index.vocabulary.weights.take(self.pieces)
         self.log_probs = _normalize(weights, sources, targets, self.first_edges, remaining)
         self._shares = np.exp(self.log_probs)
         self._shares[self.first_edges[1:] - 1] = np.inf
-        self._onward = np.where(targets < len(places), steps, 0).astype(np.min_scalar_type(self.lengths.max()))
 
     def sample(self, texts: np.ndarray, starts: np.ndarray, seeds: np.ndarray) -> list[np.ndarray]:
         """The edges of one random path from each of ``starts`` to the end of its text, for ascending ``texts``.
@@ -142,7 +142,7 @@ class Lattice:
         salts = np.repeat(seeds - starts.view(np.uint64), last - first)
         chosen = np.full(len(self.nodes), -1, np.int32)
         while len(places):
-            edges = self.first_edges[self.nodes[places]]
+            edges = self.first_edges.take(self.nodes.take(places))
             rest = uniform(mix(salts + places.view(np.uint64))) - self._shares[edges]
             undecided = np.arange(len(edges))
             while len(further := np.flatnonzero(rest >= 0)):
@@ -189,6 +189,6 @@ def _normalize(
     levels = [*run_starts(remaining).tolist(), len(remaining)]
     for low, high in zip(levels, levels[1:]):
         edges = slice(first_edges[low], first_edges[high])
-        weights[edges] += onward[targets[edges]]
+        weights[edges] += onward.take(targets[edges])
         onward[low:high] = np.logaddexp.reduceat(weights[edges], first_edges[low:high] - edges.start)
     return weights - onward[sources]

@@ -69,9 +69,12 @@ def decode_pieces(ids: Column | str, vocabulary: PieceVocabulary) -> Column:
 
 
 class _Branch(NamedTuple):
-    """All paths that begin with ``edges``."""
+    """All paths that take the first ``step`` of a drawn path's ``edges`` and then those of ``turn``, to ``place``."""
 
     edges: np.ndarray
+    step: int
+    turn: tuple[int, ...]
+    place: int
 
 
 class _Detours(NamedTuple):
@@ -90,9 +93,9 @@ class _Search:
     """The agenda of one text: disjoint sets of paths that together hold all those not yet drawn, by perturbed value."""
 
     def __init__(self, lattice: Lattice, text: int, seed: int):
-        self.lattice, self.start, self.random = lattice, lattice.text_starts[text], random.Random(seed % (1 << 64))
+        self.lattice, self.start, self.random = lattice, lattice.text_starts.item(text), random.Random(seed % 2**64)
         self.agenda, self.arrivals, self.drawn = [], count(), []
-        self._add(_Branch(np.zeros(0, np.int64)), self._gumbel(0.0))
+        self._add(_Branch(np.zeros(0, np.int64), 0, (), self.start), self._gumbel(0.0))
 
     def best_value(self) -> float:
         """Split sets until the best is a branch, and return its value; minus infinity if none is left."""
@@ -102,29 +105,33 @@ class _Search:
 
     def best_place(self) -> int:
         """Where in the texts the best branch goes on."""
-        return self._place_after(self.agenda[0][2].edges)
+        return self.agenda[0][2].place
 
     def draw(self, rest: np.ndarray) -> None:
         """Take the winner of the best branch. It is distributed like any random path from there, such as ``rest``."""
         branch, value = self._take()
-        edges = np.concatenate([branch.edges, rest])
-        costs = np.concatenate([[0], -self.lattice.log_probs[edges].cumsum()])
+        edges = np.concatenate([branch.edges[: branch.step], np.array(branch.turn, np.int64), rest])
+        costs = np.zeros(len(edges) + 1)
+        np.add.accumulate(-self.lattice.log_probs.take(edges), out=costs[1:])
         self.drawn.append((edges, 0.0 - costs.item(-1)))
-        self._add_detours(_Detours(edges, costs, len(branch.edges), len(edges)), value)
+        self._add_detours(_Detours(edges, costs, len(edges) - len(rest), len(edges)), value)
 
     def _split(self, detours: _Detours, value: float) -> None:
         """Draw the step and edge at which the set's winner leaves. That branch inherits the value; others get less."""
         lattice, (edges, costs, low, high) = self.lattice, detours
-        cost = costs[low] - math.log1p(self.random.random() * math.expm1(costs[low] - costs[high]))
-        step = costs.searchsorted(min(cost, math.nextafter(costs[high], 0)), "right") - 1
+        least, most = costs.item(low), costs.item(high)
+        cost = least - math.log1p(self.random.random() * math.expm1(least - most))
+        step = int(costs.searchsorted(min(cost, math.nextafter(most, 0)), "right")) - 1
         self._add_detours(_Detours(edges, costs, low, step), value)
         self._add_detours(_Detours(edges, costs, step + 1, high), value)
-        node = lattice.nodes[self._place_after(edges[:step])]
-        others = [edge for edge in range(*lattice.first_edges[node : node + 2]) if edge != edges[step]]
-        winner = max(others, key=lambda edge: self._gumbel(lattice.log_probs[edge]))
-        for edge in others:
-            own = value if edge == winner else self._gumbel(lattice.log_probs[edge] - costs[step], below=value)
-            self._add(_Branch(np.concatenate([edges[:step], [edge]])), own)
+        place = self.start + sum(lattice.steps[edges[:step]].tolist())
+        node = lattice.nodes.item(place)
+        choices = range(lattice.first_edges.item(node), lattice.first_edges.item(node + 1))
+        others = {edge: lattice.log_probs.item(edge) - costs.item(step) for edge in choices if edge != edges.item(step)}
+        winner = max(others, key=lambda edge: self._gumbel(others[edge]))
+        for edge, log_prob in others.items():
+            own = value if edge == winner else self._gumbel(log_prob, below=value)
+            self._add(_Branch(edges, step, (edge,), place + lattice.steps.item(edge)), own)
 
     def _add_detours(self, detours: _Detours, below: float) -> None:
         before, after = detours.costs.item(detours.low), detours.costs.item(detours.high)

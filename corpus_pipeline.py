@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. All but the last ret
 ``documents`` table, so any further column is left behind.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from signalframe.llm.segmentation import sample_segmentations
 from signalframe.llm.simhash import drop_near_duplicates
 from signalframe.llm.tables import read_text_table, tokenizer_path
 from signalframe.llm.toxicity import train_toxicity, with_toxicity
-from signalframe.session import materialize
+from signalframe.session import get_session, materialize
+from signalframe.sources.folders import publish_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -60,8 +63,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder. Each result is stored as Parquet and read by the next."""
+    """Apply the stages to the documents of a data folder. Each stage reads the last one's result as stored Parquet."""
     docs = read_text_table(spark, sf_dir)
-    for _, stage in STAGES:
+    *filters, last = (stage for _, stage in STAGES)
+    for stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="folder whose content the encoded documents replace")
+    options = parser.parse_args()
+    publish_table(run(get_session("corpus pipeline"), options.data_dir), options.output)

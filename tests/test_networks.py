@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from signalframe.models.classifiers import training_set
+from signalframe.models.perceptron import Perceptron
 from signalframe.operators.features import BINS, SCORES
 from signalframe.operators.splits import in_sample
 from signalframe.plans import networks
@@ -87,13 +88,20 @@ def test_perceptron_per_instrument(spark, data_dir, duck):
         assert row.base_hits <= row.n_hits <= row.max_hits
         assert row.market == pytest.approx(np.exp(days.log_return.sum()))
     assert found.n_hits.sum() >= 0.9 * found.max_hits.sum()
-    for name in found.n_days.nlargest(2).index:
-        days = series[name]
+
+
+def test_the_per_instrument_perceptron_is_scored_by_its_predictions(spark, data_dir, duck, monkeypatch):
+    # A short fit of a small network can be repeated here exactly; a long one settles ties by rounding noise.
+    model = Perceptron(hidden=(8,), max_iterations=5)
+    monkeypatch.setattr(networks, "TWO_LAYERS", model)
+    binned = binned_days(duck)
+    for row in networks.mlp_per_instrument(spark, data_dir).collect():
+        days = binned.loc[row.instrument]
         counts = days.groupby([*BINS, "direction"]).size().unstack().reindex(columns=[-1, 0, 1]).fillna(0)
-        parameters = networks.TWO_LAYERS.fit(*training_set(np.array(counts.index.tolist(), float), counts.to_numpy()))
-        positions = networks.TWO_LAYERS.predict(parameters, days[BINS].to_numpy())
-        assert found.n_hits[name] == (positions == days.direction).sum()
-        assert found.strategy[name] == pytest.approx(np.exp(positions @ days.log_return))
+        parameters = model.fit(*training_set(np.array(counts.index.tolist(), float), counts.to_numpy()))
+        positions = model.predict(parameters, days[BINS].to_numpy())
+        assert row.n_hits == (positions == days.direction).sum()
+        assert row.strategy == pytest.approx(np.exp(positions @ days.log_return))
 
 
 def test_up_network_per_instrument(spark, data_dir, duck):
@@ -107,7 +115,7 @@ def test_up_network_per_instrument(spark, data_dir, duck):
         assert row.market == pytest.approx(np.exp(test.log_return.sum()))
     assert found.n_train @ found.train_loss < found.n_train @ found.base_loss
     days = duck.sql(ZSCORE_BY_TRAIN).df().dropna().rename(columns={"instrument": "symbol", "price_date": "date"})
-    labelled = spark.createDataFrame(days.assign(is_up=(days.log_return > 0).astype(int)))
+    labelled = spark.createDataFrame(days.assign(date=days.date.dt.date, is_up=(days.log_return > 0).astype(int)))
     for name, test in networks.UP_NETWORK.fit_each_series(labelled).where("NOT is_train").toPandas().groupby("symbol"):
         long = test.probability > 0.5
         assert found.test_loss[name] == pytest.approx(cross_entropy(test.probability.clip(1e-7, 1 - 1e-7), test.is_up))

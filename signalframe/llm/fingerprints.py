@@ -55,8 +55,10 @@ def weighted_signatures(
     """
     signatures = np.zeros((n_bags, samples), np.uint32)
     starts = run_starts(bags)
+    # Terms are numbered in the order of their hashes, so that a tie goes the same way whatever other bags there are.
+    hashes, numbers = np.unique(hashes, return_inverse=True)
     distinct_weights, weight_codes = np.unique(weights, return_inverse=True)
-    entries, members = np.unique(terms * len(distinct_weights) + weight_codes, return_inverse=True)
+    entries, members = np.unique(numbers[terms] * len(distinct_weights) + weight_codes, return_inverse=True)
     entry_terms, entry_weights = np.divmod(entries, len(distinct_weights))
     log_weights = np.log(distinct_weights).astype(np.float32)[entry_weights]
     # Positive floats order like their bits. With the entry's number below them, one minimum finds value and winner.

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from signalframe.llm import fingerprints
 from signalframe.llm.arrays import mix
 from signalframe.llm.fingerprints import likeness, weighted_signatures, with_fingerprints
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, final_plan, prose, words_of
@@ -40,6 +41,13 @@ def test_a_fingerprint_depends_only_on_its_text(spark):
     assert len({row.fingerprint for row in apart.values()}) == len(texts) - 2
 
 
+def test_ties_do_not_depend_on_the_order_of_the_vocabulary(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_variates", lambda hashes: [np.ones(len(hashes), np.float32)] * 3)
+    hashes, contents = mix(np.arange(5, dtype=np.uint64)), (np.zeros(5, int), np.arange(5), np.ones(5))
+    forwards, backwards = (weighted_signatures(order, *contents, 1, 4, 0) for order in (hashes, hashes[::-1]))
+    assert forwards.tolist() == backwards.tolist()
+
+
 def test_odd_tables(spark):
     docs = documents(spark, ["a b", "a b", "A B"], [1, 1, None]).withColumns({"fingerprint": F.lit(1), "n": F.lit(2)})
     result = with_fingerprints(docs)

@@ -20,6 +20,8 @@ def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         starts = run_starts(offsets_of(lengths)[:-1] // size)
         for start, count in zip(starts, np.diff(starts, append=len(batch))):
             yield batch.slice(start, count)
+        # Workers outlive their tasks, and Arrow would keep the freed pages from later stages.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -33,7 +35,12 @@ def map_texts(
             parts = sliced([pa.record_batch({"text": texts})], size)
             yield pa.concat_arrays([function(part["text"]) for part in parts])
 
-    return F.arrow_udf(compute, returns)(text)
+    return costly_udf(compute, returns)(text)
+
+
+def costly_udf(function: Callable, returns: str) -> Callable[..., Column]:
+    """An Arrow UDF that runs once per row. Spark would copy a deterministic one into each filter on its result."""
+    return F.arrow_udf(function, returns).asNondeterministic()
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.llm.arrays import covered, offsets_of, owners, ranges
-from signalframe.llm.frames import document_key, sliced, unused_name, with_fields
+from signalframe.llm.frames import costly_udf, document_key, sliced, unused_name, with_fields
 from signalframe.llm.recompression import anchor_windows
 from signalframe.llm.words import Words, byte_strings, sequence_hashes
 
@@ -69,7 +69,7 @@ def remove_repeats(docs: DataFrame, width: int = 35, rounds: int = 3) -> DataFra
     # All columns go in here, so that Spark sees the same shuffle of the documents below both joins and reuses it.
     lone_windows = _occurring_once(suspects.mapInArrow(name_windows, _NAMED)).toDF(key, by_words)
     cleared = F.flatten(F.array_compact(F.array(by_anchor, by_words)))
-    result = F.arrow_udf(cut, "text string, n_words bigint, n_removed bigint")("text", cleared)
+    result = costly_udf(cut, "text string, n_words bigint, n_removed bigint")("text", cleared)
     return with_fields(suspects.join(lone_windows, key, "left"), result).drop(key, by_anchor, by_words)
 
 

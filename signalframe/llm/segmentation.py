@@ -23,6 +23,9 @@ from signalframe.llm.arrays import offsets_of
 from signalframe.llm.frames import sliced
 from signalframe.llm.lattice import Lattice, PieceIndex, PieceVocabulary
 
+# A lattice and its paths take some hundred times the bytes of their text.
+SLICE_BYTES = 3 << 18
+
 SAMPLES = (
     "doc_id bigint, sample int, ids array<int>, n_pieces bigint, "
     "log_prob double, log_inclusion double, round_trip boolean"
@@ -45,7 +48,7 @@ def sample_segmentations(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = None
-        for batch in sliced(batches):
+        for batch in sliced(batches, SLICE_BYTES):
             index = index or PieceIndex(vocabulary)
             yield _encode(index, batch, samples)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from signalframe.llm.arrays import offsets_of, run_starts
 
 SLICE_BYTES = 2 << 20
+BYTES_PER_VOCABULARY_SHARD = 32 << 20
 
 
 def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -43,6 +44,11 @@ def costly_udf(function: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(function, returns).asNondeterministic()
 
 
+def vocabulary_shards(docs: DataFrame) -> int:
+    """Into how many shards to divide the words of ``docs``, so that each fits in a task even if no word is repeated."""
+    return (docs.select(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_VOCABULARY_SHARD + 1
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

@@ -14,18 +14,16 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signalframe.llm.arrays import offsets_of, ranges
 from signalframe.llm.count_tables import BLOCKS, CountTable, run
-from signalframe.llm.frames import map_texts, sliced, with_fields
+from signalframe.llm.frames import map_texts, sliced, vocabulary_shards, with_fields
 from signalframe.llm.words import Words
 from signalframe.session import scratch_folder, task_count
 from signalframe.sources.folders import write_text
 
 END_HASH = 0
 UNKNOWN, BEGIN, FIRST_WORD = 0, 1, 2
-BYTES_PER_VOCABULARY_SHARD = 32 << 20
 TOKENS_PER_SHARD = 600_000
 # Discounts for counts of one, two and more, where a corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -174,8 +172,7 @@ class _Tokens:
 
 def _count_words(texts: DataFrame, folder: str) -> CountTable:
     spark = texts.sparkSession
-    size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    table = CountTable.create(spark, folder, size // BYTES_PER_VOCABULARY_SHARD + 1, key_width=1, count_width=1)
+    table = CountTable.create(spark, folder, vocabulary_shards(texts), key_width=1, count_width=1)
 
     def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in sliced(batches):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.arrays import owners
 from signalframe.llm.count_tables import BLOCKS, CountTable, run
-from signalframe.llm.frames import map_texts, sliced, with_fields
+from signalframe.llm.frames import map_texts, sliced, vocabulary_shards, with_fields
 from signalframe.llm.segments import maximal_segments
 from signalframe.llm.words import WHITESPACE_AND_PUNCTUATION, Words, starts_character
 from signalframe.models.logistic import Logistic
@@ -26,7 +26,6 @@ from signalframe.session import materialize, scratch_folder
 
 # The key under which the table of token counts also holds each class's total.
 TOTALS = 0
-LABELS_PER_SHARD = 10_000
 
 SEGMENTS = "n_tokens bigint, passages array<struct<start: bigint, end: bigint, log_odds: double>>"
 _SEGMENT_LIST = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()}))
@@ -105,10 +104,10 @@ def train_toxicity(
     Without examples of both classes, the model scores every text 0.
     """
     spark = docs.sparkSession
-    chosen, size = _choose_labels(labels, max_labels)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    chosen = F.broadcast(_choose_labels(labels, max_labels))
+    examples = materialize(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"))
     folder = scratch_folder(spark, "toxicity")
-    table = CountTable.create(spark, folder, size // LABELS_PER_SHARD + 1, key_width=1, count_width=2)
+    table = CountTable.create(spark, folder, vocabulary_shards(examples), key_width=1, count_width=2)
     blocks = examples.mapInArrow(lambda batches: table.blocks(_class_counts(batches)), BLOCKS)
     run(table.reduce(blocks, lambda shard, hashes, records: table.write_shard(shard, hashes, records[1:])))
     table.share(spark)
@@ -146,14 +145,14 @@ def _passages(words: Words, scores: np.ndarray, text: int) -> list[tuple[int, in
     return list(zip(*spans.tolist(), sums.tolist()))
 
 
-def _choose_labels(labels: DataFrame, max_labels: int) -> tuple[DataFrame, int]:
+def _choose_labels(labels: DataFrame, max_labels: int) -> DataFrame:
     usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where(F.col("toxic").isin(0, 1))
     usable = materialize(usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     size = usable.count()
     if size <= max_labels:
-        return usable, size
+        return usable
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(size))
-    return usable.where(draw < max_labels).orderBy(draw, "doc_id").limit(max_labels), max_labels
+    return usable.where(draw < max_labels).orderBy(draw, "doc_id").limit(max_labels)
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.llm.arrays import mix, run_starts
-from signalframe.session import task_count
+from signalframe.session import default_options, task_count
 from signalframe.sources.folders import make_folder
 
 BLOCKS = "shard int, block binary"
@@ -180,8 +180,9 @@ class CountTable:
 
 
 def run(blocks: DataFrame) -> None:
-    """Compute the end of a chain of :meth:`CountTable.reduce`, which writes all its tables."""
-    blocks.write.format("noop").mode("append").save()
+    """Compute the end of a chain of :meth:`CountTable.reduce`, which writes its tables, and free its shuffles."""
+    with default_options(blocks.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        blocks.write.format("noop").mode("append").save()
 
 
 def _pack(packer: zstandard.ZstdCompressor, records: np.ndarray) -> bytes:

@@ -72,12 +72,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) ->
 
     Among different texts under one id a hash of the text decides, and of repeated rows one stays.
     """
-    key, copy = unused_name(docs, "member"), unused_name(docs, "copy")
+    key, copy, follows = (unused_name(docs, name) for name in ("member", "copy", "follows"))
     member = F.struct(F.col("doc_id").isNull().alias("unnamed"), document_key().alias("document"))
     groups = _with_leaders(docs.select(member.alias("member"), "text"), width, distance)
     followers = groups.where(F.col("member") != F.col("leader")).select(F.col("member").alias(key)).distinct()
-    rows = docs.withColumn(key, member).withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
-    return rows.where(F.col(copy) == 1).join(followers, key, "left_anti").drop(key, copy)
+    # The window and the join share one shuffle of the texts only if the key has exactly its stored type.
+    rows = docs.withColumn(key, member.cast(groups.schema["member"].dataType))
+    rows = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))).where(F.col(copy) == 1)
+    # An outer join, because Spark would move an anti join ahead of the step that removes repeated rows.
+    marked = rows.join(followers.withColumn(follows, F.lit(True)), key, "left")
+    return marked.where(F.col(follows).isNull()).drop(key, copy, follows)
 
 
 def hamming_links(fingerprints: DataFrame, distance: int) -> DataFrame:

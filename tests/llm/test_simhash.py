@@ -10,7 +10,7 @@ from signalframe.llm.queries import near_duplicate_groups
 from signalframe.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
 from signalframe.session import default_options
 from tests.compare import tuples
-from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, final_plan, prose, words_of
 
 
 def fingerprint(text: str | None) -> int:
@@ -81,5 +81,10 @@ def test_one_row_of_each_group_stays(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_texts_are_shuffled_once(spark, without_broadcasts):
+    plan = final_plan(drop_near_duplicates(documents(spark, ["same", "same", "other"])))
+    assert plan.partition("Scan ExistingRDD")[0].count("Exchange") == 1
+
+
 def test_the_query_matches_a_comparison_of_all_pairs(spark, corpus_dir, sample_texts):
     assert tuples(near_duplicate_groups(spark, corpus_dir)) == expected_groups(sample_texts)

@@ -55,21 +55,21 @@ def weighted_signatures(
     """
     signatures = np.zeros((n_bags, samples), np.uint32)
     starts = run_starts(bags)
-    # Terms are numbered in the order of their hashes, so that a tie goes the same way whatever other bags there are.
-    hashes, numbers = np.unique(hashes, return_inverse=True)
     distinct_weights, weight_codes = np.unique(weights, return_inverse=True)
-    entries, members = np.unique(numbers[terms] * len(distinct_weights) + weight_codes, return_inverse=True)
+    entries, members = np.unique(terms * len(distinct_weights) + weight_codes, return_inverse=True)
     entry_terms, entry_weights = np.divmod(entries, len(distinct_weights))
     log_weights = np.log(distinct_weights).astype(np.float32)[entry_weights]
-    # Positive floats order like their bits. With the entry's number below them, one minimum finds value and winner.
+    # Positive floats order like their bits. With the entry's rank below them, one minimum finds value and winner.
+    # Ranks follow the hashes, so that a tie goes the same way whatever other bags there are.
+    by_rank = np.argsort(hashes[entry_terms])
     contest = np.empty(len(entries), [("entry", "<u4"), ("value", "<f4")])
-    contest["entry"] = np.arange(len(entries))
+    contest["entry"][by_rank] = np.arange(len(entries))
     salts = mix(mix(np.full(samples, seed % (1 << 64), np.uint64)) + np.arange(samples, dtype=np.uint64))
     for sample, salt in enumerate(salts):
         step, scale, shift = (variate[entry_terms] for variate in _variates(hashes ^ salt))
         levels = np.floor(log_weights / step + shift)
         contest["value"] = scale * np.exp(step * (shift - levels - 1))
-        winners = np.minimum.reduceat(contest.view("<i8")[members], starts) & 0xFFFFFFFF
+        winners = by_rank[np.minimum.reduceat(contest.view("<i8")[members], starts) & 0xFFFFFFFF]
         names = mix(mix(hashes[entry_terms[winners]]) + levels[winners].astype(np.int64).view(np.uint64))
         signatures[bags[starts], sample] = np.maximum(names >> 32, 1)
     return signatures

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalframe.llm.joins import salted_join
 from signalframe.session import materialize
 
 
@@ -55,7 +56,8 @@ def rotate_perspectives(
     rows = _with_places(rows.toDF("dialogue", "turn", "speaker", "text"), turns_per_part)
     in_order = F.sort_array(F.collect_set(F.struct("turn", "checksum", "speaker", "text")))
     participants = materialize(rows.where(F.col("speaker") != system).select("dialogue", "speaker").distinct())
-    wanted = rows.select("dialogue", "place").distinct().join(participants.toDF("dialogue", "participant"), "dialogue")
+    places = materialize(rows.select("dialogue", "place").distinct())
+    wanted = salted_join(places, participants.toDF("dialogue", "participant"), ["dialogue"], ["place"])
     views = rows.groupBy("place").agg(in_order.alias("said")).join(wanted, "place")
 
     def as_message(said: Column) -> Column:
@@ -98,4 +100,5 @@ def _with_places(rows: DataFrame, size: int) -> DataFrame:
     crowded = materialize(blocks.where(F.col("total") > size).drop("total"))
     position = F.coalesce(F.pmod("turn", F.lit(size)), F.lit(0)) + F.col("checksum") / 2**32
     part = F.struct("block", F.coalesce(F.floor(position * F.col("pieces") / size), F.lit(0)).alias("piece"))
-    return rows.join(crowded, "range", "left").withColumn("place", F.struct("dialogue", part.alias("part")))
+    placed = salted_join(rows, crowded, ["range"], ["turn", "checksum"], "left")
+    return placed.withColumn("place", F.struct("dialogue", part.alias("part")))

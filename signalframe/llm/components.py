@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalframe.llm.joins import salted_join
 from signalframe.session import materialize
 
 
@@ -11,7 +12,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of non-null nodes, in any direction and with any repeats. Steps never add links, and
     their number grows with the logarithm of a component's size. A hub's neighbours are never gathered: its minimum is
-    an aggregate, and the join that hands it on reads two stored tables, so that adaptive execution can split it.
+    an aggregate, and the joins that hand it on are salted.
     """
     links = materialize(_downward(links))
     while True:
@@ -19,11 +20,12 @@ def component_roots(links: DataFrame) -> DataFrame:
         if _are_stars(lowest):
             return links
         # Large star: the larger neighbours of a node move on to the smallest that it knows.
-        moved = links.join(lowest.select(F.col("node").alias("root"), "lowest"), "root")
+        moved = salted_join(links, lowest.select(F.col("node").alias("root"), "lowest"), ["root"], ["node"])
         links = materialize(moved.select("node", F.col("lowest").alias("root")).distinct())
         # Small star: a node keeps only its smallest neighbour, and introduces its other smaller ones to that.
         lowest = materialize(links.groupBy("node").agg(F.min("root").alias("lowest")))
-        links = materialize(_downward(links.join(lowest, "node").select("root", "lowest").union(lowest)))
+        introduced = salted_join(links, lowest, ["node"], ["root"]).select("root", "lowest")
+        links = materialize(_downward(introduced.union(lowest)))
 
 
 def _downward(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ its own sketch (after Zhu et al., 2016). An item's sketch is a bottom-k MinHash,
 ``k`` a little above the number of shingles that the partition's largest item may lack. A document's sketch for a
 partition is its hashes up to the largest that any of those sketches holds. A contained item therefore always agrees
 with the document in several sketch values: no match is lost, while one stock phrase does not make a candidate.
-Candidates are then verified on all shingles.
+Candidates are then verified on all shingles. Both joins are salted, because many documents may hold one phrase or item.
 """
 
 from collections.abc import Iterator
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.arrays import owners
 from signalframe.llm.frames import document_key, map_texts, sliced, unused_name, with_fields
+from signalframe.llm.joins import salted_join
 from signalframe.llm.words import WHITESPACE_AND_PUNCTUATION, Words, sequence_hashes
 from signalframe.session import materialize
 
@@ -65,11 +66,13 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int) ->
     probes = held.select("document", "hashes", F.explode(ceilings).alias("partition", "ceiling"))
     probes = probes.select("document", "partition", F.explode(sketch).alias("value"))
     postings = index.select("item", "needed", "partition", F.explode("sketch").alias("value"))
-    agreeing = probes.join(postings, ["partition", "value"]).groupBy("document", "item", "needed").count()
-    candidates = agreeing.where(F.col("count") >= F.col("needed")).select("document", "item")
+    hits = salted_join(probes, postings, ["partition", "value"], ["document"])
+    agreeing = hits.groupBy("document", "item", "needed").count()
+    candidates = materialize(agreeing.where(F.col("count") >= F.col("needed")).select("document", "item"))
 
     shared = F.size(F.array_intersect("shingles", "hashes")).cast("long")
-    verified = candidates.join(index, "item").join(held, "document").withColumn("n_shared", shared)
+    with_items = salted_join(candidates, index, ["item"], ["document"])
+    verified = with_items.join(held, "document").withColumn("n_shared", shared)
     containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
     return verified.where(F.col("n_shingles") - F.col("n_shared") <= _may_lack(F.col("n_shingles"), threshold)).select(
         "document", "doc_id", "item.item_id", "n_shingles", "n_shared", containment

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from signalframe.llm.arrays import owners, ranges, run_starts
 from signalframe.llm.components import component_roots
 from signalframe.llm.frames import document_key, map_texts, unused_name
+from signalframe.llm.joins import salted_join
 from signalframe.llm.words import Words
 from signalframe.session import materialize, task_count
 
@@ -110,9 +111,9 @@ def _with_leaders(members: DataFrame, width: int, distance: int) -> DataFrame:
     roots = component_roots(hamming_links(classes, distance))
     linked = roots.union(roots.select("root", "root").toDF("node", "root").distinct()).toDF("fingerprint", "root")
     smallest = materialize(linked.join(classes, "fingerprint").groupBy("root").agg(F.min("own").alias("shared")))
-    leaders = classes.join(linked.join(smallest, "root"), "fingerprint", "left")
+    leaders = classes.join(salted_join(linked, smallest, ["root"], ["fingerprint"]), "fingerprint", "left")
     leaders = materialize(leaders.select("fingerprint", F.coalesce("shared", "own").alias("leader")))
-    return members.join(leaders, "fingerprint")
+    return salted_join(members, leaders, ["fingerprint"], ["member"])
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

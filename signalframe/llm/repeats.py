@@ -36,6 +36,7 @@ def remove_repeats(docs: DataFrame, width: int = 35, rounds: int = 3) -> DataFra
     Words are the runs between ASCII white space, compared as they are. All occurrences go, also those within one
     document, overlapping ones and those of repeated rows. ``n_words`` and ``n_removed`` are added. A word is cut with
     the white space after it, and everything else stays, so a text without repeats, or a null one, is unchanged.
+    Other columns are kept, whatever their names, and an empty table gives an empty one.
     ``rounds`` of recompression affect only the work; anchors are sparsest if their contexts fill about half a window.
     """
     if not 0 < width <= MAX_WIDTH or not 0 <= rounds <= MAX_ROUNDS:
@@ -67,7 +68,10 @@ def remove_repeats(docs: DataFrame, width: int = 35, rounds: int = 3) -> DataFra
     lone_anchors = _occurring_once(keyed.select(key, "text").mapInArrow(name_stretches, _NAMED)).toDF(key, by_anchor)
     suspects = keyed.join(lone_anchors, key, "left")
     # All columns go in here, so that Spark sees the same shuffle of the documents below both joins and reuses it.
-    lone_windows = _occurring_once(suspects.mapInArrow(name_windows, _NAMED)).toDF(key, by_words)
+    # Those that only ride along are numbered, because mapInArrow takes no name that is repeated or holds a dot.
+    names = enumerate(map(str.lower, suspects.columns))
+    renamed = suspects.toDF(*(name if name in (key, by_anchor, "text") else f"other_{n}" for n, name in names))
+    lone_windows = _occurring_once(renamed.mapInArrow(name_windows, _NAMED)).toDF(key, by_words)
     cleared = F.flatten(F.array_compact(F.array(by_anchor, by_words)))
     result = costly_udf(cut, "text string, n_words bigint, n_removed bigint")("text", cleared)
     return with_fields(suspects.join(lone_windows, key, "left"), result).drop(key, by_anchor, by_words)

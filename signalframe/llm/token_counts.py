@@ -28,8 +28,9 @@ from signalframe.llm.frames import sliced
 from signalframe.llm.words import starts_character, utf8
 
 RULES = ("first", "last", "proportional")
-# How the public byte-level vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the public byte-level vocabularies split a text before merging. Taking white space in blocks matches the same,
+# but keeps a run of a million blanks from overflowing the matcher's stack.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s+(?!\S)|\s+"""
 SENTENCE_END = r"[.!?]\s+|\n\s*"
 
 COUNTS = (
@@ -91,7 +92,8 @@ def count_by_span(
     ``part`` numbers the spans from 0, ``n_crossing`` counts the tokens that lie partly inside one, and ``doc_tokens``
     those of the whole text. Spans are in code points, may overlap or leave gaps, and are clipped to the text. A null
     start or end means the text's own, and a document without spans gives no row. ``ranks_path`` is a tiktoken rank
-    file, which only the submitting process reads. The names of special tokens are ordinary text.
+    file, which only the submitting process reads. The names of special tokens are ordinary text, and bytes that are not
+    UTF-8 count as replacement characters.
     """
 
     def given(batch: pa.RecordBatch) -> tuple:
@@ -149,7 +151,7 @@ def _count(docs: DataFrame, spans_of: Callable, ranks_path: str, rule: str, patt
                 }
             )
 
-    return docs.mapInArrow(count, COUNTS)
+    return docs.withColumn("text", F.make_valid_utf8("text")).mapInArrow(count, COUNTS)
 
 
 class _Tokenizer:

@@ -72,6 +72,26 @@ def test_odd_tables(spark, ranks):
     assert count_by_section(documents(spark, ["So it goes. " * 200_000]), ranks).count() == 200_000
 
 
+def test_runs_of_white_space_are_split_as_the_other_library_splits_them(spark, ranks, offsets):
+    sizes = (255, 256, 257, 258, 512, 513)
+    texts = [f"a{blank * size}{after}" for blank in " \n\u00a0" for size in sizes for after in ("", "b")]
+    totals = count_by_section(documents(spark, texts).coalesce(1), ranks).select("doc_id", "doc_tokens").distinct()
+    assert tuples(totals) == [(number, len(offsets(text))) for number, text in enumerate(texts)]
+
+
+def test_runs_of_over_a_million_equal_characters_are_counted(spark, ranks):
+    # The vocabulary has no token of two spaces, but one of two line feeds and one of eight times x.
+    docs = documents(spark, [" " * 1_200_000 + "a", "\n" * 1_200_000, "x" * 1_200_000])
+    assert tuples(count_by_section(docs, ranks), "doc_id", "n_tokens") == [(0, 1_200_000), (1, 600_000), (2, 150_000)]
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, ranks):
+    # Corrupted on purpose, for the test.
+    broken = spark.sql("SELECT 0L AS doc_id, concat('So ', string(x'80'), '. It goes.') AS text")
+    mended = documents(spark, ["So \ufffd. It goes."])
+    assert count_by_section(broken, ranks).collect() == count_by_section(mended, ranks).collect()
+
+
 def test_the_sentences_of_the_query_add_up_to_their_documents(spark, corpus_dir, sample_texts, offsets):
     sentences = sentence_token_counts(spark, corpus_dir)
     totals = sentences.groupBy("doc_id").agg(F.sum("n_tokens"), F.expr("sum(end - start)"))

@@ -11,6 +11,8 @@ from signalframe.llm.arrays import mix, offsets_of, owners, ranges, run_starts,
 from signalframe.llm.words import byte_strings, starts_character, utf8
 
 SPACE_MARK = "▁"
+# Chunks are walked side by side for this many pieces. The number affects only the speed, never a draw.
+STEPS_SIDE_BY_SIDE = 64
 
 
 @dataclass(frozen=True)
@@ -141,21 +143,40 @@ class Lattice:
         places = np.maximum(self.cuts[ranges(first, last - first)], np.repeat(starts, last - first))
         salts = np.repeat(seeds - starts.view(np.uint64), last - first)
         chosen = np.full(len(self.nodes), -1, np.int32)
-        while len(places):
-            edges = self.first_edges.take(self.nodes.take(places))
-            rest = uniform(mix(salts + places.view(np.uint64))) - self._shares[edges]
-            undecided = np.arange(len(edges))
-            while len(further := np.flatnonzero(rest >= 0)):
-                undecided = undecided[further]
-                edges[undecided] = following = edges[undecided] + 1
-                rest = rest[further] - self._shares[following]
-            chosen[places] = edges
+        for _ in range(STEPS_SIDE_BY_SIDE):
+            if not len(places):
+                break
+            chosen[places] = edges = self._draw_edges(places, salts)
             steps = self._onward[edges]
             going = np.flatnonzero(steps > 0)
             places, salts = (places + steps)[going], salts[going]
+        for place, salt in zip(places.tolist(), salts):
+            visited, edges = self._finish_chunk(place, salt)
+            chosen[visited] = edges
         taken = np.flatnonzero(chosen >= 0)
         return np.split(chosen[taken].astype(np.int64), np.searchsorted(taken, starts))[1:]
 
+    def _draw_edges(self, places: np.ndarray, salts: np.ndarray | np.uint64) -> np.ndarray:
+        """One edge out of each place, by its probability."""
+        edges = self.first_edges.take(self.nodes.take(places))
+        rest = uniform(mix(salts + places.view(np.uint64))) - self._shares[edges]
+        undecided = np.arange(len(edges))
+        while len(further := np.flatnonzero(rest >= 0)):
+            undecided = undecided[further]
+            edges[undecided] = following = edges[undecided] + 1
+            rest = rest[further] - self._shares[following]
+        return edges
+
+    def _finish_chunk(self, place: int, salt: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+        """The places and edges of a path to the end of a long chunk: draw at every byte at once, then follow."""
+        places = np.arange(place, self.cuts[np.searchsorted(self.cuts, place, "right")])
+        edges = self._draw_edges(places, salt)
+        steps, visited, offset = self.steps[edges].tolist(), [], 0
+        while offset < len(steps):
+            visited.append(offset)
+            offset += steps[offset]
+        return places[visited], edges[visited]
+
 
 def _match_pieces(
     index: PieceIndex, letters: np.ndarray, places: np.ndarray, remaining: np.ndarray

@@ -148,9 +148,6 @@ class _Search:
         negated, _, paths = heapq.heappop(self.agenda)
         return paths, -negated
 
-    def _place_after(self, edges: np.ndarray) -> int:
-        return self.start + self.lattice.lengths[self.lattice.pieces[edges]].sum()
-
     def _gumbel(self, location: float, below: float = math.inf) -> float:
         """A Gumbel variate, on the condition that it is less than ``below``."""
         free = location - math.log(-math.log((self.random.getrandbits(52) + 0.5) * 2.0**-52))

@@ -3,11 +3,12 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from signalframe.llm.lattice import PieceVocabulary
+from signalframe.llm.lattice import Lattice, PieceIndex, PieceVocabulary
 from signalframe.llm.queries import PIECE_MODEL, sampled_segmentations
 from signalframe.llm.segmentation import decode_pieces, sample_segmentations
 from signalframe.llm.tables import tokenizer_path
@@ -103,3 +104,12 @@ def test_the_query_encodes_every_document(spark, corpus_dir, sample_texts, proce
     rows = sampled_segmentations(spark, corpus_dir).toArrow().to_pylist()
     assert {row["doc_id"] for row in rows} == set(sample_texts)
     assert all(processor.decode(row["ids"]) == sample_texts[row["doc_id"]] for row in rows)
+
+
+def test_long_unbroken_stretches_get_the_same_draws_however_they_are_walked(vocabulary, monkeypatch):
+    texts = pa.array([*ODD_TEXTS, " " * 3000, "thereisnospacehere" * 200 + " é" + "=" * 900])
+    lattice, numbers, paths = Lattice(PieceIndex(vocabulary), texts), np.arange(len(texts)), []
+    for steps in (0, 3, 10_000):
+        monkeypatch.setattr("signalframe.llm.lattice.STEPS_SIDE_BY_SIDE", steps)
+        paths.append([path.tolist() for path in lattice.sample(numbers, lattice.text_starts, numbers.view(np.uint64))])
+    assert paths[0] == paths[1] == paths[2]

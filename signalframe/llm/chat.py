@@ -58,7 +58,9 @@ def rotate_perspectives(
     participants = materialize(rows.where(F.col("speaker") != system).select("dialogue", "speaker").distinct())
     places = materialize(rows.select("dialogue", "place").distinct())
     wanted = salted_join(places, participants.toDF("dialogue", "participant"), ["dialogue"], ["place"])
-    views = rows.groupBy("place").agg(in_order.alias("said")).join(wanted, "place")
+    # The aggregate and the join share one shuffle of the texts only if the key has exactly its stored type.
+    place = F.col("place").cast(places.schema["place"].dataType)
+    views = rows.withColumn("place", place).groupBy("place").agg(in_order.alias("said")).join(wanted, "place")
 
     def as_message(said: Column) -> Column:
         own, instruction = said["speaker"] == F.col("participant"), said["speaker"] == system

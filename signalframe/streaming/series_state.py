@@ -20,6 +20,8 @@ from signalframe.streaming.runner import thin_out
 
 # One day's version in force, published in microseconds since 1970. The price is NaN if it has no usable close.
 BAR = np.dtype([("day", "<i4"), ("published", "<i8"), ("quote_id", "<i8"), ("price", "<f8")])
+# Updated states that a worker may hold before it has to hand them back.
+HELD_STATE_BYTES = 8 * 2**20
 
 
 def latest_prices(quotes: DataFrame, count: int) -> DataFrame:
@@ -32,7 +34,7 @@ def latest_prices(quotes: DataFrame, count: int) -> DataFrame:
         last_day = after["day"][-1] if len(after) else 0
         return {"day": [last_day], "n_prices": [len(after)], "prices": [after["price"][::-1][:count].copy()]}
 
-    return _track(quotes, tail, "n_prices bigint, prices array<double>")
+    return _track(quotes, tail, "n_prices bigint, prices array<double>", {"n_prices": 0, "prices": np.empty(0)})
 
 
 def revised_windows(quotes: DataFrame, width: int, since: dt.date) -> DataFrame:
@@ -56,13 +58,22 @@ def revised_windows(quotes: DataFrame, width: int, since: dt.date) -> DataFrame:
         changed = (np.nan_to_num(old) != np.nan_to_num(new)).any(axis=1) & (days >= first_day)
         return {"day": days[changed], **dict(zip(names, new[changed].T))}
 
-    return _track(quotes, revisions, ", ".join(f"{name} double" for name in names))
+    return _track(quotes, revisions, ", ".join(f"{name} double" for name in names), dict.fromkeys(names, 0.0))
 
 
-def _track(quotes: DataFrame, describe: Callable[[np.ndarray, np.ndarray], dict], fields: str) -> DataFrame:
-    """Merge quotes into their symbols' state, and emit what ``describe`` makes of a series before and after."""
+def _track(
+    quotes: DataFrame, describe: Callable[[np.ndarray, np.ndarray], dict], fields: str, blank: dict
+) -> DataFrame:
+    """Merge quotes into their symbols' state, and emit what ``describe`` makes of a series before and after.
+
+    Updated states leave a worker only with a full batch of output rows, and a whole history may yield one row or none.
+    So when enough of them wait, the batch is filled up with rows of ``blank`` fields, which are dropped again.
+    """
+    batch_rows = max(int(quotes.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")), 0)
+    held_bytes = 0
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        nonlocal held_bytes
         bars = np.frombuffer(state.get[0] if state.exists else b"", BAR)
         before = bars[~np.isnan(bars["price"])]
         for chunk in chunks:
@@ -71,6 +82,10 @@ def _track(quotes: DataFrame, describe: Callable[[np.ndarray, np.ndarray], dict]
         after = bars[~np.isnan(bars["price"])]
         if not np.array_equal(before[["day", "price"]], after[["day", "price"]]):
             yield pd.DataFrame({"symbol": key[0], **describe(before, after)})
+        held_bytes += bars.nbytes
+        if held_bytes >= HELD_STATE_BYTES:
+            held_bytes = 0
+            yield pd.DataFrame([{"symbol": None, "day": 0, **blank}]).take(np.zeros(batch_rows + 1, int))
 
     versions = quotes.where(HAS_BAR_KEY).select(
         "symbol",
@@ -83,7 +98,7 @@ def _track(quotes: DataFrame, describe: Callable[[np.ndarray, np.ndarray], dict]
     changes = by_symbol.applyInPandasWithState(
         update, f"symbol string, day int, {fields}", "bars binary", "update", GroupStateTimeout.NoTimeout
     )
-    return changes.withColumn("date", F.date_from_unix_date("day")).drop("day")
+    return changes.where("symbol IS NOT NULL").withColumn("date", F.date_from_unix_date("day")).drop("day")
 
 
 def _merged(bars: np.ndarray, arrivals: np.ndarray) -> np.ndarray:

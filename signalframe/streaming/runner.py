@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
 from threading import Lock
 
 import numpy as np
@@ -18,8 +17,8 @@ FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 ANY_AGE = "3650000d"
 SWEEP_SECONDS = 60
-# Half a million rows by default: little memory, yet far more than a flooding symbol has dates.
-ARROW_BATCHES_PER_CHUNK = 50
+# Little memory, yet far more than a flooding symbol has dates.
+ROWS_PER_CHUNK = 100_000
 
 # No row may be dropped for lateness, so state never expires. Unless the session says otherwise, it is kept off the
 # heap, saved incrementally, and not counted on every write.
@@ -71,7 +70,7 @@ def thin_out(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, ARROW_BATCHES_PER_CHUNK)):
+        for chunk in _chunks(batches):
             rows = pa.Table.from_batches(chunk).combine_chunks()
             if order:
                 rows = rows.sort_by([(name, "ascending") for name in order])
@@ -118,3 +117,15 @@ def run_stream(
             sweep()
         finally:
             query.stop()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    chunk, n_rows = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        n_rows += len(batch)
+        if n_rows >= ROWS_PER_CHUNK:
+            yield chunk
+            chunk, n_rows = [], 0
+    if chunk:
+        yield chunk

@@ -1,5 +1,6 @@
 """Descriptive statistics of raw sources and of return series."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,21 +9,36 @@ from pyspark.sql import functions as F
 from signalframe.functions.numbers import RETURN_DIGITS, is_price, rounded, rounded_sql
 from signalframe.functions.trading import annualized_volatility
 from signalframe.operators.windows import SYMBOL, by_date, series_length, whole_series
+from signalframe.session import task_count
 
 HISTOGRAM_BINS = 35
+QUOTES_PER_TASK = 500_000
 
 
-def feed_profile(quotes: DataFrame) -> DataFrame:
+def feed_profile(quotes: DataFrame, quotes_per_task: int = QUOTES_PER_TASK) -> DataFrame:
     """Per symbol of the raw feed: rows, messages, dates, revised dates and the state of the closing prices.
 
-    Counts are rolled up from messages to days to symbols, so a heavily polled symbol is spread over all tasks.
+    Counts are rolled up from messages to days to symbols, so a heavily polled symbol is spread over all tasks. Nearly
+    every row is a message and a day of its own, which a task has to hold, so the feed is counted to size the tasks.
     """
-    days = quotes.groupBy("symbol", "quote_date").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("quote_id").alias("n_quotes"),
-        F.count_if(is_price("close_price")).alias("n_valid"),
-        F.expr("count_if(close_price IS NULL OR isnan(close_price))").alias("n_missing"),
+    tasks = max(task_count(quotes.sparkSession), math.ceil(quotes.count() / quotes_per_task))
+    day = ["symbol", "quote_date"]
+    messages = quotes.select(
+        *day,
+        "quote_id",
+        F.pmod(F.hash("quote_id"), F.lit(tasks)).alias("share"),
+        is_price("close_price").alias("is_valid"),
+        F.expr("close_price IS NULL OR isnan(close_price)").alias("is_missing"),
     )
+    counts = {
+        "n_rows": F.count("*"),
+        "n_quotes": F.count_distinct("quote_id"),
+        "n_valid": F.count_if("is_valid"),
+        "n_missing": F.count_if("is_missing"),
+    }
+    dealt = messages.repartition(tasks, *day, "share")
+    shares = dealt.groupBy(*day, "share").agg(*[count.alias(name) for name, count in counts.items()])
+    days = shares.repartition(tasks, *day).groupBy(*day).agg(*[F.sum(name).alias(name) for name in counts])
     return days.groupBy("symbol").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_quotes").alias("n_quotes"),

@@ -1,14 +1,17 @@
 """Downloaded histories, one CSV file per symbol, and lists of symbols, one per line."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.functions.text import escape_line, unescape_line
 from signalframe.operators.windows import spread
 from signalframe.session import checkpoint, default_options, listing_options
-from signalframe.sources.folders import list_names
+from signalframe.sources.folders import full_uri, list_names, make_folder
 from signalframe.sources.quote_files import HEADERS
 from signalframe.sources.reports import EXACT_CSV
 from signalframe.sources.tables import empty_table
@@ -19,7 +22,14 @@ HISTORY_SCHEMA = (
 
 
 def write_by_symbol(bars: DataFrame, path: str) -> None:
-    """Write each symbol's bars in date order to a CSV file in a folder of its own, with the symbol as ``Name``."""
+    """Write each symbol's bars in date order to a CSV file in a folder of its own, with the symbol as ``Name``.
+
+    On a mounted folder Spark's writer may start several processes per file to set permissions, and then moves the
+    folders into place one by one, so there the tasks write the files themselves.
+    """
+    if full_uri(bars.sparkSession, path).startswith("file:"):
+        _write_mounted(_history_texts(bars), path)
+        return
     columns = [f"{column} AS `{header}`" for header, column in HEADERS.items()]
     rows = bars.withColumn("ticker", _folder_name()).selectExpr("ticker", *columns, "symbol AS Name")
     ordered = spread(rows, ["ticker"]).sortWithinPartitions("ticker", "Date")
@@ -49,6 +59,40 @@ def read_symbol_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(unescape_line(F.col("value")).alias("symbol"))
 
 
+def _history_texts(bars: DataFrame) -> DataFrame:
+    """Each symbol's ``ticker`` and the ``text`` of its file, whose size the calendar bounds."""
+    fields = [F.coalesce(F.col(column).cast("string"), F.lit("")) for column in HEADERS.values()]
+    lines = F.sort_array(F.collect_list(F.struct("quote_date", "line")))["line"]
+    rows = spread(bars).select("symbol", "quote_date", F.concat_ws(",", *fields).alias("line"))
+    quoting = {option: str(value) for option, value in EXACT_CSV.items()}
+    ending = F.concat(F.to_csv(F.struct(F.lit(None).cast("string"), "symbol"), quoting), F.lit("\n"))
+    header = F.lit(",".join([*HEADERS, "Name"]) + "\n")
+    files = rows.groupBy("symbol").agg(lines.alias("lines")).withColumn("ending", ending)
+    text = F.concat(header, F.expr("array_join(lines, ending)"), "ending")
+    return files.select(_folder_name().alias("ticker"), text.alias("text"))
+
+
+def _write_mounted(files: DataFrame, path: str) -> None:
+    """Write to a new ``path``. A file appears whole, and a retried task writes the same one again."""
+    if list_names(files.sparkSession, path):
+        raise FileExistsError(path)
+    uri = make_folder(files.sparkSession, path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for ticker, text in zip(batch["ticker"].to_pylist(), batch["text"]):
+                folder = f"{root}/ticker={ticker}"
+                draft = f"{folder}/.{uuid.uuid4().hex}"
+                system.create_dir(folder, recursive=False)
+                with system.open_output_stream(draft) as stream:
+                    stream.write(text.as_buffer())
+                system.move(draft, f"{folder}/part-00000.csv")
+            yield batch.select(["ticker"])
+
+    files.mapInArrow(write, "ticker string").write.format("noop").mode("append").save()
+
+
 def _folder_name() -> Column:
     """The symbol itself if it is safe on any file system, else its readable part and a hash that keeps it apart."""
     hashed = F.expr("left(regexp_replace(symbol, '[^A-Za-z0-9.-]', '_'), 40) || '~' || md5(symbol)")

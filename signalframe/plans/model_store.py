@@ -51,7 +51,7 @@ def refresh_models(prices: DataFrame, table: KeyedTable, symbols_per_write: int
     Symbols without prices leave it, and those that cannot be fitted are stored with the reason. Returns each symbol's
     ``change_type`` and ``old_status``. ``prices`` is read twice, so it should be a stored table.
     """
-    stored = table.read()
+    stored = table.read(columns=["symbol", "history", "status"])
     histories = prices.groupBy("symbol").agg(F.bit_xor(F.xxhash64("date", "price")).alias("history"))
     old = stored.selectExpr("symbol", "history AS old_history", "status AS old_status").distinct()
     change = """CASE WHEN old_status IS NULL THEN 'insert' WHEN history IS NULL THEN 'delete'
@@ -59,7 +59,7 @@ def refresh_models(prices: DataFrame, table: KeyedTable, symbols_per_write: int
     changes = materialize(histories.join(old, "symbol", "full").selectExpr("symbol", change, "old_status", "history"))
     counts = Counter(dict(changes.groupBy("change_type").count().collect()))
     if counts["delete"]:
-        table.upsert(stored.join(changes.where("change_type = 'delete'"), "symbol", "left_semi"), delete_where="true")
+        table.upsert(table.read(changes.where("change_type = 'delete'").select("symbol")), delete_where="true")
     if n_writes := min(math.ceil((counts["insert"] + counts["update"]) / symbols_per_write), MAX_WRITES):
         stale = changes.where("change_type IN ('insert', 'update')")
         stale = stale.selectExpr("symbol", "history", f"int(pmod(xxhash64(symbol), {n_writes})) AS write_no")
@@ -72,18 +72,18 @@ def refresh_models(prices: DataFrame, table: KeyedTable, symbols_per_write: int
 
 def stored_fit_report(prices: DataFrame, table: KeyedTable) -> DataFrame:
     """Each fit of a refreshed store with ``n_hits``: the training days that the reloaded model and edges get right."""
-    stored = table.read()
+    stored = table.read(columns=[*table.keys, *FIT_FACTS, *EDGES])
     edges = stored.where(IS_FITTED).select("symbol", *EDGES).distinct()
     days = digitize_by_edges(lagged_returns(spread(prices)).join(edges, "symbol"))
-    scored = derive_positions(pattern_table(days, BINS), stored, BINS)
+    scored = derive_positions(pattern_table(days, BINS), table.read(), BINS)
     positions = stack_positions(scored, {name: F.col(f"pos_{name}") for name in MODELS}, label="model_name")
     hits = positions.groupBy(*table.keys).agg(F.sum(training_hits("position")).alias("n_hits"))
-    return stored.select(*table.keys, *FIT_FACTS, *EDGES).join(hits, list(table.keys), "left")
+    return stored.join(hits, list(table.keys), "left")
 
 
 def coming_day_positions(prices: DataFrame, table: KeyedTable) -> DataFrame:
     """Each stored model's position for the day after its symbol's last price."""
-    fitted = table.read().where(IS_FITTED)
+    edges = table.read(columns=["symbol", "status", *EDGES]).where(IS_FITTED).drop("status").distinct()
     # Seen from the coming day, the last return is the first lag, and every other lag is one day older.
     last_days = (
         lagged_returns(spread(prices), len(LAGS) - 1)
@@ -92,8 +92,8 @@ def coming_day_positions(prices: DataFrame, table: KeyedTable) -> DataFrame:
         .select("symbol", "date", "log_return", *LAGS[:-1])
         .toDF("symbol", "last_date", *LAGS)
     )
-    patterns = digitize_by_edges(last_days.join(fitted.select("symbol", *EDGES).distinct(), "symbol"))
-    scored = derive_positions(patterns.select("symbol", "last_date", *BINS), fitted, BINS)
+    patterns = digitize_by_edges(last_days.join(edges, "symbol"))
+    scored = derive_positions(patterns.select("symbol", "last_date", *BINS), table.read(), BINS)
     return scored.select("symbol", "last_date", *BINS, *[f"pos_{name}" for name in MODELS])
 
 

@@ -46,13 +46,16 @@ class KeyedTable:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows in force. ``matching``, a frame of keys, narrows them to those, and only their sections are read."""
+    def read(self, matching: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows in force. ``matching``, a frame of keys, narrows them to those, and only their sections are read.
+
+        Competing rows are settled with all their ``columns``, so naming few here saves more than selecting them later.
+        """
         parts = self._folder.manifest()
         if parts and matching is not None:
             wanted = self._sections_of(matching)
             parts = {path: wanted.intersection(sections) for path, sections in parts.items()}
-        return self._settled(parts, matching).where("NOT is_deleted").select(self.columns)
+        return self._settled(parts, matching, columns).where("NOT is_deleted").select(*(columns or self.columns))
 
     def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
         """Atomically merge ``rows``, at most one per key. Those meeting ``delete_where`` remove their key.
@@ -79,12 +82,15 @@ class KeyedTable:
     def _sections_in(self, part: str) -> list[int]:
         return sorted(int(name.partition("=")[2]) for name in list_names(self.spark, part) if "=" in name)
 
-    def _settled(self, parts: Parts, matching: DataFrame | None = None) -> DataFrame:
+    def _settled(
+        self, parts: Parts, matching: DataFrame | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame:
         holders = Counter(section for sections in parts.values() for section in sections)
         contested = {section for section, count in holders.items() if count > 1}
-        values = [*(name for name in self.columns if name not in self.keys), "is_deleted"]
+        values = [*(name for name in columns or self.columns if name not in self.keys), "is_deleted"]
         winners = one_per_key(self._scan(parts, contested, matching), self.keys, values, self.order, self.pick)
-        return self._scan(parts, holders.keys() - contested, matching).drop("part_no").unionByName(winners)
+        unopposed = self._scan(parts, holders.keys() - contested, matching)
+        return unopposed.drop(*set(unopposed.columns).difference(winners.columns)).unionByName(winners)
 
     def _scan(self, parts: Parts, wanted: set[int], matching: DataFrame | None) -> DataFrame:
         """The stored rows of some sections. The folders of the others are not even listed."""

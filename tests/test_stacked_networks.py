@@ -6,6 +6,7 @@ import pytest
 from signalframe.models.arrays import stacks
 from signalframe.models.dense import DenseNetwork, initial_weights
 from signalframe.models.up_network import DECAY, EPSILON, LEARNING_RATE, UpNetwork
+from signalframe.session import default_options
 
 MODEL = UpNetwork(["a", "b"], passes=3)
 
@@ -44,3 +45,24 @@ def test_more_blocks_take_no_more_calls(monkeypatch):
 
 def test_stacks_hold_every_item_within_their_room():
     assert list(stacks([1, 2, 3, 9, 1, 1, 4], int, room=6)) == [[1, 2], [3], [9], [1, 1], [4]]
+
+
+def test_series_that_share_a_task_get_the_networks_that_they_would_alone(spark, capsys):
+    days = spark.range(900).selectExpr(
+        "CASE WHEN id < 200 THEN NULL WHEN id < 250 THEN 'RISING' ELSE string(id % 3) END AS symbol",
+        "date_from_unix_date(int(id)) AS date",
+        "sin(id) AS a",
+        "cos(id * 0.7) AS b",
+        "int(a * b > 0 OR symbol <=> 'RISING') AS is_up",
+        "id % 2 = 0 AS is_train",
+    )
+    with default_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        fitted = MODEL.fit_each_series(days)
+        found = fitted.toPandas().sort_values("date")
+    fitted.explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out
+    assert len(found) == 850
+    for _, series in found.groupby("symbol", dropna=False):
+        weights = trained_alone(series.loc[series.is_train, ["a", "b", "is_up"]].to_numpy())
+        scores = DenseNetwork(MODEL.sizes, weights).forward(series[["a", "b"]].to_numpy()).ravel()
+        np.testing.assert_allclose(series.probability, 1 / (1 + np.exp(-scores)), atol=1e-6)

@@ -27,7 +27,7 @@ def nested_to_matrices(nested: pa.ListArray) -> list[np.ndarray | None]:
 
 def to_lists(arrays: Iterable[np.ndarray | None], kind: pa.DataType) -> pa.Array:
     """A list column with one vector or matrix per row. Rows are converted one by one, to keep memory low."""
-    return pa.concat_arrays([pa.array([None if array is None else array.tolist()], kind) for array in arrays])
+    return pa.concat_arrays([pa.nulls(1, kind) if array is None else _nested(array[None], kind) for array in arrays])
 
 
 def stacks(items: Iterable[T], size: Callable[[T], int], room: int) -> Iterator[list[T]]:
@@ -47,3 +47,12 @@ def log_softmax(scores: np.ndarray) -> np.ndarray:
     """Row-wise log probabilities of class scores."""
     shifted = scores - scores.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+
+
+def _nested(values: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """An entry for each item of the first axis, with further axes as lists. No number becomes a Python object."""
+    if values.ndim == 1:
+        return pa.array(values, kind)
+    rows, width, *inner = values.shape
+    items = _nested(values.reshape(rows * width, *inner), kind.value_type)
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, items, kind)

@@ -21,6 +21,7 @@ from signalframe.operators.backtest import (
 )
 from signalframe.operators.series import aligned_series, instrument_series, symbol_series, with_instrument_names
 from signalframe.operators.splits import in_sample, shuffled_split
+from signalframe.operators.windows import spread
 from signalframe.plans.classifiers import FIVE_BINARY, FIVE_DIGITIZED, RANDOM, SEQUENTIAL, TWO_BINARY
 from signalframe.plans.clusters import cluster_days
 from signalframe.plans.crossover import backtest_crossover, search_windows, top_windows
@@ -157,11 +158,15 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_equity_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily positions and growth of the regressions, clusters, pattern rule and random-split classifiers, to chart."""
     prices = materialize(read_aligned(spark, data_dir))
+    positions = {name: F.col(f"pos_{name}") for name in MODELS}
+    classified = RANDOM.test_days(prices, classify).select("symbol", "date", "log_return", *positions.values())
     traded = [
-        _regression_days(prices),
+        _regression_days(spread(prices)),
         _named(cluster_days(prices), "cluster"),
-        _named(frequency_days(prices), "frequency"),
-        stack_positions(RANDOM.test_days(prices, classify), {name: F.col(f"pos_{name}") for name in MODELS}),
+        _named(frequency_days(spread(prices)), "frequency"),
+        stack_positions(spread(classified), positions),
     ]
-    days = combine_results(*[rows.select(*STRATEGY, "date", "position", "log_return") for rows in traded])
-    return with_instrument_names(with_equity_curves(days.withColumn("strategy_return", strategy_return()), STRATEGY))
+    # Curves are drawn while each study's days are still partitioned by series; their union would be shuffled again.
+    earning = strategy_return().alias("strategy_return")
+    days = [rows.select(*STRATEGY, "date", "position", "log_return", earning) for rows in traded]
+    return with_instrument_names(combine_results(*[with_equity_curves(rows, STRATEGY) for rows in days]))

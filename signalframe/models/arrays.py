@@ -1,6 +1,7 @@
 """Conversions between Arrow and NumPy that the solvers share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from typing import TypeVar
 
 import numpy as np
@@ -44,9 +45,9 @@ def stacks(items: Iterable[T], size: Callable[[T], int], room: int) -> Iterator[
 
 
 def log_softmax(scores: np.ndarray) -> np.ndarray:
-    """Row-wise log probabilities of class scores."""
-    shifted = scores - scores.max(axis=1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+    """Row-wise log probabilities of class scores. The few classes are combined as columns, which beats a loop a row."""
+    shifted = scores - reduce(np.maximum, scores.T)[:, None]
+    return shifted - np.log(reduce(np.add, np.exp(shifted).T))[:, None]
 
 
 def _nested(values: np.ndarray, kind: pa.DataType) -> pa.Array:

@@ -1,6 +1,7 @@
 """L2-penalized logistic regression on a pattern table, by Newton's method."""
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -40,13 +41,19 @@ class Logistic:
         return self.probabilities(parameters, patterns).argmax(axis=1) - 1
 
 
+@cache
+def _hessian_masks(classes: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of weights belong to the same class, and which to the same column."""
+    return np.kron(np.eye(classes), np.ones((width, width))), np.tile(np.eye(width), (classes, classes))
+
+
 def _minimize(design: np.ndarray, counts: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     classes = counts.shape[1]
     width = design.shape[1]
     days = counts.sum(axis=1, keepdims=True)
-    same_class = np.kron(np.eye(classes), np.ones((width, width)))
+    same_class, same_column = _hessian_masks(classes, width)
     # Shifting all classes alike changes no probability. Stiffening that direction keeps the Hessian regular.
-    fixed_curvature = np.diag(np.tile(penalty, classes)) + days.sum() * np.tile(np.eye(width), (classes, classes))
+    fixed_curvature = np.diag(np.tile(penalty, classes)) + days.sum() * same_column
     repeated = np.tile(design, classes)
 
     def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:

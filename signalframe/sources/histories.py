@@ -19,6 +19,8 @@ from signalframe.sources.tables import empty_table
 HISTORY_SCHEMA = (
     "Date date, High double, Low double, Open double, Close double, Volume bigint, `Adj Close` double, Name string"
 )
+# Every file gets a parser of its own, whose default buffers take 2 MB: far more than a history holds.
+SMALL_BUFFERS = {"inputBufferSize": 2**15, "maxColumns": 256}
 
 
 def write_by_symbol(bars: DataFrame, path: str) -> None:
@@ -38,7 +40,7 @@ def write_by_symbol(bars: DataFrame, path: str) -> None:
 
 def read_histories(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The bars that :func:`write_by_symbol` wrote. A file that does not fit the schema fails the read."""
-    reader = spark.read.schema(HISTORY_SCHEMA).options(**EXACT_CSV)
+    reader = spark.read.schema(HISTORY_SCHEMA).options(**EXACT_CSV, **SMALL_BUFFERS)
     with default_options(spark, listing_options(spark)):
         rows = reader.csv(list(paths), mode="FAILFAST", enforceSchema=False, multiLine=True, recursiveFileLookup=True)
     columns = [f"`{header}` AS {column}" for header, column in HEADERS.items()]

@@ -31,12 +31,16 @@ def run_download(universe: DataFrame, quotes: DataFrame, output: str, run_date:
 
 
 def run_retry(quotes: DataFrame, output: str, run_date: dt.date, years: int = YEARS) -> None:
-    """Add the histories of failed symbols that have data by now. Finished histories are not touched."""
+    """Add the histories of failed symbols that have data by now. Finished histories are not touched.
+
+    The feed is scanned once, and only the failed symbols' quotes go any further.
+    """
     spark = quotes.sparkSession
-    failed = still_failing(spark, output)
-    if not only_listed(listed_symbols(trailing_years(quotes, run_date, years)), failed).isEmpty():
+    failed = materialize(still_failing(spark, output))
+    wanted = materialize(only_listed(trailing_years(quotes, run_date, years), failed))
+    if not wanted.isEmpty():
         with VersionedFolder(spark, output).extending() as path:
-            _fetch(failed, quotes, path, run_date, years)
+            _fetch(failed, wanted, path, run_date, years)
 
 
 def run_download_matrix(spark: SparkSession, download: str, output: str) -> None:

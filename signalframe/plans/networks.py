@@ -15,7 +15,7 @@ from signalframe.operators.patterns import COUNTS, IS_FITTED, modal_direction, p
 from signalframe.operators.series import aligned_series, with_instrument_names
 from signalframe.operators.splits import in_sample, shuffled_split
 from signalframe.operators.windows import spread, whole_series
-from signalframe.session import materialize, scratch_folder, side_by_side, store
+from signalframe.session import default_options, materialize, scratch_folder, side_by_side, store
 from signalframe.sources.folders import VersionedFolder
 from signalframe.sources.reports import report, write_table_csv
 from signalframe.sources.tables import read_aligned, read_table
@@ -23,6 +23,8 @@ from signalframe.sources.tables import read_aligned, read_table
 TWO_LAYERS = Perceptron(hidden=(250, 250), max_iterations=200)
 THREE_LAYERS = Perceptron(hidden=(500, 500, 500), max_iterations=500)
 UP_NETWORK = UpNetwork(SCORES)
+# Lets two frames that are partitioned by series be joined on series and date where they lie.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 Split = Callable[[DataFrame], DataFrame]
 
@@ -70,12 +72,13 @@ def run_network_comparison(eod_prices: DataFrame, output: str, instruments: Sequ
     )
     up_days = scaled.selectExpr("symbol", "date", "probability AS up_probability", "position AS up_net_position")
     days = binned.selectExpr("symbol", "date", "is_train", "log_return", "position AS mlp_position")
-    days = days.join(up_days.hint("merge"), ["symbol", "date"], "left")
+    days = spread(days).join(spread(up_days).hint("merge"), ["symbol", "date"], "left")
     earnings = {"market": "log_return", **{name: f"{name}_position * log_return" for name in ("mlp", "up_net")}}
     growth = {f"{name}_equity": equity(earned, scored="NOT is_train") for name, earned in earnings.items()}
     finals = [F.max_by(f"{name}_equity", "price_date").alias(name) for name in earnings]
     with VersionedFolder(spark, output).replacing() as path:
-        curves = store(with_instrument_names(days.withColumns(growth)), f"{path}/curves")
+        with default_options(spark, JOIN_IN_PLACE):
+            curves = store(with_instrument_names(days.withColumns(growth)), f"{path}/curves")
         write_table_csv(curves.where("NOT is_train").groupBy("instrument").agg(*finals), f"{path}/performance")
     return curves
 

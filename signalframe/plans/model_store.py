@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.models.classifiers import MODELS, Models, derive_positions, fit_models
+from signalframe.models.classifiers import MODELS, SERIES_PER_FIT, Models, derive_positions, fit_models
 from signalframe.operators.backtest import stack_positions
 from signalframe.operators.features import BINS, EDGES, LAGS, digitize_by_edges, lagged_returns, moment_features
 from signalframe.operators.patterns import IS_FITTED, pattern_table, training_hits
@@ -35,13 +35,14 @@ def model_table(spark: SparkSession, store: str) -> KeyedTable:
         "symbol string, model_name string, status string, n_rows bigint, n_directions int, n_patterns int, "
         "low_edge double, mid_edge double, high_edge double, parameters array<array<double>>, history bigint"
     )
-    return KeyedTable(spark, store, schema, ["symbol", "model_name"])
+    return KeyedTable(spark, store, schema, ["symbol", "model_name"], gather=False)
 
 
-def fit_histories(prices: DataFrame, models: Models = MODELS) -> DataFrame:
-    """A row of the store for each model and each symbol that has feature rows."""
+def fit_histories(prices: DataFrame, models: Models = MODELS, tasks: int | None = None) -> DataFrame:
+    """A row of the store for each model and each symbol that has feature rows, fitted in so many ``tasks`` if given."""
     keys = ["symbol", *EDGES]
-    fitted = fit_models(pattern_table(moment_features(spread(prices)), BINS, keys), BINS, keys, models)
+    series = spread(prices) if tasks is None else prices.repartition(tasks, "symbol")
+    fitted = fit_models(pattern_table(moment_features(series), BINS, keys), BINS, keys, models)
     return fitted.withColumnRenamed("n_train", "n_rows")
 
 
@@ -60,13 +61,17 @@ def refresh_models(prices: DataFrame, table: KeyedTable, symbols_per_write: int
     counts = Counter(dict(changes.groupBy("change_type").count().collect()))
     if counts["delete"]:
         table.upsert(table.read(changes.where("change_type = 'delete'").select("symbol")), delete_where="true")
-    if n_writes := min(math.ceil((counts["insert"] + counts["update"]) / symbols_per_write), MAX_WRITES):
+    n_stale = counts["insert"] + counts["update"]
+    if n_writes := min(math.ceil(n_stale / symbols_per_write), MAX_WRITES):
+        # Solvers are fastest on many series at once, so an instalment takes only as many waves of tasks as it fills.
+        cores = prices.sparkSession.sparkContext.defaultParallelism
+        tasks = cores * math.ceil(n_stale / n_writes / cores / SERIES_PER_FIT)
         stale = changes.where("change_type IN ('insert', 'update')")
         stale = stale.selectExpr("symbol", "history", f"int(pmod(xxhash64(symbol), {n_writes})) AS write_no")
         pending = materialize(prices.join(stale.drop("history"), "symbol"), partition_by=["write_no"])
         for write_no in range(n_writes):
             instalment = f"write_no = {write_no}"
-            table.upsert(_model_rows(stale.where(instalment), pending.where(instalment)))
+            table.upsert(_model_rows(stale.where(instalment), pending.where(instalment), tasks))
     return changes.drop("history")
 
 
@@ -142,8 +147,9 @@ def next_day_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_next_day(read_table(spark, data_dir, "quotes"), f"{work}/models", f"{work}/positions")
 
 
-def _model_rows(symbols: DataFrame, prices: DataFrame) -> DataFrame:
-    """Rows for all ``symbols``, also those whose ``prices`` are too few to have features."""
+def _model_rows(symbols: DataFrame, prices: DataFrame, tasks: int) -> DataFrame:
+    """Rows for all ``symbols``, also those whose ``prices`` are too few to have features, in ``tasks`` partitions."""
     wanted = symbols.withColumn("model_name", F.explode(F.lit(list(MODELS))))
-    rows = wanted.join(fit_histories(prices).hint("merge"), ["symbol", "model_name"], "left")
+    fits = fit_histories(prices, tasks=tasks)
+    rows = wanted.join(fits.hint("merge"), ["symbol", "model_name"], "left").coalesce(tasks)
     return rows.fillna({"status": "too_short", "n_rows": 0, "n_directions": 0, "n_patterns": 0})

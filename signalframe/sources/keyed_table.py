@@ -30,7 +30,8 @@ class KeyedTable:
     nothing. Once ``max_parts`` writes have piled up, the small recent ones are merged.
 
     Each write is partitioned by ``section``, an integer expression over the keys with a modest number of values, such
-    as :data:`BY_MONTH`. A section that only one write holds is read without a shuffle.
+    as :data:`BY_MONTH`. A section that only one write holds is read without a shuffle. Rows are gathered by section
+    into few files; without ``gather``, every task writes the rows that it has.
     """
 
     spark: SparkSession
@@ -41,6 +42,7 @@ class KeyedTable:
     pick: Callable[[Column, Column], Column] = F.max_by
     section: str = "0"
     max_parts: int = 32
+    gather: bool = True
 
     @cached_property
     def columns(self) -> list[str]:
@@ -117,6 +119,8 @@ class KeyedTable:
         self._write(rows, self._folder.replacing(since=next(iter(recent))))
 
     def _write(self, rows: DataFrame, version: AbstractContextManager[str]) -> None:
-        sectioned = rows.withColumn("section", F.expr(f"int({self.section})")).hint("rebalance", "section")
+        sectioned = rows.withColumn("section", F.expr(f"int({self.section})"))
+        if self.gather:
+            sectioned = sectioned.hint("rebalance", "section")
         with version as path:
             sectioned.write.partitionBy("section").parquet(path)

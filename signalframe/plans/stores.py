upsert_price_store: look stored bars up in one pass

Symptom: A merge scanned, shuffled and joined every earlier write on its own, so its stages and task memory grew with the store's history.
Evidence: On 5.2 million quotes the query ran 69 stages and 22 file scans; the plans held 27 sort-merge joins and 42 cache scans, and a merge task peaked at 129 MB.
Fix: A lookup reads the wanted months of all writes in one scan, without the closes, and joins them once; a first load has no lookup and no longer caches its offers for one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1666 -> 1516 s, shuffle 8.38 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 11.99 -> 6.11 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 5852 -> 5061 s, shuffle 47.83 -> 43.78 GB, spill 3.66 -> 0.00 GB, read 72.87 -> 41.35 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 839 -> 906 MB; with hot keys, at 1 GB of input CPU 1480 -> 1375 s, shuffle 7.03 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 10.43 -> 5.48 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,6 +1,7 @@
 """Stored price and feature tables that follow new, corrected, late and withdrawn quotes."""
 
 import datetime as dt
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def close_table(spark: SparkSession, store: str) -> KeyedTable:
         "symbol string, quote_date date, quote_id bigint, close_price double, inserted_by int, n_updates int, "
         "published_at timestamp_ntz"
     )
-    return KeyedTable(spark, store, schema, BAR_KEY, section=BY_MONTH)
+    # Every replacement raises the count, so the rows themselves tell which was written last.
+    return KeyedTable(spark, store, schema, BAR_KEY, order=["n_updates"], section=BY_MONTH)
 
 
 def feature_table(spark: SparkSession, store: str) -> KeyedTable:
@@ -44,8 +46,11 @@ def run_price_merge(quotes: DataFrame, store: str, batch_no: int) -> None:
     table = close_table(quotes.sparkSession, store)
     version = f"struct({', '.join(BAR_VERSION)})"
     history = {"inserted_by": f"coalesce(inserted_by, {batch_no:d})", "n_updates": "coalesce(n_updates + 1, 0)"}
-    with cached(latest_bars(quotes, [*BAR_VERSION, "close_price"])) as offers:
-        stored = table.read(matching=offers.select(*BAR_KEY)).selectExpr(*BAR_KEY, f"{version} AS stored", *history)
+    offers = latest_bars(quotes, [*BAR_VERSION, "close_price"])
+    # A first load looks nothing up, so it reads its offers only once.
+    with cached(offers) if table.exists() else nullcontext():
+        known = table.read(matching=offers.select(*BAR_KEY), columns=[*BAR_KEY, *BAR_VERSION, *history])
+        stored = known.selectExpr(*BAR_KEY, f"{version} AS stored", *history)
         accepted = offers.join(stored, list(BAR_KEY), "left").where(f"stored IS NULL OR {version} > stored")
         table.upsert(accepted.withColumns({name: F.expr(value) for name, value in history.items()}))
 

@@ -16,6 +16,8 @@ from signalframe.sources.folders import VersionedFolder, folder_bytes, list_name
 from signalframe.sources.tables import empty_table
 
 BY_MONTH = "year(quote_date) * 100 + month(quote_date)"
+# The number of the write that stored a row, from the path of its file: .../v000007/section=202401/part-...
+_WRITE_NO = "int(substring_index(substring_index(_metadata.file_path, '/v', -1), '/', 1))"
 
 # The folder of each write, oldest first, with the sections that it holds.
 Parts = Mapping[str, Sequence[int]]
@@ -48,6 +50,10 @@ class KeyedTable:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return bool(self._folder.live())
+
     def read(self, matching: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:
         """The rows in force. ``matching``, a frame of keys, narrows them to those, and only their sections are read.
 
@@ -55,9 +61,10 @@ class KeyedTable:
         """
         parts = self._folder.manifest()
         if parts and matching is not None:
-            wanted = self._sections_of(matching)
-            parts = {path: wanted.intersection(sections) for path, sections in parts.items()}
-        return self._settled(parts, matching, columns).where("NOT is_deleted").select(*(columns or self.columns))
+            rows = self._winners(self._look_up(parts, matching), columns)
+        else:
+            rows = self._settled(parts, columns)
+        return rows.where("NOT is_deleted").select(*(columns or self.columns))
 
     def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
         """Atomically merge ``rows``, at most one per key. Those meeting ``delete_where`` remove their key.
@@ -84,17 +91,18 @@ class KeyedTable:
     def _sections_in(self, part: str) -> list[int]:
         return sorted(int(name.partition("=")[2]) for name in list_names(self.spark, part) if "=" in name)
 
-    def _settled(
-        self, parts: Parts, matching: DataFrame | None = None, columns: Sequence[str] | None = None
-    ) -> DataFrame:
+    def _winners(self, rows: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+        values = [*(name for name in columns or self.columns if name not in self.keys), "is_deleted"]
+        return one_per_key(rows, self.keys, values, self.order, self.pick)
+
+    def _settled(self, parts: Parts, columns: Sequence[str] | None = None) -> DataFrame:
         holders = Counter(section for sections in parts.values() for section in sections)
         contested = {section for section, count in holders.items() if count > 1}
-        values = [*(name for name in columns or self.columns if name not in self.keys), "is_deleted"]
-        winners = one_per_key(self._scan(parts, contested, matching), self.keys, values, self.order, self.pick)
-        unopposed = self._scan(parts, holders.keys() - contested, matching)
+        winners = self._winners(self._scan(parts, contested), columns)
+        unopposed = self._scan(parts, holders.keys() - contested)
         return unopposed.drop(*set(unopposed.columns).difference(winners.columns)).unionByName(winners)
 
-    def _scan(self, parts: Parts, wanted: set[int], matching: DataFrame | None) -> DataFrame:
+    def _scan(self, parts: Parts, wanted: set[int]) -> DataFrame:
         """The stored rows of some sections. The folders of the others are not even listed."""
         schema = f"{self.schema}, is_deleted boolean"
         scans = [empty_table(self.spark, f"{schema}, part_no int")]
@@ -104,8 +112,19 @@ class KeyedTable:
                     reader = self.spark.read.schema(f"{schema}, section int").option("basePath", path)
                     rows = reader.parquet(*(f"{path}/section={section}" for section in chosen))
                 scans.append(rows.where(F.col("section").isin(chosen)).withColumn("section", F.lit(part_no)))
-        rows = reduce(DataFrame.union, scans)
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        return reduce(DataFrame.union, scans)
+
+    def _look_up(self, parts: Parts, keys: DataFrame) -> DataFrame:
+        """The stored rows of some keys, yet to be settled. It takes one scan and one join for any number of parts."""
+        wanted = self._sections_of(keys)
+        folders = [f"{path}/section={section}" for path, held in parts.items() for section in held if section in wanted]
+        schema = f"{self.schema}, is_deleted boolean"
+        if not folders:
+            return empty_table(self.spark, f"{schema}, part_no int")
+        with default_options(self.spark, listing_options(self.spark)):
+            rows = self.spark.read.schema(schema).parquet(*folders)
+        # Spark would move a semi join ahead of the numbering, and shuffle the whole path with every row.
+        return rows.withColumn("part_no", F.expr(_WRITE_NO)).join(keys, keys.columns)
 
     def _merge_recent(self, parts: Parts) -> None:
         """A part is rewritten only once the later ones together are as large, so the bulk of a table rarely is."""

download_quote_folder: reduce lines and cells before tasks hold them

Symptom: Tasks sorted or hashed every row of a tightly packed file split, so their memory grew with the data however many shuffle partitions were set.
Evidence: On 5.2 million quotes the matrix summary sorted all cells, gaps included, at 336 MB a task; counting dates took 118 MB and settling closes 101 MB, both over stored lines.
Fix: The summary drops gaps and keeps one row per column; validation and the matrix build reduce lines in the tasks that parse them and store only that, and stored matrix columns let the planner size their join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2115 -> 1867 s, shuffle 6.44 -> 6.29 GB, spill 0.83 -> 0.00 GB, read 1.76 -> 1.80 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 775 -> 537 MB; at 6 GB of input CPU 10654 -> 9452 s, shuffle 42.30 -> 37.80 GB, spill 16.41 -> 0.00 GB, read 10.09 -> 14.21 GB, longest task 88 -> 44 s, peak JVM execution memory of a task 1561 -> 537 MB; with hot keys, at 1 GB of input CPU 1738 -> 1758 s, shuffle 5.43 -> 5.27 GB, spill 0.84 -> 0.00 GB, read 1.70 -> 1.68 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 775 -> 537 MB.

@@ -70,12 +70,14 @@ def run_folder_download(
     checks, cells = side_by_side(
         spark, lambda: run_validation(files, f"{matrix}/validation"), lambda: run_matrix_build(files, matrix)
     )
-    last = F.expr("max(if(price IS NULL, NULL, struct(date, price)))")
-    columns = cells.groupBy(F.col("symbol").alias("matrix_column")).agg(
-        F.count("price").alias("n_closes"), last["date"].alias("last_date"), last["price"].alias("last_close")
+    # Aggregates of plain values keep one row per column; the maximum of a struct would sort all cells first.
+    closes = cells.where("price IS NOT NULL").withColumnRenamed("symbol", "matrix_column")
+    columns = closes.groupBy("matrix_column").agg(
+        F.count("*").alias("n_closes"), F.max("date").alias("last_date"), F.max_by("price", "date").alias("last_close")
     )
     written = symbols.join(checks.select("file_name", "n_lines", "n_bad_close"), "file_name")
-    written = written.withColumn("matrix_column", F.substring_index("file_name", "_", 1)).join(columns, "matrix_column")
+    written = written.withColumn("matrix_column", F.substring_index("file_name", "_", 1))
+    written = written.join(columns, "matrix_column", "left").fillna({"n_closes": 0})
     return symbols.join(written.select("symbol", "n_lines", "n_bad_close", *columns.columns), "symbol", "left")
 
 

@@ -7,7 +7,14 @@ from signalframe.operators.series import select_close, with_instrument_names, wi
 from signalframe.session import materialize, scratch_folder, side_by_side, store
 from signalframe.sources.csv_files import CsvArchive, CsvFiles, CsvFolder
 from signalframe.sources.folders import VersionedFolder, publish_table
-from signalframe.sources.quote_files import HEADERS, IS_BAR, read_quote_lines, winning_closes, with_file_status
+from signalframe.sources.quote_files import (
+    HEADERS,
+    IS_BAR,
+    read_quote_headers,
+    read_quote_lines,
+    winning_closes,
+    with_file_status,
+)
 from signalframe.sources.reports import write_table_csv
 from signalframe.sources.tables import read_table
 from signalframe.sources.wide_csv import read_matrix, read_sheets, write_matrix
@@ -26,14 +33,18 @@ def run_import(files: CsvFiles, output: str) -> DataFrame:
 
 def run_validation(files: CsvFiles, output: str) -> DataFrame:
     """Replace ``output`` with a status and line counts per file, and a quarantine of the malformed lines."""
-    checked = ["file_name", "line_no", "has_columns", "quote_date", "close_price", "malformed_text"]
-    lines = materialize(read_quote_lines(files).select(checked))
-    totals = lines.groupBy("file_name", "has_columns").agg(
-        F.count("quote_date").alias("n_bars"),
-        F.count("malformed_text").alias("n_malformed"),
-        F.count_distinct("quote_date").alias("n_dates"),
-        F.expr(f"count_if({IS_BAR} AND close_price > 0)").alias("n_priced"),
-    )
+    tallies = {
+        "n_bars": F.count("quote_date"),
+        "n_malformed": F.count("malformed_text"),
+        # The calendar bounds this set. A distinct count would shuffle and hold a row for every line.
+        "n_dates": F.size(F.collect_set("quote_date")),
+        "n_priced": F.expr(f"count_if({IS_BAR} AND close_price > 0)"),
+    }
+    # Lines are counted where they are parsed. Only the malformed ones stay apart, as groups of their own.
+    lines = read_quote_lines(files).withColumn("line_no", F.expr("if(malformed_text IS NULL, NULL, line_no)"))
+    groups = lines.groupBy("file_name", "has_columns", "line_no", "malformed_text")
+    counted = materialize(groups.agg(*[tally.alias(name) for name, tally in tallies.items()]))
+    totals = counted.groupBy("file_name", "has_columns").agg(*[F.sum(name).alias(name) for name in tallies])
     counts = {
         "n_lines": "n_bars + n_malformed",
         "n_malformed": "n_malformed",
@@ -44,7 +55,8 @@ def run_validation(files: CsvFiles, output: str) -> DataFrame:
     statuses = with_file_status(files.names(), totals).selectExpr(
         "file_name", "status", *[f"if(status = 'ok', {count}, NULL) AS {name}" for name, count in counts.items()]
     )
-    malformed = lines.where("malformed_text IS NOT NULL").selectExpr("file_name", "line_no", "malformed_text AS text")
+    copies = "array_repeat(malformed_text, int(n_malformed))"
+    malformed = counted.selectExpr("file_name", "line_no", f"explode({copies}) AS text")
     with VersionedFolder(lines.sparkSession, output).replacing() as path:
         malformed.write.parquet(f"{path}/quarantine")
         return store(statuses, f"{path}/files")
@@ -52,14 +64,14 @@ def run_validation(files: CsvFiles, output: str) -> DataFrame:
 
 def run_matrix_build(files: CsvFiles, output: str) -> DataFrame:
     """Replace ``output`` with the date-by-symbol CSV matrix of the quote files' closes and a list of skipped files."""
-    needed = ["file_name", "line_no", "has_columns", "symbol", "quote_date", "close_price"]
-    lines = materialize(read_quote_lines(files).select(needed))
-    skipped = with_file_status(files.names(), lines.where("line_no = 1")).where("status <> 'ok'")
-    spark = lines.sparkSession
+    # Lines are settled before they are stored: Parquet packs them so tightly that each reader would sort millions.
+    closes = materialize(select_close(winning_closes(read_quote_lines(files))))
+    skipped = with_file_status(files.names(), read_quote_headers(files)).where("status <> 'ok'")
+    spark = closes.sparkSession
     with VersionedFolder(spark, output).replacing() as path:
         side_by_side(
             spark,
-            lambda: write_matrix(select_close(winning_closes(lines)), f"{path}/matrix"),
+            lambda: write_matrix(closes, f"{path}/matrix"),
             lambda: write_table_csv(skipped.select("file_name", "status"), f"{path}/skipped"),
         )
     return read_matrix(spark, f"{path}/matrix")

@@ -65,9 +65,10 @@ class CsvFolder:
         """Every ``file_name``, including those of empty files."""
         return self.entries.select("file_name")
 
-    def headers(self, parse_header: HeaderParser) -> DataFrame:
-        """``(file_name, header)`` for every file that is not empty. Only first lines are read."""
-        first_lines = self._fetch(self.entries.where("size > 0").selectExpr("entry", "file_name", "0L AS start"), 0)
+    def headers(self, parse_header: HeaderParser, suffix: str = "") -> DataFrame:
+        """``(file_name, header)`` for every file with the ``suffix`` that is not empty. Only first lines are read."""
+        files = self.entries.where(F.col("file_name").endswith(suffix))
+        first_lines = self._fetch(files.where("size > 0").selectExpr("entry", "file_name", "0L AS start"), 0)
         return _with_header(first_lines, parse_header).select("file_name", "header")
 
     def lines(self, parse_header: HeaderParser, suffix: str = "") -> DataFrame:
@@ -108,9 +109,10 @@ class CsvArchive:
         """Every ``file_name``."""
         return self.files.select("file_name")
 
-    def headers(self, parse_header: HeaderParser) -> DataFrame:
-        """``(file_name, header)`` for every file that is not empty."""
-        return _with_header(self._blocks().where("text <> ''"), parse_header).select("file_name", "header")
+    def headers(self, parse_header: HeaderParser, suffix: str = "") -> DataFrame:
+        """``(file_name, header)`` for every file with the ``suffix`` that is not empty."""
+        blocks = self._blocks().where(F.col("file_name").endswith(suffix))
+        return _with_header(blocks.where("text <> ''"), parse_header).select("file_name", "header")
 
     def lines(self, parse_header: HeaderParser, suffix: str = "") -> DataFrame:
         """The lines of the files whose names end in ``suffix``."""

@@ -22,6 +22,7 @@ HEADERS = {
 # Of several lines for a symbol and date the first by this order wins: the plainest file name, then the last line.
 CLOSE_PRECEDENCE = ("length(file_name)", "file_name", "-line_no")
 IS_BAR = "quote_date IS NOT NULL"
+_HAS_COLUMNS = "header.quote_date > 0 AND header.close_price > 0"
 
 
 def locate_columns(names: Column) -> Column:
@@ -30,6 +31,11 @@ def locate_columns(names: Column) -> Column:
     return F.struct(F.size(names).alias("width"), *positions)
 
 
+def read_quote_headers(files: CsvFiles) -> DataFrame:
+    """Whether each quote file that is not empty has the Date and Close columns (``has_columns``)."""
+    return files.headers(locate_columns, SUFFIX).selectExpr("file_name", f"{_HAS_COLUMNS} AS has_columns")
+
+
 def read_quote_lines(files: CsvFiles) -> DataFrame:
     """:func:`parse_quote_lines` for all quote files of a folder or archive."""
     return parse_quote_lines(files.lines(locate_columns, SUFFIX))
@@ -45,8 +51,7 @@ def parse_quote_lines(lines: DataFrame) -> DataFrame:
     def field(column: str) -> Column:
         return F.expr(f"get(fields, header.{column} - 1)")
 
-    has_columns = "header.quote_date > 0 AND header.close_price > 0"
-    is_complete = F.expr(f"{has_columns} AND size(fields) = header.width")
+    is_complete = F.expr(f"{_HAS_COLUMNS} AND size(fields) = header.width")
     values = [
         (parse_whole_number if column == "volume" else parse_number)(field(column)).alias(column)
         for column in HEADERS.values()
@@ -58,7 +63,7 @@ def parse_quote_lines(lines: DataFrame) -> DataFrame:
         F.substring_index("file_name", "_", 1).alias("symbol"),
         F.when(is_complete, parse_date(field("quote_date"))).alias("quote_date"),
         *values,
-        F.expr(has_columns).alias("has_columns"),
+        F.expr(_HAS_COLUMNS).alias("has_columns"),
         "fields",
     )
     text = "if(has_columns AND line_no > 1 AND quote_date IS NULL, nullif(array_join(fields, ','), ''), NULL)"

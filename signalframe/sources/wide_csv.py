@@ -37,7 +37,8 @@ def write_matrix(prices: DataFrame, path: str) -> None:
     only the first has the header. Lines are assembled from the prices that exist, so no symbol list is collected and
     no gap is a row. ``prices`` has one row per symbol and date and is read more than once.
     """
-    columns = with_place(prices.select("symbol").distinct(), ["symbol"])
+    # Once stored, the columns have a known size, so the prices are not shuffled to meet a short list.
+    columns = materialize(with_place(prices.select("symbol").distinct(), ["symbol"]))
     names = columns.select(F.lit(None).cast("date"), "place", quote_field(escape_line(F.col("symbol"))))
     # This cell makes the header line, which is the one without a date, exist even if there is no symbol.
     corner = prices.sparkSession.sql("SELECT date(NULL), 0L, ''")

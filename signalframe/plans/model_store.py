@@ -14,7 +14,7 @@ from signalframe.operators.patterns import IS_FITTED, pattern_table, training_hi
 from signalframe.operators.periods import published
 from signalframe.operators.series import quote_series
 from signalframe.operators.windows import by_date, spread
-from signalframe.session import materialize, scratch_folder
+from signalframe.session import default_options, materialize, scratch_folder
 from signalframe.sources.folders import publish_table
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.tables import read_table
@@ -69,9 +69,11 @@ def refresh_models(prices: DataFrame, table: KeyedTable, symbols_per_write: int
         stale = changes.where("change_type IN ('insert', 'update')")
         stale = stale.selectExpr("symbol", "history", f"int(pmod(xxhash64(symbol), {n_writes})) AS write_no")
         pending = materialize(prices.join(stale.drop("history"), "symbol"), partition_by=["write_no"])
-        for write_no in range(n_writes):
-            instalment = f"write_no = {write_no}"
-            table.upsert(_model_rows(stale.where(instalment), pending.where(instalment), tasks))
+        # The tasks are sized already, so adaptive execution must not pack them together.
+        with default_options(prices.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            for write_no in range(n_writes):
+                instalment = f"write_no = {write_no}"
+                table.upsert(_model_rows(stale.where(instalment), pending.where(instalment), tasks))
     return changes.drop("history")
 
 

@@ -50,9 +50,12 @@ class VersionedFolder:
         """A fresh path to write to. If the block succeeds, it replaces all versions, or those from ``since`` on."""
         return self._writing(lambda name: since not in (None, f"{self.path}/{name}"))
 
-    def extending(self) -> AbstractContextManager[str]:
-        """A fresh path to write to, which is added to the content if the block succeeds."""
-        return self._writing(lambda name: True)
+    def extending(self, unless_empty: bool = False) -> AbstractContextManager[str]:
+        """A fresh path to write to, which is added to the content if the block succeeds.
+
+        With ``unless_empty``, it is abandoned if ``describe`` finds nothing in it.
+        """
+        return self._writing(lambda name: True, unless_empty)
 
     def build_once(self, build: Callable[[str], object]) -> str:
         """The finished version; if there is none, ``build`` is called to write one."""
@@ -62,13 +65,14 @@ class VersionedFolder:
         return self.current()
 
     @contextmanager
-    def _writing(self, stays: Callable[[str], bool]) -> Iterator[str]:
+    def _writing(self, stays: Callable[[str], bool], unless_empty: bool = False) -> Iterator[str]:
         manifest_no, live = self._newest()
         name = f"v{_first_missing(self.spark, f'{self.path}/v', _last_number(live)):06d}"
         yield f"{self.path}/{name}"
         kept = {earlier: live[earlier] for earlier in takewhile(stays, live)}
         kept[name] = self.describe and self.describe(f"{self.path}/{name}")
-        write_text(self.spark, f"{self._manifests}{manifest_no + 1:06d}", json.dumps(kept))
+        if kept[name] or not unless_empty:
+            write_text(self.spark, f"{self._manifests}{manifest_no + 1:06d}", json.dumps(kept))
 
     @property
     def _manifests(self) -> str:

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalframe.operators.windows import one_per_key
-from signalframe.session import cached, default_options, listing_options
+from signalframe.session import default_options, listing_options
 from signalframe.sources.folders import VersionedFolder, folder_bytes, list_names
 from signalframe.sources.tables import empty_table
 
 BY_MONTH = "year(quote_date) * 100 + month(quote_date)"
 # The number of the write that stored a row, from the path of its file: .../v000007/section=202401/part-...
 _WRITE_NO = "int(substring_index(substring_index(_metadata.file_path, '/v', -1), '/', 1))"
+# The manifest is what marks a write as finished.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 # The folder of each write, oldest first, with the sections that it holds.
 Parts = Mapping[str, Sequence[int]]
@@ -69,11 +71,10 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
         """Atomically merge ``rows``, at most one per key. Those meeting ``delete_where`` remove their key.
 
-        Without rows, nothing is written.
+        The rows are read once, by the write itself. Without rows, no file is written and no version is added.
         """
-        with cached(rows.selectExpr(*self.columns, f"{delete_where} AS is_deleted")) as changes:
-            if changes.count():
-                self._write(changes, self._folder.extending())
+        changes = rows.selectExpr(*self.columns, f"{delete_where} AS is_deleted")
+        self._write(changes, self._folder.extending(unless_empty=True))
         if len(parts := self._folder.manifest()) >= self.max_parts:
             self._merge_recent(parts)
 
@@ -142,4 +143,4 @@ class KeyedTable:
         if self.gather:
             sectioned = sectioned.hint("rebalance", "section")
         with version as path:
-            sectioned.write.partitionBy("section").parquet(path)
+            sectioned.write.options(**_NO_MARKER).partitionBy("section").parquet(path)

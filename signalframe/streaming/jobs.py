@@ -56,7 +56,9 @@ def run_live_bars(quote_stream: DataFrame, universe: DataFrame, output: str, eve
         quotes = batch.selectExpr("*", f"if({HAS_BAR_KEY}, NULL, quote_id) AS stray")
         with cached(one_per_key(quotes, [*BAR_KEY, "stray"], [*BAR_VERSION, *BAR_VALUES], BAR_VERSION)) as latest:
             bars.upsert(only_listed(latest.where(HAS_BAR_KEY), universe))
-            quarantine.upsert(latest.where(f"NOT ({HAS_BAR_KEY})"))
+            strays = latest.where(f"NOT ({HAS_BAR_KEY})")
+            if not strays.isEmpty():
+                quarantine.upsert(strays)
 
     run_stream(quote_stream, f"{output}/progress", merge, every)
     return bars.read().select("symbol", "quote_date", "quote_id", *BAR_VALUES)
